@@ -1,0 +1,15 @@
+"""Independent Spark actions, submitted together so that small ones do not leave executors idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run the steps at once and return their results. A failure is raised when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,0 +1,96 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can read."""
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of something inside a folder, which may be a URL."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def base_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rstrip("/").rpartition("/")[2]
+
+
+def literal(path: str) -> str:
+    """The path escaped for Spark's readers, which would take brackets and stars as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and root spelled out."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern, in order."""
+    system, location = _locate(spark, join(literal(folder), pattern))
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}.")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller itself named and created in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def stored_within(table: DataFrame, max_bytes: int) -> bool:
+    """Whether the table is read from files, and these take at most ``max_bytes`` together."""
+    spark = table.sparkSession
+    total = 0
+    for url in table.inputFiles():
+        system, location = _locate(spark, spark._jvm.java.net.URI(url))
+        total += system.getFileStatus(location).getLen()
+        if total > max_bytes:
+            return False
+    return total > 0

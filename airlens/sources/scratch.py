@@ -1,0 +1,58 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A written table outlives any executor, cuts the lineage of an iteration, is read column by column,
+and tells the planner its true size.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airlens.errors import AirlensError
+from airlens.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise AirlensError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="airlens-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return files.join(shared_folder(spark), f"airlens-{purpose}-{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a table that stays for as long as a lazy result may need it."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """Intermediate tables that are removed at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        files.remove_own_folder(self._spark, self._folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once. The result can be used until the block ends."""
+        return _write_and_read(rows, files.join(self._folder, uuid.uuid4().hex))
