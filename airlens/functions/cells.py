@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from airlens.config import MISSING_MARKERS, PHYSICAL_RANGES
 
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# The two plain forms come first only because nearly every cell has one, and they match fastest.
+_ANY_NUMBER = r" *[+-]?(?:\d+\.\d*|\.?\d+)(?:[eE][+-]?\d+)? *"
+_NUMBER = rf"\A(?:\d+\.\d*\z|\d+\z|{_ANY_NUMBER}\z)"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
@@ -19,18 +21,27 @@ _TIMESTAMP = rf"\A *+({_DATE}[ T]{_TIME}){_ZONE} *+\z"
 
 def parse_timestamp(cell: str) -> Column:
     """An ISO date and time, with or without seconds. A zone is ignored: the wall clock counts."""
-    wall_clock = f"nullif(regexp_extract({cell}, r'{_TIMESTAMP}', 1), '')"
+    wall_clock = f"get(regexp_extract_all({cell}, r'{_TIMESTAMP}', 1), 0)"
     return F.expr(f"try_cast({wall_clock} AS TIMESTAMP_NTZ)")
 
 
+def _finite(number: str) -> str:
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+
+
 def finite(number: str) -> Column:
-    """The number, or null for NaN and the infinities (for which ``x * 0`` is NaN)."""
-    return F.expr(f"nanvl({number} + {number} * 0D, NULL)")
+    """The number, or null for the infinities and NaN, which Spark sorts above them."""
+    return F.expr(_finite(number))
 
 
-def parse_number(cell: str) -> Column:
-    """A number in ASCII digits, with optional sign, point and exponent. ``1e999`` is infinite."""
-    return F.expr(f"CAST(IF({cell} RLIKE r'{_NUMBER}', {cell}, NULL) AS DOUBLE)")
+def parse_numbers(cells: str) -> Column:
+    """An array of cells as finite numbers: ASCII digits with optional sign, point and exponent.
+
+    This is one loop because an expression for each of 18 measures generates a method that is too
+    long for the JVM to compile.
+    """
+    numbers = f"transform({cells}, cell -> IF(cell RLIKE r'{_NUMBER}', double(cell), NULL))"
+    return F.expr(f"transform({numbers}, number -> {_finite('number')})")
 
 
 def is_missing(cell: str) -> Column:

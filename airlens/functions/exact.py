@@ -61,10 +61,10 @@ def merge_over(tallies: str, window: WindowSpec) -> Column:
 
 def mean(tallied: str, divided_by: int = 1) -> Column:
     """The mean of a tally, null without values. Equal fractions give the same double."""
-    n = f"({tallied}.n * {divided_by})"
+    n = f"{tallied}.n" if divided_by == 1 else f"({tallied}.n * {divided_by})"
     whole = f"({tallied}.milli DIV {n}) * 1e9"
     fraction = f"(({tallied}.milli % {n}) * 1e9 + {tallied}.pico) / {n}"
-    return F.expr(f"IF({tallied}.n > 0, ({whole} + {fraction}) / 1e12, NULL)")
+    return F.expr(f"({whole} + {fraction}) / 1e12")
 
 
 def settle(value: Column) -> Column:

@@ -1,18 +1,27 @@
-"""From the text of an export to typed, physically possible readings. Nothing here shuffles."""
+"""From the text of an export to typed, physically possible readings. No row is shuffled."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airlens.config import DEFAULT_NETWORK, MEASURES, PHYSICAL_RANGES, Network
 from airlens.functions import cells
 from airlens.functions.bands import aqi_category
-from airlens.operators.stations import resolve_stations
+from airlens.operators.stations import with_station_name
+
+
+def with_numbers(raw: DataFrame, text_array: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Set the measures from an array with the text of each, or to null where that is no number."""
+    numbers = {measure: F.expr(f"get(numbers, {i})") for i, measure in enumerate(measures)}
+    parsed = raw.withColumn("numbers", cells.parse_numbers(text_array))
+    return parsed.withColumns(numbers).drop("numbers")
 
 
-def type_cells(raw: DataFrame) -> DataFrame:
+def type_cells(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Replace the text of ``ts`` and of each measure by its value, or by null if it has none."""
-    parsed = {measure: cells.parse_number(measure) for measure in MEASURES}
-    typed = raw.withColumns({"ts": cells.parse_timestamp("ts"), **parsed})
-    return typed.withColumns({measure: cells.finite(measure) for measure in MEASURES})
+    timed = raw.withColumn("ts", cells.parse_timestamp("ts"))
+    return with_numbers(timed, f"array({', '.join(measures)})", measures)
 
 
 def readable(typed: DataFrame) -> DataFrame:
@@ -31,10 +40,10 @@ def clamp_readings(readings: DataFrame) -> DataFrame:
 
 
 def clean_readings(
-    extracted: DataFrame, registry: DataFrame, network: Network = DEFAULT_NETWORK
+    export_rows: DataFrame, registry: DataFrame, network: Network = DEFAULT_NETWORK
 ) -> DataFrame:
-    """Clamp extracted readings, and tag each with its station and its air-quality category."""
-    named = resolve_stations(clamp_readings(extracted), registry, network, spread_by="row_no")
+    """The extracted readings, clamped, each with its station and its air-quality category."""
+    named = clamp_readings(readable(type_cells(with_station_name(export_rows, registry, network))))
     return named.select(
         "file_name",
         "row_no",

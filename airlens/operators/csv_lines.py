@@ -4,12 +4,14 @@ Spark's CSV reader applies one header to all files and would swap reordered colu
 line looks up the column positions of its file, so any mix of layouts is read in one pass.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
-from airlens.functions.cells import split_csv
-from airlens.operators.cleaning import readable, type_cells
+from airlens.config import EXPORT_HEADERS, MEASURES, REQUIRED_COLUMNS
+from airlens.functions.cells import parse_timestamp, split_csv
+from airlens.operators.cleaning import readable, with_numbers
 from airlens.operators.joins import look_up
 from airlens.sources.scratch import materialize
 
@@ -21,23 +23,27 @@ def _is_csv() -> Column:
     return F.col("file_name").endswith(CSV_SUFFIX)
 
 
+def _headers_of(columns: Sequence[str]) -> Column:
+    return F.lit([EXPORT_HEADERS[column] for column in columns])
+
+
 def usable_layouts(lines: DataFrame) -> DataFrame:
-    """One row per CSV file that has every required header, with the position of each column.
+    """One row per CSV file that has every required header, with the positions of its columns.
 
-    ``<column>_at`` counts from 0, and is -1 if the file lacks the column.
+    ``ts_at`` and the array ``measures_at`` count from 0, and hold -1 for a column that is absent.
     """
     without_byte_order_mark = r"regexp_replace(line_text, r'\A\x{FEFF}', '')"
     headers = lines.where(_is_csv() & (F.col("line_no") == 1)).select(
-        "file_name", split_csv(without_byte_order_mark).alias("header")
+        "file_name",
+        split_csv(without_byte_order_mark).alias("header"),
+        _headers_of(REQUIRED_COLUMNS).alias("required"),
+        _headers_of(MEASURES).alias("measures"),
     )
-    positions = headers.selectExpr(
+    return headers.where("size(array_except(required, header)) = 0").selectExpr(
         "file_name",
-        *(
-            f"int(array_position(header, '{header}')) - 1 AS {column}_at"
-            for column, header in EXPORT_HEADERS.items()
-        ),
+        f"int(array_position(header, '{EXPORT_HEADERS['ts']}')) - 1 AS ts_at",
+        "transform(measures, name -> int(array_position(header, name)) - 1) AS measures_at",
     )
-    return positions.where(" AND ".join(f"{column}_at >= 0" for column in REQUIRED_COLUMNS))
 
 
 def file_statuses(named_files: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -55,12 +61,10 @@ def file_statuses(named_files: DataFrame, layouts: DataFrame) -> DataFrame:
 def typed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the usable files, typed. Blank lines and repeated headers have no time."""
     placed = look_up(lines.where("line_no > 1"), layouts, "file_name", "line_no")
-    raw = placed.withColumn("cells", split_csv("line_text")).selectExpr(
-        "file_name",
-        "line_no",
-        *(f"get(cells, {column}_at) AS {column}" for column in EXPORT_HEADERS),
-    )
-    return type_cells(raw)
+    split = placed.withColumn("cells", split_csv("line_text"))
+    timed = split.withColumn("ts", parse_timestamp("get(cells, ts_at)"))
+    typed = with_numbers(timed, "transform(measures_at, position -> get(cells, position))")
+    return typed.select("file_name", "line_no", *EXPORT_HEADERS)
 
 
 def extract_csv_readings(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import MEASURES
+from airlens.operators.joins import join_null_safe
 
 # Values are ranked in buckets that are each about 1.6% wide, whatever the measure's scale.
 _BUCKET = "bigint(signum(value) * floor(log1p(abs(value)) * 64))"
@@ -15,22 +16,25 @@ ANNUAL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.
 
 def _ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct value with its ``copies``, its first ``rank``, and its group's size and mean."""
-    histogram = values.groupBy(*by, "value").agg(F.count("value").alias("copies"))
-    # A struct key lets null values and groups through the join, and so keeps both uses of the
-    # histogram alike: Spark then scans and shuffles the input once.
-    histogram = histogram.withColumn("bucket", F.struct(*by, F.expr(_BUCKET).alias("number")))
-    buckets = histogram.groupBy("bucket").agg(
+    bucket = [*by, "bucket"]
+    histogram = (
+        values.groupBy(*by, "value")
+        .agg(F.count("value").alias("copies"))
+        .withColumn("bucket", F.expr(_BUCKET))
+    )
+    buckets = histogram.groupBy(*bucket).agg(
         F.sum("copies").alias("size"), F.expr("sum(value * copies) AS total")
     )
-    group = Window.partitionBy(*(f"bucket.{key}" for key in by))
+    group = Window.partitionBy(*by)
     offsets = buckets.select(
-        "bucket",
-        (F.sum("size").over(group.orderBy("bucket.number")) - F.col("size")).alias("below"),
+        *bucket,
+        (F.sum("size").over(group.orderBy("bucket")) - F.col("size")).alias("below"),
         F.sum("size").over(group).alias("group_size"),
         F.try_divide(F.sum("total").over(group), F.sum("size").over(group)).alias("group_mean"),
     )
-    through = F.sum("copies").over(Window.partitionBy("bucket").orderBy("value"))
-    return histogram.join(offsets, "bucket").withColumn("rank", through + F.expr("below - copies"))
+    through = F.sum("copies").over(Window.partitionBy(*bucket).orderBy("value"))
+    placed = join_null_safe(histogram, offsets, bucket)
+    return placed.withColumn("rank", through + F.expr("below - copies"))
 
 
 def _quantile(fraction: float) -> Column:

@@ -1,7 +1,10 @@
 """What a load would drop, hide or ignore. None of this changes the store."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from airlens.config import MEASURES, PHYSICAL_RANGES
 from airlens.functions import cells, exact
@@ -10,13 +13,13 @@ from airlens.operators.cleaning import readable, type_cells
 from airlens.operators.distributions import describe
 from airlens.operators.joins import look_up, stack
 from airlens.operators.stations import with_station_id
-from airlens.schemas import READING_KEY
+from airlens.schemas import DOUBLE, LONG, READING_KEY, TEXT, struct
 from airlens.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# The values of a file with this many rows take a few dozen megabytes in a task.
-SMALL_FILE_ROWS = 100_000
+# A file with this many rows takes about a hundred megabytes in a task.
+SMALL_FILE_ROWS = 500_000
 
 
 def ingest_audit(typed: DataFrame) -> DataFrame:
@@ -30,21 +33,23 @@ def ingest_audit(typed: DataFrame) -> DataFrame:
     return counts.withColumn("pm25_pct", exact.percent("pm25_valid", "kept"))
 
 
-def _describe_small_files(values: DataFrame) -> DataFrame:
-    described = (
-        values.groupBy("file_name", "measure")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.percentile("value", list(QUARTILES.values())).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    *before, _, last = described.columns
-    quartiles = (f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES))
-    return described.selectExpr(*before, *quartiles, last)
+def _describe_small_files(readings: DataFrame) -> DataFrame:
+    figures = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+
+    def describe_measure(name: str, values: pa.ChunkedArray) -> dict:
+        spread = [pc.mean(values).as_py(), pc.stddev(values, ddof=1).as_py()]
+        ranked = pc.quantile(values, [0, *QUARTILES.values(), 1]).to_pylist()
+        count = len(values) - values.null_count
+        return {"measure": name, "value_count": count, **dict(zip(figures, spread + ranked))}
+
+    def describe_file(file: pa.Table) -> pa.Table:
+        name = {"file_name": file["file_name"][0].as_py()}
+        return pa.Table.from_pylist([name | describe_measure(m, file[m]) for m in MEASURES], layout)
+
+    schema = struct(file_name=TEXT, measure=TEXT, value_count=LONG, **dict.fromkeys(figures, DOUBLE))
+    layout = to_arrow_schema(schema)
+    files = readings.select("file_name", *MEASURES).groupBy("file_name")
+    return files.applyInArrow(describe_file, schema)
 
 
 def profile_measures(typed: DataFrame, small_file_rows: int = SMALL_FILE_ROWS) -> DataFrame:
@@ -55,16 +60,13 @@ def profile_measures(typed: DataFrame, small_file_rows: int = SMALL_FILE_ROWS) -
     """
     sizes = typed.groupBy("file_name").count()
     large_files = materialize(sizes.where(F.col("count") > small_file_rows))
-
-    def values(rows: DataFrame) -> DataFrame:
-        return readable(rows).unpivot("file_name", list(MEASURES), "measure", "value")
-
     if large_files.isEmpty():
-        return _describe_small_files(values(typed))
-    sized = look_up(typed, large_files, "file_name", "row_no", "left")
+        return _describe_small_files(readable(typed))
+    sized = look_up(materialize(readable(typed)), large_files, "file_name", "row_no", "left")
+    values = sized.where("count IS NOT NULL").unpivot("file_name", list(MEASURES), "measure", "value")
     return stack(
-        _describe_small_files(values(sized.where("count IS NULL"))),
-        describe(values(sized.where("count IS NOT NULL")), ["file_name", "measure"], QUARTILES),
+        _describe_small_files(sized.where("count IS NULL")),
+        describe(values, ["file_name", "measure"], QUARTILES),
     )
 
 

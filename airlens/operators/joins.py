@@ -1,5 +1,6 @@
 """Joins that hold up when one station or file has a large share of all rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,15 @@ def look_up(
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null is a key like any other. The left side's keys are kept."""
+    renamed = {key: f"right_{key}" for key in on}
+    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name. Absent columns are null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -7,12 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.config import ALL_STATIONS, DAILY, GRAINS, HOURLY, RAW, REPORTED_POLLUTANTS
+from airlens.config import ALL_STATIONS, DAILY, GRAINS, HOURLY, LIMITS, RAW, REPORTED_POLLUTANTS
 from airlens.errors import InvalidSearchError
 from airlens.functions import exact
 from airlens.operators.distributions import describe
 from airlens.operators.joins import stack
-from airlens.operators.pollutants import limit_of, pollutant_table
 
 _BUCKET_LENGTHS = {HOURLY: "1 hour", DAILY: "1 day"}
 
@@ -80,19 +79,21 @@ def pollutant_statistics(
     readings: DataFrame, pollutants: Sequence[str] = REPORTED_POLLUTANTS
 ) -> DataFrame:
     """For each pollutant: count, mean, extremes, exact 95th percentile and the limit check."""
-    values = stack(
-        readings.unpivot([], list(pollutants), "pollutant", "value"),
-        pollutant_table(readings.sparkSession, pollutants),
-    )
-    above = F.sum((F.col("value") > limit_of("pollutant")).cast("long") * F.col("copies"))
-    return describe(values, ["pollutant"], {"p95": 0.95}, above.alias("above")).select(
-        "pollutant",
+    # Each pollutant also gets one null, which keeps its row when there are no readings at all.
+    # Pollutants go by number until the end, as that is much the cheaper key to count by.
+    rows = stack(readings.select(*pollutants), readings.sparkSession.range(1, numPartitions=1))
+    values = rows.select(F.posexplode(F.array(*pollutants)).alias("number", "value"))
+    limits = F.array(*(F.lit(LIMITS.get(name)).cast("double") for name in pollutants))
+    limit = F.get(limits, "number")
+    above = F.sum((F.col("value") > limit).cast("long") * F.col("copies"))
+    return describe(values, ["number"], {"p95": 0.95}, above.alias("above")).select(
+        F.get(F.lit(list(pollutants)), "number").alias("pollutant"),
         F.col("value_count").alias("records"),
         "mean_value",
         "max_value",
         "min_value",
         "p95",
-        limit_of("pollutant").alias("limit_value"),
+        limit.alias("limit_value"),
         exact.percent("above", "value_count").alias("exceed_pct"),
         F.expr("above = 0").alias("compliant"),
     )

@@ -1,22 +1,27 @@
 """A whole table of searches, answered together.
 
 Requests never meet the readings that they summarise. The readings are reduced once to *periods*:
-days and months, of each station and of the pooled network (whose ``station_id`` is null). A date
-range is then covered by its whole months and the odd days at both ends, and joined to those by
-equality. A request costs a few dozen rows, however many readings it spans.
+days and months, of each station and of the pooled network. A null ``station_id`` stands for the
+network, and a null ``day`` for the whole month. A date range is covered by its whole months and
+the odd days at both ends, and joined to those by equality. A request so costs a few dozen rows,
+however many readings it spans.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.config import ALL_STATIONS, DAILY, GRAINS, HOURLY, LIMITS, RAW, REPORTED_POLLUTANTS
+from airlens.config import ALL_STATIONS, DAILY, HOURLY, LIMITS, RAW, REPORTED_POLLUTANTS
 from airlens.functions import clock, exact
-from airlens.operators.joins import stack
+from airlens.operators.joins import join_null_safe, stack
 from airlens.operators.pollutants import column_named_by
 from airlens.sources.scratch import materialize
 
-# A period's sketch is off by about 0.004 in rank, and thinning it to 50 points by 0.01 at most.
-_SKETCH_SIZE = 800
+_PERIOD = ["station_id", "pollutant", "month", "day"]
+
+# A period's sketch is rarely off by 0.007 in rank, and thinning it to 50 points adds 0.01 at most.
+_SKETCH_SIZE = 400
 _POINTS_PER_PERIOD = 50
 
 
@@ -26,8 +31,8 @@ def _request_months(requests: DataFrame, readings: DataFrame, stations: DataFram
     Only months with readings count, which closes open ends. A request that can select nothing
     keeps one row, without a month.
     """
-    calendar = readings.agg(F.collect_set(clock.month_start("ts"))).first()[0]
-    months = ", ".join(f"DATE '{month}'" for month in sorted(calendar))
+    calendar = readings.select(clock.month_start("ts")).distinct().collect()
+    months = ", ".join(f"DATE '{month}'" for (month,) in sorted(calendar))
     answerable = (
         F.expr(f"station_name = '{ALL_STATIONS}' OR station_id IS NOT NULL")
         & F.col("pollutant").isin(*REPORTED_POLLUTANTS)
@@ -53,63 +58,61 @@ def _request_months(requests: DataFrame, readings: DataFrame, stations: DataFram
     )
 
 
-def _period() -> Column:
-    return F.struct("station_id", "pollutant", "month", "day").alias("period")
+def _per_pollutant(fields: Callable[[str], str]) -> list[Column]:
+    return [F.expr(f"struct({fields(name)}) AS {name}") for name in REPORTED_POLLUTANTS]
 
 
-def _cover(requests: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The periods that make up each request. A whole month has no ``day``."""
-    odd_days = "IF(first_day > month OR last_day < last_day(month), sequence(first_day, last_day), NULL)"
-    months = _request_months(requests, readings, stations)
-    return months.withColumn("day", F.explode_outer(F.expr(odd_days))).select(
-        "request_id", _period()
-    )
-
+def _periods(
+    readings: DataFrame, measure: Callable[[str], str], merge: Callable[[str], str]
+) -> DataFrame:
+    """The figures of every period with values.
 
-def _station_days(readings: DataFrame, figures: dict[str, str]) -> DataFrame:
-    """Per station, day and pollutant with values: the fields of that pollutant's aggregate."""
-    wide = readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(
-        *(
-            F.expr(f"struct(count({name}) AS n, {fields}) AS {name}")
-            for name, fields in figures.items()
-        )
+    ``measure`` gives the SQL aggregates of a pollutant's column over a station-day. ``merge`` gives
+    those that combine such structs, and must count the values in ``n``.
+    """
+    keys = ["station_id", "month", "day"]
+    wide = (
+        readings.groupBy("station_id", F.to_date("ts").alias("day"))
+        .agg(*_per_pollutant(measure))
+        .withColumn("month", clock.month_start("day"))
+        .groupingSets([keys, ["station_id", "month"], ["month", "day"], ["month"]], *keys)
+        .agg(*_per_pollutant(merge))
     )
-    long = wide.unpivot(["station_id", "day"], list(figures), "pollutant", "figures")
-    return long.where("figures.n > 0").select("station_id", "pollutant", "day", "figures.*")
+    long = wide.unpivot(keys, list(REPORTED_POLLUTANTS), "pollutant", "figures")
+    return long.where("figures.n > 0")
 
 
-def _in_periods(station_days: DataFrame) -> DataFrame:
-    """Each station-day four times: in its day and month, of its station and of the network."""
-    copies = station_days.withColumn("month", clock.month_start("day"))
-    for key in ("station_id", "day"):
-        copies = copies.withColumn(key, F.explode(F.array(key, F.lit(None))))
-    return copies.withColumn("period", _period())
+def _covered(months: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each request with the ``figures`` of each period that it consists of."""
+    partly = "first_day > month OR last_day < last_day(month)"
+    odd_days = F.expr(f"IF({partly}, sequence(first_day, last_day), NULL)")
+    cover = months.withColumn("day", F.explode_outer(odd_days))
+    return join_null_safe(cover, periods, _PERIOD, "left").select("request_id", "figures")
 
 
 def request_statistics(requests: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """For each request: count, mean, extremes and the percentage of values above the limit."""
-    figures = {
-        name: f"sum({name}) AS total, min({name}) AS low, max({name}) AS high, "
-        f"sum(int({name} > {LIMITS.get(name, 'NULL')})) AS above"
-        for name in REPORTED_POLLUTANTS
-    }
-    merged = [
-        *(F.sum(name).alias(name) for name in ("n", "total", "above")),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-    ]
-    periods = _in_periods(_station_days(readings, figures)).groupBy("period").agg(*merged)
-    covered = _cover(requests, readings, stations).join(periods, "period", "left")
+
+    def measure(name: str) -> str:
+        return f"""count({name}) AS n, sum({name}) AS total, min({name}) AS low, max({name}) AS high,
+                   sum(int({name} > {LIMITS.get(name, "NULL")})) AS above"""
+
+    def merge(name: str) -> str:
+        return f"""sum({name}.n) AS n, sum({name}.total) AS total, min({name}.low) AS low,
+                   max({name}.high) AS high, sum({name}.above) AS above"""
+
+    months = _request_months(requests, readings, stations)
     return (
-        covered.groupBy("request_id")
-        .agg(*merged)
+        _covered(months, _periods(readings, measure, merge))
+        .groupBy("request_id")
+        .agg(F.expr(f"struct({merge('figures')}) AS found"))
         .select(
             "request_id",
-            F.zeroifnull("n").alias("records"),
-            F.try_divide("total", "n").alias("mean_value"),
-            F.col("high").alias("max_value"),
-            F.col("low").alias("min_value"),
-            exact.percent("above", "n").alias("exceed_pct"),
+            F.zeroifnull("found.n").alias("records"),
+            F.try_divide("found.total", "found.n").alias("mean_value"),
+            F.col("found.high").alias("max_value"),
+            F.col("found.low").alias("min_value"),
+            exact.percent("found.above", "found.n").alias("exceed_pct"),
         )
     )
 
@@ -120,31 +123,31 @@ def request_p95(requests: DataFrame, readings: DataFrame, stations: DataFrame) -
     Periods are built from KLL sketches, then thinned to evenly ranked points that are light enough
     to copy to every request. Each point stands for an equal part of its period's values.
     """
-    figures = {
-        name: f"kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch"
-        for name in REPORTED_POLLUTANTS
-    }
-    cover = _cover(requests, readings, stations)
-    wanted = _in_periods(_station_days(readings, figures)).join(cover, "period", "left_semi")
     ranks = ", ".join(f"{(i + 0.5) / _POINTS_PER_PERIOD}D" for i in range(_POINTS_PER_PERIOD))
-    merged = f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"
-    periods = wanted.groupBy("period").agg(
-        F.sum("n").alias("n"),
-        F.expr(f"kll_sketch_get_quantile_double({merged}, array({ranks})) AS points"),
-    )
-    covered = cover.join(periods, "period", "left").select("request_id", "n", "points")
-    points = covered.repartition("request_id").withColumn("point", F.explode_outer("points"))
-    return points.groupBy("request_id").agg(
-        F.expr(f"zeroifnull(sum(n)) DIV {_POINTS_PER_PERIOD} AS records"),
-        F.percentile("point", 0.95, F.col("n")).alias("p95"),
+
+    def measure(name: str) -> str:
+        return f"count({name}) AS n, kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch"
+
+    def merge(name: str) -> str:
+        sketch = f"kll_merge_agg_double({name}.sketch, {_SKETCH_SIZE})"
+        points = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
+        return f"sum({name}.n) AS n, IF(sum({name}.n) > 0, {points}, NULL) AS points"
+
+    months = _request_months(requests, readings, stations)
+    return (
+        _covered(months, _periods(readings, measure, merge))
+        .repartition("request_id")
+        .select("request_id", "figures.n", F.explode_outer("figures.points").alias("point"))
+        .groupBy("request_id")
+        .agg(
+            F.expr(f"zeroifnull(sum(n)) DIV {_POINTS_PER_PERIOD} AS records"),
+            F.percentile("point", 0.95, F.col("n")).alias("p95"),
+        )
     )
 
 
-def _means() -> list[Column]:
-    return [
-        F.expr(f"struct(avg({name}) AS amount, count({name}) AS readings) AS {name}")
-        for name in REPORTED_POLLUTANTS
-    ]
+def _means(name: str) -> str:
+    return f"avg({name}) AS amount, count({name}) AS readings"
 
 
 def _timed(readings: DataFrame) -> DataFrame:
@@ -157,51 +160,60 @@ def _timed(readings: DataFrame) -> DataFrame:
     )
 
 
-def _mean_series(wanted: DataFrame, readings: DataFrame, station_hours: bool) -> DataFrame:
-    """The hourly and daily series. Station-hours are many, so only the wanted ones are built."""
-    timed = _timed(readings)
-    keys = ["station_id", "day", "hour"]
-    means = timed.groupingSets([["station_id", "day"], ["day", "hour"], ["day"]], *keys).agg(
-        *_means()
-    )
-    if station_hours:
-        days = wanted.where(f"grain = '{HOURLY}'")
-        selected = timed.join(days, ["station_id", "day"], "left_semi")
-        means = stack(means, selected.groupBy(*keys).agg(*_means()))
-    block = F.struct("station_id", "grain", "day").alias("block")
-    buckets = means.withColumn("grain", F.expr(f"IF(hour IS NULL, '{DAILY}', '{HOURLY}')")).select(
-        block, F.expr("coalesce(hour, CAST(day AS TIMESTAMP_NTZ)) AS ts"), *REPORTED_POLLUTANTS
+def _wanted_days(months: DataFrame, grain: str) -> DataFrame:
+    return months.where(F.col("grain") == grain).selectExpr(
+        "request_id", "station_id", "pollutant", "explode(sequence(first_day, last_day)) AS day"
     )
-    answers = wanted.select("request_id", "pollutant", block).join(buckets, "block")
-    return (
-        answers.withColumn("point", column_named_by("pollutant"))
-        .select("request_id", "ts", "point.*")
-        .where("readings > 0")
+
+
+def _mean_points(answers: DataFrame, start: Column) -> DataFrame:
+    points = answers.withColumn("point", column_named_by("pollutant"))
+    return points.select("request_id", start.alias("ts"), "point.*").where("readings > 0")
+
+
+def _daily_series(months: DataFrame, coarse: DataFrame) -> DataFrame:
+    days = coarse.where("hour IS NULL").withColumn("month", clock.month_start("day"))
+    answers = join_null_safe(months.where(F.col("grain") == DAILY), days, ["station_id", "month"])
+    in_range = answers.where("day BETWEEN first_day AND last_day")
+    return _mean_points(in_range, F.col("day").cast("timestamp_ntz"))
+
+
+def _hourly_series(months: DataFrame, coarse: DataFrame, readings: DataFrame) -> DataFrame:
+    """Station-hours are a quarter as many as the readings, so only the wanted ones are built."""
+    wanted = _wanted_days(months, HOURLY)
+    station_hours = (
+        _timed(readings)
+        .join(wanted, ["station_id", "day"], "left_semi")
+        .groupBy("station_id", "day", "hour")
+        .agg(*_per_pollutant(_means))
     )
+    hours = stack(station_hours, coarse.where("hour IS NOT NULL"))
+    return _mean_points(join_null_safe(wanted, hours, ["station_id", "day"]), F.col("hour"))
 
 
-def _raw_series(wanted: DataFrame, readings: DataFrame, pooled: bool) -> DataFrame:
-    """The raw series of the requests for one station each, or of those for all stations."""
-    days = wanted.where(f"grain = '{RAW}' AND (station_id IS NULL) = {pooled}")
-    keys = ["day"] if pooled else ["station_id", "day"]
-    answers = _timed(readings).join(days.select("request_id", "pollutant", *keys), keys)
+def _raw_series(months: DataFrame, readings: DataFrame, pooled: bool) -> DataFrame:
+    wanted = _wanted_days(months, RAW).where(F.isnull("station_id") == pooled)
+    answers = _timed(readings).join(wanted, ["day"] if pooled else ["station_id", "day"])
     return answers.select(
         "request_id", "ts", column_named_by("pollutant").alias("amount"), F.expr("1L AS readings")
     ).where("amount IS NOT NULL")
 
 
 def request_series(requests: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The series of every request at its own grain, with the number of readings behind each row."""
-    months = _request_months(requests.where(F.col("grain").isin(*GRAINS)), readings, stations)
-    days = months.selectExpr(
-        "request_id", "station_id", "pollutant", "grain", "explode(sequence(first_day, last_day)) AS day"
-    )
-    seen = Observation()
-    wanted = materialize(
-        days.observe(seen, F.expr("collect_set(struct(grain, station_id IS NULL)) AS kinds"))
-    )
-    kinds = {tuple(kind) for kind in seen.get["kinds"]}
-    return stack(
-        _mean_series(wanted, readings, station_hours=(HOURLY, False) in kinds),
-        *(_raw_series(wanted, readings, pooled) for grain, pooled in sorted(kinds) if grain == RAW),
+    """The series of every request at its own grain, with the number of readings behind each row.
+
+    One scan serves all daily and all pooled hourly series. The finer ones need a scan each, which
+    is planned only if some request asks for it.
+    """
+    months = materialize(_request_months(requests, readings, stations).where("month IS NOT NULL"))
+    coarse = materialize(
+        _timed(readings)
+        .groupingSets([["station_id", "day"], ["day", "hour"], ["day"]], "station_id", "day", "hour")
+        .agg(*_per_pollutant(_means))
     )
+    asked = months.select("grain", F.isnull("station_id")).distinct().collect()
+    series = [_daily_series(months, coarse)]
+    if any(grain == HOURLY for grain, _ in asked):
+        series.append(_hourly_series(months, coarse, readings))
+    series += [_raw_series(months, readings, pooled) for grain, pooled in asked if grain == RAW]
+    return stack(*series)

@@ -7,30 +7,35 @@ from airlens.config import DEFAULT_NETWORK, MEASURES, Network
 from airlens.functions import file_names
 from airlens.operators.joins import look_up
 from airlens.operators.numbering import number_rows
-from airlens.sources.scratch import Scratch
+from airlens.sources.scratch import Scratch, materialize
 
 
 def resolve_stations(
-    rows: DataFrame,
-    registry: DataFrame,
-    network: Network = DEFAULT_NETWORK,
-    spread_by: str = "file_name",
+    files: DataFrame, registry: DataFrame, network: Network = DEFAULT_NETWORK
 ) -> DataFrame:
-    """Add ``site_id``, ``station_name`` and ``registered`` to rows that have a ``file_name``.
+    """Add ``site_id``, ``station_name`` and ``registered`` to a table with one row per file.
 
     A site that the registry lists gets the name given there; any other is named after its file.
     """
-    sited = rows.withColumn("site_id", file_names.site_id("file_name"))
-    listed = look_up(sited, registry, "site_id", spread_by, "left")
+    sited = files.withColumn("site_id", file_names.site_id("file_name"))
     spelled = file_names.spelled_station_name("file_name", "site_id", network.city)
-    return listed.select(
-        *rows.columns,
+    return sited.join(registry, "site_id", "left").select(
+        *files.columns,
         "site_id",
         F.coalesce("station_name", spelled).alias("station_name"),
         F.isnotnull("station_name").alias("registered"),
     )
 
 
+def with_station_name(
+    export_rows: DataFrame, registry: DataFrame, network: Network = DEFAULT_NETWORK
+) -> DataFrame:
+    """Add the ``station_name`` to export rows. A name is worked out once per file, not per row."""
+    resolved = resolve_stations(export_rows.select("file_name").distinct(), registry, network)
+    names = materialize(resolved.select("file_name", "station_name"))
+    return look_up(export_rows, names, "file_name", "row_no")
+
+
 def new_stations(
     resolved_files: DataFrame, stations: DataFrame, network: Network, scratch: Scratch
 ) -> DataFrame:
@@ -55,10 +60,10 @@ def new_stations(
     )
 
 
-def with_station_id(rows: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+def with_station_id(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``station_id`` of export rows that have a ``station_name``."""
     ids = stations.select("station_name", "station_id")
-    return look_up(rows, ids, "station_name", "row_no", how)
+    return look_up(rows, ids, "station_name", "row_no")
 
 
 def named_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:

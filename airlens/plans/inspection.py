@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.config import DEFAULT_NETWORK, Network
 from airlens.operators import export_audit
-from airlens.operators.stations import resolve_stations
+from airlens.operators.stations import with_station_name
 from airlens.sources import outputs
 from airlens.sources.exports import Exports, named_exports
 from airlens.sources.tables import StoredTables
@@ -30,6 +30,6 @@ def quarantine(
     network: Network = DEFAULT_NETWORK,
 ) -> DataFrame:
     """Write the rows that a load would not store, with all their raw cells and the reason."""
-    named = resolve_stations(export_rows, registry, network, spread_by="row_no")
+    named = with_station_name(export_rows, registry, network)
     rejected = export_audit.rejected_rows(named, tables.stations(), tables.measurements())
     return outputs.write_table(rejected.select(*export_rows.columns, "reason"), folder, "quarantine")

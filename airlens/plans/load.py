@@ -9,6 +9,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class Appended:
 
 def _appended(what: str, rows: DataFrame, offered: int) -> Appended:
     inserted = rows.count()
-    log.info("Inserted %d %s and skipped %d.", inserted, what, offered - inserted)
+    log.info("%s: %d inserted, %d skipped.", what, inserted, offered - inserted)
     return Appended(rows, inserted, offered - inserted)
 
 
@@ -56,6 +57,35 @@ def _register(store: Store, resolved_files: DataFrame, network: Network, scratch
         store.append_stations(new)
 
 
+def _identify(store: Store, resolved: DataFrame, network: Network, scratch: Scratch) -> DataFrame:
+    """Each file with the id and name of its station, which is registered if it is new."""
+    _register(store, resolved, network, scratch)
+    identified = resolved.join(store.stations(), "station_name")
+    return scratch.materialize(identified.select("file_name", "station_id", "station_name"))
+
+
+@dataclass(frozen=True)
+class _Parsed:
+    """The exports' rows, typed and clamped, and what was seen of them on the way."""
+
+    rows: DataFrame
+    readings: int
+    months: list[date]
+    file_days: int
+
+
+def _parse(exports: Exports, scratch: Scratch) -> _Parsed:
+    """Parse the rows once, into a working table, as that costs more than all the later passes."""
+    seen = Observation()
+    rows = cleaning.clamp_readings(exports.rows).observe(
+        seen,
+        F.count("ts").alias("readings"),
+        F.collect_set(clock.month_start("ts")).alias("months"),
+        F.expr("approx_count_distinct(xxhash64(file_name, to_date(ts))) AS file_days"),
+    )
+    return _Parsed(scratch.materialize(rows), **seen.get)
+
+
 def register_stations(
     store: Store, exports: Exports, registry: DataFrame, network: Network = DEFAULT_NETWORK
 ) -> DataFrame:
@@ -69,30 +99,19 @@ def register_stations(
 class Load:
     """The steps of loading one batch of exports. Get one from ``begin_load``."""
 
-    def __init__(self, store: Store, files: DataFrame, rows: DataFrame, scratch: Scratch):
-        """Parse the rows once, into a working table: that costs more than all the later passes."""
-        extent = Observation()
-        observed = rows.observe(
-            extent,
-            F.count("ts").alias("readings"),
-            F.collect_set(clock.month_start("ts")).alias("months"),
-            F.expr("approx_count_distinct(xxhash64(station_id, to_date(ts))) AS station_days"),
-        )
+    def __init__(self, store: Store, files: DataFrame, parsed: _Parsed, scratch: Scratch):
         self.store = store
         self.id = store.next_load_id()
         self.scratch = scratch
+        self.readings = look_up(
+            cleaning.readable(parsed.rows), files.drop("station_name"), "file_name", "row_no"
+        )
         self._files = files
-        self._rows = scratch.materialize(observed)
-        self._extent = extent.get
-
-    @property
-    def readings(self) -> DataFrame:
-        """The cleaned readings with their ``station_id``, repeats included."""
-        return cleaning.readable(self._rows)
+        self._parsed = parsed
 
     def audit(self) -> DataFrame:
         """Per file: its rows, how many are dropped for their timestamp, and how many have PM2.5."""
-        return ingest_audit(self._rows)
+        return ingest_audit(self._parsed.rows)
 
     def stored_nearby(self) -> DataFrame:
         """The stored readings of at least the station-days that the load touches.
@@ -101,11 +120,11 @@ class Load:
         scan too, so what is shuffled grows with the load and not with the store.
         """
         stored = self._in_touched_months(self.store.measurements())
-        if months := self._extent["months"]:
+        if months := self._parsed.months:
             stored = stored.where(
                 f"to_date(ts) BETWEEN DATE '{min(months)}' AND last_day(DATE '{max(months)}')"
             )
-        if self._extent["station_days"] > BROADCAST_STATION_DAYS:
+        if self._parsed.file_days > BROADCAST_STATION_DAYS:
             return stored
         dated = stored.withColumn("summary_date", F.to_date("ts"))
         touched = F.broadcast(self._touched_days())
@@ -115,16 +134,13 @@ class Load:
         """Store the first reading of each station and time that the store lacks."""
         new = loading.new_readings(self.readings, self.stored_nearby())
         self.store.append_readings(new, self.id, stream_id)
-        return _appended("readings", self.store.readings_of_load(self.id), self._extent["readings"])
+        return _appended("Readings", self.store.readings_of_load(self.id), self._parsed.readings)
 
     def append_summaries(self) -> Appended:
         """Summarise each file by day, and store the first summary of each day that has none."""
-        by_file = daily_summary(self.readings, ["file_name", "station_id"])
-        summaries = self.scratch.materialize(by_file)
-        stored = self._in_touched_months(self.store.summaries().read())
-        new = materialize(loading.new_summaries(summaries, stored))
-        self.store.append_summaries(new)
-        return _appended("daily summaries", new, summaries.count())
+        days = self._new_summaries()
+        self.store.append_summaries(days.rows)
+        return days
 
     def refresh_summaries(self) -> DataFrame:
         """After ``append_readings``: summarise the touched days anew from all that is stored.
@@ -144,13 +160,22 @@ class Load:
 
     def run(self) -> DataFrame:
         """Store readings, summaries and insights. Returns the report, one row per file."""
-        readings, _ = together(self.store.spark, self.append_readings, self.store.summaries)
-        days, _ = together(self.store.spark, self.append_summaries, self.publish_insights)
+        spark = self.store.spark
+        readings, days = together(spark, self.append_readings, self._new_summaries)
+        together(spark, lambda: self.store.append_summaries(days.rows), self.publish_insights)
         return self._report(readings, days)
 
+    def _new_summaries(self) -> Appended:
+        by_file = daily_summary(self.readings, ["file_name", "station_id"])
+        offered, table = together(
+            self.store.spark, lambda: self.scratch.materialize(by_file), self.store.summaries
+        )
+        new = materialize(loading.new_summaries(offered, self._in_touched_months(table.read())))
+        return _appended("Daily summaries", new, offered.count())
+
     def _report(self, readings: Appended, days: Appended) -> DataFrame:
         counts = stack(
-            self._rows.selectExpr("file_name", "1 AS raw_rows", "int(ts IS NULL) AS dropped"),
+            self._parsed.rows.selectExpr("file_name", "1 AS raw_rows", "int(ts IS NULL) AS dropped"),
             readings.rows.selectExpr("file_name", "1 AS inserted"),
             days.rows.selectExpr("file_name", "1 AS days_added"),
         )
@@ -164,7 +189,7 @@ class Load:
         return self.store.report_table.read().where(F.col("load_id") == self.id).drop("load_id")
 
     def _in_touched_months(self, table: DataFrame) -> DataFrame:
-        return table.where(F.col("month_start").isin(self._extent["months"]))
+        return table.where(F.col("month_start").isin(self._parsed.months))
 
     def _touched_days(self) -> DataFrame:
         return self.readings.selectExpr("station_id", "to_date(ts) AS summary_date").distinct()
@@ -178,12 +203,12 @@ def begin_load(
     store.reading_table.recover()
     with Scratch(store.spark) as scratch:
         resolved = resolve_stations(exports.files, registry, network)
-        _register(store, resolved, network, scratch)
-        identified = resolved.join(store.stations(), "station_name")
-        files = scratch.materialize(identified.select("file_name", "station_id", "station_name"))
-        clamped = cleaning.clamp_readings(exports.rows)
-        rows = look_up(clamped, files.drop("station_name"), "file_name", "row_no")
-        yield Load(store, files, rows, scratch)
+        files, parsed = together(
+            store.spark,
+            lambda: _identify(store, resolved, network, scratch),
+            lambda: _parse(exports, scratch),
+        )
+        yield Load(store, files, parsed, scratch)
 
 
 def load_exports(

@@ -29,13 +29,14 @@ def resolve_export_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted readings, clamped, with their station and air-quality category."""
-    registry = TableFolder(spark, data_dir).station_registry()
-    return cleaning.clean_readings(extract_readings(spark, data_dir), registry)
+    tables = TableFolder(spark, data_dir)
+    return cleaning.clean_readings(tables.export_rows(), tables.station_registry())
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: its rows, those that would be dropped, and its PM2.5 availability."""
-    return export_audit.ingest_audit(cleaning.type_cells(TableFolder(spark, data_dir).export_rows()))
+    rows = TableFolder(spark, data_dir).export_rows()
+    return export_audit.ingest_audit(cleaning.type_cells(rows, ["pm25"]))
 
 
 def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -16,7 +16,7 @@ from airlens.errors import InvalidExportError, MissingDataError
 from airlens.functions import cells
 from airlens.functions.file_names import scanned_file_name
 from airlens.operators import csv_lines
-from airlens.operators.cleaning import type_cells
+from airlens.operators.cleaning import type_cells, with_numbers
 from airlens.operators.joins import stack
 from airlens.sources import files
 from airlens.sources.scratch import materialize
@@ -66,6 +66,11 @@ def _check_named_files(spark: SparkSession, paths: Sequence[str]) -> None:
             raise MissingDataError(f"There is no export at {path}.")
 
 
+def _load(reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
+    patterns = [files.literal(location) for location in locations]
+    return reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}").load(patterns)
+
+
 def _read_layouts(spark: SparkSession, locations: Sequence[str]) -> dict[str, Layout]:
     """The layout of each Parquet file, by path. The footers are read by the executors."""
     columns = {header: column for column, header in EXPORT_HEADERS.items()}
@@ -86,8 +91,7 @@ def _read_layouts(spark: SparkSession, locations: Sequence[str]) -> dict[str, La
             layouts = [layout(url) for url in batch["path"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.map_(pa.string(), pa.string())))
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
-    paths = listing.load([files.literal(location) for location in locations]).select("path")
+    paths = _load(spark.read.format("binaryFile"), locations).select("path")
     return dict(paths.mapInArrow(read_footers, "path string, layout map<string, string>").collect())
 
 
@@ -105,26 +109,25 @@ def _group_by_types(layouts: dict[str, Layout]) -> list[tuple[Layout, list[str]]
     return groups
 
 
-def _typed(column: str, kind: str) -> Column:
-    target = "timestamp_ntz" if column == "ts" else "double"
-    if kind in (target, "void", "date" if column == "ts" else "bigint"):
-        return F.expr(f"CAST({'NULL' if kind == 'void' else column} AS {target})")
-    parse = cells.parse_timestamp if column == "ts" else cells.parse_number
-    return parse(f"CAST({column} AS STRING)")
-
-
-def _scan(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
+def _scan(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
+    """Read files of one layout. What is not a time or a double already is read as its text."""
     stored = {column: kind for column, kind in layout.items() if kind != "void"}
     schema = ", ".join(f"`{EXPORT_HEADERS[column]}` {kind}" for column, kind in stored.items())
-    raw = spark.read.schema(schema).parquet(*map(files.literal, paths))
-    renamed = raw.select(
+    raw = _load(spark.read.format("parquet").schema(schema), locations).select(
         scanned_file_name().alias("file_name"),
         F.expr("_metadata.row_index + 1 AS row_no"),
-        *(F.expr(f"`{EXPORT_HEADERS[column]}` AS {column}") for column in stored),
-    )
-    return renamed.withColumns(
-        {column: _typed(column, layout.get(column, "void")) for column in EXPORT_HEADERS}
+        *(
+            F.expr(f"`{header}` AS {column}" if column in stored else f"double(NULL) AS {column}")
+            for column, header in EXPORT_HEADERS.items()
+        ),
     )
+    is_time = stored.get("ts") in ("timestamp_ntz", "timestamp", "date")
+    ts = F.col("ts").cast("timestamp_ntz") if is_time else cells.parse_timestamp("string(ts)")
+    doubles = {m: cells.finite(m) for m in MEASURES if stored.get(m) == "double"}
+    typed = raw.withColumns({"ts": ts, **doubles})
+    if texts := [m for m in MEASURES if m in stored and m not in doubles]:
+        typed = with_numbers(typed, f"array({', '.join(f'string({m})' for m in texts)})", texts)
+    return typed
 
 
 def parquet_exports(spark: SparkSession, *locations: str) -> Exports:
@@ -148,11 +151,10 @@ def parquet_exports(spark: SparkSession, *locations: str) -> Exports:
         missing = [EXPORT_HEADERS[column] for column in REQUIRED_COLUMNS if column not in layout]
         if missing:
             raise InvalidExportError(f"{path} lacks the required columns {missing}.")
-    typed = stack(*(_scan(spark, layout, paths) for layout, paths in _group_by_types(layouts)))
-    rows = typed.select(
-        "file_name", "row_no", "ts", *(cells.finite(measure).alias(measure) for measure in MEASURES)
-    )
-    return Exports(_name_table(spark, list(layouts)), rows)
+    groups = _group_by_types(layouts)
+    # Naming a folder once is much quicker than naming each of its files.
+    scans = (_scan(spark, layout, paths if groups[1:] else locations) for layout, paths in groups)
+    return Exports(_name_table(spark, list(layouts)), stack(*scans))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -10,12 +10,13 @@ from airlens.sources import files
 from airlens.sources.tables import TABLE_SCHEMAS, TableFolder
 
 # State is never dropped, so unless the session says otherwise it is kept on disk, off the heap,
-# and each batch saves only what it changed.
+# each batch saves only what it changed, and no write is slowed by counting the keys.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
