@@ -1,6 +1,6 @@
 """How the weather moves each station's PM2.5, and what is left when that is taken out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import clock
@@ -48,12 +48,8 @@ def station_weather_regression(readings: DataFrame, min_readings: int = 100) ->
     )
 
 
-def _weather_days(readings: DataFrame) -> DataFrame:
-    """Station-days with PM2.5, and how far each weather term lay from the normal for the season.
-
-    The normal is the station's mean over that month of all years and the months next to it. A term
-    that was not measured counts as normal.
-    """
+def _weather_months(readings: DataFrame) -> DataFrame:
+    """Per station and month: PM2.5, the weather, and the ``scatter`` of both from day to day."""
     days = (
         readings.where("pm25 IS NOT NULL")
         .groupBy("station_id", F.to_date("ts").alias("day"))
@@ -62,43 +58,69 @@ def _weather_days(readings: DataFrame) -> DataFrame:
             F.avg("pm25").alias("pm25"),
             *(F.expr(f"avg({term}) AS {name}") for name, term in _WEATHER_TERMS.items()),
         )
+        .withColumn("month_start", clock.month_start("day"))
     )
-    station = Window.partitionBy("station_id")
-    return days.withColumns(
-        {name: F.zeroifnull(F.col(name) - F.avg(name).over(station)) for name in _WEATHER_TERMS}
-    )
-
-
-def weather_normalised_trend(readings: DataFrame, prior_days: int = 10) -> DataFrame:
-    """Each station's monthly mean PM2.5 as observed, and as it would have been in normal weather."""
-    terms = list(_WEATHER_TERMS)
-    columns = [*terms, "log1p(pm25)"]
-    months = (
-        _weather_days(readings)
-        .groupBy("station_id", clock.month_start("day").alias("month_start"))
+    month = Window.partitionBy("station_id", "month_start")
+    swings = {
+        f"{name}_swing": F.zeroifnull(F.col(name) - F.avg(name).over(month))
+        for name in _WEATHER_TERMS
+    }
+    return (
+        days.withColumns({name: F.round(swing, 9) for name, swing in swings.items()})
+        .groupBy("station_id", "month_start")
         .agg(
             F.count("*").alias("days"),
             F.sum("readings").alias("readings"),
-            least_squares.scatter(columns).alias("scatter"),
-            *(F.expr(f"sum({c} * readings) / sum(readings) AS {c}") for c in ("pm25", *terms)),
+            F.expr("sum(pm25 * readings) / sum(readings) AS observed_pm25"),
+            least_squares.scatter([*swings, "log1p(pm25)"]).alias("scatter"),
+            *(F.avg(name).alias(name) for name in _WEATHER_TERMS),
         )
     )
+
+
+def _against_the_season(months: DataFrame) -> DataFrame:
+    """Replace each weather term by its distance from the station's normal for the time of year."""
+    seasons = months.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    season = Window.partitionBy("station_id", F.expr("(month(month_start) + shift) % 12"))
+
+    def anomaly(name: str) -> Column:
+        weight = F.when(F.isnotnull(name), F.col("days"))
+        normal = F.try_divide(F.sum(weight * F.col(name)).over(season), F.sum(weight).over(season))
+        return F.zeroifnull(F.col(name) - normal)
+
+    return seasons.withColumns({name: anomaly(name) for name in _WEATHER_TERMS}).where("shift = 0")
+
+
+def weather_normalised_trend(readings: DataFrame, prior_days: int = 10) -> DataFrame:
+    """Each station's monthly mean PM2.5 as observed, and as it would have been in normal weather.
+
+    A station's response to wind, rain, warmth and humidity is learned from the differences between
+    days of the same month, so neither the seasons nor a real trend can pass for weather. It is
+    trusted by half at ``prior_days`` days of evidence. Normal weather is the station's own, over
+    that month and the two next to it in all years. Weather that was not measured counts as normal.
+    """
+    terms = list(_WEATHER_TERMS)
     station = Window.partitionBy("station_id")
-    entries = range(len(least_squares.column_pairs(columns)))
+    entries = range(len(least_squares.column_pairs([*terms, "pm25"])))
     evidence = F.sum(F.col("days") - 1).over(station)
-    fitted = months.withColumns(
+    pooled = _weather_months(readings).withColumns(
         {
             "scatter": F.array(*(F.sum(F.col("scatter")[i]).over(station) for i in entries)),
             "trust": evidence / (evidence + prior_days),
         }
-    ).withColumn("slopes", least_squares.slopes("scatter", len(terms), ridge=0.05))
+    )
     effect = " + ".join(f"slopes[{i}] * {name}" for i, name in enumerate(terms))
-    return fitted.withColumn("factor", F.expr(f"exp(trust * ({effect}))")).select(
-        "station_id",
-        clock.month_label("month_start").alias("month"),
-        "days",
-        "readings",
-        F.col("pm25").alias("observed_pm25"),
-        F.expr("pm25 / factor AS normalised_pm25"),
-        F.expr("100 * (factor - 1) AS weather_effect_pct"),
+    return (
+        _against_the_season(pooled)
+        .withColumn("slopes", least_squares.slopes("scatter", len(terms), ridge=0.05))
+        .withColumn("factor", F.expr(f"exp(trust * ({effect}))"))
+        .select(
+            "station_id",
+            clock.month_label("month_start").alias("month"),
+            "days",
+            "readings",
+            "observed_pm25",
+            F.expr("try_divide(observed_pm25, factor) AS normalised_pm25"),
+            F.expr("100 * (factor - 1) AS weather_effect_pct"),
+        )
     )

@@ -12,6 +12,7 @@ from airlens.functions.bands import first_match
 from airlens.operators.cleaning import readable, type_cells
 from airlens.operators.distributions import describe
 from airlens.operators.joins import look_up, stack
+from airlens.operators.loading import Footprint
 from airlens.operators.stations import with_station_id
 from airlens.schemas import DOUBLE, LONG, READING_KEY, TEXT, struct
 from airlens.sources.scratch import materialize
@@ -109,14 +110,17 @@ def rejected_rows(named_rows: DataFrame, stations: DataFrame, stored: DataFrame)
     """
     key = ["station_name", "time"]
     timed = named_rows.withColumn("time", cells.parse_timestamp("ts"))
-    claims = timed.where("time IS NOT NULL").groupBy(*key).agg(
-        F.min(F.struct("file_name", "row_no")).alias("first_row"), F.count("*").alias("copies")
+    claims = materialize(
+        timed.groupBy(*key)
+        .agg(F.min(F.struct("file_name", "row_no")).alias("first_row"), F.count("time").alias("n"))
+        .where("n > 0")
+        .join(stations.select("station_name", "station_id"), "station_name", "left")
     )
-    taken = stored.selectExpr("station_id", "ts AS time", "true AS is_stored")
+    nearby = Footprint.of(claims.withColumnRenamed("time", "ts")).narrow(stored)
+    taken = nearby.selectExpr("station_id", "ts AS time", "true AS is_stored")
     contested = materialize(
-        claims.join(stations.select("station_name", "station_id"), "station_name", "left")
-        .join(taken, ["station_id", "time"], "left")
-        .where("is_stored OR copies > 1")
+        claims.join(taken, ["station_id", "time"], "left")
+        .where("is_stored OR n > 1")
         .select(*key, "first_row", "is_stored")
     )
     reason = first_match(
@@ -132,8 +136,10 @@ def rejected_rows(named_rows: DataFrame, stations: DataFrame, stored: DataFrame)
 
 def conflicting_readings(cleaned: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
     """Every exported value that differs from the one stored for the same station and time."""
-    kept = stored.selectExpr(*READING_KEY, *(f"{m} AS stored_{m}" for m in MEASURES))
-    pairs = with_station_id(cleaned, stations).join(kept, READING_KEY)
+    incoming = with_station_id(cleaned, stations)
+    nearby = Footprint.of(incoming).narrow(stored)
+    kept = nearby.selectExpr(*READING_KEY, *(f"{m} AS stored_{m}" for m in MEASURES))
+    pairs = incoming.join(kept, READING_KEY)
     by_measure = ", ".join(f"'{m}', stored_{m}, {m}" for m in MEASURES)
     values = pairs.selectExpr(
         "file_name",

@@ -1,11 +1,63 @@
-"""Which incoming readings and summaries are new. Parquet has no unique keys, so this is the check."""
+"""Which incoming readings and summaries are new. Parquet has no unique keys; this is the check."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.functions import clock
 from airlens.schemas import READING_KEY, SUMMARY_KEY
+from airlens.sources.scratch import materialize
+
+# This many station-days take some tens of megabytes when they are broadcast.
+BROADCAST_STATION_DAYS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """The station-days that incoming readings fall on. Only that part of the store concerns them."""
+
+    days: DataFrame
+    months: list[date]
+    day_count: int
+    reading_count: int
+
+    @classmethod
+    def of(
+        cls, incoming: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+    ) -> "Footprint":
+        """Measure readings that have a ``station_id`` and a ``ts``. ``keep`` stores the days."""
+        days = keep(incoming.groupBy("station_id", F.to_date("ts").alias("summary_date")).count())
+        totals = days.agg(
+            F.collect_set(clock.month_start("summary_date")),
+            F.count("*"),
+            F.zeroifnull(F.sum("count")),
+        )
+        return cls(days.select(SUMMARY_KEY), *totals.first())
+
+    def months_of(self, table: DataFrame) -> DataFrame:
+        """The touched partitions of a table that is partitioned by month."""
+        return table.where(F.col("month_start").isin(self.months))
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """The stored readings of at least these station-days.
+
+        Other months are not read. Unless the footprint is vast, other station-days are dropped in
+        the scan too, so what is shuffled afterwards grows with the batch and not with the store.
+        """
+        if not self.months:
+            return stored.limit(0)
+        if "month_start" in stored.columns:
+            stored = self.months_of(stored)
+        first, last = min(self.months), max(self.months)
+        dated = stored.withColumn("summary_date", F.to_date("ts")).where(
+            f"summary_date BETWEEN DATE '{first}' AND last_day(DATE '{last}')"
+        )
+        if self.day_count <= BROADCAST_STATION_DAYS:
+            dated = dated.join(F.broadcast(self.days), SUMMARY_KEY, "left_semi")
+        return dated.drop("summary_date")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,7 +76,7 @@ def first_readings(incoming: DataFrame) -> DataFrame:
 
 
 def new_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first incoming row of each station and time that is not stored. One shuffle serves both."""
+    """The first incoming row of each station and time that is not stored, in a single shuffle."""
     return first_readings(incoming).join(stored, READING_KEY, "left_anti")
 
 

@@ -9,13 +9,11 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.config import DEFAULT_NETWORK, Network
-from airlens.functions import clock
 from airlens.functions.bands import first_match
 from airlens.operators import cleaning, loading
 from airlens.operators.daily import daily_summary
@@ -32,9 +30,6 @@ from airlens.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
-# Up to about this many station-days of a load are broadcast, to filter the store as it is scanned.
-BROADCAST_STATION_DAYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Appended:
@@ -64,28 +59,6 @@ def _identify(store: Store, resolved: DataFrame, network: Network, scratch: Scra
     return scratch.materialize(identified.select("file_name", "station_id", "station_name"))
 
 
-@dataclass(frozen=True)
-class _Parsed:
-    """The exports' rows, typed and clamped, and what was seen of them on the way."""
-
-    rows: DataFrame
-    readings: int
-    months: list[date]
-    file_days: int
-
-
-def _parse(exports: Exports, scratch: Scratch) -> _Parsed:
-    """Parse the rows once, into a working table, as that costs more than all the later passes."""
-    seen = Observation()
-    rows = cleaning.clamp_readings(exports.rows).observe(
-        seen,
-        F.count("ts").alias("readings"),
-        F.collect_set(clock.month_start("ts")).alias("months"),
-        F.expr("approx_count_distinct(xxhash64(file_name, to_date(ts))) AS file_days"),
-    )
-    return _Parsed(scratch.materialize(rows), **seen.get)
-
-
 def register_stations(
     store: Store, exports: Exports, registry: DataFrame, network: Network = DEFAULT_NETWORK
 ) -> DataFrame:
@@ -97,44 +70,35 @@ def register_stations(
 
 
 class Load:
-    """The steps of loading one batch of exports. Get one from ``begin_load``."""
+    """The steps of loading one batch of exports. Get one from ``begin_load``.
 
-    def __init__(self, store: Store, files: DataFrame, parsed: _Parsed, scratch: Scratch):
+    ``readings`` are its cleaned readings with their ``station_id``, repeats included.
+    """
+
+    def __init__(self, store: Store, files: DataFrame, rows: DataFrame, scratch: Scratch):
         self.store = store
         self.id = store.next_load_id()
         self.scratch = scratch
-        self.readings = look_up(
-            cleaning.readable(parsed.rows), files.drop("station_name"), "file_name", "row_no"
-        )
+        ids = files.select("file_name", "station_id")
+        self.readings = look_up(cleaning.readable(rows), ids, "file_name", "row_no")
         self._files = files
-        self._parsed = parsed
+        self._rows = rows
+        self._footprint = loading.Footprint.of(self.readings, scratch.materialize)
 
     def audit(self) -> DataFrame:
         """Per file: its rows, how many are dropped for their timestamp, and how many have PM2.5."""
-        return ingest_audit(self._parsed.rows)
+        return ingest_audit(self._rows)
 
     def stored_nearby(self) -> DataFrame:
-        """The stored readings of at least the station-days that the load touches.
-
-        Other months are not read. Unless the load is vast, other station-days are dropped in the
-        scan too, so what is shuffled grows with the load and not with the store.
-        """
-        stored = self._in_touched_months(self.store.measurements())
-        if months := self._parsed.months:
-            stored = stored.where(
-                f"to_date(ts) BETWEEN DATE '{min(months)}' AND last_day(DATE '{max(months)}')"
-            )
-        if self._parsed.file_days > BROADCAST_STATION_DAYS:
-            return stored
-        dated = stored.withColumn("summary_date", F.to_date("ts"))
-        touched = F.broadcast(self._touched_days())
-        return dated.join(touched, SUMMARY_KEY, "left_semi").drop("summary_date")
+        """The readings that are stored now for at least the station-days that the load touches."""
+        return self._footprint.narrow(self.store.measurements())
 
     def append_readings(self, stream_id: str | None = None) -> Appended:
         """Store the first reading of each station and time that the store lacks."""
         new = loading.new_readings(self.readings, self.stored_nearby())
         self.store.append_readings(new, self.id, stream_id)
-        return _appended("Readings", self.store.readings_of_load(self.id), self._parsed.readings)
+        added = self.store.readings_of_load(self.id)
+        return _appended("Readings", added, self._footprint.reading_count)
 
     def append_summaries(self) -> Appended:
         """Summarise each file by day, and store the first summary of each day that has none."""
@@ -149,8 +113,9 @@ class Load:
         """
         stored = self.stored_nearby().withColumn("fresh", F.expr(f"load_id <=> {self.id}"))
         outcome = first_match({"new": "every(fresh)", "updated": "any(fresh)", "unchanged": "true"})
-        summaries = daily_summary(stored, outcome=outcome)
-        refreshed = materialize(summaries.join(self._touched_days(), SUMMARY_KEY, "left_semi"))
+        nearby = daily_summary(stored, outcome=outcome)
+        touched = nearby.join(self._footprint.days, SUMMARY_KEY, "left_semi")
+        refreshed = self.scratch.materialize(touched)
         self.store.merge_summaries(refreshed)
         return refreshed
 
@@ -170,12 +135,12 @@ class Load:
         offered, table = together(
             self.store.spark, lambda: self.scratch.materialize(by_file), self.store.summaries
         )
-        new = materialize(loading.new_summaries(offered, self._in_touched_months(table.read())))
+        new = materialize(loading.new_summaries(offered, self._footprint.months_of(table.read())))
         return _appended("Daily summaries", new, offered.count())
 
     def _report(self, readings: Appended, days: Appended) -> DataFrame:
         counts = stack(
-            self._parsed.rows.selectExpr("file_name", "1 AS raw_rows", "int(ts IS NULL) AS dropped"),
+            self.audit().select("file_name", "raw_rows", "dropped"),
             readings.rows.selectExpr("file_name", "1 AS inserted"),
             days.rows.selectExpr("file_name", "1 AS days_added"),
         )
@@ -188,12 +153,6 @@ class Load:
         self.store.report_table.append(report)
         return self.store.report_table.read().where(F.col("load_id") == self.id).drop("load_id")
 
-    def _in_touched_months(self, table: DataFrame) -> DataFrame:
-        return table.where(F.col("month_start").isin(self._parsed.months))
-
-    def _touched_days(self) -> DataFrame:
-        return self.readings.selectExpr("station_id", "to_date(ts) AS summary_date").distinct()
-
 
 @contextmanager
 def begin_load(
@@ -203,12 +162,13 @@ def begin_load(
     store.reading_table.recover()
     with Scratch(store.spark) as scratch:
         resolved = resolve_stations(exports.files, registry, network)
-        files, parsed = together(
+        # The rows are parsed once and kept, as parsing costs more than all the later passes.
+        files, rows = together(
             store.spark,
             lambda: _identify(store, resolved, network, scratch),
-            lambda: _parse(exports, scratch),
+            lambda: scratch.materialize(cleaning.clamp_readings(exports.rows)),
         )
-        yield Load(store, files, parsed, scratch)
+        yield Load(store, files, rows, scratch)
 
 
 def load_exports(
@@ -256,7 +216,7 @@ def load_and_refresh(
     """Store the new readings, then bring the summary of every touched day up to date."""
     with begin_load(store, exports, registry, network) as load:
         together(store.spark, load.append_readings, store.summaries)
-        return load.refresh_summaries()
+        return materialize(load.refresh_summaries())
 
 
 def import_tables(tables: TableFolder, store_root: str) -> Store:

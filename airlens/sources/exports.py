@@ -1,31 +1,22 @@
 """Station exports, as files or as landed tables, brought to one typed form."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from airlens.config import EXPORT_HEADERS, MEASURES, REQUIRED_COLUMNS
+from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
-from airlens.functions import cells
 from airlens.functions.file_names import scanned_file_name
 from airlens.operators import csv_lines
-from airlens.operators.cleaning import type_cells, with_numbers
+from airlens.operators.cleaning import type_cells
 from airlens.operators.joins import stack
-from airlens.sources import files
+from airlens.sources import files, parquet_layouts
+from airlens.sources.parquet_layouts import PARQUET_SUFFIX
 from airlens.sources.scratch import materialize
 
-PARQUET_SUFFIX = ".parquet"
-
-# The Spark type of each known column that a file has.
-Layout = dict[str, str]
-
 
 @dataclass(frozen=True)
 class Exports:
@@ -66,75 +57,10 @@ def _check_named_files(spark: SparkSession, paths: Sequence[str]) -> None:
             raise MissingDataError(f"There is no export at {path}.")
 
 
-def _load(reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
-    patterns = [files.literal(location) for location in locations]
-    return reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}").load(patterns)
-
-
-def _read_layouts(spark: SparkSession, locations: Sequence[str]) -> dict[str, Layout]:
-    """The layout of each Parquet file, by path. The footers are read by the executors."""
-    columns = {header: column for column, header in EXPORT_HEADERS.items()}
-
-    def layout(url: str) -> list[tuple[str, str]]:
-        if url.startswith("file:"):
-            system, path = pyarrow.fs.LocalFileSystem(), url.removeprefix("file:")
-        else:
-            system, path = pyarrow.fs.FileSystem.from_uri(quote(url, safe=":/@").replace("s3a:", "s3:", 1))
-        return [
-            (columns[field.name], from_arrow_type(field.type, True).simpleString())
-            for field in pyarrow.parquet.read_schema(path, filesystem=system)
-            if field.name in columns
-        ]
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts = [layout(url) for url in batch["path"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.map_(pa.string(), pa.string())))
-
-    paths = _load(spark.read.format("binaryFile"), locations).select("path")
-    return dict(paths.mapInArrow(read_footers, "path string, layout map<string, string>").collect())
-
-
-def _group_by_types(layouts: dict[str, Layout]) -> list[tuple[Layout, list[str]]]:
-    """Group the files that one scan can read: those that give no column two different types."""
-    groups: list[tuple[Layout, list[str]]] = []
-    for path, layout in sorted(layouts.items()):
-        for shared, paths in groups:
-            if all(shared.get(column, kind) == kind for column, kind in layout.items()):
-                shared.update(layout)
-                paths.append(path)
-                break
-        else:
-            groups.append((dict(layout), [path]))
-    return groups
-
-
-def _scan(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
-    """Read files of one layout. What is not a time or a double already is read as its text."""
-    stored = {column: kind for column, kind in layout.items() if kind != "void"}
-    schema = ", ".join(f"`{EXPORT_HEADERS[column]}` {kind}" for column, kind in stored.items())
-    raw = _load(spark.read.format("parquet").schema(schema), locations).select(
-        scanned_file_name().alias("file_name"),
-        F.expr("_metadata.row_index + 1 AS row_no"),
-        *(
-            F.expr(f"`{header}` AS {column}" if column in stored else f"double(NULL) AS {column}")
-            for column, header in EXPORT_HEADERS.items()
-        ),
-    )
-    is_time = stored.get("ts") in ("timestamp_ntz", "timestamp", "date")
-    ts = F.col("ts").cast("timestamp_ntz") if is_time else cells.parse_timestamp("string(ts)")
-    doubles = {m: cells.finite(m) for m in MEASURES if stored.get(m) == "double"}
-    typed = raw.withColumns({"ts": ts, **doubles})
-    if texts := [m for m in MEASURES if m in stored and m not in doubles]:
-        typed = with_numbers(typed, f"array({', '.join(f'string({m})' for m in texts)})", texts)
-    return typed
-
-
 def parquet_exports(spark: SparkSession, *locations: str) -> Exports:
     """The Parquet exports in folders, or in files that are named one by one.
 
-    Columns are matched by their exact header and may be text or typed already. The plan has one
-    scan per combination of types, however many files there are and however they order their columns.
+    Columns are matched by their exact header and may be text or typed already.
     """
     _check_named_files(spark, locations)
     for location in locations:
@@ -144,17 +70,14 @@ def parquet_exports(spark: SparkSession, *locations: str) -> Exports:
             _refuse_hidden([location])
         else:
             raise InvalidExportError(f"{location} is not a Parquet export.")
-    layouts = _read_layouts(spark, locations)
+    layouts = parquet_layouts.read_layouts(spark, locations)
     if not layouts:
         raise MissingDataError(f"There are no Parquet exports in {', '.join(locations)}.")
     for path, layout in sorted(layouts.items()):
         missing = [EXPORT_HEADERS[column] for column in REQUIRED_COLUMNS if column not in layout]
         if missing:
             raise InvalidExportError(f"{path} lacks the required columns {missing}.")
-    groups = _group_by_types(layouts)
-    # Naming a folder once is much quicker than naming each of its files.
-    scans = (_scan(spark, layout, paths if groups[1:] else locations) for layout, paths in groups)
-    return Exports(_name_table(spark, list(layouts)), stack(*scans))
+    return Exports(_name_table(spark, list(layouts)), parquet_layouts.scan(spark, locations, layouts))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -78,12 +78,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}.")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the caller itself named and created in this run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def stored_within(table: DataFrame, max_bytes: int) -> bool:
     """Whether the table is read from files, and these take at most ``max_bytes`` together."""
     spark = table.sparkSession
@@ -94,3 +88,19 @@ def stored_within(table: DataFrame, max_bytes: int) -> bool:
         if total > max_bytes:
             return False
     return total > 0
+
+
+class WorkFolder:
+    """A folder under a name that is made up here and now: the only kind that is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"airlens-work-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        self._system.deleteOnExit(self._location)

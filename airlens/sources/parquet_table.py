@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlens.sources import files
+from airlens.sources.scratch import Scratch
+
+_DESCRIPTION = "change.json"
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A table at ``path``. Its partition columns come last in ``schema`` and are never null."""
+    """A table at ``path``, whose files are sorted by ``key``.
+
+    Partition columns are dates or numbers, come last in ``schema``, and are never null.
+    """
 
     spark: SparkSession
     path: str
@@ -55,53 +61,51 @@ class ParquetTable:
         if not files.find(self.spark, self.path, f"{self.partition_by[0]}=*"):
             self._overwrite_partitions(rows)
             return
-        changes = rows.select(self.schema.names).persist()
-        try:
-            touched = self._in_partitions(self._partitions_of(changes))
-            key = list(self.key)
-            self.rewrite(
-                touched, lambda old: old.join(changes, key, "left_anti").unionByName(changes)
-            )
-        finally:
-            changes.unpersist()
-
-    def rewrite(
-        self, partitions: Column, revise: Callable[[DataFrame], DataFrame], once: str | None = None
+        with Scratch(self.spark) as scratch:
+            changes = scratch.materialize(rows.select(self.schema.names))
+            touched = self.read().where(self._folder_name().isin(self._folders_of(changes)))
+            kept = touched.join(changes, list(self.key), "left_anti")
+            self._replace(kept.unionByName(changes), uuid.uuid4().hex, replaced=[])
+
+    def rewrite_once(
+        self, change: str, partitions: Column, revise: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that match a condition by ``revise`` of their rows.
 
-        Overwriting a partition is not atomic, so the new rows are staged first. If the job stops
-        after that, ``recover`` completes the change from the stage. A change that must not happen
-        twice is given a name in ``once``, and is skipped if it has been made already.
+        Nothing happens if a change of that name has been made already, so ``revise`` may add up.
         """
         self.recover()
-        if once and files.exists(self.spark, self._receipt(once)):
-            return
-        stage = files.join(self.path, "_staged", uuid.uuid4().hex)
-        old = self.read().where(partitions)
-        revise(old).select(self.schema.names).write.parquet(files.join(stage, "rows"))
-        new = self._read(files.join(stage, "rows"))
-        emptied = old.select(*self.partition_by).subtract(new.select(*self.partition_by).distinct())
-        change = {"name": once or files.base_name(stage), "emptied": self._partitions_of(emptied)}
-        files.create_text(self.spark, files.join(stage, "change.json"), json.dumps(change))
-        self._apply(stage)
-        files.remove_own_folder(self.spark, stage)
+        if not files.exists(self.spark, self._receipt(change)):
+            old = self.read().where(partitions)
+            self._replace(revise(old), change, replaced=self._folders_of(old))
 
     def recover(self) -> None:
         """Complete any change that an earlier run staged but did not finish."""
-        for description in files.find(self.spark, self.path, "_staged/*/change.json"):
-            self._apply(description.removesuffix("/change.json"))
+        for description in files.find(self.spark, self.path, f"_staged/*/{_DESCRIPTION}"):
+            self._apply(description.removesuffix(_DESCRIPTION))
+
+    def _replace(self, rows: DataFrame, change: str, replaced: list[str]) -> None:
+        """Overwriting a partition is not atomic, so the new rows are staged for ``recover``."""
+        stage = files.WorkFolder(self.spark, files.join(self.path, "_staged"))
+        staged_rows = files.join(stage.path, "rows")
+        rows.to(self.schema).write.parquet(staged_rows)
+        filled = self._folders_of(self._read(staged_rows)) if replaced else []
+        description = {"change": change, "emptied": sorted(set(replaced) - set(filled))}
+        files.create_text(self.spark, files.join(stage.path, _DESCRIPTION), json.dumps(description))
+        self._apply(stage.path)
+        stage.remove()
 
     def _apply(self, stage: str) -> None:
-        change = json.loads(files.read_text(self.spark, files.join(stage, "change.json")))
-        if files.exists(self.spark, self._receipt(change["name"])):
+        description = json.loads(files.read_text(self.spark, files.join(stage, _DESCRIPTION)))
+        receipt = self._receipt(description["change"])
+        if files.exists(self.spark, receipt):
             return
         rows = self._read(files.join(stage, "rows"))
         self._overwrite_partitions(rows)
-        for partition in change["emptied"]:
+        for partition in description["emptied"]:
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
-        files.create_text(self.spark, self._receipt(change["name"]), "")
+        files.create_text(self.spark, receipt, "")
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(files.literal(path))
@@ -116,13 +120,10 @@ class ParquetTable:
     def _receipt(self, change: str) -> str:
         return files.join(self.path, "_applied", change)
 
-    def _partition_folder(self) -> Column:
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
-        return F.concat_ws("/", *parts)
+    def _folder_name(self) -> Column:
+        parts = ", ".join(f"concat('{name}=', string({name}))" for name in self.partition_by)
+        return F.expr(f"concat_ws('/', {parts})")
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
+    def _folders_of(self, rows: DataFrame) -> list[str]:
         partitions = rows.select(*self.partition_by).distinct()
-        return [row[0] for row in partitions.select(self._partition_folder()).collect()]
-
-    def _in_partitions(self, folders: list[str]) -> Column:
-        return self._partition_folder().isin(folders)
+        return [name for (name,) in partitions.select(self._folder_name()).collect()]

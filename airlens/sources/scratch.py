@@ -36,23 +36,25 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that stays for as long as a lazy result may need it."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    """Compute the rows once, into a table that lasts as long as the application."""
+    folder = files.WorkFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    table = _write_and_read(rows, folder.path)
+    folder.remove_at_exit()
+    return table
 
 
 class Scratch:
     """Intermediate tables that are removed at the end of a ``with`` block."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = files.WorkFolder(spark, shared_folder(spark))
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *exception) -> None:
-        files.remove_own_folder(self._spark, self._folder)
+        self._folder.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once. The result can be used until the block ends."""
-        return _write_and_read(rows, files.join(self._folder, uuid.uuid4().hex))
+        return _write_and_read(rows, files.join(self._folder.path, uuid.uuid4().hex))

@@ -10,11 +10,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.config import LIMITS
 from airlens.functions import clock, exact
+from airlens.operators.joins import stack
 from airlens.schemas import DATE, DOUBLE, LONG, TIME
 from airlens.sources import files
 from airlens.sources.parquet_table import ParquetTable
@@ -24,7 +24,7 @@ from airlens.streaming.runner import Batch, start
 
 LONGEST_PAUSE = timedelta(hours=1)
 
-SPELLS: StructType = schemas.struct(
+SPELLS = schemas.struct(
     station_id=LONG,
     spell_start=TIME,
     spell_end=TIME,
@@ -90,10 +90,10 @@ def keep_spells(
                 return
 
             def merged(stored: DataFrame) -> DataFrame:
-                return by_month(merge_pieces(pieces.unionByName(stored.drop("month_start"))), "spell_end")
+                return by_month(merge_pieces(stack(pieces, stored)), "spell_end")
 
             first_month = (earliest - LONGEST_PAUSE).date().replace(day=1)
-            table.rewrite(F.col("month_start") >= first_month, merged, once=batch.name)
+            table.rewrite_once(batch.name, F.col("month_start") >= first_month, merged)
 
     high = readings.select("station_id", "ts", "pm25").where(F.col("pm25") > LIMITS["pm25"])
     return start(high, "append", absorb, checkpoint, every)
