@@ -74,17 +74,17 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     found = _summarise(profiles.selectExpr("*", f"{peak_time} AS cluster", "0D AS distance"))
     if not found:
         return profiles.selectExpr("*", "station_id AS cluster_id", "0D AS distance")
-    centres, moved = [], [cluster.centre for cluster in found]
-    while moved != centres:
-        centres = moved
-        found = _summarise(_assign(profiles, centres))
+    tried, moved = [], [cluster.centre for cluster in found]
+    while moved not in tried:
+        tried.append(moved)
+        found = _summarise(_assign(profiles, moved))
         moved = [cluster.centre for cluster in found]
         misfit = max(cluster.misfit for cluster in found)
         if len(found) < clusters and misfit.distance > _SAME_PROFILE:
             moved.append(misfit.profile)
-    cluster_id = F.lit([cluster.first_station for cluster in found])[F.col("cluster")]
-    return _assign(profiles, centres).select(
-        *profiles.columns, cluster_id.cast("long").alias("cluster_id"), "distance"
+    ids = " ".join(f"WHEN {row.cluster} THEN {row.first_station}L" for row in found)
+    return _assign(profiles, tried[-1]).selectExpr(
+        *profiles.columns, f"CASE cluster {ids} END AS cluster_id", "distance"
     )
 
 

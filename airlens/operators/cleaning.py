@@ -1,4 +1,4 @@
-"""From the text of an export to typed, physically possible readings. No row is shuffled."""
+"""From the text of an export to typed, physically possible readings."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,15 @@ from airlens.config import DEFAULT_NETWORK, MEASURES, PHYSICAL_RANGES, Network
 from airlens.functions import cells
 from airlens.functions.bands import aqi_category
 from airlens.operators.stations import with_station_name
+from airlens.sources import files
+
+FEW_SPLITS_BYTES = 16 * 1024 * 1024
+
+
+def spread_out(raw: DataFrame) -> DataFrame:
+    """Share a small table among all cores. It comes in too few splits for work as heavy as parsing."""
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if files.stored_within(raw, FEW_SPLITS_BYTES) else raw
 
 
 def with_numbers(raw: DataFrame, text_array: str, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -20,7 +29,7 @@ def with_numbers(raw: DataFrame, text_array: str, measures: Sequence[str] = MEAS
 
 def type_cells(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Replace the text of ``ts`` and of each measure by its value, or by null if it has none."""
-    timed = raw.withColumn("ts", cells.parse_timestamp("ts"))
+    timed = spread_out(raw).withColumn("ts", cells.parse_timestamp("ts"))
     return with_numbers(timed, f"array({', '.join(measures)})", measures)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airlens.config import EXPORT_HEADERS, MEASURES, REQUIRED_COLUMNS
 from airlens.functions.cells import parse_timestamp, split_csv
-from airlens.operators.cleaning import readable, with_numbers
+from airlens.operators.cleaning import readable, spread_out, with_numbers
 from airlens.operators.joins import look_up
 from airlens.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def file_statuses(named_files: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def typed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the usable files, typed. Blank lines and repeated headers have no time."""
-    placed = look_up(lines.where("line_no > 1"), layouts, "file_name", "line_no")
+    placed = look_up(spread_out(lines).where("line_no > 1"), layouts, "file_name", "line_no")
     split = placed.withColumn("cells", split_csv("line_text"))
     timed = split.withColumn("ts", parse_timestamp("get(cells, ts_at)"))
     typed = with_numbers(timed, "transform(measures_at, position -> get(cells, position))")

@@ -34,13 +34,10 @@ class Batch:
         return f"{self.stream_id}-{self.number}"
 
 
-def read_stream(tables: TableFolder, table: str, **options: str | int) -> DataFrame:
-    """A table's files as they land, under its declared schema.
-
-    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
-    """
+def read_stream(tables: TableFolder, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
+    """A table's files as they land, under its declared schema. A backlog comes in several batches."""
     spark, location = tables.spark, tables.require(table)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     if files.is_folder(spark, location):
         return reader.parquet(files.literal(location))
     # The source wants a folder or a pattern, so a single file is named by a pattern.
