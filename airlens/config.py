@@ -5,10 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Network:
-    """Where new stations are filed. The city also appears in the names of export files."""
+    """Where new stations are filed, and how their exports look.
+
+    The city also appears in the names of export files. ``time_formats`` are patterns such as
+    ``dd-MM-yyyy HH:mm``, tried in order on times that are not ISO. Formats are never guessed.
+    """
 
     city: str = "Velmora"
     state: str = "Ostrevane"
+    time_formats: tuple[str, ...] = ()
 
 
 DEFAULT_NETWORK = Network()
@@ -72,6 +77,20 @@ AQI_BANDS = {
     "Severe": 250,
 }
 
+# The national air-quality index: its steps, and the level of each pollutant at each step.
+INDEX_STEPS = (0, 50, 100, 200, 300, 400, 500)
+INDEX_BREAKPOINTS = {
+    "pm25": (0, 30, 60, 90, 120, 250, 380),
+    "pm10": (0, 50, 100, 250, 350, 430, 510),
+    "no2": (0, 40, 80, 180, 280, 400, 520),
+    "so2": (0, 40, 80, 380, 800, 1600, 2400),
+    "co": (0, 1, 2, 10, 17, 34, 51),
+    "ozone": (0, 50, 100, 168, 208, 748, 1288),
+}
+
+# The index judges these by their worst eight hours, and the others by the whole day.
+EIGHT_HOUR_POLLUTANTS = ("co", "ozone")
+
 # The pollutants that can be searched and reported, with their display labels.
 POLLUTANT_LABELS = {
     "pm25": "PM2.5 (µg/m³)",

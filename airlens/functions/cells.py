@@ -4,10 +4,13 @@ Spark's casts are too generous on their own, since they take ``1d``, ``NaN`` or
 pattern admits each cell first. That also spares the cast a costly exception for every marker.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airlens.config import MISSING_MARKERS, PHYSICAL_RANGES
+from airlens.functions import clock
 
 # The two plain forms come first only because nearly every cell has one, and they match fastest.
 _ANY_NUMBER = r" *[+-]?(?:\d+\.\d*|\.?\d+)(?:[eE][+-]?\d+)? *"
@@ -19,10 +22,20 @@ _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})?"
 _TIMESTAMP = rf"\A *+({_DATE}[ T]{_TIME}){_ZONE} *+\z"
 
 
-def parse_timestamp(cell: str) -> Column:
-    """An ISO date and time, with or without seconds. A zone is ignored: the wall clock counts."""
+def _in_format(cell: str, pattern: str) -> Column:
+    """Parsed as UTC, since the session's zone may lack the hour that a station's clock showed."""
+    instant = F.try_to_timestamp(F.expr(f"concat(trim({cell}), ' Z')"), F.lit(f"{pattern} X"))
+    return clock.from_epoch(F.unix_micros(instant))
+
+
+def parse_timestamp(cell: str, other_formats: Sequence[str] = ()) -> Column:
+    """An ISO date and time, with or without seconds, or else one in any of the other formats.
+
+    A zone is ignored: the wall clock counts.
+    """
     wall_clock = f"get(regexp_extract_all({cell}, r'{_TIMESTAMP}', 1), 0)"
-    return F.expr(f"try_cast({wall_clock} AS TIMESTAMP_NTZ)")
+    iso = F.expr(f"try_cast({wall_clock} AS TIMESTAMP_NTZ)")
+    return F.coalesce(iso, *(_in_format(cell, pattern) for pattern in other_formats))
 
 
 def _finite(number: str) -> str:

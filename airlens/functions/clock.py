@@ -1,6 +1,7 @@
 """Calendar arithmetic on wall-clock times. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,18 @@ MONTH_COLUMNS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep",
 
 WEEKDAY, WEEKEND = "Weekday", "Weekend"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def from_epoch(microseconds: Column) -> Column:
+    """The time that lies so many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", microseconds, F.expr(_EPOCH))
+
+
+def date_array(days: Iterable[date]) -> Column:
+    """Dates as a constant array. ``lit`` fails on the year 1 that a reset logger may report."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
 
 def hour_start(ts: str) -> Column:
     """The start of the clock hour. ``date_trunc`` would go through the session's time zone."""
@@ -17,7 +30,7 @@ def hour_start(ts: str) -> Column:
 
 def hour_number(hour: str) -> Column:
     """The start of a clock hour, counted in hours from 1970."""
-    return F.expr(f"CAST({hour} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT) DIV 3600")
+    return F.expr(f"CAST({hour} - {_EPOCH} AS BIGINT) DIV 3600")
 
 
 def hour_label(hour_of_day: str) -> Column:
@@ -45,10 +58,14 @@ def seconds_between(earlier: str, later: str) -> Column:
     return F.expr(f"CAST({later} - {earlier} AS DECIMAL(18, 6))")
 
 
+def interval(span: timedelta) -> Column:
+    """A length of time as a constant."""
+    return F.expr(f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def within(earlier: str, later: str, span: timedelta) -> Column:
     """Whether ``later`` comes at most ``span`` after ``earlier``; null if either is."""
-    microseconds = span // timedelta(microseconds=1)
-    return F.expr(f"{later} - {earlier} <= INTERVAL {microseconds} MICROSECONDS")
+    return F.expr(f"{later} - {earlier}") <= interval(span)
 
 
 def month_columns(month_of_year: str, value: str) -> list[Column]:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN_SITE = "unknown"
 
+# A file that Spark takes for hidden is read from a copy with this before its name.
+UNHIDING_PREFIX = "airlens-unhidden-"
+
 
 def _stem(file_name: str) -> str:
     return rf"regexp_replace({file_name}, r'\.[^.]*+\z', '')"
@@ -24,4 +27,5 @@ def spelled_station_name(file_name: str, site: str, city: str) -> Column:
 def scanned_file_name() -> Column:
     """The plain name of the file that a row was read from. Spark reports it URL-encoded."""
     name = "_metadata.file_name"
-    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+    plain = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    return F.expr(f"replace({plain}, '{UNHIDING_PREFIX}')")

@@ -63,7 +63,7 @@ def season_adjusted_levels(readings: DataFrame) -> DataFrame:
     effect = F.lit(0.0)
     if months:
         effects = _month_effects(_month_equations(cells, months))
-        effect = F.map_from_arrays(F.lit(months), F.lit(effects))[F.col("month")]
+        effect = F.map_from_arrays(clock.date_array(months), F.lit(effects))[F.col("month")]
     return cells.groupBy("station_id").agg(
         F.sum("days").alias("days"),
         (F.sum("total") / F.sum("days")).alias("raw_pm25"),

@@ -27,9 +27,11 @@ def with_numbers(raw: DataFrame, text_array: str, measures: Sequence[str] = MEAS
     return parsed.withColumns(numbers).drop("numbers")
 
 
-def type_cells(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def type_cells(
+    raw: DataFrame, measures: Sequence[str] = MEASURES, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Replace the text of ``ts`` and of each measure by its value, or by null if it has none."""
-    timed = spread_out(raw).withColumn("ts", cells.parse_timestamp("ts"))
+    timed = spread_out(raw).withColumn("ts", cells.parse_timestamp("ts", time_formats))
     return with_numbers(timed, f"array({', '.join(measures)})", measures)
 
 
@@ -52,8 +54,8 @@ def clean_readings(
     export_rows: DataFrame, registry: DataFrame, network: Network = DEFAULT_NETWORK
 ) -> DataFrame:
     """The extracted readings, clamped, each with its station and its air-quality category."""
-    named = clamp_readings(readable(type_cells(with_station_name(export_rows, registry, network))))
-    return named.select(
+    named = with_station_name(export_rows, registry, network)
+    return clamp_readings(readable(type_cells(named, time_formats=network.time_formats))).select(
         "file_name",
         "row_no",
         "station_name",

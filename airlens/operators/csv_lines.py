@@ -58,11 +58,13 @@ def file_statuses(named_files: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def typed_lines(
+    lines: DataFrame, layouts: DataFrame, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The data lines of the usable files, typed. Blank lines and repeated headers have no time."""
     placed = look_up(spread_out(lines).where("line_no > 1"), layouts, "file_name", "line_no")
     split = placed.withColumn("cells", split_csv("line_text"))
-    timed = split.withColumn("ts", parse_timestamp("get(cells, ts_at)"))
+    timed = split.withColumn("ts", parse_timestamp("get(cells, ts_at)", time_formats))
     typed = with_numbers(timed, "transform(measures_at, position -> get(cells, position))")
     return typed.select("file_name", "line_no", *EXPORT_HEADERS)
 

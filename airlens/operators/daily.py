@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airlens.config import DOMINANT_CANDIDATES, LIMITS
 from airlens.functions import exact
 from airlens.functions.bands import aqi_category, first_match
+from airlens.schemas import SUMMARY_KEY
 
 
 def pm25_days(readings: DataFrame) -> DataFrame:
@@ -65,3 +66,19 @@ def daily_summary(
         F.col("pm25.n").alias("readings_count"),
         *others,
     )
+
+
+def stale_summaries(summary: DataFrame, readings: DataFrame) -> DataFrame:
+    """The station-days whose stored summary is not that of their readings, or is absent."""
+    figures = ", ".join(column for column in summary.columns if column not in SUMMARY_KEY)
+    stored = summary.selectExpr(*SUMMARY_KEY, f"struct({figures}) AS stored")
+    actual = daily_summary(readings).selectExpr(*SUMMARY_KEY, f"struct({figures}) AS actual")
+    shown = ("readings_count", "avg_pm25", "aqi_category")
+    return (
+        stored.join(actual, SUMMARY_KEY, "full")
+        .where("stored IS DISTINCT FROM actual")
+        .selectExpr(
+            *SUMMARY_KEY,
+            *(f"{side}.{name} AS {side}_{name}" for name in shown for side in ("stored", "actual")),
+        )
+    )

@@ -1,5 +1,7 @@
 """What a load would drop, hide or ignore. None of this changes the store."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from airlens.functions import cells, exact
 from airlens.functions.bands import first_match
 from airlens.operators.cleaning import readable, type_cells
 from airlens.operators.distributions import describe
-from airlens.operators.joins import look_up, stack
+from airlens.operators.joins import stack
 from airlens.operators.loading import Footprint
 from airlens.operators.stations import with_station_id
 from airlens.schemas import DOUBLE, LONG, READING_KEY, TEXT, struct
@@ -19,8 +21,8 @@ from airlens.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# A file with this many rows takes about a hundred megabytes in a task.
-SMALL_FILE_ROWS = 500_000
+# A file with this many rows takes about 25 megabytes in a task.
+SMALL_FILE_ROWS = 100_000
 
 
 def ingest_audit(typed: DataFrame) -> DataFrame:
@@ -63,12 +65,11 @@ def profile_measures(typed: DataFrame, small_file_rows: int = SMALL_FILE_ROWS) -
     large_files = materialize(sizes.where(F.col("count") > small_file_rows))
     if large_files.isEmpty():
         return _describe_small_files(readable(typed))
-    sized = look_up(materialize(readable(typed)), large_files, "file_name", "row_no", "left")
-    values = sized.where("count IS NOT NULL").unpivot("file_name", list(MEASURES), "measure", "value")
-    return stack(
-        _describe_small_files(sized.where("count IS NULL")),
-        describe(values, ["file_name", "measure"], QUARTILES),
+    small, large = (
+        readable(typed).join(large_files, "file_name", how) for how in ("left_anti", "left_semi")
     )
+    values = large.unpivot("file_name", list(MEASURES), "measure", "value")
+    return stack(_describe_small_files(small), describe(values, ["file_name", "measure"], QUARTILES))
 
 
 def _cell_counts(measure: str) -> Column:
@@ -102,14 +103,16 @@ def cell_audit(export_rows: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(named_rows: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
+def rejected_rows(
+    named_rows: DataFrame, stations: DataFrame, stored: DataFrame, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The raw rows, each with a ``station_name``, that a load would not store, and the ``reason``.
 
     The narrow keys are counted first. Only those that repeat or are stored go on to meet the wide
     raw rows, in a join that Spark broadcasts if they are few, and splits where it is skewed.
     """
     key = ["station_name", "time"]
-    timed = named_rows.withColumn("time", cells.parse_timestamp("ts"))
+    timed = named_rows.withColumn("time", cells.parse_timestamp("ts", time_formats))
     claims = materialize(
         timed.groupBy(*key)
         .agg(F.min(F.struct("file_name", "row_no")).alias("first_row"), F.count("time").alias("n"))

@@ -39,7 +39,7 @@ class Footprint:
 
     def months_of(self, table: DataFrame) -> DataFrame:
         """The touched partitions of a table that is partitioned by month."""
-        return table.where(F.col("month_start").isin(self.months))
+        return table.where(F.array_contains(clock.date_array(self.months), F.col("month_start")))
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """The stored readings of at least these station-days.

@@ -32,19 +32,17 @@ def _request_months(requests: DataFrame, readings: DataFrame, stations: DataFram
     keeps one row, without a month.
     """
     calendar = readings.select(clock.month_start("ts")).distinct().collect()
-    months = ", ".join(f"DATE '{month}'" for (month,) in sorted(calendar))
+    months = clock.date_array(month for (month,) in calendar)
     answerable = (
         F.expr(f"station_name = '{ALL_STATIONS}' OR station_id IS NOT NULL")
         & F.col("pollutant").isin(*REPORTED_POLLUTANTS)
         & F.expr("(date_from > date_to) IS NOT TRUE")
     )
-    overlapping = F.expr(
-        f"""filter(CAST(array({months}) AS ARRAY<DATE>),
-                   m -> (m > date_to OR last_day(m) < date_from) IS NOT TRUE)"""
-    )
+    overlapping = F.expr("filter(months, m -> (m > date_to OR last_day(m) < date_from) IS NOT TRUE)")
     ids = stations.where(F.col("station_name") != ALL_STATIONS).select("station_name", "station_id")
     return (
         requests.join(ids, "station_name", "left")
+        .withColumn("months", months)
         .withColumn("month", F.explode_outer(F.when(answerable, overlapping)))
         .selectExpr(
             "request_id",

@@ -1,6 +1,6 @@
-"""Faults of the PM2.5 analysers: outages, stuck values and spikes.
+"""Faults of the analysers: outages, stuck values, spikes and contradictions.
 
-These look at a station's readings in time order, and one station may hold a large share of all
+Most look at a station's readings in time order, and one station may hold a large share of all
 rows. So readings are only ever sorted within a station-day. What crosses midnight is settled
 afterwards, from one or two rows per day.
 """
@@ -14,6 +14,9 @@ from airlens.functions import clock
 
 _STATION_DAY = ["station_id", "day"]
 
+# The mass per cubic metre of one part per billion, at 25 °C and sea-level pressure.
+_MICROGRAMS_PER_PPB = {"nitric_oxide": 1.23, "no2": 1.88}
+
 
 def _with_day(readings: DataFrame) -> DataFrame:
     return readings.select("station_id", F.to_date("ts").alias("day"), "ts", "pm25")
@@ -157,3 +160,21 @@ def spike_readings(readings: DataFrame, deviations: int = 10, min_values: int =
         (F.col("median") / units_per_value).alias("day_median"),
         (F.col("mad") / units_per_value).alias("day_mad"),
     )
+
+
+def analyser_consistency(readings: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Per station and month: how often its analysers contradict each other.
+
+    Fine dust is a part of PM10, so it cannot exceed it. NOx is NO plus NO2, so once those are in
+    ppb it must match their sum, within ``tolerance`` of itself and one ppb.
+    """
+    parts = " + ".join(f"{name} / {weight}D" for name, weight in _MICROGRAMS_PER_PPB.items())
+    checks = {"dust": "pm25 > pm10", "nox": f"abs({parts} - nox) > {tolerance}D * abs(nox) + 1"}
+    months = readings.groupBy("station_id", clock.month_start("ts").alias("month")).agg(
+        *(
+            F.expr(f"{counter}({contradiction}) AS {name}_{counted}")
+            for name, contradiction in checks.items()
+            for counter, counted in (("count", "checks"), ("count_if", "contradictions"))
+        )
+    )
+    return months.withColumn("month", clock.month_label("month"))

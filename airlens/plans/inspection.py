@@ -17,9 +17,11 @@ def profile(exports: Exports) -> DataFrame:
     return export_audit.profile_measures(exports.rows)
 
 
-def profile_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def profile_files(
+    spark: SparkSession, paths: Sequence[str], network: Network = DEFAULT_NETWORK
+) -> DataFrame:
     """``profile`` for named Parquet or CSV files, or for folders of Parquet files."""
-    return profile(named_exports(spark, paths))
+    return profile(named_exports(spark, paths, network.time_formats))
 
 
 def quarantine(
@@ -31,5 +33,7 @@ def quarantine(
 ) -> DataFrame:
     """Write the rows that a load would not store, with all their raw cells and the reason."""
     named = with_station_name(export_rows, registry, network)
-    rejected = export_audit.rejected_rows(named, tables.stations(), tables.measurements())
-    return outputs.write_table(rejected.select(*export_rows.columns, "reason"), folder, "quarantine")
+    rejected = export_audit.rejected_rows(
+        named, tables.stations(), tables.measurements(), network.time_formats
+    )
+    return outputs.write_table(rejected, folder, "quarantine")

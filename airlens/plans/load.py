@@ -183,7 +183,7 @@ def load_exports(
     The store is created if need be. Nothing is written if there is no export, or if one lacks a
     required column.
     """
-    exports = named_exports(spark, locations)
+    exports = named_exports(spark, locations, network.time_formats)
     with begin_load(Store.open(spark, store_root, create=True), exports, registry, network) as load:
         return load.run()
 
@@ -199,7 +199,7 @@ def load_csv_exports(
 
     A refused file changes nothing and has no counts.
     """
-    exports, statuses = csv_exports(spark, paths)
+    exports, statuses = csv_exports(spark, paths, network.time_formats)
     counts = statuses.limit(0).selectExpr("file_name", "0L AS inserted", "0L AS skipped")
     if not exports.files.isEmpty():
         store = Store.open(spark, store_root, create=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
 from airlens.config import MEASURES
+from airlens.operators.daily import stale_summaries
 from airlens.operators.stations import named_readings
 from airlens.plans import load as plans
 from airlens.sources.exports import Exports, landed_exports
@@ -40,6 +41,13 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.load_and_refresh(*_load_inputs(spark, data_dir))
 
 
+def stale_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a plain load, and list the days whose summary late or repeated readings left wrong."""
+    with plans.begin_load(*_load_inputs(spark, data_dir)) as load:
+        load.run()
+    return stale_summaries(load.store.daily_summary(), load.store.measurements())
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary table, one row per station and day, and return it."""
     return Store.create(spark, new_folder(spark, "store"), history=data_dir).daily_summary()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import compliance, correlation, network
+from airlens.operators import air_quality_index, compliance, correlation, network
 from airlens.operators.daily import daily_summary
 from airlens.sources.tables import TableFolder
 
@@ -22,6 +22,11 @@ def station_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.rolling_24h(TableFolder(spark, data_dir).measurements())
 
 
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's index from 0 to 500, and the pollutant that sets it."""
+    return air_quality_index.daily_index(TableFolder(spark, data_dir).measurements())
+
+
 def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly PM2.5 figures at station, city, state and network level."""
     tables = TableFolder(spark, data_dir)

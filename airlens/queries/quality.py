@@ -41,3 +41,8 @@ def station_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stations of each city agree hour by hour."""
     tables = TableFolder(spark, data_dir)
     return correlation.station_pair_agreement(tables.measurements(), tables.stations())
+
+
+def analyser_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each station's dust and nitrogen analysers contradict each other, per month."""
+    return sensor_health.analyser_consistency(TableFolder(spark, data_dir).measurements())

@@ -1,4 +1,7 @@
-"""Station exports, as files or as landed tables, brought to one typed form."""
+"""Station exports, as files or as landed tables, brought to one typed form.
+
+``time_formats`` are patterns such as ``dd-MM-yyyy HH:mm``, for loggers that do not write ISO times.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,13 +12,14 @@ from pyspark.sql import functions as F
 
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
-from airlens.functions.file_names import scanned_file_name
+from airlens.functions.file_names import UNHIDING_PREFIX, scanned_file_name
 from airlens.operators import csv_lines
 from airlens.operators.cleaning import type_cells
+from airlens.operators.csv_lines import CSV_SUFFIX
 from airlens.operators.joins import stack
 from airlens.sources import files, parquet_layouts
 from airlens.sources.parquet_layouts import PARQUET_SUFFIX
-from airlens.sources.scratch import materialize
+from airlens.sources.scratch import materialize, shared_folder
 
 
 @dataclass(frozen=True)
@@ -30,64 +34,79 @@ class Exports:
     rows: DataFrame
 
 
-def landed_exports(export_rows: DataFrame) -> Exports:
+def landed_exports(export_rows: DataFrame, time_formats: Sequence[str] = ()) -> Exports:
     """The exports whose rows have been landed, as text, in one table."""
-    typed = type_cells(export_rows).select("file_name", "row_no", *EXPORT_HEADERS)
-    return Exports(export_rows.select("file_name").distinct(), typed)
+    typed = type_cells(export_rows, time_formats=time_formats)
+    names = export_rows.select("file_name").distinct()
+    return Exports(names, typed.select("file_name", "row_no", *EXPORT_HEADERS))
+
+
+def _require_all(spark: SparkSession, paths: Sequence[str]) -> None:
+    if not paths:
+        raise MissingDataError("No export was named.")
+    for path in paths:
+        if not files.exists(spark, path):
+            raise MissingDataError(f"There is no export at {path}.")
 
 
 def _name_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    names = [files.base_name(path) for path in paths]
+    names = [files.base_name(path).removeprefix(UNHIDING_PREFIX) for path in paths]
     if len(set(names)) < len(names):
         raise InvalidExportError("Exports that are read together need different file names.")
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def _refuse_hidden(paths: Sequence[str]) -> None:
-    for path in paths:
-        if files.base_name(path).startswith(("_", ".")):
-            raise InvalidExportError(f"Spark would skip {path} as a hidden file. Rename it.")
+def _is_hidden(path: str) -> bool:
+    name = files.base_name(path)
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def _check_named_files(spark: SparkSession, paths: Sequence[str]) -> None:
-    if not paths:
-        raise MissingDataError("No export was named.")
-    for path in paths:
-        if not files.exists(spark, path):
-            raise MissingDataError(f"There is no export at {path}.")
+def _visible(spark: SparkSession, path: str) -> str:
+    """The path itself, or that of a copy if Spark would silently skip the file for its name."""
+    if not _is_hidden(path):
+        return path
+    folder = files.WorkFolder(spark, shared_folder(spark))
+    copy = files.join(folder.path, UNHIDING_PREFIX + files.base_name(path))
+    files.copy(spark, path, copy)
+    folder.remove_at_exit()
+    return copy
+
+
+def _parquet_locations(spark: SparkSession, location: str) -> list[str]:
+    if files.is_folder(spark, location):
+        hidden = filter(_is_hidden, files.find(spark, location, f"[_.]*{PARQUET_SUFFIX}"))
+        return [location, *(_visible(spark, path) for path in hidden)]
+    if not location.endswith(PARQUET_SUFFIX):
+        raise InvalidExportError(f"{location} is not a Parquet export.")
+    return [_visible(spark, location)]
 
 
-def parquet_exports(spark: SparkSession, *locations: str) -> Exports:
+def parquet_exports(spark: SparkSession, *locations: str, time_formats: Sequence[str] = ()) -> Exports:
     """The Parquet exports in folders, or in files that are named one by one.
 
-    Columns are matched by their exact header and may be text or typed already.
+    Columns are matched by their exact header, and may be text or typed already.
     """
-    _check_named_files(spark, locations)
-    for location in locations:
-        if files.is_folder(spark, location):
-            _refuse_hidden(files.find(spark, location, f"_*{PARQUET_SUFFIX}"))
-        elif location.endswith(PARQUET_SUFFIX):
-            _refuse_hidden([location])
-        else:
-            raise InvalidExportError(f"{location} is not a Parquet export.")
-    layouts = parquet_layouts.read_layouts(spark, locations)
+    _require_all(spark, locations)
+    sources = [source for location in locations for source in _parquet_locations(spark, location)]
+    layouts = parquet_layouts.read_layouts(spark, sources)
     if not layouts:
         raise MissingDataError(f"There are no Parquet exports in {', '.join(locations)}.")
     for path, layout in sorted(layouts.items()):
         missing = [EXPORT_HEADERS[column] for column in REQUIRED_COLUMNS if column not in layout]
         if missing:
             raise InvalidExportError(f"{path} lacks the required columns {missing}.")
-    return Exports(_name_table(spark, list(layouts)), parquet_layouts.scan(spark, locations, layouts))
+    rows = parquet_layouts.scan(spark, sources, layouts, time_formats)
+    return Exports(_name_table(spark, list(layouts)), rows)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of text files, which are read in parallel blocks.
+    """``file_name``, ``line_no`` and ``line_text`` of text files, read in parallel blocks.
 
     A block's lines get consecutive numbers as they are read, and are then shifted by the lengths
     of the blocks before it.
     """
     lines = materialize(
-        spark.read.text([files.literal(path) for path in paths]).select(
+        spark.read.text([files.literal(_visible(spark, path)) for path in paths]).select(
             scanned_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
@@ -104,27 +123,31 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def csv_exports(spark: SparkSession, paths: Sequence[str]) -> tuple[Exports, DataFrame]:
+def csv_exports(
+    spark: SparkSession, paths: Sequence[str], time_formats: Sequence[str] = ()
+) -> tuple[Exports, DataFrame]:
     """The usable CSV exports among the named files, and the ``status`` of every named file."""
-    _check_named_files(spark, paths)
-    supported = [path for path in paths if path.endswith(csv_lines.CSV_SUFFIX)]
-    _refuse_hidden(supported)
-    lines = read_lines(spark, supported)
+    _require_all(spark, paths)
+    names = _name_table(spark, paths)
+    lines = read_lines(spark, [path for path in paths if path.endswith(CSV_SUFFIX)])
     layouts = materialize(csv_lines.usable_layouts(lines))
-    rows = csv_lines.typed_lines(lines, layouts).withColumnRenamed("line_no", "row_no")
-    statuses = csv_lines.file_statuses(_name_table(spark, paths), layouts)
-    return Exports(layouts.select("file_name"), rows), statuses
+    rows = csv_lines.typed_lines(lines, layouts, time_formats)
+    exports = Exports(layouts.select("file_name"), rows.withColumnRenamed("line_no", "row_no"))
+    return exports, csv_lines.file_statuses(names, layouts)
 
 
-def named_exports(spark: SparkSession, paths: Sequence[str]) -> Exports:
+def named_exports(
+    spark: SparkSession, paths: Sequence[str], time_formats: Sequence[str] = ()
+) -> Exports:
     """Any mix of folders, Parquet files and CSV files. One that cannot be loaded is an error."""
-    csv_paths = [path for path in paths if path.endswith(csv_lines.CSV_SUFFIX)]
-    others = [path for path in paths if not path.endswith(csv_lines.CSV_SUFFIX)]
-    batches = [parquet_exports(spark, *others)] if others or not csv_paths else []
+    csv_paths = [path for path in paths if path.endswith(CSV_SUFFIX)]
+    others = [path for path in paths if not path.endswith(CSV_SUFFIX)]
+    batches = []
+    if others or not csv_paths:
+        batches.append(parquet_exports(spark, *others, time_formats=time_formats))
     if csv_paths:
-        exports, statuses = csv_exports(spark, csv_paths)
-        refused = statuses.where(F.col("status") != csv_lines.LOADED).first()
-        if refused:
+        exports, statuses = csv_exports(spark, csv_paths, time_formats)
+        if refused := statuses.where(F.col("status") != csv_lines.LOADED).first():
             raise InvalidExportError(f"{refused.file_name} lacks a required column.")
         batches.append(exports)
     return Exports(stack(*(b.files for b in batches)), stack(*(b.rows for b in batches)))

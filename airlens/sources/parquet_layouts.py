@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from airlens.config import EXPORT_HEADERS, MEASURES
-from airlens.functions import cells
+from airlens.functions import cells, clock
 from airlens.functions.file_names import scanned_file_name
 from airlens.operators.cleaning import with_numbers
 from airlens.operators.joins import stack
@@ -87,19 +87,20 @@ def _compatible_groups(layouts: dict[str, Layout]) -> list[tuple[Layout, list[st
     return groups
 
 
-def _wall_clock(kind: str) -> Column:
+def _wall_clock(kind: str, time_formats: Sequence[str]) -> Column:
     match kind.split():
         case ["epoch", unit, zone]:
-            elapsed = f"ts {_TO_MICROSECONDS[unit]}"
-            utc = F.expr(f"timestampadd(MICROSECOND, {elapsed}, TIMESTAMP_NTZ '1970-01-01')")
+            utc = clock.from_epoch(F.expr(f"ts {_TO_MICROSECONDS[unit]}"))
             return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
         case ["timestamp_ntz" | "timestamp" | "date"]:
             return F.col("ts").cast("timestamp_ntz")
         case _:
-            return cells.parse_timestamp("string(ts)")
+            return cells.parse_timestamp("string(ts)", time_formats)
 
 
-def _scan(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, layout: Layout, locations: Sequence[str], time_formats: Sequence[str]
+) -> DataFrame:
     """Read files of one layout. What is not a time or a double already is read as its text."""
     types = {c: "bigint" if kind.startswith("epoch") else kind for c, kind in layout.items()}
     schema = ", ".join(f"`{EXPORT_HEADERS[column]}` {kind}" for column, kind in types.items())
@@ -112,16 +113,21 @@ def _scan(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> Data
         ),
     )
     doubles = {m: cells.finite(m) for m in MEASURES if types.get(m) == "double"}
-    typed = raw.withColumns({"ts": _wall_clock(layout["ts"]), **doubles})
+    typed = raw.withColumns({"ts": _wall_clock(layout["ts"], time_formats), **doubles})
     if texts := [m for m in MEASURES if m in types and m not in doubles]:
         typed = with_numbers(typed, f"array({', '.join(f'string({m})' for m in texts)})", texts)
     return typed
 
 
-def scan(spark: SparkSession, locations: Sequence[str], layouts: dict[str, Layout]) -> DataFrame:
+def scan(
+    spark: SparkSession,
+    locations: Sequence[str],
+    layouts: dict[str, Layout],
+    time_formats: Sequence[str],
+) -> DataFrame:
     """``file_name``, ``row_no``, ``ts`` and the measures of all files in ``locations``, typed."""
     groups = _compatible_groups(layouts)
     if len(groups) == 1:
         # Listing a folder once is much quicker than looking up each of its files.
-        return _scan(spark, groups[0][0], locations)
-    return stack(*(_scan(spark, layout, paths) for layout, paths in groups))
+        return _scan(spark, groups[0][0], locations, time_formats)
+    return stack(*(_scan(spark, layout, paths, time_formats) for layout, paths in groups))

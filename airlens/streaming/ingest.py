@@ -65,7 +65,8 @@ def keep_loading(
     """
 
     def load_batch(batch: Batch) -> None:
-        with begin_load(store, landed_exports(batch.rows), registry, network) as load:
+        exports = landed_exports(batch.rows, network.time_formats)
+        with begin_load(store, exports, registry, network) as load:
             if batch.number > 0:
                 _replace_overtaken(load, batch.stream_id)
             load.append_readings(batch.stream_id)

@@ -85,15 +85,14 @@ def keep_spells(
     def absorb(batch: Batch) -> None:
         with Scratch(spark) as scratch:
             pieces = scratch.materialize(hourly_pieces(batch.rows))
-            earliest = pieces.agg(F.min("spell_start")).first()[0]
-            if earliest is None:
-                return
+            reach = F.trunc(F.min("spell_start") - clock.interval(LONGEST_PAUSE), "month")
+            first_month = pieces.agg(reach.cast("string")).first()[0]
 
             def merged(stored: DataFrame) -> DataFrame:
                 return by_month(merge_pieces(stack(pieces, stored)), "spell_end")
 
-            first_month = (earliest - LONGEST_PAUSE).date().replace(day=1)
-            table.rewrite_once(batch.name, F.col("month_start") >= first_month, merged)
+            if first_month:
+                table.rewrite_once(batch.name, F.expr(f"month_start >= DATE '{first_month}'"), merged)
 
     high = readings.select("station_id", "ts", "pm25").where(F.col("pm25") > LIMITS["pm25"])
     return start(high, "append", absorb, checkpoint, every)

@@ -60,6 +60,9 @@ FILE_STEMS = [
     "e_unknown_Süd–Øst__Gate_Velmora_Velmora",
     "f_site_x_site_7_a_site_7_mill lane",
     "g#no site?*=",
+    "_site_42_underscore",
+    "_site=43",
+    ".site_44_dot",
     "\U0001f32b_site_40_fog",
     "～_site_41_wave",
 ]
@@ -93,6 +96,7 @@ def _measurements(random: Random) -> list[dict]:
     stuck = [33.33] * 7 + [0] * 8 + [12.5, None] * 9 + [33.33] * 250 + [None] * 200 + [33.33, 1]
     rows += series(8, "2024-12-31 17:00", stuck + [5] * 9 + [1] * 3)
     rows += series(9, "2025-06-30 23:59:59.999999", [60.005])
+    rows += series(10, "0001-01-01 00:00", [70, None, 71]) + series(11, "1969-12-31 22:50", [61] * 9)
     random.shuffle(rows)
     return [{**row, "measurement_id": 3 * i} for i, row in enumerate(rows)]
 
@@ -109,6 +113,8 @@ def _export(random: Random, length: int) -> list[dict]:
 
 def _export_rows(random: Random) -> list[dict]:
     files = {stem: _export(random, 60) for stem in FILE_STEMS}
+    far_off = ["0001-01-01 00:00", "1582-10-10 12:00", "1969-12-31 23:59:59", "9999-12-31 23:59"]
+    files["h_site_49_wrong_clock"] = [{"ts": ts, "pm25": "61"} for ts in far_off]
     files["h_site_50_no_clock"] = [{"ts": "not logged", "pm25": "7\n"}] * 3
     rows = [
         {**row, "file_name": f"{stem}.parquet", "row_no": number}

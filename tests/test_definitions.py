@@ -21,6 +21,7 @@ QUERIES = [
     loading.append_measurements,
     loading.append_daily_summary,
     loading.refresh_daily_summary,
+    loading.stale_daily_summaries,
     loading.daily_summary,
     loading.read_stored_readings,
     analyses.monthly_trend,
@@ -56,9 +57,11 @@ QUERIES = [
     quality.spike_readings,
     quality.slot_completeness,
     quality.station_pair_agreement,
+    quality.analyser_consistency,
     network.station_annual_compliance,
     network.exceedance_episodes,
     network.station_rolling_24h,
+    network.daily_air_quality_index,
     network.network_rollup,
     network.year_over_year_change,
     network.dominant_pollutant_share,

@@ -73,10 +73,20 @@ def test_a_missing_required_column_is_an_error(spark, tmp_path):
         parquet_exports(spark, str(tmp_path))
 
 
-def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
-    write_export(tmp_path / "_site_1.parquet", ts=[NOON])
-    with pytest.raises(InvalidExportError, match="hidden"):
-        parquet_exports(spark, str(tmp_path))
+def test_files_that_spark_takes_for_hidden_are_read_too(spark, tmp_path):
+    names = [".site_1.parquet", "_site=2.parquet", "_site_3.parquet", "site_4.parquet"]
+    paths = [write_export(tmp_path / name, ts=[NOON]) for name in names]
+    for exports in (parquet_exports(spark, str(tmp_path)), parquet_exports(spark, *paths)):
+        expected = [(name,) for name in names]
+        assert sorted_rows(exports.rows, "file_name") == sorted_rows(exports.files) == expected
+
+
+def test_other_time_formats_are_read_only_if_configured(spark, tmp_path):
+    parquet = write_export(tmp_path / "a.parquet", ts=["09-03-2025 02:30"])
+    (tmp_path / "b.csv").write_text(f"{CSV_HEADER}\n 09/03/2025 02:30 \n", encoding="utf-8")
+    paths, formats = [parquet, str(tmp_path / "b.csv")], ["dd-MM-yyyy HH:mm", "dd/MM/yyyy HH:mm"]
+    assert rows_of(named_exports(spark, paths).rows, "ts") == [(None,)] * 2
+    assert rows_of(named_exports(spark, paths, formats).rows, "ts") == [(at("2025-03-09 02:30"),)] * 2
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, settings):
