@@ -15,6 +15,8 @@ from airlens.config import LIMITS, PHYSICAL_RANGES
 from airlens.functions import exact
 from airlens.models.fitting import MIN_EXAMPLES, fit, select_stage
 
+DAYS_OF_MEMORY = 28
+
 _LIMIT = LIMITS["pm25"]
 _YEAR_ANGLE = "2 * pi() * dayofyear(forecast_date) / 365.25D"
 
@@ -45,6 +47,7 @@ def outlooks(readings: DataFrame) -> DataFrame:
         .withColumn("previous_pm25", exact.mean("pm25"))
     )
     calendar = Window.partitionBy("station_id").orderBy(F.unix_date("day"))
+    memory = calendar.rangeBetween(1 - DAYS_OF_MEMORY, 0)
     return days.select(
         "station_id",
         F.date_add("day", 1).alias("forecast_date"),
@@ -54,8 +57,8 @@ def outlooks(readings: DataFrame) -> DataFrame:
         "evening",
         "wind",
         F.avg("typical").over(calendar.rangeBetween(-6, 0)).alias("week"),
-        F.avg("typical").over(calendar.rangeBetween(-27, 0)).alias("four_weeks"),
-        F.avg("wind").over(calendar.rangeBetween(-27, 0)).alias("usual_wind"),
+        F.avg("typical").over(memory).alias("four_weeks"),
+        F.avg("wind").over(memory).alias("usual_wind"),
     )
 
 
@@ -66,7 +69,7 @@ def _examples(outlooks: DataFrame, before: date) -> DataFrame:
 def fit_level_model(outlooks: DataFrame, before: date) -> PipelineModel:
     """Learn, from days before a date, by what factor a day's mean differs from the previous one.
 
-    The ridge penalty pulls towards no change, which is also the model when there is too little data.
+    The ridge penalty pulls towards no change, which is also the model if there is too little data.
     """
     examples = _examples(outlooks, before).withColumn(
         "label", F.expr("log1p(actual_pm25) - log1p(previous_pm25)")
@@ -94,7 +97,7 @@ def forecast_levels(model: PipelineModel, outlooks: DataFrame) -> DataFrame:
 def fit_risk_model(outlooks: DataFrame, before: date) -> PipelineModel:
     """Learn, from days before a date, the probability of a day above the limit.
 
-    Without enough examples of both outcomes, the odds are the cube of the day's level over the limit.
+    Without enough examples of both outcomes, the odds are the cube of level over limit.
     """
     examples = _examples(outlooks, before).withColumn(
         "label", F.expr(f"double(actual_pm25 > {_LIMIT})")

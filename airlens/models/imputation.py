@@ -93,7 +93,7 @@ def estimate_pm25(model: ShareModel, readings: DataFrame) -> DataFrame:
 
 
 def impute_and_test(readings: DataFrame, test_from: date) -> DataFrame:
-    """Estimates for the readings that lack PM2.5, and, as a test, for the later ones that have it."""
+    """Estimates for the readings that lack PM2.5 and, as a test, for later ones that have it."""
     wanted = readings.where(
         f"pm10 IS NOT NULL AND (pm25 IS NULL OR ts >= TIMESTAMP_NTZ '{test_from}')"
     )

@@ -39,7 +39,8 @@ def slopes(scatter_sums: str, predictors: int, ridge: float = 0.0) -> Column:
         sums[~np.isfinite(sums).all(axis=(1, 2))] = 0
         scale = np.sqrt(np.diagonal(sums, axis1=1, axis2=2)[:, :-1])
         scale[scale == 0] = 1
-        system = sums[:, :-1, :-1] / scale[:, :, None] / scale[:, None, :] + ridge * np.eye(size - 1)
+        correlations = sums[:, :-1, :-1] / scale[:, :, None] / scale[:, None, :]
+        system = correlations + ridge * np.eye(size - 1)
         unique = np.linalg.eigvalsh(system)[:, 0] > collinear
         system[~unique] = np.eye(size - 1)
         solved = np.linalg.solve(system, (sums[:, :-1, -1] / scale)[..., None])[..., 0] / scale

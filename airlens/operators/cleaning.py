@@ -15,7 +15,7 @@ FEW_SPLITS_BYTES = 16 * 1024 * 1024
 
 
 def spread_out(raw: DataFrame) -> DataFrame:
-    """Share a small table among all cores. It comes in too few splits for work as heavy as parsing."""
+    """Share a small table among all cores: it has too few splits for work as heavy as parsing."""
     cores = raw.sparkSession.sparkContext.defaultParallelism
     return raw.repartition(cores) if files.stored_within(raw, FEW_SPLITS_BYTES) else raw
 

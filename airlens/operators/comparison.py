@@ -61,7 +61,7 @@ def station_monthly_trend(days: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_month_matrix(summary: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and year, twelve means of the published day means, every day weighing the same."""
+    """Per station and year, twelve means of the published day means; all days weigh the same."""
     months = summary.groupBy(
         "station_id", F.year("summary_date").alias("year"), F.month("summary_date").alias("month")
     ).agg(exact.tally("avg_pm25").alias("day_means"))

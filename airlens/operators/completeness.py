@@ -24,7 +24,8 @@ def availability_cells(readings: DataFrame) -> DataFrame:
         ),
     )
     cells = months.unpivot(["month", "rows"], list(REPORTED_POLLUTANTS), "pollutant", "cell")
-    empty = pollutant_table(readings.sparkSession).selectExpr("pollutant", "0 AS rows", "0 AS valid")
+    names = pollutant_table(readings.sparkSession)
+    empty = names.selectExpr("pollutant", "0 AS rows", "0 AS valid")
     return stack(cells.select("pollutant", "month", "rows", "cell.*"), empty)
 
 

@@ -1,6 +1,6 @@
 """Stations against the daily limits. Windows here run over days or hours, never over readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import LIMITS
@@ -10,6 +10,15 @@ from airlens.operators.daily import pm25_day_means
 from airlens.operators.pollutants import limit_of
 
 
+def _year_of_days(pollutant: str) -> Column:
+    return F.struct(
+        F.count(pollutant).alias("valid_days"),
+        F.count_if(F.col(pollutant) > LIMITS[pollutant]).alias("exceed_days"),
+        F.avg(pollutant).alias("annual_mean"),
+        F.max(pollutant).alias("worst_day_mean"),
+    )
+
+
 def annual_compliance(readings: DataFrame) -> DataFrame:
     """Per station, year and regulated pollutant: the days with values and those above the limit."""
     tallies = readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(
@@ -18,15 +27,7 @@ def annual_compliance(readings: DataFrame) -> DataFrame:
     years = (
         tallies.withColumns({name: exact.mean(name) for name in LIMITS})
         .groupBy("station_id", F.year("day").alias("year"))
-        .agg(
-            *(
-                F.expr(
-                    f"""struct(count({name}) AS valid_days, count_if({name} > {limit}) AS exceed_days,
-                               avg({name}) AS annual_mean, max({name}) AS worst_day_mean) AS {name}"""
-                )
-                for name, limit in LIMITS.items()
-            )
-        )
+        .agg(*(_year_of_days(name).alias(name) for name in LIMITS))
     )
     verdicts = years.unpivot(["station_id", "year"], list(LIMITS), "pollutant", "days")
     return verdicts.where("days.valid_days > 0").select(
@@ -72,7 +73,7 @@ def pm25_hours(readings: DataFrame) -> DataFrame:
 
 
 def rolling_24h(readings: DataFrame) -> DataFrame:
-    """For each station and hour with PM2.5: the mean of the last 24 clock hours and its category."""
+    """Per station and hour with PM2.5: the mean of the last 24 clock hours, and its category."""
     last_24_hours = Window.partitionBy("station_id").orderBy("hour").rangeBetween(-23, 0)
     spans = (
         pm25_hours(readings)

@@ -131,7 +131,8 @@ def airshed_groups(
     def link(block: pa.Table) -> pa.Table:
         return moments.linked_stations(block, min_shared_days, min_correlation)
 
-    days = pm25_day_means(readings).selectExpr("station_id", "unix_date(day) AS step", "pm25 AS value")
+    means = pm25_day_means(readings)
+    days = means.selectExpr("station_id", "unix_date(day) AS step", "pm25 AS value")
     local = materialize(
         _in_blocks(days, stations, ["state"], stations_per_tile)
         .groupBy(*_BLOCK_KEY)

@@ -15,7 +15,7 @@ ANNUAL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.
 
 
 def _ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each distinct value with its ``copies``, its first ``rank``, and its group's size and mean."""
+    """Each distinct value with its ``copies`` and first ``rank``, and its group's size and mean."""
     bucket = [*by, "bucket"]
     histogram = (
         values.groupBy(*by, "value")

@@ -49,7 +49,8 @@ def _describe_small_files(readings: DataFrame) -> DataFrame:
         name = {"file_name": file["file_name"][0].as_py()}
         return pa.Table.from_pylist([name | describe_measure(m, file[m]) for m in MEASURES], layout)
 
-    schema = struct(file_name=TEXT, measure=TEXT, value_count=LONG, **dict.fromkeys(figures, DOUBLE))
+    counted = struct(file_name=TEXT, measure=TEXT, value_count=LONG)
+    schema = struct(counted, **dict.fromkeys(figures, DOUBLE))
     layout = to_arrow_schema(schema)
     files = readings.select("file_name", *MEASURES).groupBy("file_name")
     return files.applyInArrow(describe_file, schema)
@@ -69,7 +70,8 @@ def profile_measures(typed: DataFrame, small_file_rows: int = SMALL_FILE_ROWS) -
         readable(typed).join(large_files, "file_name", how) for how in ("left_anti", "left_semi")
     )
     values = large.unpivot("file_name", list(MEASURES), "measure", "value")
-    return stack(_describe_small_files(small), describe(values, ["file_name", "measure"], QUARTILES))
+    ranked = describe(values, ["file_name", "measure"], QUARTILES)
+    return stack(_describe_small_files(small), ranked)
 
 
 def _cell_counts(measure: str) -> Column:
@@ -77,7 +79,8 @@ def _cell_counts(measure: str) -> Column:
     if measure in PHYSICAL_RANGES:
         low, high = PHYSICAL_RANGES[measure]
         outside = (
-            f"count_if({measure} < {low}) AS below_range, count_if({measure} > {high}) AS above_range"
+            f"count_if({measure} < {low}) AS below_range, "
+            f"count_if({measure} > {high}) AS above_range"
         )
     return F.expr(
         f"struct(count_if({measure}_missing) AS missing, count({measure}) AS numbers, {outside})"

@@ -17,7 +17,7 @@ BROADCAST_STATION_DAYS = 1_000_000
 
 @dataclass(frozen=True)
 class Footprint:
-    """The station-days that incoming readings fall on. Only that part of the store concerns them."""
+    """The station-days that incoming readings fall on: the part of the store that concerns them."""
 
     days: DataFrame
     months: list[date]

@@ -1,4 +1,4 @@
-"""Views across the network. Readings are reduced per station before they meet the stations table."""
+"""Views across the network. Readings are reduced per station before they meet the stations."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,11 +79,12 @@ def dominant_pollutant_share(summary: DataFrame, stations: DataFrame) -> DataFra
 def pollution_rose(readings: DataFrame) -> DataFrame:
     """Each station's PM2.5 by the direction of the wind, with calm air as a ninth sector."""
     sectored = readings.where("ws IS NOT NULL").withColumn("sector", bands.wind_sector("ws", "wd"))
+    station_readings = "sum(readings) OVER (PARTITION BY station_id)"
     return _pm25_by(sectored.where("sector IS NOT NULL"), "sector").select(
         "station_id",
         "sector",
         "readings",
         F.expr("total / readings AS avg_pm25"),
-        exact.percent("readings", "sum(readings) OVER (PARTITION BY station_id)").alias("share_pct"),
+        exact.percent("readings", station_readings).alias("share_pct"),
         exact.percent("above", "readings").alias("exceed_pct"),
     )

@@ -65,4 +65,5 @@ def pattern_sections(cells: DataFrame) -> DataFrame:
         "gap": day_type_gap(cells),
         "pollutant": pollutant_mix(cells),
     }
-    return stack(*(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()))
+    named = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+    return stack(*named)

@@ -38,7 +38,8 @@ def _request_months(requests: DataFrame, readings: DataFrame, stations: DataFram
         & F.col("pollutant").isin(*REPORTED_POLLUTANTS)
         & F.expr("(date_from > date_to) IS NOT TRUE")
     )
-    overlapping = F.expr("filter(months, m -> (m > date_to OR last_day(m) < date_from) IS NOT TRUE)")
+    outside = "m > date_to OR last_day(m) < date_from"
+    overlapping = F.expr(f"filter(months, m -> ({outside}) IS NOT TRUE)")
     ids = stations.where(F.col("station_name") != ALL_STATIONS).select("station_name", "station_id")
     return (
         requests.join(ids, "station_name", "left")
@@ -92,7 +93,8 @@ def request_statistics(requests: DataFrame, readings: DataFrame, stations: DataF
     """For each request: count, mean, extremes and the percentage of values above the limit."""
 
     def measure(name: str) -> str:
-        return f"""count({name}) AS n, sum({name}) AS total, min({name}) AS low, max({name}) AS high,
+        return f"""count({name}) AS n, sum({name}) AS total,
+                   min({name}) AS low, max({name}) AS high,
                    sum(int({name} > {LIMITS.get(name, "NULL")})) AS above"""
 
     def merge(name: str) -> str:
@@ -203,12 +205,11 @@ def request_series(requests: DataFrame, readings: DataFrame, stations: DataFrame
     One scan serves all daily and all pooled hourly series. The finer ones need a scan each, which
     is planned only if some request asks for it.
     """
-    months = materialize(_request_months(requests, readings, stations).where("month IS NOT NULL"))
-    coarse = materialize(
-        _timed(readings)
-        .groupingSets([["station_id", "day"], ["day", "hour"], ["day"]], "station_id", "day", "hour")
-        .agg(*_per_pollutant(_means))
-    )
+    groups = [["station_id", "day"], ["day", "hour"], ["day"]]
+    grouped = _timed(readings).groupingSets(groups, "station_id", "day", "hour")
+    coarse = materialize(grouped.agg(*_per_pollutant(_means)))
+    cut = _request_months(requests, coarse.selectExpr("day AS ts"), stations)
+    months = materialize(cut.where("month IS NOT NULL"))
     asked = months.select("grain", F.isnull("station_id")).distinct().collect()
     series = [_daily_series(months, coarse)]
     if any(grain == HOURLY for grain, _ in asked):

@@ -86,7 +86,8 @@ def fill_short_gaps(readings: DataFrame, up_to: timedelta = timedelta(hours=2))
     elapsed, length = (
         clock.seconds_between("before_ts", end).cast("double") for end in ("ts", "after_ts")
     )
-    on_line = F.col("before_pm25") + F.expr("after_pm25 - before_pm25") * (elapsed / length)
+    rise = F.col("after_pm25") - F.col("before_pm25")
+    on_line = F.col("before_pm25") + rise * F.try_divide(elapsed, length)
     return _neighbours_across_days(missing, readings).select(
         "station_id",
         "ts",
@@ -147,7 +148,8 @@ def spike_readings(readings: DataFrame, deviations: int = 10, min_values: int =
         "units", F.rint(F.col("pm25") * units_per_value)
     )
     measured = (
-        values.withColumns({"values": F.count("*").over(day), "median": F.median("units").over(day)})
+        values.withColumn("values", F.count("*").over(day))
+        .withColumn("median", F.median("units").over(day))
         .withColumn("distance", F.expr("abs(units - median)"))
         .withColumn("mad", F.median("distance").over(day))
     )

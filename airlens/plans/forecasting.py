@@ -1,11 +1,13 @@
 """Training the learned models on the earlier dates, saving them, and testing them on the later."""
 
-from datetime import date
+from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.models import forecast, imputation
+from airlens.operators.search import between_dates
 from airlens.sources import files, outputs
 from airlens.sources.scratch import materialize
 
@@ -28,6 +30,15 @@ def backtest_risks(readings: DataFrame, test_from: date, folder: str) -> DataFra
     return forecast.forecast_risks(model, outlooks.where(F.col("forecast_date") >= test_from))
 
 
+def forecast_day(readings: DataFrame, day: date, folder: str) -> DataFrame:
+    """Use the saved models for one day, at each station that reported on the day before."""
+    recent = between_dates(readings, day - timedelta(forecast.DAYS_OF_MEMORY), day - timedelta(1))
+    outlooks = materialize(forecast.outlooks(recent).where(F.col("forecast_date") == day))
+    levels = forecast.forecast_levels(PipelineModel.load(files.join(folder, LEVEL_MODEL)), outlooks)
+    risks = forecast.forecast_risks(PipelineModel.load(files.join(folder, RISK_MODEL)), outlooks)
+    return levels.join(risks, ["station_id", "forecast_date"]).drop("actual_pm25", "exceeded")
+
+
 def write_pm25_estimates(readings: DataFrame, test_from: date, folder: str) -> DataFrame:
     """Write estimates of PM2.5 to a table of their own, apart from the measured values."""
     estimates = imputation.impute_and_test(readings, test_from)

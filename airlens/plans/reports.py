@@ -9,7 +9,15 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airlens.operators import analyses, comparison, completeness, daily, insights, overview, patterns
+from airlens.operators import (
+    analyses,
+    comparison,
+    completeness,
+    daily,
+    insights,
+    overview,
+    patterns,
+)
 from airlens.plans.concurrency import together
 from airlens.sources import outputs
 from airlens.sources.scratch import Scratch
@@ -73,9 +81,8 @@ def analysis_pack(store: Store, folder: str) -> DataFrame:
     The tables are registered as views, which fixes the files that all ten read, and leaves them
     at hand for the analyst's own SQL.
     """
-    spark = store.spark
-    store.register_views()
-    readings, summary = spark.table("measurements"), spark.table("daily_summary")
+    spark, views = store.spark, store.register_views()
+    readings, summary = views["measurements"], views["daily_summary"]
     with Scratch(spark) as scratch:
         cells = scratch.materialize(analyses.condense(analyses.cells(readings)))
         pack = [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import cleaning, csv_lines, export_audit
+from airlens.operators.joins import stack
 from airlens.operators.stations import resolve_stations
 from airlens.plans import inspection
 from airlens.sources.exports import landed_exports
@@ -23,7 +24,7 @@ def extract_csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_export_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site and the station that each export's file name stands for."""
     tables = TableFolder(spark, data_dir)
-    names = tables.export_rows().select("file_name").union(tables.export_lines().select("file_name"))
+    names = stack(tables.export_rows(), tables.export_lines()).select("file_name")
     return resolve_stations(names.distinct(), tables.station_registry())
 
 

@@ -81,7 +81,9 @@ def _parquet_locations(spark: SparkSession, location: str) -> list[str]:
     return [_visible(spark, location)]
 
 
-def parquet_exports(spark: SparkSession, *locations: str, time_formats: Sequence[str] = ()) -> Exports:
+def parquet_exports(
+    spark: SparkSession, *locations: str, time_formats: Sequence[str] = ()
+) -> Exports:
     """The Parquet exports in folders, or in files that are named one by one.
 
     Columns are matched by their exact header, and may be text or typed already.

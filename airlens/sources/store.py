@@ -146,12 +146,14 @@ class Store:
         """The insights record that was published last."""
         return outputs.read_insights(self.spark, self.root)
 
-    def register_views(self) -> None:
-        """Offer the tables, as they are now, to ``spark.sql`` under their names."""
-        self.measurements().createOrReplaceTempView("measurements")
-        self.daily_summary().createOrReplaceTempView("daily_summary")
+    def register_views(self) -> dict[str, DataFrame]:
+        """Offer the tables, as they are now, to ``spark.sql``, and return them by name."""
+        tables = {"measurements": self.measurements(), "daily_summary": self.daily_summary()}
         if not self.history or self.history.has("stations"):
-            self.stations().createOrReplaceTempView("stations")
+            tables["stations"] = self.stations()
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return tables
 
     def next_load_id(self) -> int:
         """A number above that of every load so far."""

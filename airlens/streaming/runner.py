@@ -35,13 +35,14 @@ class Batch:
 
 
 def read_stream(tables: TableFolder, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
-    """A table's files as they land, under its declared schema. A backlog comes in several batches."""
+    """A table's files as they land, under its declared schema. A backlog is cut into batches."""
     spark, location = tables.spark, tables.require(table)
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     if files.is_folder(spark, location):
         return reader.parquet(files.literal(location))
     # The source wants a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(files.join(files.literal(tables.path), f"{{{files.base_name(location)}}}"))
+    pattern = "{" + files.base_name(location) + "}"
+    return reader.parquet(files.join(files.literal(tables.path), pattern))
 
 
 def start(

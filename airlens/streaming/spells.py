@@ -92,7 +92,8 @@ def keep_spells(
                 return by_month(merge_pieces(stack(pieces, stored)), "spell_end")
 
             if first_month:
-                table.rewrite_once(batch.name, F.expr(f"month_start >= DATE '{first_month}'"), merged)
+                in_reach = F.col("month_start") >= F.lit(first_month).cast("date")
+                table.rewrite_once(batch.name, in_reach, merged)
 
     high = readings.select("station_id", "ts", "pm25").where(F.col("pm25") > LIMITS["pm25"])
     return start(high, "append", absorb, checkpoint, every)

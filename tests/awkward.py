@@ -48,7 +48,7 @@ CELLS += ["59.9", "60", "60.1", "0.125", "3.14159", 'say "wet", twice'] * 2
 BAD_TIMES = [None, "", "NA", "2025-02-30 10:00", "2025-01-01 24:00:00", "2025-01-01 10:00:60"]
 BAD_TIMES += ["2025-01-01", "2025", "01-02-2025 00:15", "2025-1-1 10:00", "0000-01-01 00:00:00"]
 BAD_TIMES += ["2025-01-01 10:00:00.5", "2025-01-01 10:00\t", "2025-01-01  10:00"]
-TIME_FORMATS = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M", " %Y-%m-%d %H:%MZ ", "%Y-%m-%dT%H:%M:%S-04:30"]
+TIME_FORMATS = ["%F %H:%M:%S", "%FT%H:%M", " %F %H:%MZ ", "%FT%H:%M:%S-04:30"]
 
 FILE_STEMS = [
     "a_site_20_Central_Supersite_Velmora",
@@ -96,14 +96,16 @@ def _measurements(random: Random) -> list[dict]:
     stuck = [33.33] * 7 + [0] * 8 + [12.5, None] * 9 + [33.33] * 250 + [None] * 200 + [33.33, 1]
     rows += series(8, "2024-12-31 17:00", stuck + [5] * 9 + [1] * 3)
     rows += series(9, "2025-06-30 23:59:59.999999", [60.005])
-    rows += series(10, "0001-01-01 00:00", [70, None, 71]) + series(11, "1969-12-31 22:50", [61] * 9)
+    rows += series(10, "0001-01-01 00:00", [70, None, 71])
+    rows += series(11, "1969-12-31 22:50", [61] * 9)
     random.shuffle(rows)
     return [{**row, "measurement_id": 3 * i} for i, row in enumerate(rows)]
 
 
 def _export(random: Random, length: int) -> list[dict]:
     def time() -> str | None:
-        ts = at(random.choice(STARTS + ["2026-01-31 22:00"])) + random.randrange(12) * timedelta(minutes=15)
+        start = at(random.choice([*STARTS, "2026-01-31 22:00"]))
+        ts = start + random.randrange(12) * timedelta(minutes=15)
         good = ts.strftime(random.choice(TIME_FORMATS))
         return good if random.random() > 0.15 else random.choice(BAD_TIMES)
 
@@ -138,7 +140,10 @@ def _csv_lines(random: Random, columns: list[str]) -> list[str]:
 
 def _export_lines(random: Random) -> list[dict]:
     columns = [*EXPORT_HEADERS, "Remarks", "pm25", "", " Timestamp", "NO (μg/m³)"]
-    files = {f"{stem}.csv": _csv_lines(random, random.sample(columns, len(columns))) for stem in FILE_STEMS}
+    files = {
+        f"{stem}.csv": _csv_lines(random, random.sample(columns, len(columns)))
+        for stem in FILE_STEMS
+    }
     files["i_site_60_few.csv"] = _csv_lines(random, list(REQUIRED_COLUMNS))
     files["j_site_61_too_few.csv"] = _csv_lines(random, list(REQUIRED_COLUMNS[:-1]))
     files["k_site_62_header_only.csv"] = _csv_lines(random, columns)[:1]
@@ -154,7 +159,8 @@ def _export_lines(random: Random) -> list[dict]:
 
 def _search_requests(random: Random) -> list[dict]:
     names = [s["station_name"] for s in _stations()] + [ALL_STATIONS] * 3 + ["MILL LANE"]
-    days = [None] * 4 + [at(start).date() for start in STARTS] + [date(2024, 3, 1), date(9999, 1, 1)]
+    days = [None] * 4 + [at(start).date() for start in STARTS]
+    days += [date(2024, 3, 1), date(9999, 1, 1)]
     return [
         {
             "request_id": request_id,
@@ -170,7 +176,7 @@ def _search_requests(random: Random) -> list[dict]:
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
-    registry = {"site_20": "Central Supersite", "site_21": "Central Supersite", "site_30": "Newcomer"}
+    registry = dict.fromkeys(["site_20", "site_21"], "Central Supersite") | {"site_30": "Newcomer"}
     return {
         "stations": _stations(),
         "station_registry": [{"site_id": s, "station_name": name} for s, name in registry.items()],

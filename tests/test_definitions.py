@@ -1,5 +1,7 @@
 """Each query against its statement in plain SQL, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airlens.queries import analyses, exports, loading, network, quality, reports, search, streams
@@ -83,8 +85,23 @@ STATEMENTS = {query: query.__name__ for query in QUERIES} | {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' queries, run a few at a time, as each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+
+    def submit(query, tables):
+        folder = request.getfixturevalue(tables)
+        return pool.submit(lambda: query(spark, folder).toArrow())
+
+    yield {(case["query"], case["tables"]): submit(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_returns_what_its_statement_does(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder), run_sql(folder, sql_definition(STATEMENTS[query])))
+@pytest.mark.parametrize("query", list(STATEMENTS))
+def test_query_returns_what_its_statement_does(results, request, query, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql_definition(STATEMENTS[query]))
+    assert_same_rows(results[query, tables].result(), expected)

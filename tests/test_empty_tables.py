@@ -40,7 +40,7 @@ def test_overview_counts_zero(spark, empty_dir):
 
 def test_every_pollutant_keeps_its_row(spark, empty_dir):
     completeness = reports.data_quality_report(spark, empty_dir)
-    assert rows_of(completeness, "total_readings", "valid", "availability_pct") == [(0, 0, None)] * 8
+    assert rows_of(completeness, "valid", "missing", "availability_pct") == [(0, 0, None)] * 8
     statistics = search.pollutant_statistics(spark, empty_dir)
     assert rows_of(statistics, "records", "p95", "compliant") == [(0, None, None)] * 8
 

@@ -18,7 +18,8 @@ def tallies(spark, groups):
 
 
 def means(spark, *groups):
-    return [mean for _, mean in sorted_rows(tallies(spark, groups), "station_id", exact.mean("tally"))]
+    rows = sorted_rows(tallies(spark, groups), "station_id", exact.mean("tally"))
+    return [mean for _, mean in rows]
 
 
 @st.composite
@@ -56,7 +57,7 @@ def test_no_values_have_no_mean(spark):
 
 def test_trillions_of_readings_neither_overflow_nor_blur_the_limit(spark):
     parts = spark.range(3000).selectExpr(
-        "struct(1000000000L AS n, 60000000000000L + IF(id = 0, 100, 0) AS milli, 0D AS pico) AS part"
+        "struct(bigint(1e9) AS n, bigint(6e13) + IF(id = 0, 100, 0) AS milli, 0D AS pico) AS part"
     )
     merged = parts.agg(exact.merge("part").alias("tally"))
     assert rows_of(merged, "tally.n", exact.mean("tally") > 60) == [(3 * 10**12, True)]

@@ -86,7 +86,8 @@ def test_other_time_formats_are_read_only_if_configured(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{CSV_HEADER}\n 09/03/2025 02:30 \n", encoding="utf-8")
     paths, formats = [parquet, str(tmp_path / "b.csv")], ["dd-MM-yyyy HH:mm", "dd/MM/yyyy HH:mm"]
     assert rows_of(named_exports(spark, paths).rows, "ts") == [(None,)] * 2
-    assert rows_of(named_exports(spark, paths, formats).rows, "ts") == [(at("2025-03-09 02:30"),)] * 2
+    configured = named_exports(spark, paths, formats)
+    assert rows_of(configured.rows, "ts") == [(at("2025-03-09 02:30"),)] * 2
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, settings):

@@ -21,7 +21,8 @@ def test_numbers(spark):
 
 
 def test_timestamps_keep_the_wall_clock(spark):
-    forms = ["2025-03-09 02:30", " 2025-03-09T02:30:00 ", "2025-03-09 02:30Z", "2025-03-09T02:30+04:30"]
+    forms = ["2025-03-09 02:30", " 2025-03-09T02:30:00 "]
+    forms += ["2025-03-09 02:30Z", "2025-03-09T02:30+04:30"]
     # Corrupted cells, made up for the test.
     junk = [None, "2025", "2025-03-09", "2025-02-29 02:30", "2025-03-09 24:00", "09-03-2025 02:30"]
     expected = dict.fromkeys(forms, at("2025-03-09 02:30")) | dict.fromkeys(junk)

@@ -131,13 +131,18 @@ def test_late_readings_refresh_the_days_of_inherited_tables(spark, tmp_path, reg
     stored = [reading(4, f"2025-01-0{day} 10:00", 10, measurement_id=70 + day) for day in (1, 2, 3)]
     tables = write_tables(tmp_path / "tables", stations=[station(4, "Depot")], measurements=stored)
     root = str(tmp_path / "store")
-    store = load.import_tables(TableFolder(spark, tables), root) if copy else Store.create(spark, root, tables)
+    if copy:
+        store = load.import_tables(TableFolder(spark, tables), root)
+    else:
+        store = Store.create(spark, root, tables)
     times = ["2025-01-01 10:00", "2025-01-02 11:00", "2025-02-01 10:00"]
-    late = parquet_exports(spark, write_export(tmp_path / "site_1.parquet", ts=times, pm25=["50"] * 3))
+    path = write_export(tmp_path / "site_1.parquet", ts=times, pm25=["50"] * 3)
+    late = parquet_exports(spark, path)
 
     refreshed = load.load_and_refresh(store, late, registry)
 
-    assert sorted_rows(refreshed, "avg_pm25", "outcome") == [(10, "unchanged"), (30, "updated"), (50, "new")]
+    outcomes = sorted_rows(refreshed, "avg_pm25", "outcome")
+    assert outcomes == [(10, "unchanged"), (30, "updated"), (50, "new")]
     assert_same_rows(store.daily_summary(), daily_summary(store.measurements()))
     ids = [row[0] for row in sorted_rows(store.measurements(), "measurement_id")]
     assert ids[:3] == [71, 72, 73] and len(set(ids)) == 5

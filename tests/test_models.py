@@ -5,10 +5,9 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from airlens.models import clusters, forecast, imputation, season, source_factors, weather
+from airlens.models import clusters, imputation, season, source_factors, weather
 from airlens.plans import forecasting
 from airlens.queries import models as queries
 from airlens.queries.definitions import sql_definition
@@ -41,13 +40,17 @@ def test_station_levels_equal_a_dense_least_squares_fit(spark, request, tables):
     months = pd.get_dummies(days.day.astype(str).str[:7], dtype=float)
     fit = np.linalg.lstsq(np.hstack([stations, months]), days.level)[0]
     levels, effects = np.split(fit, [stations.shape[1]])
+    meet = (stations.T @ months).to_numpy() > 0
+    connected_days = np.linalg.matrix_power(meet @ meet.T, len(meet)) @ stations.T.to_numpy()
+    mean_effects = connected_days @ (months.to_numpy() @ effects) / connected_days.sum(axis=1)
     result = queries.season_adjusted_station_levels(spark, folder).orderBy("station_id").toPandas()
-    np.testing.assert_allclose(result.adjusted_pm25, levels + (months @ effects).mean(), 1e-9)
+    np.testing.assert_allclose(result.adjusted_pm25, levels + mean_effects, 1e-9)
     np.testing.assert_allclose(result.raw_pm25, days.groupby("station_id")["level"].mean(), 1e-9)
 
 
 def test_stations_that_share_no_month_are_adjusted_apart(spark):
-    rows = [reading(1, "2025-01-01", 100), reading(1, "2025-02-01", 40), reading(2, "2025-02-01", 10)]
+    rows = [reading(1, "2025-01-01", 100), reading(1, "2025-02-01", 40)]
+    rows += [reading(2, "2025-02-01", 10)]
     rows += [reading(3, "2025-06-01", 7), reading(3, "2025-07-01", 9)]
     levels = sorted_rows(season.season_adjusted_levels(frame(spark, rows)))
     assert [row[-1] for row in levels] == pytest.approx([60, 30, 8])
@@ -65,7 +68,8 @@ def test_clusters_are_stable_and_beat_grouping_by_peak_time(spark, request, tabl
     centres = profiles.groupby(result.cluster_id).mean()
     assert list(centres.index) == list(result.groupby("cluster_id").station_id.min())
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
-    assert len(centres) == 4 and list(centres.index[distances.argmin(axis=1)]) == list(result.cluster_id)
+    assert len(centres) == 4
+    assert list(centres.index[distances.argmin(axis=1)]) == list(result.cluster_id)
     np.testing.assert_allclose(result.distance, distances.min(axis=1), atol=1e-12)
     by_peak = profiles - profiles.groupby(profiles.idxmax(axis=1) // 6).transform("mean")
     assert (result.distance**2).sum() <= (by_peak**2).to_numpy().sum() + 1e-12
@@ -102,7 +106,9 @@ def test_weather_regression_without_a_unique_or_meaningful_fit(spark):
         rows.append(reading(2, ts, i, ws=ws, air_temp=air_temp, rh=round(ws + 3 * air_temp, 1)))
         rows.append(reading(3, ts, 12.3, ws=ws, air_temp=air_temp, rh=i))
     result = sorted_rows(weather.station_weather_regression(frame(spark, rows)))
-    assert [row[2:] for row in result] == [(None,) * 5, (None,) * 5, (pytest.approx(12.3), 0, 0, 0, None)]
+    constant, collinear, flat = (row[2:] for row in result)
+    assert constant == collinear == (None,) * 5
+    assert flat == (pytest.approx(12.3), 0, 0, 0, None)
 
 
 def test_normalising_removes_a_windy_year_and_keeps_a_real_cut(spark):
@@ -126,11 +132,12 @@ def test_normalising_removes_a_windy_year_and_keeps_a_real_cut(spark):
 def test_planted_sources_are_found(spark):
     random = np.random.default_rng(4)
     markers = source_factors.SOURCE_MARKERS.values()
-    profiles = np.array([[20 if s in own else 1 for s in source_factors.SPECIES] for own in markers])
+    profiles = np.array([np.where(np.isin(source_factors.SPECIES, own), 20, 1) for own in markers])
     strengths = random.gamma(1.5, 1, (120, 3))
     levels = np.where(random.random((120, profiles.shape[1])) < 0.05, None, strengths @ profiles)
     days = pd.date_range("2025-01-01", periods=120)
-    rows = [reading(1, day, **dict(zip(source_factors.SPECIES, mix))) for day, mix in zip(days, levels)]
+    mixes = (dict(zip(source_factors.SPECIES, mix)) for mix in levels)
+    rows = [reading(1, day, **mix) for day, mix in zip(days, mixes)]
     stations = frame(spark, [station(1)], "stations")
     found = source_factors.pollution_source_factors(frame(spark, rows), stations).toPandas()
     assert found.explained_pct.min() > 99.9
@@ -185,27 +192,24 @@ def tampered_from(readings, day: date):
     return readings.withColumn("pm25", F.expr(f"IF(to_date(ts) >= DATE '{day}', pm25 / 3, pm25)"))
 
 
-@pytest.mark.parametrize(
-    ("backtest", "saved_as", "predict", "column"),
-    [
-        (forecasting.backtest_levels, forecasting.LEVEL_MODEL, forecast.forecast_levels, "forecast_pm25"),
-        (forecasting.backtest_risks, forecasting.RISK_MODEL, forecast.forecast_risks, "risk"),
-    ],
-)
-def test_forecasts_ignore_the_future_and_can_be_repeated_from_the_saved_model(
-    spark, tmp_path, sample_dir, backtest, saved_as, predict, column
+def test_forecasts_ignore_the_future_and_can_be_repeated_from_the_saved_models(
+    spark, tmp_path, sample_dir
 ):
     readings, today = TableFolder(spark, sample_dir).measurements(), date(2025, 10, 7)
 
-    def until_today(result):
-        dated = result.where(F.col("forecast_date").between(TEST_FROM, today))
-        return dated.select("station_id", "forecast_date", column).toArrow()
+    def until_today(rows, folder):
+        levels = forecasting.backtest_levels(rows, TEST_FROM, str(folder)).drop("actual_pm25")
+        risks = forecasting.backtest_risks(rows, TEST_FROM, str(folder)).drop("exceeded")
+        both = levels.join(risks, ["station_id", "forecast_date"])
+        return both.where(F.col("forecast_date") <= today)
 
-    original = until_today(backtest(readings, TEST_FROM, str(tmp_path / "first")))
+    original = until_today(readings, tmp_path / "first")
     other_future = tampered_from(readings, today).repartition(5)
-    assert_same_rows(until_today(backtest(other_future, TEST_FROM, str(tmp_path / "second"))), original)
-    model = PipelineModel.load(str(tmp_path / "first" / saved_as))
-    assert_same_rows(until_today(predict(model, forecast.outlooks(readings))), original)
+    assert_same_rows(until_today(other_future, tmp_path / "second"), original)
+
+    later = forecasting.forecast_day(readings, today, str(tmp_path / "first"))
+    assert later.count() > 1
+    assert_same_rows(later, original.where(F.col("forecast_date") == today))
 
 
 def test_estimates_ignore_the_pm25_that_they_are_tested_on(spark, sample_dir):
@@ -223,7 +227,8 @@ def test_with_nothing_to_learn_from_the_models_fall_back_on_rules(spark, tmp_pat
     assert rows_of(levels) == [(1, date(2025, 8, 2), 60, None, 60)]
     risks = forecasting.backtest_risks(readings, TEST_FROM, str(tmp_path))
     assert rows_of(risks, "exceeded", "risk") == [(None, 0.5)]
-    assert imputation.impute_and_test(readings, TEST_FROM).first().estimate == pytest.approx(50, abs=2)
+    (estimated,) = imputation.impute_and_test(readings, TEST_FROM).collect()
+    assert estimated.estimate == pytest.approx(50, abs=2)
 
 
 def test_the_models_cope_with_a_history_that_never_varies(spark, tmp_path):

@@ -64,9 +64,14 @@ def test_all_joins_are_on_equal_keys_and_no_python_runs_per_row(spark, awkward_d
 
 @pytest.mark.parametrize(
     "query",
-    [quality.reporting_gaps, quality.fill_short_gaps, quality.stuck_sensor_runs, quality.spike_readings],
+    [
+        quality.reporting_gaps,
+        quality.fill_short_gaps,
+        quality.stuck_sensor_runs,
+        quality.spike_readings,
+    ],
 )
-def test_readings_are_shuffled_by_day_and_never_by_station_alone(spark, awkward_dir, explain, query):
+def test_readings_are_never_shuffled_by_station_alone(spark, awkward_dir, explain, query):
     *above_scans, _ = explain(query(spark, awkward_dir)).split("FileScan")
     for operators in above_scans:
         first_shuffle = re.findall(r"Exchange (.*)", operators)[-1]
@@ -101,7 +106,7 @@ def test_a_load_thins_both_sides_before_it_shuffles(spark, store, explain, monke
     assert_same_rows(unbroadcast, new)
 
 
-def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, awkward_dir, explain, settings):
+def test_generated_methods_are_short_enough_to_be_compiled(spark, awkward_dir, explain, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     for result in (
         exports.clean_readings(spark, awkward_dir),

@@ -63,7 +63,7 @@ def test_the_pack_holds_the_ten_analyses_and_replaces_them(spark, tmp_path, awkw
     for _, name, _ in second:
         written = spark.read.parquet(str(tmp_path / name))
         assert_same_rows(written, run_sql(awkward_dir, sql_definition(name)))
-    joined = "FROM daily_summary JOIN stations USING (station_id) SELECT count(DISTINCT station_name)"
+    joined = "SELECT count(DISTINCT station_name) FROM daily_summary NATURAL JOIN stations"
     assert spark.sql(joined).first()[0] == 8
 
 
@@ -99,7 +99,8 @@ def test_ties_for_the_dominant_pollutant_go_in_order(spark):
         reading(3, "2025-01-01", co=50, ozone=600),
     ]
     summary = daily.daily_summary(frame(spark, rows))
-    assert sorted_rows(summary, "station_id", "dominant_poll") == [(1, "PM25"), (2, "PM10"), (3, None)]
+    dominant = sorted_rows(summary, "station_id", "dominant_poll")
+    assert dominant == [(1, "PM25"), (2, "PM10"), (3, None)]
 
 
 def test_a_day_barely_above_the_limit_counts_but_is_not_listed(spark):

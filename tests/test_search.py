@@ -26,7 +26,8 @@ def tables(spark, tmp_path_factory):
         reading(2, "2025-02-03 00:00", 60),
     ]
     folder = tmp_path_factory.mktemp("tables")
-    return TableFolder(spark, write_tables(folder, measurements=readings, stations=[station(1, "Depot")]))
+    write_tables(folder, measurements=readings, stations=[station(1, "Depot")])
+    return TableFolder(spark, str(folder))
 
 
 def exported_lines(folder) -> list[str]:
@@ -49,7 +50,9 @@ def test_open_dates_are_named_after_all_the_data(tables, tmp_path):
     assert rows_of(report) == [(1, -4, -4, -4, -4, None, None, None, name, 1)]
 
 
-@pytest.mark.parametrize("search", [Search("depot"), Search("Depot", date(2025, 2, 2), date(2025, 2, 1))])
+@pytest.mark.parametrize(
+    "search", [Search("depot"), Search("Depot", date(2025, 2, 2), date(2025, 2, 1))]
+)
 def test_a_search_without_readings_has_one_empty_row(tables, tmp_path, search):
     (report,) = search_report(tables, search, str(tmp_path)).collect()
     assert tuple(report)[:8] == (0, None, None, None, None, 60, None, None)
@@ -70,7 +73,7 @@ def test_an_export_of_many_parts_is_in_time_order(spark, tmp_path, awkward_dir,
     assert len(list(export.glob("*.csv"))) > 1 and times == sorted(times)
 
 
-def within_rank_error(estimate: float, ascending: np.ndarray, fraction: float, error: float) -> bool:
+def within_rank_error(estimate: float, ascending, fraction: float, error: float) -> bool:
     n = len(ascending)
     low, high = math.floor((fraction - error) * n), math.ceil((fraction + error) * n) + 1
     return ascending[max(low, 1) - 1] <= estimate <= ascending[min(high, n) - 1]

@@ -36,7 +36,7 @@ class Landing:
 
 
 def feed_in_thirds(landing: Landing, source_dir: str, run, module, monkeypatch) -> None:
-    """Restart for each third of a table. The second dies after writing, so it is delivered twice."""
+    """Restart for each third of a table. The second dies after writing, so it comes twice."""
 
     def start_and_die(rows, output_mode, write, *others):
         def write_and_die(batch):
@@ -78,7 +78,7 @@ def test_live_tables(spark, tmp_path, monkeypatch, awkward_dir, module, keep, re
     assert_same_rows(read(spark, landing.output), run_sql(awkward_dir, sql_definition(statement)))
 
 
-def test_streamed_exports_are_stored_as_a_batch_load_would(spark, tmp_path, monkeypatch, awkward_dir):
+def test_streamed_exports_are_stored_as_by_a_batch_load(spark, tmp_path, monkeypatch, awkward_dir):
     landing = Landing(spark, tmp_path, "export_rows")
     store = Store.create(spark, landing.output, awkward_dir)
     registry = TableFolder(spark, awkward_dir).station_registry()
@@ -104,7 +104,8 @@ def test_a_late_reading_withdraws_an_alert(spark, tmp_path, empty_dir):
     standing = []
     for row in (reading(1, "2025-01-01 10:00", 60.1), reading(1, "2025-01-01 10:59", 59.9)):
         landing.add(arrow_table("measurements", [row]))
-        query = alerts.keep_alerts(landing.stream(), landing.output, landing.checkpoint, tables=tables)
+        readings = landing.stream()
+        query = alerts.keep_alerts(readings, landing.output, landing.checkpoint, tables=tables)
         query.awaitTermination()
         standing.append(alerts.read_active_alerts(spark, landing.output).count())
     assert standing == [1, 0]
