@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.operators.partitioning import costly_groups
+
 # Tasks get this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,4 +112,5 @@ def pollution_source_factors(readings: DataFrame, stations: DataFrame) -> DataFr
     ``profile_`` column, it gives how much of that pollutant the source accounts for. ``share_pct``
     is its part of the day's whole mix, every pollutant weighing the same.
     """
-    return city_days(readings, stations).groupBy("state", "city").applyInPandas(_apportion, _SCHEMA)
+    cities = costly_groups(city_days(readings, stations), "state", "city")
+    return cities.applyInPandas(_apportion, _SCHEMA)

@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 from airlens.config import DEFAULT_NETWORK, MEASURES, PHYSICAL_RANGES, Network
 from airlens.functions import cells
 from airlens.functions.bands import aqi_category
+from airlens.operators.partitioning import spread_if_small
 from airlens.operators.stations import with_station_name
-from airlens.sources import files
 
-FEW_SPLITS_BYTES = 16 * 1024 * 1024
-
-
-def spread_out(raw: DataFrame) -> DataFrame:
-    """Share a small table among all cores: it has too few splits for work as heavy as parsing."""
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if files.stored_within(raw, FEW_SPLITS_BYTES) else raw
 
+def with_numbers(
+    raw: DataFrame, measures: Sequence[str] = MEASURES, texts: str | None = None
+) -> DataFrame:
+    """Set each measure to the number that its text spells, or to null.
 
-def with_numbers(raw: DataFrame, text_array: str, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Set the measures from an array with the text of each, or to null where that is no number."""
+    The texts are the measures' own columns, unless ``texts`` gives an array of them.
+    """
+    own_columns = f"array({', '.join(f'string({measure})' for measure in measures)})"
+    parsed = raw.withColumn("numbers", cells.parse_numbers(texts or own_columns))
     numbers = {measure: F.expr(f"get(numbers, {i})") for i, measure in enumerate(measures)}
-    parsed = raw.withColumn("numbers", cells.parse_numbers(text_array))
     return parsed.withColumns(numbers).drop("numbers")
 
 
@@ -31,8 +29,8 @@ def type_cells(
     raw: DataFrame, measures: Sequence[str] = MEASURES, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the text of ``ts`` and of each measure by its value, or by null if it has none."""
-    timed = spread_out(raw).withColumn("ts", cells.parse_timestamp("ts", time_formats))
-    return with_numbers(timed, f"array({', '.join(measures)})", measures)
+    timed = spread_if_small(raw).withColumn("ts", cells.parse_timestamp("ts", time_formats))
+    return with_numbers(timed, measures)
 
 
 def readable(typed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from airlens.operators import moments
 from airlens.operators.compliance import pm25_hours
 from airlens.operators.components import component_roots
 from airlens.operators.daily import pm25_day_means
+from airlens.operators.partitioning import costly_groups
 from airlens.sources.scratch import materialize
 
 STATIONS_PER_TILE = 256
@@ -103,11 +104,11 @@ def station_pair_agreement(
         clock.hour_number("hour_start").alias("step"),
         exact.mean("pm25").alias("value"),
     )
-    parts = (
-        _in_blocks(hours, stations, ["state", "city"], stations_per_tile)
-        .withColumn("span", F.expr(f"int(step DIV {hours_per_block})"))
-        .groupBy(*_BLOCK_KEY, "span")
-        .applyInArrow(moments.station_moments, f"{_MOMENT_SCHEMA}, distance double")
+    blocks = _in_blocks(hours, stations, ["state", "city"], stations_per_tile).withColumn(
+        "span", F.expr(f"int(step DIV {hours_per_block})")
+    )
+    parts = costly_groups(blocks, *_BLOCK_KEY, "span").applyInArrow(
+        moments.station_moments, f"{_MOMENT_SCHEMA}, distance double"
     )
     pairs = _merge_moments(
         parts,
@@ -133,11 +134,8 @@ def airshed_groups(
 
     means = pm25_day_means(readings)
     days = means.selectExpr("station_id", "unix_date(day) AS step", "pm25 AS value")
-    local = materialize(
-        _in_blocks(days, stations, ["state"], stations_per_tile)
-        .groupBy(*_BLOCK_KEY)
-        .applyInArrow(link, "station_id long, root long, links long")
-    )
+    blocks = costly_groups(_in_blocks(days, stations, ["state"], stations_per_tile), *_BLOCK_KEY)
+    local = materialize(blocks.applyInArrow(link, "station_id long, root long, links long"))
     roots = component_roots(local, "station_id", "root").withColumnRenamed("node", "station_id")
     members = (
         local.groupBy("station_id")

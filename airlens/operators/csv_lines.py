@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from airlens.config import EXPORT_HEADERS, MEASURES, REQUIRED_COLUMNS
 from airlens.functions.cells import parse_timestamp, split_csv
-from airlens.operators.cleaning import readable, spread_out, with_numbers
+from airlens.operators.cleaning import readable, with_numbers
 from airlens.operators.joins import look_up
+from airlens.operators.partitioning import spread_if_small
 from airlens.sources.scratch import materialize
 
 CSV_SUFFIX = ".csv"
@@ -62,10 +63,10 @@ def typed_lines(
     lines: DataFrame, layouts: DataFrame, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """The data lines of the usable files, typed. Blank lines and repeated headers have no time."""
-    placed = look_up(spread_out(lines).where("line_no > 1"), layouts, "file_name", "line_no")
+    placed = look_up(spread_if_small(lines).where("line_no > 1"), layouts, "file_name", "line_no")
     split = placed.withColumn("cells", split_csv("line_text"))
     timed = split.withColumn("ts", parse_timestamp("get(cells, ts_at)", time_formats))
-    typed = with_numbers(timed, "transform(measures_at, position -> get(cells, position))")
+    typed = with_numbers(timed, texts="transform(measures_at, position -> get(cells, position))")
     return typed.select("file_name", "line_no", *EXPORT_HEADERS)
 
 

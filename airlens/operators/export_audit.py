@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from airlens.config import MEASURES, PHYSICAL_RANGES
 from airlens.functions import cells, exact
 from airlens.functions.bands import first_match
-from airlens.operators.cleaning import readable, type_cells
+from airlens.operators.cleaning import clamp_readings, readable, type_cells, with_numbers
 from airlens.operators.distributions import describe
 from airlens.operators.joins import stack
 from airlens.operators.loading import Footprint
@@ -140,12 +140,18 @@ def rejected_rows(
     return judged.where("reason IS NOT NULL")
 
 
-def conflicting_readings(cleaned: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every exported value that differs from the one stored for the same station and time."""
-    incoming = with_station_id(cleaned, stations)
+def conflicting_readings(
+    named_rows: DataFrame, stations: DataFrame, stored: DataFrame, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Every cleaned value of raw rows that differs from the one stored for its station and time.
+
+    Most rows are not stored yet, so measures are parsed only after the join.
+    """
+    timed = named_rows.withColumn("ts", cells.parse_timestamp("ts", time_formats))
+    incoming = with_station_id(timed, stations)
     nearby = Footprint.of(incoming).narrow(stored)
     kept = nearby.selectExpr(*READING_KEY, *(f"{m} AS stored_{m}" for m in MEASURES))
-    pairs = incoming.join(kept, READING_KEY)
+    pairs = clamp_readings(with_numbers(incoming.join(kept, READING_KEY)))
     by_measure = ", ".join(f"'{m}', stored_{m}, {m}" for m in MEASURES)
     values = pairs.selectExpr(
         "file_name",

@@ -1,0 +1,25 @@
+"""Spark sizes tasks by bytes. These helpers keep all cores busy when a byte is a lot of work."""
+
+from pyspark.sql import DataFrame, GroupedData
+
+from airlens.sources import files
+
+# Spark does not cut files into splits below 4 MB, so with this much per core, half would idle.
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
+
+def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share out a table that comes in too few splits. A large one is not shuffled."""
+    is_small = files.stored_within(rows, cores(rows) * _BYTES_PER_CORE)
+    return rows.repartition(cores(rows)) if is_small else rows
+
+
+def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows over a fixed number of tasks, which adaptive execution does not merge."""
+    tasks = max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys).groupBy(*keys)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import cleaning, csv_lines, export_audit
 from airlens.operators.joins import stack
-from airlens.operators.stations import resolve_stations
+from airlens.operators.stations import resolve_stations, with_station_name
 from airlens.plans import inspection
 from airlens.sources.exports import landed_exports
 from airlens.sources.scratch import new_folder
@@ -62,5 +62,5 @@ def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-exported values that differ from the stored ones, and that a load would ignore."""
     tables = TableFolder(spark, data_dir)
-    cleaned = clean_readings(spark, data_dir)
-    return export_audit.conflicting_readings(cleaned, tables.stations(), tables.measurements())
+    named = with_station_name(tables.export_rows(), tables.station_registry())
+    return export_audit.conflicting_readings(named, tables.stations(), tables.measurements())

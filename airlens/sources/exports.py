@@ -90,15 +90,15 @@ def parquet_exports(
     """
     _require_all(spark, locations)
     sources = [source for location in locations for source in _parquet_locations(spark, location)]
-    layouts = parquet_layouts.read_layouts(spark, sources)
-    if not layouts:
+    found = parquet_layouts.inspect(spark, sources)
+    if not found:
         raise MissingDataError(f"There are no Parquet exports in {', '.join(locations)}.")
-    for path, layout in sorted(layouts.items()):
+    for path, _, layout in found:
         missing = [EXPORT_HEADERS[column] for column in REQUIRED_COLUMNS if column not in layout]
         if missing:
             raise InvalidExportError(f"{path} lacks the required columns {missing}.")
-    rows = parquet_layouts.scan(spark, sources, layouts, time_formats)
-    return Exports(_name_table(spark, list(layouts)), rows)
+    rows = parquet_layouts.scan(spark, sources, found, time_formats)
+    return Exports(_name_table(spark, [export.path for export in found]), rows)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ of types, however many files there are.
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from airlens.functions import cells, clock
 from airlens.functions.file_names import scanned_file_name
 from airlens.operators.cleaning import with_numbers
 from airlens.operators.joins import stack
+from airlens.operators.partitioning import cores
 from airlens.sources import files
 
 # Tasks get this module's functions with their closure, so executors need not have the package.
@@ -35,6 +37,17 @@ Layout = dict[str, str]
 
 _TO_MICROSECONDS = {"ms": "* 1000", "us": "", "ns": "DIV 1000"}
 
+# By default, Spark splits a file only beyond this size.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+class ExportFile(NamedTuple):
+    """What is known of a file before it is scanned."""
+
+    path: str
+    size: int
+    layout: Layout
+
 
 def _kind(field: pa.Field, physical_type: str | None) -> str:
     if pa.types.is_timestamp(field.type) and physical_type == "INT64":
@@ -67,16 +80,16 @@ def _load(reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
     return reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}").load(patterns)
 
 
-def read_layouts(spark: SparkSession, locations: Sequence[str]) -> dict[str, Layout]:
-    """The layout of each Parquet file in folders or named files, by path. Executors read them."""
-    paths = _load(spark.read.format("binaryFile"), locations).select("path")
-    layouts = paths.mapInArrow(_read_footers, "path string, layout map<string, string>")
-    return dict(layouts.collect())
+def inspect(spark: SparkSession, locations: Sequence[str]) -> list[ExportFile]:
+    """The Parquet files in folders or named one by one, in order. Executors read their footers."""
+    listed = _load(spark.read.format("binaryFile"), locations).select("path", "length")
+    found = listed.mapInArrow(_read_footers, "path string, length long, layout map<string, string>")
+    return sorted(ExportFile(*row) for row in found.collect())
 
 
-def _compatible_groups(layouts: dict[str, Layout]) -> list[tuple[Layout, list[str]]]:
+def _compatible_groups(exports: list[ExportFile]) -> list[tuple[Layout, list[str]]]:
     groups: list[tuple[Layout, list[str]]] = []
-    for path, layout in sorted(layouts.items()):
+    for path, _, layout in exports:
         for shared, paths in groups:
             if all(shared.get(column, kind) == kind for column, kind in layout.items()):
                 shared.update(layout)
@@ -98,36 +111,46 @@ def _wall_clock(kind: str, time_formats: Sequence[str]) -> Column:
             return cells.parse_timestamp("string(ts)", time_formats)
 
 
-def _scan(
-    spark: SparkSession, layout: Layout, locations: Sequence[str], time_formats: Sequence[str]
-) -> DataFrame:
-    """Read files of one layout. What is not a time or a double already is read as its text."""
-    types = {c: "bigint" if kind.startswith("epoch") else kind for c, kind in layout.items()}
-    schema = ", ".join(f"`{EXPORT_HEADERS[column]}` {kind}" for column, kind in types.items())
-    raw = _load(spark.read.format("parquet").schema(schema), locations).select(
+def _read(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
+    schema = ", ".join(
+        f"`{EXPORT_HEADERS[column]}` {'bigint' if kind.startswith('epoch') else kind}"
+        for column, kind in layout.items()
+    )
+    return _load(spark.read.format("parquet").schema(schema), locations).select(
         scanned_file_name().alias("file_name"),
         F.expr("_metadata.row_index + 1 AS row_no"),
         *(
-            F.expr(f"`{header}` AS {column}" if column in types else f"double(NULL) AS {column}")
+            F.expr(f"`{header}` AS {column}" if column in layout else f"double(NULL) AS {column}")
             for column, header in EXPORT_HEADERS.items()
         ),
     )
-    doubles = {m: cells.finite(m) for m in MEASURES if types.get(m) == "double"}
-    typed = raw.withColumns({"ts": _wall_clock(layout["ts"], time_formats), **doubles})
-    if texts := [m for m in MEASURES if m in types and m not in doubles]:
-        typed = with_numbers(typed, f"array({', '.join(f'string({m})' for m in texts)})", texts)
-    return typed
+
+
+def _typed(raw: DataFrame, layout: Layout, time_formats: Sequence[str], spread: bool) -> DataFrame:
+    """What is not a time or a double already is read as its text."""
+    texts = [measure for measure in MEASURES if layout.get(measure, "double") != "double"]
+    if texts:
+        raw = with_numbers(raw.repartition(cores(raw)) if spread else raw, texts)
+    doubles = {measure: cells.finite(measure) for measure in MEASURES if measure not in texts}
+    return raw.withColumns({"ts": _wall_clock(layout["ts"], time_formats), **doubles})
 
 
 def scan(
     spark: SparkSession,
     locations: Sequence[str],
-    layouts: dict[str, Layout],
+    exports: list[ExportFile],
     time_formats: Sequence[str],
 ) -> DataFrame:
-    """``file_name``, ``row_no``, ``ts`` and the measures of all files in ``locations``, typed."""
-    groups = _compatible_groups(layouts)
+    """``file_name``, ``row_no``, ``ts`` and the measures of the files in ``locations``, typed.
+
+    If one task would be left to parse twice its share, the rows are shared out first.
+    """
+    sizes = [export.size for export in exports]
+    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    spread = min(max(sizes), _SPLIT_BYTES) > 2 * fair_share
+    groups = _compatible_groups(exports)
     if len(groups) == 1:
         # Listing a folder once is much quicker than looking up each of its files.
-        return _scan(spark, groups[0][0], locations, time_formats)
-    return stack(*(_scan(spark, layout, paths, time_formats) for layout, paths in groups))
+        groups = [(groups[0][0], locations)]
+    scans = ((_read(spark, layout, paths), layout) for layout, paths in groups)
+    return stack(*(_typed(raw, layout, time_formats, spread) for raw, layout in scans))

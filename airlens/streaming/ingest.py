@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airlens.config import DEFAULT_NETWORK, Network
 from airlens.operators.loading import first_readings
+from airlens.operators.partitioning import cores
 from airlens.plans.load import Load, begin_load
 from airlens.schemas import READING_KEY
 from airlens.sources import files, outputs
@@ -65,7 +66,10 @@ def keep_loading(
     """
 
     def load_batch(batch: Batch) -> None:
-        exports = landed_exports(batch.rows, network.time_formats)
+        rows = batch.rows
+        if rows.rdd.getNumPartitions() <= cores(rows) / 2:
+            rows = rows.repartition(cores(rows))
+        exports = landed_exports(rows, network.time_formats)
         with begin_load(store, exports, registry, network) as load:
             if batch.number > 0:
                 _replace_overtaken(load, batch.stream_id)
