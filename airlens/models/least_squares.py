@@ -18,9 +18,15 @@ def column_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
 
 
 def scatter(columns: Sequence[str]) -> Column:
-    """Aggregate: for each of ``column_pairs``, the sum of products of deviations from the means."""
-    sums = ", ".join(f"regr_sxy({x}, {y})" for x, y in column_pairs(columns))
-    return F.expr(f"array({sums})")
+    """Aggregate: for each of ``column_pairs``, the sum of products of deviations from the means.
+
+    Merging partial sums leaves a trace of noise even for a constant column, so that is set to 0.
+    """
+    sums = (
+        f"IF(min({x}) < max({x}) AND min({y}) < max({y}), regr_sxy({x}, {y}), 0)"
+        for x, y in column_pairs(columns)
+    )
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def slopes(scatter_sums: str, predictors: int, ridge: float = 0.0) -> Column:

@@ -238,3 +238,15 @@ def test_the_models_cope_with_a_history_that_never_varies(spark, tmp_path):
     assert rows_of(levels, "forecast_pm25") == [(20,), (20,)]
     assert forecasting.backtest_risks(readings, TEST_FROM, str(tmp_path)).first().risk < 0.1
     assert rows_of(imputation.impute_and_test(readings, TEST_FROM), "estimate") == [(20,)]
+
+
+def test_a_constant_measure_is_recognised_however_its_rows_are_split(spark):
+    random = np.random.default_rng(5)
+    times = pd.date_range("2025-01-01", periods=149, freq="h")
+    rows = [
+        reading(i, ts, random.uniform(0, 99), ws=random.random(), air_temp=ts.hour, rh=i / 10)
+        for i in range(300, 360)
+        for ts in times
+    ]
+    fits = weather.station_weather_regression(frame(spark, rows).repartition(3))
+    assert rows_of(fits, "rh_slope") == [(None,)] * 60
