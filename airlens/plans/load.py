@@ -26,7 +26,7 @@ from airlens.schemas import SUMMARY_KEY
 from airlens.sources.exports import Exports, csv_exports, named_exports
 from airlens.sources.scratch import Scratch, materialize
 from airlens.sources.store import Store
-from airlens.sources.tables import TableFolder
+from airlens.sources.tables import StoredTables
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ class Load:
             .selectExpr("*", "raw_rows - dropped - inserted AS skipped", f"{self.id}L AS load_id")
         )
         self.store.report_table.append(report)
-        return self.store.report_table.read().where(F.col("load_id") == self.id).drop("load_id")
+        return self.store.report_table.read_partition(self.id).drop("load_id")
 
 
 @contextmanager
@@ -219,10 +219,11 @@ def load_and_refresh(
         return materialize(load.refresh_summaries())
 
 
-def import_tables(tables: TableFolder, store_root: str) -> Store:
+def import_tables(tables: StoredTables, store_root: str) -> Store:
     """Copy existing stations and readings, unchanged, into a new store.
 
     Unlike a history, the copy is partitioned and sorted, so searches and loads read far less of it.
+    Copying a store in this way also merges the small files that many loads leave behind.
     """
     readings = tables.measurements()
     store = Store.create(tables.spark, store_root)
@@ -231,7 +232,7 @@ def import_tables(tables: TableFolder, store_root: str) -> Store:
         lambda: store.append_stations(tables.stations()),
         lambda: store.import_readings(readings),
     )
-    return Store.open(tables.spark, store_root)
+    return store
 
 
 def load_totals(store: Store, report: DataFrame) -> DataFrame:

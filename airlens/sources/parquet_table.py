@@ -41,6 +41,12 @@ class ParquetTable:
         """The table as it is now. Files that are added later do not show in the result."""
         return self._read(self.path)
 
+    def read_partition(self, value: int) -> DataFrame:
+        """The rows with one value in the first partition column. No other files are listed."""
+        folder = files.join(self.path, f"{self.partition_by[0]}={value}")
+        folders = [files.literal(folder)] if files.exists(self.spark, folder) else []
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Cluster rows into few, sorted files. Adaptive execution splits a large partition."""
         balanced = rows.hint("rebalance", *self.partition_by)

@@ -162,7 +162,7 @@ class Store:
 
     def readings_of_load(self, load_id: int) -> DataFrame:
         """The readings that one load added."""
-        return self.reading_table.read().where(F.col("load_id") == load_id)
+        return self.reading_table.read_partition(load_id)
 
     def append_stations(self, stations: DataFrame) -> None:
         """Store stations whose names and ids are new."""
@@ -170,8 +170,8 @@ class Store:
 
     def import_readings(self, readings: DataFrame) -> None:
         """Fill a new store with readings that have their ids and insert times already."""
-        origin = dict.fromkeys(("file_name", "row_no", "stream_id"), F.lit(None))
-        labelled = by_month(readings, "ts").withColumns({**origin, "load_id": F.lit(_IMPORT)})
+        absent = {c: F.lit(None) for c in STORED_READINGS.names if c not in readings.columns}
+        labelled = by_month(readings.withColumns({**absent, "load_id": F.lit(_IMPORT)}), "ts")
         self.reading_table.append(self.reading_table.arrange(labelled))
 
     def append_readings(self, readings: DataFrame, load_id: int, stream_id: str | None) -> None:

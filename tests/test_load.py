@@ -182,3 +182,10 @@ def test_nothing_is_written_if_an_export_is_incomplete(spark, tmp_path, registry
         load.load_exports(spark, [path], str(tmp_path / "store"), registry)
     with pytest.raises(MissingDataError, match="no store"):
         Store.open(spark, str(tmp_path / "store"))
+
+
+def test_a_copy_of_a_store_has_the_same_readings_and_origins(tmp_path, loaded):
+    store, _ = loaded
+    copy = load.import_tables(store, str(tmp_path / "copy"))
+    assert_same_rows(copy.measurements().drop("load_id"), store.measurements().drop("load_id"))
+    assert_same_rows(copy.stations(), store.stations())
