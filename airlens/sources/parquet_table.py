@@ -69,34 +69,35 @@ class ParquetTable:
             return
         with Scratch(self.spark) as scratch:
             changes = scratch.materialize(rows.select(self.schema.names))
-            touched = self.read().where(self._folder_name().isin(self._folders_of(changes)))
-            kept = touched.join(changes, list(self.key), "left_anti")
-            self._replace(kept.unionByName(changes), uuid.uuid4().hex, replaced=[])
+            old = self._rows_in(self._folders_of(changes))
+            kept = old.join(changes, list(self.key), "left_anti")
+            self._replace(kept.unionByName(changes), uuid.uuid4().hex, may_empty=[])
 
     def rewrite_once(
-        self, change: str, partitions: Column, revise: Callable[[DataFrame], DataFrame]
+        self, change: str, partitions: DataFrame, revise: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that match a condition by ``revise`` of their rows.
+        """Replace the rows of the listed partitions by ``revise`` of them.
 
         Nothing happens if a change of that name has been made already, so ``revise`` may add up.
         """
         self.recover()
-        if not files.exists(self.spark, self._receipt(change)):
-            old = self.read().where(partitions)
-            self._replace(revise(old), change, replaced=self._folders_of(old))
+        if files.exists(self.spark, self._receipt(change)):
+            return
+        if folders := self._folders_of(partitions):
+            self._replace(revise(self._rows_in(folders)), change, may_empty=folders)
 
     def recover(self) -> None:
         """Complete any change that an earlier run staged but did not finish."""
         for description in files.find(self.spark, self.path, f"_staged/*/{_DESCRIPTION}"):
             self._apply(description.removesuffix(_DESCRIPTION))
 
-    def _replace(self, rows: DataFrame, change: str, replaced: list[str]) -> None:
+    def _replace(self, rows: DataFrame, change: str, may_empty: list[str]) -> None:
         """Overwriting a partition is not atomic, so the new rows are staged for ``recover``."""
         stage = files.WorkFolder(self.spark, files.join(self.path, "_staged"))
         staged_rows = files.join(stage.path, "rows")
         rows.to(self.schema).write.parquet(staged_rows)
-        filled = self._folders_of(self._read(staged_rows)) if replaced else []
-        description = {"change": change, "emptied": sorted(set(replaced) - set(filled))}
+        filled = self._folders_of(self._read(staged_rows)) if may_empty else []
+        description = {"change": change, "emptied": sorted(set(may_empty) - set(filled))}
         files.create_text(self.spark, files.join(stage.path, _DESCRIPTION), json.dumps(description))
         self._apply(stage.path)
         stage.remove()
@@ -133,3 +134,6 @@ class ParquetTable:
     def _folders_of(self, rows: DataFrame) -> list[str]:
         partitions = rows.select(*self.partition_by).distinct()
         return [name for (name,) in partitions.select(self._folder_name()).collect()]
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        return self.read().where(self._folder_name().isin(folders))

@@ -37,7 +37,9 @@ class Batch:
 def read_stream(tables: TableFolder, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
     """A table's files as they land, under its declared schema. A backlog is cut into batches."""
     spark, location = tables.spark, tables.require(table)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default, a file that lands with a week-old modification time would be ignored.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
     if files.is_folder(spark, location):
         return reader.parquet(files.literal(location))
     # The source wants a folder or a pattern, so a single file is named by a pattern.

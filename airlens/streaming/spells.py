@@ -75,25 +75,36 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
+def months_in_reach(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``month_start`` of the pieces, and of every stored spell that they may join."""
+    spans = (
+        by_month(pieces, "spell_end")
+        .groupBy("station_id", "month_start")
+        .agg(F.min("spell_start").alias("first_ts"), F.max("spell_end").alias("last_ts"))
+    )
+    near = stored.join(spans.drop("month_start"), "station_id").where(
+        clock.within("spell_end", "first_ts", LONGEST_PAUSE)
+        & clock.within("last_ts", "spell_start", LONGEST_PAUSE)
+    )
+    return stack(spans, near).select("month_start")
+
+
 def keep_spells(
     readings: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch, exactly once, with the spells that end late enough to meet it."""
+    """Merge each batch, exactly once, into the months of the table that it can change."""
     spark = readings.sparkSession
     table = spell_table(spark, folder).create()
+    table.recover()
 
     def absorb(batch: Batch) -> None:
         with Scratch(spark) as scratch:
             pieces = scratch.materialize(hourly_pieces(batch.rows))
-            reach = F.trunc(F.min("spell_start") - clock.interval(LONGEST_PAUSE), "month")
-            first_month = pieces.agg(reach.cast("string")).first()[0]
-
-            def merged(stored: DataFrame) -> DataFrame:
-                return by_month(merge_pieces(stack(pieces, stored)), "spell_end")
-
-            if first_month:
-                in_reach = F.col("month_start") >= F.lit(first_month).cast("date")
-                table.rewrite_once(batch.name, in_reach, merged)
+            table.rewrite_once(
+                batch.name,
+                months_in_reach(pieces, table.read()),
+                lambda stored: by_month(merge_pieces(stack(stored, pieces)), "spell_end"),
+            )
 
     high = readings.select("station_id", "ts", "pm25").where(F.col("pm25") > LIMITS["pm25"])
     return start(high, "append", absorb, checkpoint, every)

@@ -59,7 +59,7 @@ def test_a_named_change_happens_once_and_may_empty_a_partition(table):
         return old.withColumns({"month": F.lit(FEB), "value": F.col("value") + 1})
 
     for _ in range(2):
-        table.rewrite_once("batch-1", F.col("month") >= JAN, move_and_add)
+        table.rewrite_once("batch-1", table.read(), move_and_add)
     assert stored(table) == [(1, 11, FEB), (2, 21, FEB), (3, 31, FEB)]
 
 

@@ -1,5 +1,7 @@
 """Streams must end with the batch result, whatever the order, the batches and the stops."""
 
+import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from airlens.sources import outputs
 from airlens.sources.store import Store
 from airlens.sources.tables import TableFolder
 from airlens.streaming import alerts, ingest, runner, spells, status, summaries
-from tests.helpers import arrow_table, assert_same_rows, at, reading, rows_of, run_sql
+from tests.helpers import arrow_table, assert_same_rows, at, reading, rows_of, run_sql, series
 
 
 class Landing:
@@ -26,10 +28,12 @@ class Landing:
         self.folder.mkdir()
 
     def add(self, rows) -> None:
-        """Land a file whole, so that a running stream never sees a part of it."""
-        draft = self.folder / ".draft"
+        """Land a file whole, with a modification time a month before that of the last one."""
+        number, draft = len(list(self.folder.iterdir())), self.folder / ".draft"
         pq.write_table(rows, draft)
-        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        modified = (datetime.now() - number * timedelta(days=30)).timestamp()
+        os.utime(draft, (modified, modified))
+        draft.rename(self.folder / f"{number}.parquet")
 
     def stream(self):
         return runner.read_stream(self.tables, self.table)
@@ -109,6 +113,7 @@ def test_a_late_reading_withdraws_an_alert(spark, tmp_path, empty_dir):
         query.awaitTermination()
         standing.append(alerts.read_active_alerts(spark, landing.output).count())
     assert standing == [1, 0]
+    assert "RocksDBStateStoreProvider" in Path(landing.checkpoint, "offsets", "0").read_text()
 
 
 def test_a_running_stream_joins_two_spells_across_a_new_year(spark, tmp_path):
@@ -122,3 +127,15 @@ def test_a_running_stream_joins_two_spells_across_a_new_year(spark, tmp_path):
         query.stop()
     joined = (1, at("2024-12-31 23:30"), at("2025-01-01 01:30"), 3, 70, 70)
     assert rows_of(spells.read_spells(spark, landing.output)) == [joined]
+
+
+def test_a_late_reading_finds_a_spell_that_ends_months_later(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "measurements")
+    june = Path(landing.output, "spells", "month_start=2025-06-01")
+    long_spell, files_of_june = series(1, "2025-01-31 23:00", [70] * 700, 60), []
+    for rows in ([*long_spell, reading(1, "2025-06-01", 70)], [reading(1, "2025-01-31 22:00", 70)]):
+        landing.add(arrow_table("measurements", rows))
+        spells.keep_spells(landing.stream(), landing.output, landing.checkpoint).awaitTermination()
+        files_of_june.append(sorted(june.iterdir()))
+    assert sorted(rows_of(spells.read_spells(spark, landing.output), "readings")) == [(1,), (701,)]
+    assert files_of_june[0] == files_of_june[1]
