@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, GroupedData
 
-from airlens.sources import files
+from airlens.cluster import files
 
 # Spark does not cut files into splits below 4 MB, so with this much per core, half would idle.
 _BYTES_PER_CORE = 2 * 1024 * 1024

@@ -9,8 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster import files
 from airlens.errors import AirlensError
-from airlens.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:

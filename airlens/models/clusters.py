@@ -9,8 +9,8 @@ Spark aggregate that returns only the centres.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import materialize
 from airlens.functions import exact
-from airlens.sources.scratch import materialize
 
 HOURS = 24
 

@@ -13,10 +13,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import materialize
 from airlens.config import PHYSICAL_RANGES
 from airlens.models.fitting import MIN_EXAMPLES, fit, select_stage
 from airlens.operators.joins import look_up
-from airlens.sources.scratch import materialize
 
 _LOG_SHARE = "log((pm25 + 1) / (pm10 + 1))"
 

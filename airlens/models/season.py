@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import materialize
 from airlens.functions import clock
 from airlens.operators.daily import pm25_day_means
-from airlens.sources.scratch import materialize
 
 
 def _month_equations(cells: DataFrame, months: list[date]) -> list:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster.partitioning import spread_if_small
 from airlens.config import DEFAULT_NETWORK, MEASURES, PHYSICAL_RANGES, Network
 from airlens.functions import cells
 from airlens.functions.bands import aqi_category
-from airlens.operators.partitioning import spread_if_small
 from airlens.operators.stations import with_station_name
 
 

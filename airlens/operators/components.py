@@ -8,7 +8,7 @@ number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.sources.scratch import materialize
+from airlens.cluster.scratch import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

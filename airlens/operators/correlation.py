@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.cluster.partitioning import costly_groups
+from airlens.cluster.scratch import materialize
 from airlens.config import MEASURES
 from airlens.functions import clock, exact
 from airlens.operators import moments
 from airlens.operators.compliance import pm25_hours
 from airlens.operators.components import component_roots
 from airlens.operators.daily import pm25_day_means
-from airlens.operators.partitioning import costly_groups
-from airlens.sources.scratch import materialize
 
 STATIONS_PER_TILE = 256
 HOURS_PER_BLOCK = 4096

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster.partitioning import spread_if_small
+from airlens.cluster.scratch import materialize
 from airlens.config import EXPORT_HEADERS, MEASURES, REQUIRED_COLUMNS
 from airlens.functions.cells import parse_timestamp, split_csv
 from airlens.operators.cleaning import readable, with_numbers
 from airlens.operators.joins import look_up
-from airlens.operators.partitioning import spread_if_small
-from airlens.sources.scratch import materialize
 
 CSV_SUFFIX = ".csv"
 LOADED, UNSUPPORTED_FORMAT, MISSING_COLUMN = "loaded", "unsupported_format", "missing_column"

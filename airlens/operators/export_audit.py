@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from airlens.cluster.scratch import materialize
 from airlens.config import MEASURES, PHYSICAL_RANGES
 from airlens.functions import cells, exact
 from airlens.functions.bands import first_match
@@ -17,7 +18,6 @@ from airlens.operators.joins import stack
 from airlens.operators.loading import Footprint
 from airlens.operators.stations import with_station_id
 from airlens.schemas import DOUBLE, LONG, READING_KEY, TEXT, struct
-from airlens.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

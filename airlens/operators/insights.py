@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens import schemas
+from airlens.cluster.scratch import materialize
 from airlens.config import LIMITS
 from airlens.functions import bands, clock, exact
-from airlens.sources.scratch import materialize
 
 _FACETS = ("day", "month", "day_type", "hour", "wind")
 

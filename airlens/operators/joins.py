@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.sources import files
+from airlens.cluster import files
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 SALTS = 32

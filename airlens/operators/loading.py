@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import materialize
 from airlens.functions import clock
 from airlens.schemas import READING_KEY, SUMMARY_KEY
-from airlens.sources.scratch import materialize
 
 # This many station-days take some tens of megabytes when they are broadcast.
 BROADCAST_STATION_DAYS = 1_000_000

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.sources.scratch import Scratch
+from airlens.cluster.scratch import Scratch
 
 # monotonically_increasing_id keeps a row's position within its partition in these low bits.
 _POSITION_BITS = 33

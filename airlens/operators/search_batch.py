@@ -12,11 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import materialize
 from airlens.config import ALL_STATIONS, DAILY, HOURLY, LIMITS, RAW, REPORTED_POLLUTANTS
 from airlens.functions import clock, exact
 from airlens.operators.joins import join_null_safe, stack
 from airlens.operators.pollutants import column_named_by
-from airlens.sources.scratch import materialize
 
 _PERIOD = ["station_id", "pollutant", "month", "day"]
 

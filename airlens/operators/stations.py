@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import Scratch, materialize
 from airlens.config import DEFAULT_NETWORK, MEASURES, Network
 from airlens.functions import file_names
 from airlens.operators.joins import look_up
 from airlens.operators.numbering import number_rows
-from airlens.sources.scratch import Scratch, materialize
 
 
 def resolve_stations(

@@ -6,10 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.cluster import files
+from airlens.cluster.scratch import materialize
 from airlens.models import forecast, imputation
 from airlens.operators.search import between_dates
-from airlens.sources import files, outputs
-from airlens.sources.scratch import materialize
+from airlens.sources import outputs
 
 LEVEL_MODEL, RISK_MODEL = "pm25_forecast_model", "exceedance_risk_model"
 

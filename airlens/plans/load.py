@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.cluster.concurrency import together
+from airlens.cluster.scratch import Scratch, materialize
 from airlens.config import DEFAULT_NETWORK, Network
 from airlens.functions.bands import first_match
 from airlens.operators import cleaning, loading
@@ -21,10 +23,8 @@ from airlens.operators.export_audit import ingest_audit
 from airlens.operators.insights import insights
 from airlens.operators.joins import look_up, side_by_side, stack
 from airlens.operators.stations import new_stations, resolve_stations
-from airlens.plans.concurrency import together
 from airlens.schemas import SUMMARY_KEY
 from airlens.sources.exports import Exports, csv_exports, named_exports
-from airlens.sources.scratch import Scratch, materialize
 from airlens.sources.store import Store
 from airlens.sources.tables import StoredTables
 

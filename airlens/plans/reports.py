@@ -9,6 +9,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airlens.cluster.concurrency import together
+from airlens.cluster.scratch import Scratch
 from airlens.operators import (
     analyses,
     comparison,
@@ -18,9 +20,7 @@ from airlens.operators import (
     overview,
     patterns,
 )
-from airlens.plans.concurrency import together
 from airlens.sources import outputs
-from airlens.sources.scratch import Scratch
 from airlens.sources.store import Store
 from airlens.sources.tables import StoredTables
 

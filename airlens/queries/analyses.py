@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster.scratch import new_folder
 from airlens.operators import analyses, daily
 from airlens.plans.reports import analysis_pack
-from airlens.sources.scratch import new_folder
 from airlens.sources.store import Store
 from airlens.sources.tables import TableFolder
 

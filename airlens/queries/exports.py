@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster.scratch import new_folder
 from airlens.operators import cleaning, csv_lines, export_audit
 from airlens.operators.joins import stack
 from airlens.operators.stations import resolve_stations, with_station_name
 from airlens.plans import inspection
 from airlens.sources.exports import landed_exports
-from airlens.sources.scratch import new_folder
 from airlens.sources.tables import TableFolder
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
+from airlens.cluster.scratch import new_folder
 from airlens.config import MEASURES
 from airlens.operators.daily import stale_summaries
 from airlens.operators.stations import named_readings
 from airlens.plans import load as plans
 from airlens.sources.exports import Exports, landed_exports
-from airlens.sources.scratch import new_folder
 from airlens.sources.store import Store
 from airlens.sources.tables import TableFolder
 

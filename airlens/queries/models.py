@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster.scratch import new_folder
 from airlens.models import clusters, season, source_factors, weather
 from airlens.plans import forecasting
-from airlens.sources.scratch import new_folder
 from airlens.sources.tables import TableFolder
 
 # The learned models train on the dates before this one, and are tested from it on.

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster.scratch import new_folder
 from airlens.config import DAILY, HOURLY
 from airlens.operators import search as operators
 from airlens.operators import search_batch
 from airlens.operators.distributions import annual_quantiles
 from airlens.operators.search import Search
 from airlens.plans import search as plans
-from airlens.sources.scratch import new_folder
 from airlens.sources.tables import TableFolder
 
 SUPERSITE_WINTER = Search("Central Supersite", date(2024, 10, 1), date(2025, 2, 28), "pm25", HOURLY)

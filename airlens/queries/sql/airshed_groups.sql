@@ -1,3 +1,4 @@
+-- Groups of stations in a state whose daily PM2.5 rises and falls together.
 -- uses: station_day_levels
 WITH RECURSIVE days AS (
     SELECT * FROM station_day_levels JOIN stations USING (station_id)

@@ -1,3 +1,4 @@
+-- The ten standard analyses with their numbers of rows.
 -- uses: monthly_trend, hourly_pollutant_pattern, top_exceedance_days, top_readings
 -- uses: paired_hourly_means, monthly_missing_audit, wind_category_means, day_type_comparison
 -- uses: rolling_7day_mean, category_share

@@ -1,3 +1,4 @@
+-- The summaries that a load stores, each with the file that it came from.
 -- uses: incoming_readings, decimal_readings, aqi_bands
 WITH incoming AS (
     SELECT file_name, station_id, ts::DATE AS day,
@@ -15,7 +16,7 @@ WITH incoming AS (
 )
 SELECT station_id, summary_date, avg_pm25, max_pm25, avg_pm10, avg_no2, avg_so2, avg_co, avg_ozone,
     category AS aqi_category,
-    ['PM25', 'PM10', 'NO2', 'SO2'][list_position(loads_per_1200, coalesce(list_max(loads_per_1200), 0))]
-        AS dominant_poll,
+    ['PM25', 'PM10', 'NO2', 'SO2'][
+        list_position(loads_per_1200, coalesce(list_max(loads_per_1200), 0))] AS dominant_poll,
     readings_count, file_name
 FROM days LEFT JOIN aqi_bands ON level >= low AND level < high

@@ -1,3 +1,4 @@
+-- The share of rows that have each pollutant, by month of year.
 -- uses: pollutant_limits, pollutant_values
 FROM (
     SELECT pollutant, lower(strftime(ts, '%b')) AS month,

@@ -1,3 +1,4 @@
+-- The extracted readings, clamped, with their station and air-quality category.
 -- uses: extract_readings, resolve_export_stations, aqi_bands
 WITH clamped AS (
     SELECT * REPLACE (

@@ -1,3 +1,4 @@
+-- Re-exported values that differ from the stored ones, and that a load would ignore.
 -- uses: clean_readings
 WITH exported AS (
     FROM clean_readings UNPIVOT INCLUDE NULLS (export_value FOR measure IN (

@@ -1,3 +1,4 @@
+-- The cells of every line, unquoted.
 SELECT file_name, line_no,
     list_transform(
         regexp_extract_all(

@@ -1,3 +1,4 @@
+-- The header of each CSV file that has the required export headers.
 -- uses: csv_cells
 SELECT file_name, cells AS header
 FROM csv_cells

@@ -1,3 +1,4 @@
+-- Each station-day's index from 0 to 500, and the pollutant that sets it.
 -- uses: decimal_readings
 WITH hours AS (
     SELECT station_id, day, date_trunc('hour', ts) AS hour, pollutant,
@@ -17,7 +18,8 @@ WITH hours AS (
     SELECT station_id, day, pollutant, sum(total) / sum(n)
     FROM hours WHERE pollutant NOT IN ('co', 'ozone') GROUP BY ALL HAVING count(total) >= 16
 ), scales(place, pollutant, edges) AS (
-    VALUES (1, 'pm25', [0, 30, 60, 90, 120, 250, 380]), (2, 'pm10', [0, 50, 100, 250, 350, 430, 510]),
+    VALUES
+        (1, 'pm25', [0, 30, 60, 90, 120, 250, 380]), (2, 'pm10', [0, 50, 100, 250, 350, 430, 510]),
         (3, 'no2', [0, 40, 80, 180, 280, 400, 520]), (4, 'so2', [0, 40, 80, 380, 800, 1600, 2400]),
         (5, 'co', [0, 1, 2, 10, 17, 34, 51]), (6, 'ozone', [0, 50, 100, 168, 208, 748, 1288])
 ), placed AS (

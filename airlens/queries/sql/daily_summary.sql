@@ -1,3 +1,4 @@
+-- One row per station and day, with means, category and dominant pollutant.
 -- uses: decimal_readings, aqi_bands
 WITH days AS (
     SELECT station_id, day AS summary_date,
@@ -9,7 +10,7 @@ WITH days AS (
 )
 SELECT station_id, summary_date, avg_pm25, max_pm25, avg_pm10, avg_no2, avg_so2, avg_co, avg_ozone,
     category AS aqi_category,
-    ['PM25', 'PM10', 'NO2', 'SO2'][list_position(loads_per_1200, coalesce(list_max(loads_per_1200), 0))]
-        AS dominant_poll,
+    ['PM25', 'PM10', 'NO2', 'SO2'][
+        list_position(loads_per_1200, coalesce(list_max(loads_per_1200), 0))] AS dominant_poll,
     readings_count
 FROM days LEFT JOIN aqi_bands ON level >= low AND level < high

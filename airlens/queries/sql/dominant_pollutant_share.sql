@@ -1,3 +1,4 @@
+-- Which pollutant dominates each city's days, month by month.
 -- uses: daily_summary
 SELECT state, city, left(summary_date::TEXT, 7) AS month, dominant_poll, count(*) AS station_days,
     100 * count(*) / sum(count(*)) OVER (PARTITION BY state, city, month) AS share_pct

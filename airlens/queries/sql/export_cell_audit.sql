@@ -1,7 +1,9 @@
+-- Per export and measure: the markers, junk and impossible values that cleaning hides.
 -- uses: typed_export_rows
 WITH cells AS (
     FROM export_rows
-    UNPIVOT INCLUDE NULLS (cell FOR measure IN (COLUMNS(* EXCLUDE (file_name, row_no, ts, remarks))))
+    UNPIVOT INCLUDE NULLS (cell FOR measure IN (
+        COLUMNS(* EXCLUDE (file_name, row_no, ts, remarks))))
 ), parsed AS (
     FROM typed_export_rows
     UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (file_name, row_no, ts))))

@@ -1,3 +1,4 @@
+-- The typed readings of the CSV exports, each read by its own header.
 -- uses: csv_cells, csv_headers
 WITH raw AS (
     SELECT file_name, line_no,
@@ -24,7 +25,8 @@ WITH raw AS (
     WHERE line_no > 1
 ), typed AS (
     SELECT file_name, line_no,
-    IF(regexp_full_match(ts, ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){1,2}(Z|[+-]\d\d:\d\d)? *')
+    IF(regexp_full_match(
+           ts, ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){1,2}(Z|[+-]\d\d:\d\d)? *')
            AND NOT prefix(trim(ts), '0000'),
        try_strptime(regexp_extract(replace(ts, 'T', ' '), '[\d-]+ [\d:]+'),
                     ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']), NULL) AS ts,

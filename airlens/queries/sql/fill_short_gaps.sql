@@ -1,3 +1,4 @@
+-- Interpolated PM2.5 for the readings that lack it, across gaps of up to two hours.
 WITH valid AS (SELECT station_id, ts, pm25 FROM measurements WHERE pm25 IS NOT NULL)
 SELECT m.station_id, m.ts, b.ts AS before_ts, a.ts AS after_ts,
     IF(a.ts <= b.ts + INTERVAL 2 HOURS,

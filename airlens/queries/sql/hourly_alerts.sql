@@ -1,3 +1,4 @@
+-- The station-hours in which a pollutant's mean is above its limit.
 -- uses: decimal_readings, pollutant_limits
 SELECT station_id, date_trunc('hour', ts) AS hour_start, pollutant, station_name, limit_value,
     avg(value) AS mean_value, max(value)::DOUBLE AS max_value, count(*) AS readings

@@ -1,3 +1,4 @@
+-- The correlation of every two measures.
 WITH long AS (
     SELECT measurement_id, measure, value,
         list_position([

@@ -1,3 +1,4 @@
+-- Monitored and polluted station-hours per state and month.
 SELECT state, left(ts::TEXT, 7) AS month, count(*) AS readings,
     count(DISTINCT (station_id, date_trunc('hour', ts))) AS station_hours,
     count(DISTINCT (station_id, date_trunc('hour', ts))) FILTER (pm25 > 60) AS high_station_hours

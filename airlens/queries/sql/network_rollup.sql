@@ -1,3 +1,4 @@
+-- Monthly PM2.5 figures at station, city, state and network level.
 SELECT left(ts::TEXT, 7) AS month,
     CASE grouping(state, city, station_name)
         WHEN 0 THEN 'station' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'network' END AS level,

@@ -1,3 +1,4 @@
+-- The headline row of the overview page.
 -- uses: insights, daily_summary
 WITH totals AS (
     SELECT count(*) AS row_count, min(ts)::DATE AS first_date, max(ts)::DATE AS last_date,

@@ -1,3 +1,4 @@
+-- The five sections of the patterns page. The wind bins are in m/s.
 -- uses: decimal_readings
 WITH bins(label, low, high) AS (
     VALUES ('<1 m/s', 0, 1), ('1–2', 1, 2), ('2–3', 2, 3), ('3–5', 3, 5), ('>5', 5, 100)
@@ -9,7 +10,8 @@ WITH bins(label, low, high) AS (
 SELECT 'hour' AS section, strftime(ts, '%H:00') AS label, avg(pm25) AS amount
 FROM measurements GROUP BY ALL
 UNION ALL
-SELECT 'day_type', IF(isodow(ts) > 5, 'Weekend', 'Weekday'), avg(pm25) FROM measurements GROUP BY ALL
+SELECT 'day_type', IF(isodow(ts) > 5, 'Weekend', 'Weekday'), avg(pm25)
+FROM measurements GROUP BY ALL
 UNION ALL
 SELECT 'wind', label, avg(pm25)
 FROM measurements JOIN bins ON ws > low AND ws <= high WHERE pm25 IS NOT NULL GROUP BY ALL

@@ -1,3 +1,4 @@
+-- The search statistics and limit check of all eight pollutants, over all readings.
 -- uses: pollutant_limits, pollutant_values
 SELECT pollutant, count(value) AS records, avg(value) AS mean_value, max(value) AS max_value,
     min(value) AS min_value, quantile_cont(value, 0.95) AS p95, limit_value,

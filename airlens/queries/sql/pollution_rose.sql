@@ -1,3 +1,4 @@
+-- From which wind direction each station's PM2.5 comes.
 WITH sectored AS (
     SELECT station_id, pm25,
         IF(ws < 1, 'Calm',

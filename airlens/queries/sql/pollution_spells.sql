@@ -1,3 +1,4 @@
+-- The spells during which a station kept reporting PM2.5 above the limit.
 WITH high AS (
     SELECT station_id, ts, pm25,
         ts > lag(ts) OVER (PARTITION BY station_id ORDER BY ts) + INTERVAL 60 MINUTES AS begins

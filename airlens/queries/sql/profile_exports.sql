@@ -1,3 +1,4 @@
+-- Count, mean, spread, extremes and quartiles of every measure in every export.
 -- uses: extract_readings
 SELECT file_name, measure, count(value) AS value_count, avg(value) AS mean_value,
     stddev_samp(value) AS std_value, min(value) AS min_value, quantile_cont(value, 0.25) AS p25,

@@ -1,3 +1,4 @@
+-- The export rows that a load would not store, with the reason.
 -- uses: incoming_readings, inserted_readings
 SELECT file_name, row_no, raw.ts AS raw_ts,
     CASE WHEN i.ts IS NULL THEN 'bad_timestamp'

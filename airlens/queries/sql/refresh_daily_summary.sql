@@ -1,3 +1,4 @@
+-- The renewed summary of each day that the exports touch.
 -- uses: incoming_readings, inserted_readings, aqi_bands
 WITH all_readings AS (
     SELECT station_id, ts::DATE AS day, file_name IS NOT NULL AS fresh,
@@ -16,7 +17,7 @@ WITH all_readings AS (
 )
 SELECT station_id, summary_date, avg_pm25, max_pm25, avg_pm10, avg_no2, avg_so2, avg_co, avg_ozone,
     category AS aqi_category,
-    ['PM25', 'PM10', 'NO2', 'SO2'][list_position(loads_per_1200, coalesce(list_max(loads_per_1200), 0))]
-        AS dominant_poll,
+    ['PM25', 'PM10', 'NO2', 'SO2'][
+        list_position(loads_per_1200, coalesce(list_max(loads_per_1200), 0))] AS dominant_poll,
     readings_count, outcome
 FROM days LEFT JOIN aqi_bands ON level >= low AND level < high

@@ -1,3 +1,4 @@
+-- Each station's PM2.5 outages of more than an hour.
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts) AS number FROM measurements
 )

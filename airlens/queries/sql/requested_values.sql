@@ -1,3 +1,4 @@
+-- Every value that each search selects.
 -- uses: pollutant_values
 WITH scoped AS (
     SELECT 'All Stations' AS station_name, pollutant, ts, value FROM pollutant_values

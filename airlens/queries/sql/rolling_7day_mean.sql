@@ -1,3 +1,4 @@
+-- The network's daily PM2.5, smoothed over seven days of data.
 -- uses: decimal_readings
 WITH days AS (
     SELECT day, avg(100 * pm25) AS hundredths FROM decimal_readings GROUP BY day

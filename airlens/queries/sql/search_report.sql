@@ -1,3 +1,4 @@
+-- The statistics of one winter's PM2.5 at the supersite.
 SELECT count(*) AS records, avg(pm25) AS mean_value, max(pm25) AS max_value, min(pm25) AS min_value,
     quantile_cont(pm25, 0.95) AS p95, 60::DOUBLE AS limit_value,
     100 * avg((pm25 > 60)::INTEGER) AS exceed_pct, max(pm25) <= 60 AS compliant,

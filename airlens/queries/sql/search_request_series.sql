@@ -1,3 +1,4 @@
+-- Export the series of every submitted search as CSV, and return them as read back.
 -- uses: requested_values
 SELECT request_id, ts, value AS amount, 1::BIGINT AS readings
 FROM requested_values WHERE grain = '15-min raw'

@@ -1,3 +1,4 @@
+-- Each station's monthly data capture, with absent rows counted as missing.
 WITH calendar AS (
     SELECT station_id,
         unnest(generate_series(date_trunc('month', min(ts)), max(ts), INTERVAL 1 MONTH)) AS start

@@ -1,3 +1,4 @@
+-- The days whose summary a plain load leaves different from their readings.
 -- uses: daily_summary, append_daily_summary, refresh_daily_summary
 WITH kept AS (
     FROM daily_summary UNION ALL FROM append_daily_summary

@@ -1,3 +1,4 @@
+-- The days on which each station broke each daily limit, per year.
 -- uses: decimal_readings, pollutant_limits
 WITH days AS (
     SELECT station_id, day, pollutant, avg(value) AS level

@@ -1,3 +1,4 @@
+-- Each station's mean PM2.5 and its worst day.
 -- uses: decimal_readings, daily_summary, aqi_bands
 WITH means AS (
     SELECT station_id, avg(pm25) AS level FROM decimal_readings GROUP BY station_id

@@ -1,3 +1,4 @@
+-- Mean daily PM2.5 of stations by months, for a heat map.
 -- uses: daily_summary
 FROM (
     SELECT station_name, year(summary_date)::INTEGER AS year,

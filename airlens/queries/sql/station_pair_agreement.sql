@@ -1,3 +1,4 @@
+-- How well the stations of each city agree hour by hour.
 -- uses: decimal_readings
 WITH hours AS (
     SELECT state, city, station_id, date_trunc('hour', ts) AS hour, avg(pm25) AS level

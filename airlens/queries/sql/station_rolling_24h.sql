@@ -1,3 +1,4 @@
+-- Every station's trailing 24-hour PM2.5 and its category, hour by hour.
 -- uses: decimal_readings, aqi_bands
 WITH valid AS (
     SELECT station_id, date_trunc('hour', ts) AS hour_start, pm25

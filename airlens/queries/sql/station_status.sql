@@ -1,3 +1,4 @@
+-- Each station's latest PM2.5, and whether it has gone quiet.
 -- uses: aqi_bands
 WITH latest AS (
     SELECT station_id, count(*) AS readings, max(ts) AS last_ts,

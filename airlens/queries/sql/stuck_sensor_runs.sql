@@ -1,3 +1,4 @@
+-- Stretches in which an analyser reported the same PM2.5 eight times or more.
 WITH marked AS (
     SELECT station_id, ts, pm25,
         row_number() OVER (PARTITION BY station_id ORDER BY ts)

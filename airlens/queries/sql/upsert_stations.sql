@@ -1,3 +1,4 @@
+-- All stations after those of the exports are registered.
 -- uses: resolve_export_stations
 SELECT station_id, station_name, city, state, source_site, false AS is_new FROM stations
 UNION ALL

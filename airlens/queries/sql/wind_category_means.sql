@@ -1,3 +1,4 @@
+-- Whether wind clears the air: mean PM2.5 in four wind categories.
 -- uses: decimal_readings
 WITH categories(wind_category, low, high) AS (
     VALUES ('Calm (<1 m/s)', '-inf'::DOUBLE, 1), ('Light (1-2 m/s)', 1, 2),

@@ -1,3 +1,4 @@
+-- Each station's monthly PM2.5 against the same month of the year before.
 WITH months AS (
     SELECT station_id, date_trunc('month', ts) AS start, avg(pm25) AS level
     FROM measurements WHERE pm25 IS NOT NULL GROUP BY ALL

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster.scratch import new_folder
 from airlens.config import MEASURES
 from airlens.operators.joins import look_up
 from airlens.sources import outputs
-from airlens.sources.scratch import new_folder
 from airlens.sources.store import Store
 from airlens.sources.tables import TableFolder
 from airlens.streaming import alerts, ingest, spells, status, summaries

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlens.cluster import files
+from airlens.cluster.scratch import materialize, shared_folder
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
 from airlens.functions.file_names import UNHIDING_PREFIX, scanned_file_name
@@ -17,9 +19,8 @@ from airlens.operators import csv_lines
 from airlens.operators.cleaning import type_cells
 from airlens.operators.csv_lines import CSV_SUFFIX
 from airlens.operators.joins import stack
-from airlens.sources import files, parquet_layouts
+from airlens.sources import parquet_layouts
 from airlens.sources.parquet_layouts import PARQUET_SUFFIX
-from airlens.sources.scratch import materialize, shared_folder
 
 
 @dataclass(frozen=True)

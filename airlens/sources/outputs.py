@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens import schemas
-from airlens.sources import files
+from airlens.cluster import files
 
 INSIGHTS_NAME = "insights.json"
 

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from airlens.cluster import files
+from airlens.cluster.partitioning import cores
 from airlens.config import EXPORT_HEADERS, MEASURES
 from airlens.functions import cells, clock
 from airlens.functions.file_names import scanned_file_name
 from airlens.operators.cleaning import with_numbers
 from airlens.operators.joins import stack
-from airlens.operators.partitioning import cores
-from airlens.sources import files
 
 # Tasks get this module's functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

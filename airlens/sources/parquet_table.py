@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlens.sources import files
-from airlens.sources.scratch import Scratch
+from airlens.cluster import files
+from airlens.cluster.scratch import Scratch
 
 _DESCRIPTION = "change.json"
 

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens import schemas
+from airlens.cluster import files
 from airlens.errors import AirlensError, MissingDataError
 from airlens.functions import clock
 from airlens.operators.daily import daily_summary
 from airlens.operators.joins import stack
 from airlens.schemas import DATE, LONG, READING_KEY, SUMMARY_KEY, TEXT
-from airlens.sources import files, outputs
+from airlens.sources import outputs
 from airlens.sources.parquet_table import ParquetTable
 from airlens.sources.tables import TableFolder
 

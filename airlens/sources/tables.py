@@ -6,8 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
+from airlens.cluster import files
 from airlens.errors import MissingDataError
-from airlens.sources import files
 
 TABLE_SCHEMAS = {
     "stations": schemas.STATIONS,

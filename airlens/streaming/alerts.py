@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
+from airlens.cluster import files
 from airlens.config import LIMITS
 from airlens.functions import clock, exact
 from airlens.operators.pollutants import limit_of
 from airlens.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME
-from airlens.sources import files
 from airlens.sources.parquet_table import ParquetTable
 from airlens.sources.store import by_month
 from airlens.sources.tables import StoredTables

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airlens.cluster import files
+from airlens.cluster.partitioning import cores
 from airlens.config import DEFAULT_NETWORK, Network
 from airlens.operators.loading import first_readings
-from airlens.operators.partitioning import cores
 from airlens.plans.load import Load, begin_load
 from airlens.schemas import READING_KEY
-from airlens.sources import files, outputs
+from airlens.sources import outputs
 from airlens.sources.exports import landed_exports
 from airlens.sources.store import Store
 from airlens.streaming.runner import Batch, start

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.sources import files
+from airlens.cluster import files
 from airlens.sources.tables import TABLE_SCHEMAS, TableFolder
 
 # State is never dropped, so unless the session says otherwise it is kept on disk, off the heap,

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
+from airlens.cluster import files
+from airlens.cluster.scratch import Scratch
 from airlens.config import LIMITS
 from airlens.functions import clock, exact
 from airlens.operators.joins import stack
 from airlens.schemas import DATE, DOUBLE, LONG, TIME
-from airlens.sources import files
 from airlens.sources.parquet_table import ParquetTable
-from airlens.sources.scratch import Scratch
 from airlens.sources.store import by_month
 from airlens.streaming.runner import Batch, start
 

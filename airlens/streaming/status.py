@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
+from airlens.cluster import files
+from airlens.cluster.scratch import Scratch
 from airlens.functions import clock
 from airlens.functions.bands import aqi_category
 from airlens.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
-from airlens.sources import files, outputs
+from airlens.sources import outputs
 from airlens.sources.parquet_table import ParquetTable
-from airlens.sources.scratch import Scratch
 from airlens.streaming.runner import Batch, start
 
 _TABLE = "station_status"

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import Scratch
 from airlens.schemas import DATE, LONG, struct
 from airlens.sources.parquet_table import ParquetTable
-from airlens.sources.scratch import Scratch
 
 SCHEMA = struct(id=LONG, value=LONG, month=DATE)
 JAN, FEB = date(2025, 1, 1), date(2025, 2, 1)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import Scratch, materialize
 from airlens.config import Network
 from airlens.operators.joins import look_up
 from airlens.operators.numbering import number_rows
 from airlens.operators.stations import new_stations, resolve_stations
-from airlens.sources.scratch import Scratch, materialize
 from tests.helpers import assert_same_rows, frame, sorted_rows, station
 
 NETWORK = Network("Eskwick", "Kelbenkold")
