@@ -54,8 +54,9 @@ def _register(store: Store, resolved_files: DataFrame, network: Network, scratch
 
 def _identify(store: Store, resolved: DataFrame, network: Network, scratch: Scratch) -> DataFrame:
     """Each file with the id and name of its station, which is registered if it is new."""
-    _register(store, resolved, network, scratch)
-    identified = resolved.join(store.stations(), "station_name")
+    named = scratch.materialize(resolved)
+    _register(store, named, network, scratch)
+    identified = named.join(store.stations(), "station_name")
     return scratch.materialize(identified.select("file_name", "station_id", "station_name"))
 
 

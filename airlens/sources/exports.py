@@ -19,8 +19,9 @@ from airlens.operators import csv_lines
 from airlens.operators.cleaning import type_cells
 from airlens.operators.csv_lines import CSV_SUFFIX
 from airlens.operators.joins import stack
-from airlens.sources import parquet_layouts
-from airlens.sources.parquet_layouts import PARQUET_SUFFIX
+from airlens.sources.parquet_layouts import PARQUET_SUFFIX, ParquetFiles
+
+_SAME_NAME = "Exports that are read together need different file names."
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,9 @@ def _require_all(spark: SparkSession, paths: Sequence[str]) -> None:
 
 
 def _name_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    names = [files.base_name(path).removeprefix(UNHIDING_PREFIX) for path in paths]
+    names = [files.base_name(path) for path in paths]
     if len(set(names)) < len(names):
-        raise InvalidExportError("Exports that are read together need different file names.")
+        raise InvalidExportError(_SAME_NAME)
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
@@ -91,15 +92,16 @@ def parquet_exports(
     """
     _require_all(spark, locations)
     sources = [source for location in locations for source in _parquet_locations(spark, location)]
-    found = parquet_layouts.inspect(spark, sources)
-    if not found:
+    found = ParquetFiles(spark, sources)
+    if not found.layouts:
         raise MissingDataError(f"There are no Parquet exports in {', '.join(locations)}.")
-    for path, _, layout in found:
-        missing = [EXPORT_HEADERS[column] for column in REQUIRED_COLUMNS if column not in layout]
-        if missing:
-            raise InvalidExportError(f"{path} lacks the required columns {missing}.")
-    rows = parquet_layouts.scan(spark, sources, found, time_formats)
-    return Exports(_name_table(spark, [export.path for export in found]), rows)
+    for layout in found.layouts:
+        if missing := [EXPORT_HEADERS[c] for c in REQUIRED_COLUMNS if c not in layout.kinds]:
+            raise InvalidExportError(f"{layout.first_path} lacks the required columns {missing}.")
+    names = found.listing.select("file_name")
+    if len(locations) > 1 and not names.groupBy("file_name").count().where("count > 1").isEmpty():
+        raise InvalidExportError(_SAME_NAME)
+    return Exports(names, found.scan(time_formats))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

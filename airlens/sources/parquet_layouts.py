@@ -1,13 +1,14 @@
 """Scanning Parquet exports whose columns differ in presence, order and type.
 
 One Spark scan copes with absent and reordered columns, but not with a column that is text in one
-file and a number in the next. So the footers are read first, and there is one scan per combination
-of types, however many files there are.
+file and a number in the next. So the executors read the footers first, and there is one scan per
+combination of types, however many files there are.
 """
 
+import json
 import sys
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from airlens.cluster import files
 from airlens.cluster.partitioning import cores
+from airlens.cluster.scratch import materialize
 from airlens.config import EXPORT_HEADERS, MEASURES
 from airlens.functions import cells, clock
 from airlens.functions.file_names import scanned_file_name
@@ -33,7 +35,7 @@ PARQUET_SUFFIX = ".parquet"
 
 # The kind of each known column that a file has: a Spark type, or "epoch <unit> <zone>". Times are
 # read as plain counts since 1970, as Spark rejects nanoseconds and forgets a writer's time zone.
-Layout = dict[str, str]
+Kinds = dict[str, str]
 
 _TO_MICROSECONDS = {"ms": "* 1000", "us": "", "ns": "DIV 1000"}
 
@@ -41,12 +43,19 @@ _TO_MICROSECONDS = {"ms": "* 1000", "us": "", "ns": "DIV 1000"}
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
-class ExportFile(NamedTuple):
-    """What is known of a file before it is scanned."""
+@dataclass(frozen=True)
+class Layout:
+    """The files that have the same columns of the same kinds, which ``signature`` spells out."""
 
-    path: str
-    size: int
-    layout: Layout
+    signature: str
+    first_path: str
+    largest_bytes: int
+    total_bytes: int
+
+    @property
+    def kinds(self) -> Kinds:
+        """The kind of each column."""
+        return json.loads(self.signature)
 
 
 def _kind(field: pa.Field, physical_type: str | None) -> str:
@@ -57,7 +66,7 @@ def _kind(field: pa.Field, physical_type: str | None) -> str:
     return from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
 
 
-def _read_footer(url: str) -> Layout:
+def _read_footer(url: str) -> Kinds:
     system, path = pyarrow.fs.FileSystem.from_uri(quote(url, ":/@").replace("s3a://", "s3://", 1))
     with pyarrow.parquet.ParquetFile(path, filesystem=system) as file:
         fields = {field.name: field for field in file.schema_arrow}
@@ -71,8 +80,8 @@ def _read_footer(url: str) -> Layout:
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        layouts = [_read_footer(url) for url in batch["path"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.map_(pa.string(), pa.string())))
+        signatures = [json.dumps(_read_footer(url)) for url in batch["path"].to_pylist()]
+        yield batch.append_column("signature", pa.array(signatures, pa.string()))
 
 
 def _load(reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
@@ -80,26 +89,6 @@ def _load(reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
     return reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}").load(patterns)
 
 
-def inspect(spark: SparkSession, locations: Sequence[str]) -> list[ExportFile]:
-    """The Parquet files in folders or named one by one, in order. Executors read their footers."""
-    listed = _load(spark.read.format("binaryFile"), locations).select("path", "length")
-    found = listed.mapInArrow(_read_footers, "path string, length long, layout map<string, string>")
-    return sorted(ExportFile(*row) for row in found.collect())
-
-
-def _compatible_groups(exports: list[ExportFile]) -> list[tuple[Layout, list[str]]]:
-    groups: list[tuple[Layout, list[str]]] = []
-    for path, _, layout in exports:
-        for shared, paths in groups:
-            if all(shared.get(column, kind) == kind for column, kind in layout.items()):
-                shared.update(layout)
-                paths.append(path)
-                break
-        else:
-            groups.append((dict(layout), [path]))
-    return groups
-
-
 def _wall_clock(kind: str, time_formats: Sequence[str]) -> Column:
     match kind.split():
         case ["epoch", unit, zone]:
@@ -111,46 +100,77 @@ def _wall_clock(kind: str, time_formats: Sequence[str]) -> Column:
             return cells.parse_timestamp("string(ts)", time_formats)
 
 
-def _read(spark: SparkSession, layout: Layout, locations: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, kinds: Kinds, locations: Sequence[str]) -> DataFrame:
     schema = ", ".join(
         f"`{EXPORT_HEADERS[column]}` {'bigint' if kind.startswith('epoch') else kind}"
-        for column, kind in layout.items()
+        for column, kind in kinds.items()
     )
     return _load(spark.read.format("parquet").schema(schema), locations).select(
         scanned_file_name().alias("file_name"),
         F.expr("_metadata.row_index + 1 AS row_no"),
         *(
-            F.expr(f"`{header}` AS {column}" if column in layout else f"double(NULL) AS {column}")
+            F.expr(f"`{header}` AS {column}" if column in kinds else f"double(NULL) AS {column}")
             for column, header in EXPORT_HEADERS.items()
         ),
     )
 
 
-def _typed(raw: DataFrame, layout: Layout, time_formats: Sequence[str], spread: bool) -> DataFrame:
+def _typed(raw: DataFrame, kinds: Kinds, time_formats: Sequence[str], spread: bool) -> DataFrame:
     """What is not a time or a double already is read as its text."""
-    texts = [measure for measure in MEASURES if layout.get(measure, "double") != "double"]
+    texts = [measure for measure in MEASURES if kinds.get(measure, "double") != "double"]
     if texts:
         raw = with_numbers(raw.repartition(cores(raw)) if spread else raw, texts)
     doubles = {measure: cells.finite(measure) for measure in MEASURES if measure not in texts}
-    return raw.withColumns({"ts": _wall_clock(layout["ts"], time_formats), **doubles})
+    return raw.withColumns({"ts": _wall_clock(kinds["ts"], time_formats), **doubles})
 
 
-def scan(
-    spark: SparkSession,
-    locations: Sequence[str],
-    exports: list[ExportFile],
-    time_formats: Sequence[str],
-) -> DataFrame:
-    """``file_name``, ``row_no``, ``ts`` and the measures of the files in ``locations``, typed.
+class ParquetFiles:
+    """The Parquet files in folders, or named one by one.
 
-    If one task would be left to parse twice its share, the rows are shared out first.
+    ``listing`` has a row for each file. Only the distinct ``layouts`` among them are collected.
     """
-    sizes = [export.size for export in exports]
-    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
-    spread = min(max(sizes), _SPLIT_BYTES) > 2 * fair_share
-    groups = _compatible_groups(exports)
-    if len(groups) == 1:
-        # Listing a folder once is much quicker than looking up each of its files.
-        groups = [(groups[0][0], locations)]
-    scans = ((_read(spark, layout, paths), layout) for layout, paths in groups)
-    return stack(*(_typed(raw, layout, time_formats, spread) for raw, layout in scans))
+
+    def __init__(self, spark: SparkSession, locations: Sequence[str]):
+        found = _load(spark.read.format("binaryFile"), locations)
+        self._locations = locations
+        self.listing = materialize(
+            found.select(scanned_file_name().alias("file_name"), "path", "length").mapInArrow(
+                _read_footers, "file_name string, path string, length long, signature string"
+            )
+        )
+        alike = self.listing.groupBy("signature")
+        sizes = alike.agg(F.min("path"), F.max("length"), F.sum("length"))
+        self.layouts = [Layout(*row) for row in sorted(sizes.collect())]
+
+    def scan(self, time_formats: Sequence[str]) -> DataFrame:
+        """``file_name``, ``row_no``, ``ts`` and the measures of all files, typed.
+
+        If one task would be left to parse twice its share, the rows are shared out first.
+        """
+        largest_split = min(max(layout.largest_bytes for layout in self.layouts), _SPLIT_BYTES)
+        fair_share = sum(layout.total_bytes for layout in self.layouts) / cores(self.listing)
+        spread = largest_split > 2 * fair_share
+        groups, scans = self._compatible_groups(), []
+        for kinds, signatures in groups:
+            # Listing a folder once is much quicker than looking up each of its files.
+            paths = self._paths_with(signatures) if len(groups) > 1 else self._locations
+            raw = _read(self.listing.sparkSession, kinds, paths)
+            scans.append(_typed(raw, kinds, time_formats, spread))
+        return stack(*scans)
+
+    def _compatible_groups(self) -> list[tuple[Kinds, list[str]]]:
+        """The layouts that one scan can read, as they give no column two different kinds."""
+        groups: list[tuple[Kinds, list[str]]] = []
+        for layout in self.layouts:
+            for shared, signatures in groups:
+                if all(shared.get(column, kind) == kind for column, kind in layout.kinds.items()):
+                    shared.update(layout.kinds)
+                    signatures.append(layout.signature)
+                    break
+            else:
+                groups.append((layout.kinds, [layout.signature]))
+        return groups
+
+    def _paths_with(self, signatures: list[str]) -> list[str]:
+        chosen = self.listing.where(F.col("signature").isin(signatures))
+        return [path for (path,) in chosen.select("path").collect()]

@@ -15,7 +15,7 @@ from airlens.operators.loading import first_readings
 from airlens.plans.load import Load, begin_load
 from airlens.schemas import READING_KEY
 from airlens.sources import outputs
-from airlens.sources.exports import landed_exports
+from airlens.sources.exports import Exports, landed_exports
 from airlens.sources.store import Store
 from airlens.streaming.runner import Batch, start
 
@@ -44,6 +44,15 @@ def overtaking_readings(incoming: DataFrame, streamed: DataFrame) -> DataFrame:
     )
 
 
+def _exports_of(batch: Batch, network: Network) -> Exports:
+    """A batch is often a single small file, so its rows are shared out before they are parsed."""
+    rows = batch.rows
+    if rows.rdd.getNumPartitions() <= cores(rows) / 2:
+        rows = rows.repartition(cores(rows))
+    names = batch.rows.select("file_name").distinct()
+    return Exports(names, landed_exports(rows, network.time_formats).rows)
+
+
 def _replace_overtaken(load: Load, stream_id: str) -> None:
     streamed = load.stored_nearby().where(F.col("stream_id") == stream_id)
     replacements = load.scratch.materialize(overtaking_readings(load.readings, streamed))
@@ -67,11 +76,7 @@ def keep_loading(
     """
 
     def load_batch(batch: Batch) -> None:
-        rows = batch.rows
-        if rows.rdd.getNumPartitions() <= cores(rows) / 2:
-            rows = rows.repartition(cores(rows))
-        exports = landed_exports(rows, network.time_formats)
-        with begin_load(store, exports, registry, network) as load:
+        with begin_load(store, _exports_of(batch, network), registry, network) as load:
             if batch.number > 0:
                 _replace_overtaken(load, batch.stream_id)
             load.append_readings(batch.stream_id)

@@ -56,6 +56,18 @@ def test_a_named_file_is_read_alone(spark, tmp_path):
     assert rows_of(parquet_exports(spark, path).rows, "file_name") == [("a*.parquet",)]
 
 
+def test_two_exports_of_one_name_are_an_error(spark, tmp_path):
+    paths = [write_export(tmp_path / folder / "site_1.parquet", ts=[NOON]) for folder in "ab"]
+    with pytest.raises(InvalidExportError, match="different file names"):
+        parquet_exports(spark, *paths)
+
+
+def test_subfolders_of_a_raw_folder_are_not_read(spark, tmp_path):
+    write_export(tmp_path / "site_1.parquet", ts=[NOON])
+    write_export(tmp_path / "archive" / "site_2.parquet", ts=[NOON])
+    assert rows_of(parquet_exports(spark, str(tmp_path)).rows, "file_name") == [("site_1.parquet",)]
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("Not an export.")
     with pytest.raises(MissingDataError, match="no Parquet exports"):
