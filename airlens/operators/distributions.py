@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.cluster.scratch import materialize
 from airlens.config import MEASURES
 from airlens.operators.joins import join_null_safe
 
@@ -17,7 +18,7 @@ ANNUAL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.
 def _ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct value with its ``copies`` and first ``rank``, and its group's size and mean."""
     bucket = [*by, "bucket"]
-    histogram = (
+    histogram = materialize(
         values.groupBy(*by, "value")
         .agg(F.count("value").alias("copies"))
         .withColumn("bucket", F.expr(_BUCKET))
@@ -78,13 +79,12 @@ def annual_quantiles(readings: DataFrame, sketch_size: int = 16384) -> DataFrame
     At the default size a sketch takes under half a megabyte, and 99 in 100 estimates are off by
     less than 0.0002 in rank.
     """
-    years = readings.groupBy(F.year("ts").alias("year")).agg(
-        *(
-            F.expr(f"struct(count({m}) AS n, kll_sketch_agg_double({m}, {sketch_size}) AS sketch)")
-            .alias(m)
-            for m in MEASURES
-        )
-    )
+
+    def summary(measure: str) -> Column:
+        sketch = F.kll_sketch_agg_double(measure, sketch_size)
+        return F.struct(F.count(measure).alias("n"), sketch.alias("sketch")).alias(measure)
+
+    years = readings.groupBy(F.year("ts").alias("year")).agg(*map(summary, MEASURES))
     sketches = years.unpivot("year", list(MEASURES), "measure", "values").where("values.n > 0")
     ranks = F.lit(list(ANNUAL_QUANTILES.values()))
     return sketches.withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from airlens.cluster.concurrency import together
 from airlens.cluster.scratch import materialize
 from airlens.config import MEASURES, PHYSICAL_RANGES
 from airlens.functions import cells, exact
@@ -70,8 +71,12 @@ def profile_measures(typed: DataFrame, small_file_rows: int = SMALL_FILE_ROWS) -
         readable(typed).join(large_files, "file_name", how) for how in ("left_anti", "left_semi")
     )
     values = large.unpivot("file_name", list(MEASURES), "measure", "value")
-    ranked = describe(values, ["file_name", "measure"], QUARTILES)
-    return stack(_describe_small_files(small), ranked)
+    profiles = together(
+        typed.sparkSession,
+        lambda: describe(values, ["file_name", "measure"], QUARTILES),
+        lambda: materialize(_describe_small_files(small)),
+    )
+    return stack(*profiles)
 
 
 def _cell_counts(measure: str) -> Column:

@@ -23,7 +23,8 @@ _DESCRIPTION = "change.json"
 class ParquetTable:
     """A table at ``path``, whose files are sorted by ``key``.
 
-    Partition columns are dates or numbers, come last in ``schema``, and are never null.
+    Partition columns are dates or numbers, come last in ``schema``, and are never null. In a
+    ``clustered`` table each file holds its own range of keys, which costs a sampling pass.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class ParquetTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
+    clustered: bool = False
 
     def create(self) -> "ParquetTable":
         """Make the table, empty, unless it exists."""
@@ -48,9 +50,12 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Cluster rows into few, sorted files. Adaptive execution splits a large partition."""
-        balanced = rows.hint("rebalance", *self.partition_by)
+        """Shuffle rows into few, sorted files of even size, however large one partition is."""
         order = [*self.partition_by, *self.key]
+        if self.clustered:
+            balanced = rows.repartitionByRange(*order)
+        else:
+            balanced = rows.hint("rebalance", *self.partition_by)
         return balanced.sortWithinPartitions(*order) if order else balanced
 
     def append(self, rows: DataFrame) -> None:

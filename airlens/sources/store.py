@@ -76,12 +76,14 @@ class Store:
         self.root = root
         self.history = TableFolder(spark, history) if history else None
         self.station_table = ParquetTable(spark, files.join(root, "stations"), schemas.STATIONS)
+        # Station-days stay together, or later jobs could not reduce them before they shuffle.
         self.reading_table = ParquetTable(
             spark,
             files.join(root, "measurements"),
             STORED_READINGS,
             partition_by=["load_id", "month_start"],
             key=READING_KEY,
+            clustered=True,
         )
         self.report_table = ParquetTable(
             spark, files.join(root, "load_reports"), LOAD_REPORTS, partition_by=["load_id"]

@@ -1,9 +1,11 @@
 """Loading from files into a store, on a case that was worked out by hand."""
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
@@ -19,6 +21,7 @@ from tests.helpers import (
     frame,
     reading,
     rows_of,
+    series,
     sorted_rows,
     station,
     write_export,
@@ -184,6 +187,20 @@ def test_nothing_is_written_if_an_export_is_incomplete(spark, tmp_path, registry
         Store.open(spark, str(tmp_path / "store"))
 
 
+def test_a_busy_month_is_stored_in_even_files_that_do_not_overlap(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = series(1, "2025-01-01", [1] * 2000) + series(2, "2025-01-01", [2] * 400)
+    incoming = frame(spark, rows).selectExpr("*", "'a' AS file_name", "1L AS row_no").repartition(3)
+    store = Store.create(spark, str(tmp_path))
+    store.append_readings(incoming, store.next_load_id(), None)
+    ranges = store.measurements().groupBy("_metadata.file_name").agg(
+        F.min(F.struct("station_id", "ts")), F.max(F.struct("station_id", "ts")), F.count("*")
+    )
+    in_order = sorted(row[1:] for row in ranges.collect())
+    assert all(size < 600 for _, _, size in in_order)
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(in_order))
+
+
 def test_a_copy_of_a_store_has_the_same_readings_and_origins(tmp_path, loaded):
     store, _ = loaded
     copy = load.import_tables(store, str(tmp_path / "copy"))

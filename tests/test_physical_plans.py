@@ -78,10 +78,17 @@ def test_readings_are_never_shuffled_by_station_alone(spark, awkward_dir, explai
         assert re.match(r"hashpartitioning\(station_id#\w+, day#", first_shuffle)
 
 
-def test_exact_quantiles_scan_the_readings_once(spark, awkward_dir, explain):
-    statistics = search_queries.pollutant_statistics(spark, awkward_dir)
-    statistics.collect()
-    assert explain(statistics).partition("== Initial Plan ==")[0].count("FileScan") == 1
+def test_exact_quantiles_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    readings = spark.range(101).selectExpr("double(id) AS pm25").mapInArrow(counted, "pm25 double")
+    (statistics,) = search.pollutant_statistics(readings, ["pm25"]).collect()
+    assert (statistics.p95, computed.value) == (95, 101)
 
 
 def test_a_search_skips_other_months_and_stations(store, explain):
