@@ -6,7 +6,7 @@ empty cluster with the worst-fitting station, and runs until no station moves. E
 Spark aggregate that returns only the centres.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import materialize
@@ -57,7 +57,7 @@ def _assign(profiles: DataFrame, centres: list[Point]) -> DataFrame:
     return assigned.select(*profiles.columns, "nearest.*")
 
 
-def _summarise(assigned: DataFrame) -> list:
+def _summarise(assigned: DataFrame) -> list[Row]:
     """One row per cluster. Decimal sums make its centre independent of the order of the rows."""
     means = ", ".join(f"double(avg(CAST(profile[{h}] AS DECIMAL(20, 18))))" for h in range(HOURS))
     clusters = assigned.groupBy("cluster").agg(

@@ -8,7 +8,7 @@ is one equation per calendar month, whose coefficients Spark sums over the stati
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import materialize
@@ -16,7 +16,7 @@ from airlens.functions import clock
 from airlens.operators.daily import pm25_day_means
 
 
-def _month_equations(cells: DataFrame, months: list[date]) -> list:
+def _month_equations(cells: DataFrame, months: list[date]) -> list[Row]:
     """Per month: its days, their excess over their stations' means, and their ``overlap``.
 
     The overlap with another month is the sum, over this month's days, of the share of their
@@ -42,7 +42,7 @@ def _month_equations(cells: DataFrame, months: list[date]) -> list:
     return sorted(equations.collect())
 
 
-def _month_effects(equations: list) -> np.ndarray:
+def _month_effects(equations: list[Row]) -> np.ndarray:
     """Solve the equations so that the effects average 0 within each set of connected months."""
     days, excess, overlap = (
         np.array([row[name] for row in equations], float) for name in ("days", "excess", "overlap")

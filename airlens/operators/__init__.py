@@ -1 +1,5 @@
-"""The data work, as functions from DataFrames to a DataFrame."""
+"""The data work, as functions from DataFrames to a DataFrame.
+
+Most only build a plan. One that needs an intermediate result twice computes it at once, into a
+table in the cluster's shared folder.
+"""

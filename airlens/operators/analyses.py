@@ -5,7 +5,7 @@ run alone scans only the columns that it needs. ``condense`` merges them into a
 depends on the calendar alone, so that all seven can share a single scan.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import LIMITS
@@ -29,7 +29,7 @@ def cells(readings: DataFrame) -> DataFrame:
     )
 
 
-def _merged(cells: DataFrame, *keys) -> DataFrame:
+def _merged(cells: DataFrame, *keys: str | Column) -> DataFrame:
     return cells.groupBy(*keys).agg(
         F.sum("readings").alias("readings"),
         F.max("peak").alias("peak"),
@@ -37,7 +37,7 @@ def _merged(cells: DataFrame, *keys) -> DataFrame:
     )
 
 
-def _averages(*measures: str) -> list:
+def _averages(*measures: str) -> list[Column]:
     return [F.round(exact.mean(name), 2).alias(f"avg_{name}") for name in measures]
 
 

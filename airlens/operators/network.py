@@ -1,6 +1,6 @@
 """Views across the network. Readings are reduced per station before they meet the stations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import LIMITS
@@ -9,7 +9,7 @@ from airlens.functions import bands, clock, exact
 _PLACE = ("state", "city", "station_name")
 
 
-def _pm25_by(readings: DataFrame, key) -> DataFrame:
+def _pm25_by(readings: DataFrame, key: str | Column) -> DataFrame:
     return (
         readings.where("pm25 IS NOT NULL")
         .groupBy("station_id", key)

@@ -19,7 +19,7 @@ def backtest_levels(readings: DataFrame, test_from: date, folder: str) -> DataFr
     """Save a model of the next day's PM2.5, and return its forecasts from ``test_from`` on."""
     outlooks = materialize(forecast.outlooks(readings))
     model = forecast.fit_level_model(outlooks, test_from)
-    model.save(files.join(folder, LEVEL_MODEL))
+    model.write().overwrite().save(files.join(folder, LEVEL_MODEL))
     return forecast.forecast_levels(model, outlooks.where(F.col("forecast_date") >= test_from))
 
 
@@ -27,7 +27,7 @@ def backtest_risks(readings: DataFrame, test_from: date, folder: str) -> DataFra
     """Save a model of the next day's exceedance, and return its risks from ``test_from`` on."""
     outlooks = materialize(forecast.outlooks(readings))
     model = forecast.fit_risk_model(outlooks, test_from)
-    model.save(files.join(folder, RISK_MODEL))
+    model.write().overwrite().save(files.join(folder, RISK_MODEL))
     return forecast.forecast_risks(model, outlooks.where(F.col("forecast_date") >= test_from))
 
 

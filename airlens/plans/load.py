@@ -26,7 +26,6 @@ from airlens.operators.stations import new_stations, resolve_stations
 from airlens.schemas import SUMMARY_KEY
 from airlens.sources.exports import Exports, csv_exports, named_exports
 from airlens.sources.store import Store
-from airlens.sources.tables import StoredTables
 
 log = logging.getLogger(__name__)
 
@@ -220,22 +219,6 @@ def load_and_refresh(
         return materialize(load.refresh_summaries())
 
 
-def import_tables(tables: StoredTables, store_root: str) -> Store:
-    """Copy existing stations and readings, unchanged, into a new store.
-
-    Unlike a history, the copy is partitioned and sorted, so searches and loads read far less of it.
-    Copying a store in this way also merges the small files that many loads leave behind.
-    """
-    readings = tables.measurements()
-    store = Store.create(tables.spark, store_root)
-    together(
-        tables.spark,
-        lambda: store.append_stations(tables.stations()),
-        lambda: store.import_readings(readings),
-    )
-    return store
-
-
 def load_totals(store: Store, report: DataFrame) -> DataFrame:
     """One row that sums up a load: its files and rows, the size of the store, and the insights."""
     return side_by_side(

@@ -4,6 +4,7 @@ Each scans the readings once into a small table, from which all of its results a
 A page writes its results under the output folder and returns the main one as written.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -98,7 +99,7 @@ def analysis_pack(store: Store, folder: str) -> DataFrame:
             (analyses.category_share, summary),
         ]
 
-        def write(analysis, rows: DataFrame) -> int:
+        def write(analysis: Callable[[DataFrame], DataFrame], rows: DataFrame) -> int:
             return outputs.write_table(analysis(rows), folder, analysis.__name__).count()
 
         row_counts = together(spark, *(partial(write, *report) for report in pack))

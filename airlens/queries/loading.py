@@ -55,5 +55,5 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the tables into a store, and read the readings back in time order, with names."""
-    store = plans.import_tables(TableFolder(spark, data_dir), new_folder(spark, "store"))
+    store = Store.copy_of(TableFolder(spark, data_dir), new_folder(spark, "store"))
     return named_readings(store.measurements(), store.stations())

@@ -1,5 +1,7 @@
 """The streaming jobs, run over a table until they have caught up. Each returns what it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.cluster.scratch import new_folder
@@ -12,7 +14,7 @@ from airlens.streaming import alerts, ingest, spells, status, summaries
 from airlens.streaming.runner import read_stream
 
 
-def _catch_up(spark: SparkSession, data_dir: str, keep, **options) -> str:
+def _catch_up(spark: SparkSession, data_dir: str, keep: Callable, **options) -> str:
     """Stream the readings through one of the jobs, and return the folder that it wrote to."""
     readings = read_stream(TableFolder(spark, data_dir), "measurements")
     folder = new_folder(spark, "live")

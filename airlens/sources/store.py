@@ -27,12 +27,12 @@ from airlens.operators.joins import stack
 from airlens.schemas import DATE, LONG, READING_KEY, SUMMARY_KEY, TEXT
 from airlens.sources import outputs
 from airlens.sources.parquet_table import ParquetTable
-from airlens.sources.tables import TableFolder
+from airlens.sources.tables import StoredTables, TableFolder
 
 _MARKER = "store.json"
 
 # The load id of readings that were copied in when the store was created.
-_IMPORT = 0
+_COPIED = 0
 
 # Each stored reading also tells where it came from: the export row, the stream if any, the load.
 STORED_READINGS = schemas.struct(
@@ -69,7 +69,7 @@ def by_month(rows: DataFrame, when: str) -> DataFrame:
 
 
 class Store:
-    """The tables of one store. Get one from ``Store.create`` or ``Store.open``."""
+    """The tables of one store. Get one from ``create``, ``copy_of`` or ``open``."""
 
     def __init__(self, spark: SparkSession, root: str, history: str | None):
         self.spark = spark
@@ -97,16 +97,29 @@ class Store:
     @classmethod
     def create(cls, spark: SparkSession, root: str, history: str | None = None) -> "Store":
         """A new store, empty or continuing the tables in the folder ``history``."""
-        if cls.exists(spark, root):
-            raise AirlensError(f"There is a store at {root} already.")
-        history = history and files.absolute(spark, history)
-        store = cls(spark, root, history)
+        store = cls(spark, root, history and files.absolute(spark, history))
         if store.history:
             store.history.require("measurements")
-        for table in (store.station_table, store.reading_table, store.report_table):
-            table.create()
-        summary_table(spark, root).create()
-        files.create_text(spark, files.join(root, _MARKER), json.dumps({"history": history}))
+        store._make_tables()
+        store._mark_complete()
+        return store
+
+    @classmethod
+    def copy_of(cls, tables: StoredTables, root: str) -> "Store":
+        """A new store with a copy of existing stations and readings, ids and times unchanged.
+
+        Unlike a history, the copy is partitioned and sorted, so searches and loads read far less
+        of it. Copying a store also merges the small files that many loads leave behind. A copy
+        that was stopped cannot be opened, and is completed by making it again.
+        """
+        store = cls(tables.spark, root, history=None)
+        stations, readings = tables.stations(), tables.measurements()
+        store._make_tables()
+        store.append_stations(stations.join(store.stations(), "station_id", "left_anti"))
+        uncopied = readings.join(store.measurements(), READING_KEY, "left_anti")
+        absent = {c: F.lit(None) for c in STORED_READINGS.names if c not in readings.columns}
+        store.reading_table.append(store._arranged(uncopied.withColumns(absent), _COPIED))
+        store._mark_complete()
         return store
 
     @classmethod
@@ -134,9 +147,9 @@ class Store:
         table = summary_table(self.spark, self.root)
         table.recover()
         summarised = files.join(table.path, "_inherited_summarised")
-        inherits = self.history or _IMPORT in self._load_ids(self.reading_table)
+        inherits = self.history or _COPIED in self._load_ids(self.reading_table)
         if inherits and not files.exists(self.spark, summarised):
-            inherited = self.measurements().where(f"load_id IS NULL OR load_id = {_IMPORT}")
+            inherited = self.measurements().where(f"load_id IS NULL OR load_id = {_COPIED}")
             table.upsert(by_month(daily_summary(inherited), "summary_date"))
             files.create_text(self.spark, summarised, "")
         return table
@@ -171,26 +184,17 @@ class Store:
         """Store stations whose names and ids are new."""
         self.station_table.append(self.station_table.arrange(stations))
 
-    def import_readings(self, readings: DataFrame) -> None:
-        """Fill a new store with readings that have their ids and insert times already."""
-        absent = {c: F.lit(None) for c in STORED_READINGS.names if c not in readings.columns}
-        labelled = by_month(readings.withColumns({**absent, "load_id": F.lit(_IMPORT)}), "ts")
-        self.reading_table.append(self.reading_table.arrange(labelled))
-
     def append_readings(self, readings: DataFrame, load_id: int, stream_id: str | None) -> None:
         """Store readings whose keys are new, each with the time and an id above all stored ones.
 
         The ids have gaps, which lets every task number its rows alone.
         """
-        labelled = by_month(readings, "ts").withColumns(
-            {"load_id": F.lit(load_id).cast("long"), "stream_id": F.lit(stream_id).cast("string")}
-        )
-        ids = F.monotonically_increasing_id() + (self._largest_measurement_id() + 1)
-        self.reading_table.append(
-            self.reading_table.arrange(labelled).withColumns(
-                {"measurement_id": ids, "inserted_at": F.localtimestamp()}
-            )
-        )
+        stamps = {
+            "measurement_id": F.monotonically_increasing_id() + self._largest_measurement_id() + 1,
+            "inserted_at": F.localtimestamp(),
+            "stream_id": F.lit(stream_id),
+        }
+        self.reading_table.append(self._arranged(readings, load_id).withColumns(stamps))
 
     def append_summaries(self, summaries: DataFrame) -> None:
         """Store the summaries of station-days that have none."""
@@ -205,6 +209,22 @@ class Store:
         """Replace the insights record."""
         outputs.write_insights(record, self.root)
 
+    def _arranged(self, readings: DataFrame, load_id: int) -> DataFrame:
+        """A partition column that is cast after the sort would make the writer sort by it anew."""
+        placed = by_month(readings, "ts").withColumn("load_id", F.lit(load_id).cast(LONG))
+        return self.reading_table.arrange(placed)
+
+    def _make_tables(self) -> None:
+        if self.exists(self.spark, self.root):
+            raise AirlensError(f"There is a store at {self.root} already.")
+        for table in (self.station_table, self.reading_table, self.report_table):
+            table.create()
+        summary_table(self.spark, self.root).create()
+
+    def _mark_complete(self) -> None:
+        marker = json.dumps({"history": self.history and self.history.path})
+        files.create_text(self.spark, files.join(self.root, _MARKER), marker)
+
     def _load_ids(self, table: ParquetTable) -> list[int]:
         folders = files.find(self.spark, table.path, "load_id=*")
         return [int(folder.rpartition("=")[2]) for folder in folders]

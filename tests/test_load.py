@@ -61,6 +61,10 @@ def loaded(spark, tmp_path_factory, raw_folder, registry):
     return Store.open(spark, root), report
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def contents(store: Store) -> list:
     return [
         sorted_rows(store.stations().drop("created_at")),
@@ -117,9 +121,6 @@ def test_a_second_run_adds_nothing(spark, loaded, raw_folder, registry):
 def test_a_load_that_stops_at_every_step_ends_like_an_unbroken_one(
     spark, tmp_path, monkeypatch, loaded, raw_folder, registry
 ):
-    def stop(*_):
-        raise InterruptedError
-
     root = str(tmp_path / "store")
     for step in ("append_stations", "append_readings", "append_summaries", "write_insights"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -135,7 +136,7 @@ def test_late_readings_refresh_the_days_of_inherited_tables(spark, tmp_path, reg
     tables = write_tables(tmp_path / "tables", stations=[station(4, "Depot")], measurements=stored)
     root = str(tmp_path / "store")
     if copy:
-        store = load.import_tables(TableFolder(spark, tables), root)
+        store = Store.copy_of(TableFolder(spark, tables), root)
     else:
         store = Store.create(spark, root, tables)
     times = ["2025-01-01 10:00", "2025-01-02 11:00", "2025-02-01 10:00"]
@@ -201,8 +202,15 @@ def test_a_busy_month_is_stored_in_even_files_that_do_not_overlap(spark, tmp_pat
     assert all(earlier[1] < later[0] for earlier, later in pairwise(in_order))
 
 
-def test_a_copy_of_a_store_has_the_same_readings_and_origins(tmp_path, loaded):
-    store, _ = loaded
-    copy = load.import_tables(store, str(tmp_path / "copy"))
+def test_a_stopped_copy_of_a_store_is_completed_with_its_origins(
+    spark, tmp_path, monkeypatch, loaded
+):
+    (store, _), root = loaded, str(tmp_path / "copy")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "_mark_complete", stop)
+        Store.copy_of(store, root)
+    assert not Store.exists(spark, root)
+
+    copy = Store.copy_of(store, root)
     assert_same_rows(copy.measurements().drop("load_id"), store.measurements().drop("load_id"))
     assert_same_rows(copy.stations(), store.stations())

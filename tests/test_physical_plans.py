@@ -3,13 +3,15 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from airlens.operators import loading, search
 from airlens.operators.daily import daily_summary
-from airlens.plans.load import import_tables
 from airlens.queries import analyses, exports, network, quality, reports
 from airlens.queries import search as search_queries
+from airlens.schemas import READING_KEY
+from airlens.sources.store import Store
 from airlens.sources.tables import TableFolder
 from tests.helpers import assert_same_rows, frame, reading
 
@@ -27,7 +29,7 @@ def explain(capsys, settings):
 
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory, awkward_dir):
-    return import_tables(TableFolder(spark, awkward_dir), str(tmp_path_factory.mktemp("store")))
+    return Store.copy_of(TableFolder(spark, awkward_dir), str(tmp_path_factory.mktemp("store")))
 
 
 @pytest.mark.parametrize(
@@ -91,6 +93,12 @@ def test_exact_quantiles_compute_their_input_once(spark):
     assert (statistics.p95, computed.value) == (95, 101)
 
 
+def test_the_files_of_a_store_are_sorted_by_key(store):
+    for url in store.measurements().inputFiles():
+        keys = pq.ParquetFile(url.removeprefix("file:")).read(READING_KEY)
+        assert keys == keys.sort_by([(column, "ascending") for column in READING_KEY])
+
+
 def test_a_search_skips_other_months_and_stations(store, explain):
     readings = search.of_station(store.measurements(), store.stations(), "Mill Lane")
     plan = explain(search.between_dates(readings, date(2024, 3, 5), date(2024, 3, 20)))
