@@ -145,13 +145,10 @@ class Load:
             days.rows.selectExpr("file_name", "1 AS days_added"),
         )
         totals = counts.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
-        report = (
-            self._files.join(totals, "file_name", "left")
-            .fillna(0)
-            .selectExpr("*", "raw_rows - dropped - inserted AS skipped", f"{self.id}L AS load_id")
-        )
-        self.store.report_table.append(report)
-        return self.store.report_table.read_partition(self.id).drop("load_id")
+        report = self._files.join(totals, "file_name", "left").fillna(0)
+        table = self.store.report_table.partition(self.id)
+        table.append(report.withColumn("skipped", F.expr("raw_rows - dropped - inserted")))
+        return table.read()
 
 
 @contextmanager

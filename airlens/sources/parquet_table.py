@@ -7,7 +7,7 @@ import json
 import random
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +43,15 @@ class ParquetTable:
         """The table as it is now. Files that are added later do not show in the result."""
         return self._read(self.path)
 
-    def read_partition(self, value: int) -> DataFrame:
-        """The rows with one value in the first partition column. No other files are listed."""
-        folder = files.join(self.path, f"{self.partition_by[0]}={value}")
-        folders = [files.literal(folder)] if files.exists(self.spark, folder) else []
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+    def partition(self, value: int) -> "ParquetTable":
+        """One value of the first partition column, as a table without that column."""
+        column, *others = self.partition_by
+        return replace(
+            self,
+            path=files.join(self.path, f"{column}={value}"),
+            schema=StructType([field for field in self.schema if field.name != column]),
+            partition_by=others,
+        )
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into few, sorted files of even size, however large one partition is."""

@@ -116,9 +116,10 @@ class Store:
         stations, readings = tables.stations(), tables.measurements()
         store._make_tables()
         store.append_stations(stations.join(store.stations(), "station_id", "left_anti"))
-        uncopied = readings.join(store.measurements(), READING_KEY, "left_anti")
-        absent = {c: F.lit(None) for c in STORED_READINGS.names if c not in readings.columns}
-        store.reading_table.append(store._arranged(uncopied.withColumns(absent), _COPIED))
+        uncopied = by_month(readings.join(store.measurements(), READING_KEY, "left_anti"), "ts")
+        table = store.reading_table.partition(_COPIED)
+        unknown = {name: F.lit(None) for name in table.schema.names if name not in uncopied.columns}
+        table.append(table.arrange(uncopied).withColumns(unknown))
         store._mark_complete()
         return store
 
@@ -147,7 +148,7 @@ class Store:
         table = summary_table(self.spark, self.root)
         table.recover()
         summarised = files.join(table.path, "_inherited_summarised")
-        inherits = self.history or _COPIED in self._load_ids(self.reading_table)
+        inherits = self.history or _COPIED in self._load_ids()
         if inherits and not files.exists(self.spark, summarised):
             inherited = self.measurements().where(f"load_id IS NULL OR load_id = {_COPIED}")
             table.upsert(by_month(daily_summary(inherited), "summary_date"))
@@ -173,12 +174,11 @@ class Store:
 
     def next_load_id(self) -> int:
         """A number above that of every load so far."""
-        used = self._load_ids(self.reading_table) + self._load_ids(self.report_table)
-        return max(used, default=0) + 1
+        return max(self._load_ids(), default=0) + 1
 
     def readings_of_load(self, load_id: int) -> DataFrame:
         """The readings that one load added."""
-        return self.reading_table.read_partition(load_id)
+        return self.reading_table.partition(load_id).read()
 
     def append_stations(self, stations: DataFrame) -> None:
         """Store stations whose names and ids are new."""
@@ -194,7 +194,8 @@ class Store:
             "inserted_at": F.localtimestamp(),
             "stream_id": F.lit(stream_id),
         }
-        self.reading_table.append(self._arranged(readings, load_id).withColumns(stamps))
+        table = self.reading_table.partition(load_id)
+        table.append(table.arrange(by_month(readings, "ts")).withColumns(stamps))
 
     def append_summaries(self, summaries: DataFrame) -> None:
         """Store the summaries of station-days that have none."""
@@ -209,11 +210,6 @@ class Store:
         """Replace the insights record."""
         outputs.write_insights(record, self.root)
 
-    def _arranged(self, readings: DataFrame, load_id: int) -> DataFrame:
-        """A partition column that is cast after the sort would make the writer sort by it anew."""
-        placed = by_month(readings, "ts").withColumn("load_id", F.lit(load_id).cast(LONG))
-        return self.reading_table.arrange(placed)
-
     def _make_tables(self) -> None:
         if self.exists(self.spark, self.root):
             raise AirlensError(f"There is a store at {self.root} already.")
@@ -225,13 +221,13 @@ class Store:
         marker = json.dumps({"history": self.history and self.history.path})
         files.create_text(self.spark, files.join(self.root, _MARKER), marker)
 
-    def _load_ids(self, table: ParquetTable) -> list[int]:
-        folders = files.find(self.spark, table.path, "load_id=*")
+    def _load_ids(self) -> list[int]:
+        folders = files.find(self.spark, self.reading_table.path, "load_id=*")
         return [int(folder.rpartition("=")[2]) for folder in folders]
 
     def _largest_measurement_id(self) -> int:
         """Ids rise from load to load, so only the first load has to scan the history."""
-        for load_id in sorted(self._load_ids(self.reading_table), reverse=True):
+        for load_id in sorted(self._load_ids(), reverse=True):
             largest = self.readings_of_load(load_id).agg(F.max("measurement_id")).first()[0]
             if largest is not None:
                 return largest

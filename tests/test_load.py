@@ -116,6 +116,7 @@ def test_a_second_run_adds_nothing(spark, loaded, raw_folder, registry):
     report = load.load_exports(spark, [raw_folder], store.root, registry)
     assert rows_of(report, "inserted", "skipped", "days_added") == [(0, 7, 0)]
     assert contents(store) == before
+    assert sorted_rows(store.report_table.read(), "load_id", "inserted") == [(1, 6), (2, 0)]
 
 
 def test_a_load_that_stops_at_every_step_ends_like_an_unbroken_one(
