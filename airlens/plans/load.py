@@ -22,7 +22,7 @@ from airlens.operators.daily import daily_summary
 from airlens.operators.export_audit import ingest_audit
 from airlens.operators.insights import insights
 from airlens.operators.joins import look_up, side_by_side, stack
-from airlens.operators.stations import new_stations, resolve_stations
+from airlens.operators.stations import new_stations, resolve_stations, with_station_id
 from airlens.schemas import SUMMARY_KEY
 from airlens.sources.exports import Exports, csv_exports, named_exports
 from airlens.sources.store import Store
@@ -45,18 +45,13 @@ def _appended(what: str, rows: DataFrame, offered: int) -> Appended:
     return Appended(rows, inserted, offered - inserted)
 
 
-def _register(store: Store, resolved_files: DataFrame, network: Network, scratch: Scratch) -> None:
-    new = new_stations(resolved_files, store.stations(), network, scratch)
+def _register(store: Store, resolved: DataFrame, network: Network, scratch: Scratch) -> DataFrame:
+    """Store the files' stations that are new, and return the files with their ``station_name``."""
+    named = scratch.materialize(resolved)
+    new = new_stations(named, store.stations(), network, scratch)
     if not new.isEmpty():
         store.append_stations(new)
-
-
-def _identify(store: Store, resolved: DataFrame, network: Network, scratch: Scratch) -> DataFrame:
-    """Each file with the id and name of its station, which is registered if it is new."""
-    named = scratch.materialize(resolved)
-    _register(store, named, network, scratch)
-    identified = named.join(store.stations(), "station_name")
-    return scratch.materialize(identified.select("file_name", "station_id", "station_name"))
+    return named.select("file_name", "station_name")
 
 
 def register_stations(
@@ -79,9 +74,10 @@ class Load:
         self.store = store
         self.id = store.next_load_id()
         self.scratch = scratch
-        ids = files.select("file_name", "station_id")
-        self.readings = look_up(cleaning.readable(rows), ids, "file_name", "row_no")
-        self._files = files
+        stations = store.stations()
+        named = look_up(cleaning.readable(rows), files, "file_name", "row_no")
+        self.readings = with_station_id(named, stations).drop("station_name")
+        self._files = files.join(stations.select("station_name", "station_id"), "station_name")
         self._rows = rows
         self._footprint = loading.Footprint.of(self.readings, scratch.materialize)
 
@@ -162,7 +158,7 @@ def begin_load(
         # The rows are parsed once and kept, as parsing costs more than all the later passes.
         files, rows = together(
             store.spark,
-            lambda: _identify(store, resolved, network, scratch),
+            lambda: _register(store, resolved, network, scratch),
             lambda: scratch.materialize(cleaning.clamp_readings(exports.rows)),
         )
         yield Load(store, files, rows, scratch)

@@ -60,7 +60,7 @@ class ParquetTable:
             balanced = rows.repartitionByRange(*order)
         else:
             balanced = rows.hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*order) if order else balanced
+        return balanced.sortWithinPartitions(*order)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""

@@ -182,7 +182,7 @@ class Store:
 
     def append_stations(self, stations: DataFrame) -> None:
         """Store stations whose names and ids are new."""
-        self.station_table.append(self.station_table.arrange(stations))
+        self.station_table.append(stations)
 
     def append_readings(self, readings: DataFrame, load_id: int, stream_id: str | None) -> None:
         """Store readings whose keys are new, each with the time and an id above all stored ones.
