@@ -1,8 +1,8 @@
 """Faults of the analysers: outages, stuck values, spikes and contradictions.
 
 Most look at a station's readings in time order, and one station may hold a large share of all
-rows. So readings are only ever sorted within a station-day. What crosses midnight is settled
-afterwards, from one or two rows per day.
+rows. So readings are only ever sorted within a station-day, which has 86,400 of them even at one
+a second. What crosses midnight is settled afterwards, from one or two rows per day.
 """
 
 from datetime import timedelta

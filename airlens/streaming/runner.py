@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens.cluster import files
+from airlens.cluster.partitioning import cores
 from airlens.sources.tables import TABLE_SCHEMAS, TableFolder
 
 # State is never dropped, so unless the session says otherwise it is kept on disk, off the heap,
@@ -63,6 +64,9 @@ def start(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if output_mode == "update":
+            # Stateful batches run without adaptive execution, and would write many tiny files.
+            batch = batch.coalesce(cores(batch))
         write(Batch(batch, stream_id, number))
 
     writer = (
