@@ -63,6 +63,8 @@ def _kind(field: pa.Field, physical_type: str | None) -> str:
         return f"epoch {field.type.unit} {field.type.tz or 'UTC'}"
     if pa.types.is_null(field.type):
         return "int"
+    if pa.types.is_unsigned_integer(field.type):
+        return {32: "bigint", 64: "decimal(20,0)"}.get(field.type.bit_width, "int")
     return from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
 
 

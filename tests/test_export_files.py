@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
@@ -50,6 +51,15 @@ def test_typed_times_keep_their_wall_clock(spark, tmp_path, times):
     assert rows_of(parquet_exports(spark, path).rows, "ts") == [(at(NOON),)]
 
 
+def test_compact_and_legacy_encodings_are_read(spark, tmp_path):
+    kinds = {"pm10": "uint8", "no2": "uint16", "so2": "uint32", "co": "uint64", "ozone": "int8"}
+    cells = {measure: pa.array([7], kind) for measure, kind in kinds.items()}
+    cells |= {"pm25": pa.array(["7"]).dictionary_encode(), "rh": pa.array(["7"], "large_string")}
+    path = write_export(tmp_path / "a.parquet", ts=[at(NOON)], **cells)
+    pq.write_table(pq.read_table(path), path, use_deprecated_int96_timestamps=True)
+    assert rows_of(parquet_exports(spark, path).rows, "ts", *cells) == [(at(NOON), *[7] * 7)]
+
+
 def test_a_named_file_is_read_alone(spark, tmp_path):
     path = write_export(tmp_path / "a*.parquet", ts=[NOON])
     write_export(tmp_path / "ab.parquet", ts=[NOON])
