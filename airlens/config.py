@@ -77,7 +77,8 @@ AQI_BANDS = {
     "Severe": 250,
 }
 
-# The national air-quality index: its steps, and the level of each pollutant at each step.
+# The national air-quality index: its steps, and the level of each pollutant at each step. The
+# standard leaves the last band open, so that is given the width of the one before it.
 INDEX_STEPS = (0, 50, 100, 200, 300, 400, 500)
 INDEX_BREAKPOINTS = {
     "pm25": (0, 30, 60, 90, 120, 250, 380),

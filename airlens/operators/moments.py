@@ -46,7 +46,9 @@ def _among(series: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     moments = np.array(
         [n[a, b], means[a, b], means[b, a], squares[a, b], squares[b, a], products[a, b]]
     )
-    cancelled = squares < 1e-5 * raw_squares
+    # Where the shortcut lost its precision, or overflowed on rows that the pair does not even
+    # share, the pair is done again on its own.
+    cancelled = ~(squares >= 1e-5 * raw_squares)
     for pair in np.flatnonzero(cancelled[a, b] | cancelled[b, a]):
         moments[:, [pair]] = against(series[a[pair]], series[[b[pair]]])
     return moments
