@@ -15,7 +15,7 @@ from airlens.functions import cells, exact
 from airlens.functions.bands import first_match
 from airlens.operators.cleaning import clamp_readings, readable, type_cells, with_numbers
 from airlens.operators.distributions import describe
-from airlens.operators.joins import stack
+from airlens.operators.joins import broadcast_if_few, stack
 from airlens.operators.loading import Footprint
 from airlens.operators.stations import with_station_id
 from airlens.schemas import DOUBLE, LONG, READING_KEY, TEXT, struct
@@ -117,7 +117,7 @@ def rejected_rows(
     """The raw rows, each with a ``station_name``, that a load would not store, and the ``reason``.
 
     The narrow keys are counted first. Only those that repeat or are stored go on to meet the wide
-    raw rows, in a join that Spark broadcasts if they are few, and splits where it is skewed.
+    raw rows, by broadcast if they are few, or else in a join that Spark splits where it is skewed.
     """
     key = ["station_name", "time"]
     timed = named_rows.withColumn("time", cells.parse_timestamp("ts", time_formats))
@@ -141,8 +141,8 @@ def rejected_rows(
             "repeated": "first_row < struct(file_name, row_no)",
         }
     )
-    judged = timed.join(contested, key, "left").select(*named_rows.columns, reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    judged = timed.join(broadcast_if_few(contested), key, "left")
+    return judged.select(*named_rows.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def conflicting_readings(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airlens.cluster import files
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_ROWS = 250_000
 SALTS = 32
 
 
@@ -33,6 +34,11 @@ def look_up(
     return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Choose the join by counting a table's rows, where its files would understate its size."""
+    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import materialize
-from airlens.config import ALL_STATIONS, DAILY, HOURLY, LIMITS, RAW, REPORTED_POLLUTANTS
+from airlens.config import ALL_STATIONS, DAILY, GRAINS, HOURLY, LIMITS, RAW, REPORTED_POLLUTANTS
 from airlens.functions import clock, exact
-from airlens.operators.joins import join_null_safe, stack
+from airlens.operators.joins import broadcast_if_few, join_null_safe, stack
 from airlens.operators.pollutants import column_named_by
 
 _PERIOD = ["station_id", "pollutant", "month", "day"]
@@ -180,7 +180,7 @@ def _daily_series(months: DataFrame, coarse: DataFrame) -> DataFrame:
 
 def _hourly_series(months: DataFrame, coarse: DataFrame, readings: DataFrame) -> DataFrame:
     """Station-hours are a quarter as many as the readings, so only the wanted ones are built."""
-    wanted = _wanted_days(months, HOURLY)
+    wanted = broadcast_if_few(_wanted_days(months, HOURLY))
     station_hours = (
         _timed(readings)
         .join(wanted, ["station_id", "day"], "left_semi")
@@ -192,7 +192,7 @@ def _hourly_series(months: DataFrame, coarse: DataFrame, readings: DataFrame) ->
 
 
 def _raw_series(months: DataFrame, readings: DataFrame, pooled: bool) -> DataFrame:
-    wanted = _wanted_days(months, RAW).where(F.isnull("station_id") == pooled)
+    wanted = broadcast_if_few(_wanted_days(months, RAW).where(F.isnull("station_id") == pooled))
     answers = _timed(readings).join(wanted, ["day"] if pooled else ["station_id", "day"])
     return answers.select(
         "request_id", "ts", column_named_by("pollutant").alias("amount"), F.expr("1L AS readings")
@@ -209,7 +209,7 @@ def request_series(requests: DataFrame, readings: DataFrame, stations: DataFrame
     grouped = _timed(readings).groupingSets(groups, "station_id", "day", "hour")
     coarse = materialize(grouped.agg(*_per_pollutant(_means)))
     cut = _request_months(requests, coarse.selectExpr("day AS ts"), stations)
-    months = materialize(cut.where("month IS NOT NULL"))
+    months = materialize(cut.where(F.isnotnull("month") & F.col("grain").isin(*GRAINS)))
     asked = months.select("grain", F.isnull("station_id")).distinct().collect()
     series = [_daily_series(months, coarse)]
     if any(grain == HOURLY for grain, _ in asked):

@@ -21,7 +21,7 @@ from airlens.operators import cleaning, loading
 from airlens.operators.daily import daily_summary
 from airlens.operators.export_audit import ingest_audit
 from airlens.operators.insights import insights
-from airlens.operators.joins import look_up, side_by_side, stack
+from airlens.operators.joins import broadcast_if_few, look_up, side_by_side, stack
 from airlens.operators.stations import new_stations, resolve_stations, with_station_id
 from airlens.schemas import SUMMARY_KEY
 from airlens.sources.exports import Exports, csv_exports, named_exports
@@ -110,7 +110,7 @@ class Load:
         stored = self.stored_nearby().withColumn("fresh", F.expr(f"load_id <=> {self.id}"))
         outcome = first_match({"new": "every(fresh)", "updated": "any(fresh)", "unchanged": "true"})
         nearby = daily_summary(stored, outcome=outcome)
-        touched = nearby.join(self._footprint.days, SUMMARY_KEY, "left_semi")
+        touched = nearby.join(broadcast_if_few(self._footprint.days), SUMMARY_KEY, "left_semi")
         refreshed = self.scratch.materialize(touched)
         self.store.merge_summaries(refreshed)
         return refreshed

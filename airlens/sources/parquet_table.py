@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from airlens.cluster import files
 from airlens.cluster.scratch import Scratch
+from airlens.operators.joins import broadcast_if_few
 
 _DESCRIPTION = "change.json"
 
@@ -79,7 +80,7 @@ class ParquetTable:
         with Scratch(self.spark) as scratch:
             changes = scratch.materialize(rows.select(self.schema.names))
             old = self._rows_in(self._folders_of(changes))
-            kept = old.join(changes, list(self.key), "left_anti")
+            kept = old.join(broadcast_if_few(changes), list(self.key), "left_anti")
             self._replace(kept.unionByName(changes), uuid.uuid4().hex, may_empty=[])
 
     def rewrite_once(

@@ -4,14 +4,17 @@ import pytest
 
 from airlens.cluster.scratch import materialize
 from airlens.config import ALL_STATIONS, DAILY, MEASURES
-from airlens.operators import export_audit, search_batch
-from tests.helpers import frame, reading, sorted_rows, station
+from airlens.operators import export_audit, joins, search_batch
+from airlens.queries import exports, search
+from airlens.queries.definitions import sql_definition
+from tests.helpers import assert_same_rows, frame, reading, run_sql, sorted_rows, station
 
 COPIES = 20_000
 
 
 @pytest.fixture(autouse=True)
-def everything_counts_as_large(settings):
+def everything_counts_as_large(settings, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,3 +65,9 @@ def test_a_much_repeated_search(spark, stations, stored, capsys):
     answers = search_batch.request_statistics(requests.repartition(8), stored, stations)
     assert_split(answers, capsys)
     assert sorted_rows(answers.select("records", "mean_value").distinct()) == [(1, 5)]
+
+
+@pytest.mark.parametrize("query", [search.search_request_series, exports.quarantine_export_rows])
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, query):
+    expected = run_sql(awkward_dir, sql_definition(query.__name__))
+    assert_same_rows(query(spark, awkward_dir), expected)
