@@ -88,7 +88,8 @@ def stored_within(table: DataFrame, max_bytes: int) -> bool:
     """Whether the table is read from files, and these take at most ``max_bytes`` together."""
     spark = table.sparkSession
     total = 0
-    for url in table.inputFiles():
+    # The JVM's list is read as far as needed. The Python method would fetch every name first.
+    for url in table._jdf.inputFiles():
         system, location = _locate(spark, spark._jvm.java.net.URI(url))
         total += system.getFileStatus(location).getLen()
         if total > max_bytes:

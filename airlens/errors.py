@@ -15,3 +15,7 @@ class InvalidExportError(AirlensError, ValueError):
 
 class InvalidSearchError(AirlensError, ValueError):
     """A search names a pollutant or a grain that is not offered."""
+
+
+class BrokenStoreError(AirlensError):
+    """Stored rows break a constraint that the reports rely on."""

@@ -73,25 +73,27 @@ def describe(
     )
 
 
-def annual_quantiles(readings: DataFrame, sketch_size: int = 16384) -> DataFrame:
+def annual_quantiles(readings: DataFrame, sketch_size: int = 16384, fan_in: int = 256) -> DataFrame:
     """Estimated quantiles of every measure per year, from mergeable KLL sketches.
 
     At the default size a sketch takes under half a megabyte, and 99 in 100 estimates are off by
-    less than 0.0002 in rank.
+    less than 0.0002 in rank. Every scan task makes its own sketches, far too many for one task per
+    year to merge. So those of ``fan_in`` tasks are merged first, and the results by measure.
     """
 
     def summary(measure: str) -> Column:
         sketch = F.kll_sketch_agg_double(measure, sketch_size)
         return F.struct(F.count(measure).alias("n"), sketch.alias("sketch")).alias(measure)
 
-    years = readings.groupBy(F.year("ts").alias("year")).agg(*map(summary, MEASURES))
-    sketches = years.unpivot("year", list(MEASURES), "measure", "values").where("values.n > 0")
-    ranks = F.lit(list(ANNUAL_QUANTILES.values()))
-    return sketches.withColumn(
-        "estimates", F.kll_sketch_get_quantile_double("values.sketch", ranks)
-    ).selectExpr(
-        "year",
-        "measure",
-        "values.n AS value_count",
-        *(f"estimates[{i}] AS {name}" for i, name in enumerate(ANNUAL_QUANTILES)),
+    branched = readings.withColumn("branch", F.expr(f"spark_partition_id() DIV {fan_in}"))
+    branches = branched.groupBy(F.year("ts").alias("year"), "branch").agg(*map(summary, MEASURES))
+    merged = F.expr(f"kll_merge_agg_double(part.sketch, {sketch_size})")
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(ANNUAL_QUANTILES.values())))
+    return (
+        branches.unpivot("year", list(MEASURES), "measure", "part")
+        .where("part.n > 0")
+        .groupBy("year", "measure")
+        .agg(F.sum("part.n").alias("value_count"), estimates.alias("estimates"))
+        .withColumns({name: F.get("estimates", i) for i, name in enumerate(ANNUAL_QUANTILES)})
+        .drop("estimates")
     )

@@ -54,13 +54,26 @@ def _among(series: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return moments
 
 
+def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The ``MOMENTS`` of two sets of points together (Chan, Golub and LeVeque, 1979)."""
+    n = first[0] + second[0]
+    share = second[0] / n.clip(1)
+    a, b = steps = second[1:3] - first[1:3]
+    between_sets = np.array([a * a, b * b, a * b]) * first[0] * share
+    pooled = np.vstack([n, first[1:3] + steps * share, first[3:] + second[3:] + between_sets])
+    return np.select([first[0] == 0, second[0] == 0], [second, first], pooled)
+
+
 def column_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of rows, the ``MOMENTS`` of each pair of its columns, by position."""
+    """The ``MOMENTS`` of each pair of columns, by position: one row for all of a task's batches."""
+    total = None
     for batch in batches:
         series = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         a, b = np.triu_indices(len(series), k=1)
-        moments = dict(zip(MOMENTS, _among(series, a, b)))
-        yield pa.record_batch({"a": a, "b": b, **moments}).filter(moments["n"] > 0)
+        moments = _among(series, a, b)
+        total = moments if total is None else _pooled(total, moments)
+    if total is not None:
+        yield pa.record_batch({"a": a, "b": b, **dict(zip(MOMENTS, total))}).filter(total[0] > 0)
 
 
 def _block_pairs(block: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

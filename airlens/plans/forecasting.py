@@ -3,40 +3,74 @@
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.cluster import files
 from airlens.cluster.scratch import materialize
+from airlens.errors import MissingDataError
 from airlens.models import forecast, imputation
+from airlens.operators.joins import side_by_side
 from airlens.operators.search import between_dates
 from airlens.sources import outputs
 
 LEVEL_MODEL, RISK_MODEL = "pm25_forecast_model", "exceedance_risk_model"
 
 
-def backtest_levels(readings: DataFrame, test_from: date, folder: str) -> DataFrame:
-    """Save a model of the next day's PM2.5, and return its forecasts from ``test_from`` on."""
-    outlooks = materialize(forecast.outlooks(readings))
+def _backtest_levels(outlooks: DataFrame, test_from: date, folder: str) -> DataFrame:
     model = forecast.fit_level_model(outlooks, test_from)
     model.write().overwrite().save(files.join(folder, LEVEL_MODEL))
     return forecast.forecast_levels(model, outlooks.where(F.col("forecast_date") >= test_from))
 
 
-def backtest_risks(readings: DataFrame, test_from: date, folder: str) -> DataFrame:
-    """Save a model of the next day's exceedance, and return its risks from ``test_from`` on."""
-    outlooks = materialize(forecast.outlooks(readings))
+def _backtest_risks(outlooks: DataFrame, test_from: date, folder: str) -> DataFrame:
     model = forecast.fit_risk_model(outlooks, test_from)
     model.write().overwrite().save(files.join(folder, RISK_MODEL))
     return forecast.forecast_risks(model, outlooks.where(F.col("forecast_date") >= test_from))
 
 
+def backtest_levels(readings: DataFrame, test_from: date, folder: str) -> DataFrame:
+    """Save a model of the next day's PM2.5, and return its forecasts from ``test_from`` on."""
+    return _backtest_levels(materialize(forecast.outlooks(readings)), test_from, folder)
+
+
+def backtest_risks(readings: DataFrame, test_from: date, folder: str) -> DataFrame:
+    """Save a model of the next day's exceedance, and return its risks from ``test_from`` on."""
+    return _backtest_risks(materialize(forecast.outlooks(readings)), test_from, folder)
+
+
+def train(readings: DataFrame, test_from: date, folder: str) -> DataFrame:
+    """Save both models from one scan, and return one row on how they did from ``test_from`` on.
+
+    ``forecast_error`` is the mean absolute error, to be held against ``no_change_error``, that of
+    repeating the day before. ``brier_score`` is the mean squared error of the risk.
+    """
+    outlooks = materialize(forecast.outlooks(readings))
+    errors = _backtest_levels(outlooks, test_from, folder).selectExpr(
+        "count(actual_pm25) AS tested_days",
+        "avg(abs(forecast_pm25 - actual_pm25)) AS forecast_error",
+        "avg(abs(previous_pm25 - actual_pm25)) AS no_change_error",
+    )
+    risks = _backtest_risks(outlooks, test_from, folder)
+    score = risks.selectExpr("avg(pow(risk - int(exceeded), 2)) AS brier_score")
+    return side_by_side(errors, score)
+
+
+def _saved_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
+    path = files.join(folder, name)
+    if not files.exists(spark, path):
+        raise MissingDataError(f"There is no {name} in {folder}. Train the models first.")
+    return PipelineModel.load(path)
+
+
 def forecast_day(readings: DataFrame, day: date, folder: str) -> DataFrame:
     """Use the saved models for one day, at each station that reported on the day before."""
+    level_model = _saved_model(readings.sparkSession, folder, LEVEL_MODEL)
+    risk_model = _saved_model(readings.sparkSession, folder, RISK_MODEL)
     recent = between_dates(readings, day - timedelta(forecast.DAYS_OF_MEMORY), day - timedelta(1))
     outlooks = materialize(forecast.outlooks(recent).where(F.col("forecast_date") == day))
-    levels = forecast.forecast_levels(PipelineModel.load(files.join(folder, LEVEL_MODEL)), outlooks)
-    risks = forecast.forecast_risks(PipelineModel.load(files.join(folder, RISK_MODEL)), outlooks)
+    levels = forecast.forecast_levels(level_model, outlooks)
+    risks = forecast.forecast_risks(risk_model, outlooks)
     return levels.join(risks, ["station_id", "forecast_date"]).drop("actual_pm25", "exceeded")
 
 

@@ -1,11 +1,14 @@
-"""Looking at exports before, or instead of, loading them. The store is at most read."""
+"""Looking at exports before a load, and at the store after one. The store is only ever read."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlens.cluster.scratch import materialize
 from airlens.config import DEFAULT_NETWORK, Network
+from airlens.errors import BrokenStoreError
 from airlens.operators import export_audit
+from airlens.operators.integrity import constraint_violations
 from airlens.operators.stations import with_station_name
 from airlens.sources import outputs
 from airlens.sources.exports import Exports, named_exports
@@ -37,3 +40,12 @@ def quarantine(
         named, tables.stations(), tables.measurements(), network.time_formats
     )
     return outputs.write_table(rejected, folder, "quarantine")
+
+
+def require_integrity(tables: StoredTables) -> DataFrame:
+    """Fail if a stored row breaks a constraint, so that a scheduler stops. Else list the checks."""
+    verdicts = materialize(constraint_violations(tables.measurements(), tables.stations()))
+    if broken := sorted(verdicts.where("violations > 0").collect()):
+        counts = ", ".join(f"{row.table_name}.{row.rule} ({row.violations})" for row in broken)
+        raise BrokenStoreError(f"Stored rows break these rules: {counts}.")
+    return verdicts

@@ -1,6 +1,8 @@
 """Ready-made queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
-The folder is only read. A query that stores or publishes something does so in a new folder under
-``spark.checkpoint.dir``; call the job in ``airlens.plans`` or ``airlens.streaming`` to choose the
-place yourself.
+A batch query that needs only stations and readings also takes the folder of a store.
+
+No query changes the stations or readings that it is given. One that stores or publishes something
+does so in a new folder under ``spark.checkpoint.dir``; call the job in ``airlens.plans`` or
+``airlens.streaming`` to choose the place yourself.
 """

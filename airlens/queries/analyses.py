@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.cluster.scratch import new_folder
 from airlens.operators import analyses, daily
 from airlens.plans.reports import analysis_pack
-from airlens.sources.store import Store
-from airlens.sources.tables import TableFolder
+from airlens.sources.store import Store, open_tables
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.cells(TableFolder(spark, data_dir).measurements())
+    return analyses.cells(open_tables(spark, data_dir).measurements())
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.pm25_summary(daily.pm25_days(TableFolder(spark, data_dir).measurements()))
+    return daily.pm25_summary(daily.pm25_days(open_tables(spark, data_dir).measurements()))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def top_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest PM2.5 readings, with the other regulated pollutants at that moment."""
-    return analyses.top_readings(TableFolder(spark, data_dir).measurements())
+    return analyses.top_readings(open_tables(spark, data_dir).measurements())
 
 
 def paired_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +68,8 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ten analyses for the analysts, and list them with their numbers of rows."""
-    store = Store.create(spark, new_folder(spark, "store"), history=data_dir)
+    if Store.exists(spark, data_dir):
+        store = Store.open(spark, data_dir)
+    else:
+        store = Store.create(spark, new_folder(spark, "store"), history=data_dir)
     return analysis_pack(store, new_folder(spark, "analyses"))

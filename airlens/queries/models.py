@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.cluster.scratch import new_folder
 from airlens.models import clusters, season, source_factors, weather
 from airlens.plans import forecasting
-from airlens.sources.tables import TableFolder
+from airlens.sources.store import open_tables
 
 # The learned models train on the dates before this one, and are tested from it on.
 TEST_FROM = date(2025, 7, 1)
@@ -15,27 +15,27 @@ TEST_FROM = date(2025, 7, 1)
 
 def season_adjusted_station_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station levels without the network's month effects, for a fair ranking."""
-    return season.season_adjusted_levels(TableFolder(spark, data_dir).measurements())
+    return season.season_adjusted_levels(open_tables(spark, data_dir).measurements())
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of station, by the shape of their daily PM2.5 course."""
-    return clusters.station_profile_clusters(TableFolder(spark, data_dir).measurements())
+    return clusters.station_profile_clusters(open_tables(spark, data_dir).measurements())
 
 
 def station_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each station's PM2.5 responds to wind speed, temperature and humidity."""
-    return weather.station_weather_regression(TableFolder(spark, data_dir).measurements())
+    return weather.station_weather_regression(open_tables(spark, data_dir).measurements())
 
 
 def weather_normalised_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly PM2.5 as it would have been in average weather."""
-    return weather.weather_normalised_trend(TableFolder(spark, data_dir).measurements())
+    return weather.weather_normalised_trend(open_tables(spark, data_dir).measurements())
 
 
 def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily parts of traffic, dust and industry in each city's pollutant mix."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return source_factors.pollution_source_factors(tables.measurements(), tables.stations())
 
 
@@ -43,7 +43,7 @@ def next_day_pm25_forecast(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Train and save a forecast of tomorrow's PM2.5, and return its forecasts for later dates."""
-    readings = TableFolder(spark, data_dir).measurements()
+    readings = open_tables(spark, data_dir).measurements()
     return forecasting.backtest_levels(readings, test_from, new_folder(spark, "models"))
 
 
@@ -51,7 +51,7 @@ def next_day_exceedance_risk(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Train and save the risk of breaking the limit tomorrow, and return it for later dates."""
-    readings = TableFolder(spark, data_dir).measurements()
+    readings = open_tables(spark, data_dir).measurements()
     return forecasting.backtest_risks(readings, test_from, new_folder(spark, "models"))
 
 
@@ -59,5 +59,5 @@ def impute_missing_pm25(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Write estimates for missing PM2.5, and for later measured values as a test."""
-    readings = TableFolder(spark, data_dir).measurements()
+    readings = open_tables(spark, data_dir).measurements()
     return forecasting.write_pm25_estimates(readings, test_from, new_folder(spark, "estimates"))

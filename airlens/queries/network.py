@@ -4,57 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import air_quality_index, compliance, correlation, network
 from airlens.operators.daily import daily_summary
-from airlens.sources.tables import TableFolder
+from airlens.sources.store import open_tables
 
 
 def station_annual_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each station broke each daily limit, per year."""
-    return compliance.annual_compliance(TableFolder(spark, data_dir).measurements())
+    return compliance.annual_compliance(open_tables(spark, data_dir).measurements())
 
 
 def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smog episodes: unbroken runs of days above the PM2.5 limit."""
-    return compliance.exceedance_episodes(TableFolder(spark, data_dir).measurements())
+    return compliance.exceedance_episodes(open_tables(spark, data_dir).measurements())
 
 
 def station_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's trailing 24-hour PM2.5 and its category, hour by hour."""
-    return compliance.rolling_24h(TableFolder(spark, data_dir).measurements())
+    return compliance.rolling_24h(open_tables(spark, data_dir).measurements())
 
 
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-day's index from 0 to 500, and the pollutant that sets it."""
-    return air_quality_index.daily_index(TableFolder(spark, data_dir).measurements())
+    return air_quality_index.daily_index(open_tables(spark, data_dir).measurements())
 
 
 def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly PM2.5 figures at station, city, state and network level."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return network.network_rollup(tables.measurements(), tables.stations())
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly PM2.5 against the same month of the year before."""
-    return network.year_over_year_change(TableFolder(spark, data_dir).measurements())
+    return network.year_over_year_change(open_tables(spark, data_dir).measurements())
 
 
 def dominant_pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pollutant dominates each city's days, month by month."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return network.dominant_pollutant_share(daily_summary(tables.measurements()), tables.stations())
 
 
 def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which wind direction each station's PM2.5 comes."""
-    return network.pollution_rose(TableFolder(spark, data_dir).measurements())
+    return network.pollution_rose(open_tables(spark, data_dir).measurements())
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two measures."""
-    return correlation.measure_correlations(TableFolder(spark, data_dir).measurements())
+    return correlation.measure_correlations(open_tables(spark, data_dir).measurements())
 
 
 def airshed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stations in a state whose daily PM2.5 rises and falls together."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return correlation.airshed_groups(tables.measurements(), tables.stations())

@@ -2,47 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import completeness, correlation, sensor_health
-from airlens.sources.tables import TableFolder
+from airlens.operators import calibration, completeness, correlation, integrity, sensor_health
+from airlens.sources.store import open_tables
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's PM2.5 outages of more than an hour."""
-    return sensor_health.reporting_gaps(TableFolder(spark, data_dir).measurements())
+    return sensor_health.reporting_gaps(open_tables(spark, data_dir).measurements())
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated PM2.5 for the readings that lack it, across gaps of up to two hours."""
-    return sensor_health.fill_short_gaps(TableFolder(spark, data_dir).measurements())
+    return sensor_health.fill_short_gaps(open_tables(spark, data_dir).measurements())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which an analyser reported the same PM2.5 eight times or more."""
-    return sensor_health.stuck_sensor_runs(TableFolder(spark, data_dir).measurements())
+    return sensor_health.stuck_sensor_runs(open_tables(spark, data_dir).measurements())
 
 
 def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 readings that are physically possible, but far from the rest of their day."""
-    return sensor_health.spike_readings(TableFolder(spark, data_dir).measurements())
+    return sensor_health.spike_readings(open_tables(spark, data_dir).measurements())
 
 
 def slot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly data capture, with absent rows counted as missing."""
-    return completeness.slot_completeness(TableFolder(spark, data_dir).measurements())
+    return completeness.slot_completeness(open_tables(spark, data_dir).measurements())
 
 
 def approx_monitored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitored and polluted station-hours per state and month. The counts happen to be exact."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return completeness.monitored_hours(tables.measurements(), tables.stations())
 
 
 def station_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stations of each city agree hour by hour."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return correlation.station_pair_agreement(tables.measurements(), tables.stations())
 
 
 def analyser_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each station's dust and nitrogen analysers contradict each other, per month."""
-    return sensor_health.analyser_consistency(TableFolder(spark, data_dir).measurements())
+    return sensor_health.analyser_consistency(open_tables(spark, data_dir).measurements())
+
+
+def calibration_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each station's PM2.5 stepped furthest from that of the rest of its city."""
+    tables = open_tables(spark, data_dir)
+    return calibration.calibration_shifts(tables.measurements(), tables.stations())
+
+
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows lack a field, repeat a key, have no station or hold a wrong value."""
+    tables = open_tables(spark, data_dir)
+    return integrity.constraint_violations(tables.measurements(), tables.stations())

@@ -11,6 +11,7 @@ from airlens.operators import search_batch
 from airlens.operators.distributions import annual_quantiles
 from airlens.operators.search import Search
 from airlens.plans import search as plans
+from airlens.sources.store import open_tables
 from airlens.sources.tables import TableFolder
 
 SUPERSITE_WINTER = Search("Central Supersite", date(2024, 10, 1), date(2025, 2, 28), "pm25", HOURLY)
@@ -25,32 +26,32 @@ def search_report(
     spark: SparkSession, data_dir: str, search: Search = SUPERSITE_WINTER
 ) -> DataFrame:
     """Export one search's series as CSV, and return its statistics and limit check."""
-    return plans.search_report(TableFolder(spark, data_dir), search, new_folder(spark, "search"))
+    return plans.search_report(open_tables(spark, data_dir), search, new_folder(spark, "search"))
 
 
 def export_raw_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every PM2.5 reading as CSV in time order, and return the export as read back."""
-    return plans.export_series(TableFolder(spark, data_dir), Search(), new_folder(spark, "search"))
+    return plans.export_series(open_tables(spark, data_dir), Search(), new_folder(spark, "search"))
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's mean PM2.5 in each clock hour."""
-    return plans.search_series(TableFolder(spark, data_dir), Search(grain=HOURLY))
+    return plans.search_series(open_tables(spark, data_dir), Search(grain=HOURLY))
 
 
 def resample_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's mean PM2.5 on each date."""
-    return plans.search_series(TableFolder(spark, data_dir), Search(grain=DAILY))
+    return plans.search_series(open_tables(spark, data_dir), Search(grain=DAILY))
 
 
 def pollutant_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search statistics and limit check of all eight pollutants, over all readings."""
-    return operators.pollutant_statistics(TableFolder(spark, data_dir).measurements())
+    return operators.pollutant_statistics(open_tables(spark, data_dir).measurements())
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and high percentiles of every measure, per year."""
-    return annual_quantiles(TableFolder(spark, data_dir).measurements())
+    return annual_quantiles(open_tables(spark, data_dir).measurements())
 
 
 def search_request_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,3 +234,8 @@ class Store:
         if not self.history:
             return 0
         return self.history.measurements().agg(F.max("measurement_id")).first()[0] or 0
+
+
+def open_tables(spark: SparkSession, path: str) -> StoredTables:
+    """The stations and readings at a path, which is a store or a folder of plain tables."""
+    return Store.open(spark, path) if Store.exists(spark, path) else TableFolder(spark, path)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airlens.operators import correlation
+from airlens.operators import correlation, moments
 from airlens.operators.components import component_roots
 from airlens.queries.definitions import sql_definition
 from airlens.sources.tables import TableFolder
@@ -53,6 +53,21 @@ def test_a_long_chain_is_one_component(spark):
     assert sorted(map(tuple, roots)) == [(node, 0) for node in range(1, 200)]
 
 
+def test_measure_correlations_are_the_same_in_tiny_batches(spark, awkward_dir, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
+    pairs = correlation.measure_correlations(TableFolder(spark, awkward_dir).measurements())
+    assert_same_rows(pairs, run_sql(awkward_dir, sql_definition("measure_correlations")))
+
+
+def test_a_task_sends_one_row_per_pair_however_many_batches_it_reads():
+    x, y = [None, None, 1.0, 2, 4, 8, 3, None], [5.0, 6, 2, 1, 7, 9, None, 4]
+    batches = pa.table({"x": x, "y": y, "stuck": [0.1] * 8}).to_batches(max_chunksize=2)
+    (sent,) = moments.column_moments(iter(batches))
+    x_y, x_stuck, _ = sent.select(moments.MOMENTS).to_pylist()
+    assert list(x_y.values()) == pytest.approx([4, 3.75, 4.75, 28.75, 44.75, 32.75])
+    assert (x_stuck["mean_b"], x_stuck["squares_b"]) == (0.1, 0)
+
+
 def test_a_huge_value_outside_a_pair_does_not_blur_it(spark):
     rows = [reading(0, "2025-01-01", nox=1e13, bp=5, rf=9)]
     rows += [reading(i, "2025-01-01", i, nox=0.01 * i, bp=1e9 - i, rf=0.1) for i in range(1, 50)]

@@ -60,6 +60,8 @@ QUERIES = [
     quality.slot_completeness,
     quality.station_pair_agreement,
     quality.analyser_consistency,
+    quality.calibration_shifts,
+    quality.store_integrity,
     network.station_annual_compliance,
     network.exceedance_episodes,
     network.station_rolling_24h,

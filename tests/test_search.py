@@ -8,6 +8,7 @@ import pytest
 
 from airlens.config import DAILY, MEASURES, Network
 from airlens.errors import InvalidSearchError
+from airlens.operators.distributions import annual_quantiles
 from airlens.operators.search import Search
 from airlens.plans.search import export_series, search_report
 from airlens.queries import search as queries
@@ -93,6 +94,18 @@ def test_annual_quantiles_are_within_their_rank_error(spark, request, folder):
             assert within_rank_error(estimate, values, fraction, 0.001)
 
 
+def test_annual_quantiles_merge_the_sketches_of_many_tasks(spark):
+    count = 200_000
+    readings = spark.range(count, numPartitions=7).selectExpr(
+        "TIMESTAMP_NTZ '2025-01-01' AS ts",
+        *(f"double({'id' if measure == 'sr' else 'NULL'}) AS {measure}" for measure in MEASURES),
+    )
+    ((*key, p25, p50, p75, p95, p99),) = annual_quantiles(readings, fan_in=2).collect()
+    assert key == [2025, "sr", count]
+    ranks = np.array([p25, p50, p75, p95, p99]) / count
+    assert ranks == pytest.approx([0.25, 0.5, 0.75, 0.95, 0.99], abs=0.001)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_requests_p95_is_within_its_rank_error(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from airlens.operators import air_quality_index, completeness, compliance, sensor_health
-from tests.helpers import at, frame, reading, rows_of, series, sorted_rows
+from airlens.operators.calibration import calibration_shifts
+from tests.helpers import at, frame, reading, rows_of, series, sorted_rows, station
 
 
 def test_a_gap_reaches_across_days_without_values(spark):
@@ -61,3 +64,16 @@ def test_eight_bad_hours_of_ozone_set_the_index_of_a_clean_day(spark):
     assert rows_of(air_quality_index.daily_index(frame(spark, rows))) == [
         (1, date(2025, 6, 1), 150, "Moderate", "ozone", 75, None, 25, None, None, 150)
     ]
+
+
+def test_a_miscalibrated_analyser_is_suspect_and_a_smog_over_the_city_is_not(spark):
+    air = [40, 50, 30, 45] * 2 + [200, 240, 180, 220] * 3
+    drifted = [level * (1.5 if day >= 12 else 1) for day, level in enumerate(air)]
+    courses = {1: drifted, 2: air, 3: air, 4: air, 5: drifted}
+    rows = [row for i, course in courses.items() for row in series(i, "2025-01-01", course, 1440)]
+    stations = [*(station(i) for i in (1, 2, 3, 4)), station(5, state="Elsewhere")]
+    shifts = calibration_shifts(frame(spark, rows), frame(spark, stations, "stations"))
+    (station_id, shift_date, *step, suspect), *peers = sorted_rows(shifts)
+    assert (station_id, shift_date, suspect) == (1, date(2025, 1, 13), True)
+    assert step == pytest.approx([12, 8, 1, 1.5])
+    assert [(peer[0], peer[-1]) for peer in peers] == [(2, False), (3, False), (4, False)]
