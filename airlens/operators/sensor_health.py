@@ -61,12 +61,27 @@ def _neighbours_across_days(rows: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def _possible_gap_rows(readings: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The rows without PM2.5, and the first and last with it in each bucket of that length.
+
+    No gap fits inside a bucket, so the values in between, nearly all of a busy station's, are
+    dropped within each task. Of ``pm25``, the result tells only whether there is one.
+    """
+    bucket = F.window("ts", f"{longer_than // timedelta(microseconds=1)} microseconds").start
+    groups = _with_day(readings).groupBy(*_STATION_DAY, bucket, F.expr("nvl2(pm25, NULL, ts)"))
+    ends = groups.agg(
+        F.expr("array_distinct(array(min(ts), max(ts))) AS ends"), F.max("pm25").alias("pm25")
+    )
+    return ends.select("station_id", F.explode("ends").alias("ts"), "pm25")
+
+
 def reporting_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours=1)) -> DataFrame:
     """The long stretches between two PM2.5 values, with the rows stored meanwhile without one."""
     in_or_after_gap = F.isnull("pm25") | ~clock.within("before_ts", "ts", longer_than)
-    suspects = _neighbours_in_day(readings).where(in_or_after_gap | F.isnull("before_ts"))
+    rows = _possible_gap_rows(readings, longer_than)
+    suspects = _neighbours_in_day(rows).where(in_or_after_gap | F.isnull("before_ts"))
     gaps = (
-        _neighbours_across_days(suspects, readings)
+        _neighbours_across_days(suspects, rows)
         .where(in_or_after_gap)
         .groupBy("station_id", F.col("before_ts").alias("gap_start"))
         .agg(F.max("valid_ts").alias("gap_end"), F.expr("count_if(pm25 IS NULL) AS null_rows"))

@@ -5,7 +5,6 @@ A table takes one writer at a time.
 
 import json
 import random
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,6 +17,7 @@ from airlens.cluster.scratch import Scratch
 from airlens.operators.joins import broadcast_if_few
 
 _DESCRIPTION = "change.json"
+_RECEIPTS = "_applied"
 
 
 @dataclass(frozen=True)
@@ -77,11 +77,14 @@ class ParquetTable:
         if not files.find(self.spark, self.path, f"{self.partition_by[0]}=*"):
             self._overwrite_partitions(rows)
             return
+        receipt = files.WorkFolder(self.spark, files.join(self.path, _RECEIPTS))
         with Scratch(self.spark) as scratch:
             changes = scratch.materialize(rows.select(self.schema.names))
             old = self._rows_in(self._folders_of(changes))
             kept = old.join(broadcast_if_few(changes), list(self.key), "left_anti")
-            self._replace(kept.unionByName(changes), uuid.uuid4().hex, may_empty=[])
+            self._replace(kept.unionByName(changes), files.base_name(receipt.path), may_empty=[])
+        # With its stage gone, nothing asks for this receipt, and a stream would pile them up.
+        receipt.remove()
 
     def rewrite_once(
         self, change: str, partitions: DataFrame, revise: Callable[[DataFrame], DataFrame]
@@ -135,7 +138,7 @@ class ParquetTable:
         writer.mode("overwrite").parquet(self.path)
 
     def _receipt(self, change: str) -> str:
-        return files.join(self.path, "_applied", change)
+        return files.join(self.path, _RECEIPTS, change)
 
     def _folder_name(self) -> Column:
         parts = ", ".join(f"concat('{name}=', string({name}))" for name in self.partition_by)

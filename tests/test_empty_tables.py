@@ -2,7 +2,7 @@
 
 import pytest
 
-from airlens.queries import exports, loading, models, network, reports, search, streams
+from airlens.queries import exports, loading, models, network, quality, reports, search, streams
 from tests.helpers import rows_of
 
 
@@ -15,6 +15,7 @@ from tests.helpers import rows_of
         search.export_raw_series,
         search.search_request_series,
         search.approx_measure_quantiles,
+        quality.calibration_shifts,
         network.airshed_groups,
         streams.stream_pollution_spells,
         models.season_adjusted_station_levels,
@@ -48,3 +49,8 @@ def test_every_pollutant_keeps_its_row(spark, empty_dir):
 def test_every_pair_of_measures_keeps_its_row(spark, empty_dir):
     pairs = network.measure_correlations(spark, empty_dir)
     assert rows_of(pairs, "readings", "correlation") == [(0, None)] * 153
+
+
+def test_no_rule_is_broken(spark, empty_dir):
+    verdicts = quality.store_integrity(spark, empty_dir)
+    assert rows_of(verdicts, "checked_rows", "violations") == [(0, 0)] * 9

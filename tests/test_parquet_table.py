@@ -37,6 +37,7 @@ def test_an_upsert_leaves_other_partitions_alone(spark, table):
     assert stored(table) == [(1, 10, JAN), (2, 21, JAN), (3, 30, FEB), (4, 40, JAN)]
     assert sorted(Path(table.path, f"month={FEB}").iterdir()) == february
     assert not list(Path(table.path, "_staged").iterdir())
+    assert not list(Path(table.path, "_applied").iterdir())
 
 
 def test_a_partition_that_was_lost_in_an_overwrite_is_recovered(spark, table, monkeypatch):
