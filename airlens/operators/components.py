@@ -2,32 +2,33 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 steps grows with the logarithm of a component's size, not with the length of its chains, and the
-number of edges never grows.
+number of edges never grows. Each step's minima are written out before they are joined, which lets
+adaptive execution split the edges of a node that has very many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.cluster.scratch import materialize
+from airlens.cluster.scratch import Scratch, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
     around = _both_ways(edges)
     smallest = around.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("root"))
-    larger = around.where("neighbour > node")
-    return larger.join(smallest, "node").selectExpr("neighbour AS node", "root")
+    larger = around.where("neighbour > node").join(scratch.materialize(smallest), "node")
+    return scratch.materialize(larger.selectExpr("neighbour AS node", "root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return (
-        edges.join(smallest, "node")
+    return scratch.materialize(
+        edges.join(scratch.materialize(smallest), "node")
         .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )
@@ -42,13 +43,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component, ``root``, which has no row."""
-    edges = materialize(
-        links.select(
-            F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
-        )
-        .where("node != root")
-        .distinct()
-    )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.materialize(links.select(*ends).where("node != root").distinct())
+        while not _are_stars(edges):
+            edges = _small_star(_large_star(edges, scratch), scratch)
+        return materialize(edges)
