@@ -14,7 +14,7 @@ from airlens.llm.frames import Columns, flat_map, map_buckets, readable, unwrap,
 from airlens.llm.texts import binary_array, ranges
 from airlens.llm.tokenization import Encoder
 
-_NO_SUCH_BIN = 1 << 40
+_LAST_RESORT, _NO_SUCH_BIN = 1 << 40, 1 << 50
 
 
 def token_pieces(
@@ -55,16 +55,19 @@ def token_pieces(
     )
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(
+    lengths: np.ndarray, capacity: int, thrifty: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and its offset there, placing the items in the given order.
 
     With N(g) open bins that have a gap of g, an item goes wherever the sum of N(g) squared ends up
-    smallest, so that gaps of every size stay on offer. Of equal choices it takes the tightest fit.
+    smallest, so that gaps of every size stay on offer. Of equal choices it takes the tightest.
+    A new bin is one of the choices, or if ``thrifty``, only when no open bin has room.
     """
     bins_with_gap = [[] for _ in range(capacity + 1)]
     # How the sum changes when a bin stops or starts having a gap. Full and new bins do not count.
     leaving, arriving = np.full(capacity + 1, _NO_SUCH_BIN), np.ones(capacity + 1, np.int64)
-    leaving[capacity] = arriving[0] = 0
+    leaving[capacity], arriving[0] = _LAST_RESORT if thrifty else 0, 0
     bins, offsets, opened = [], [], 0
     for length in lengths.tolist():
         rest = int((leaving[length:] + arriving[: capacity + 1 - length]).argmin())
@@ -111,11 +114,19 @@ def pack(pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int = 50_000
 
 
 def _place(capacity: int, shard: pa.RecordBatch) -> Columns:
-    """Pack the longest pieces first. A sequence is named after the piece that opens it."""
-    shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
-    numbers = shard["number"].to_numpy()
-    bins, offsets = sum_of_squares(shard["length"].to_numpy(), capacity)
-    return {"number": numbers, "sequence_id": numbers[offsets == 0][bins], "offset": offsets}
+    """Pack in two ways and keep the tighter. A sequence is named after the piece that opens it.
+
+    The plain rule is the better one for very many pieces of middling length. Elsewhere it leaves
+    bins half empty at the end, which taking the longest pieces first and being thrifty avoids.
+    """
+    as_given = shard.sort_by("number")
+    attempts = []
+    for pieces, thrifty in (as_given, False), (as_given.sort_by([("length", "descending")]), True):
+        numbers = pieces["number"].to_numpy()
+        bins, offsets = sum_of_squares(pieces["length"].to_numpy(), capacity, thrifty)
+        openers = numbers[offsets == 0]
+        attempts.append({"number": numbers, "sequence_id": openers[bins], "offset": offsets})
+    return min(attempts, key=lambda places: np.count_nonzero(places["offset"] == 0))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
