@@ -23,7 +23,8 @@ _TOKEN_CLASSES = bytes(
     for byte in range(256)
 )
 _TEXT_START, _SAME_AGAIN = 1, 2
-# Log ratios are whole multiples of this, so that a sum does not depend on how rows are batched.
+# Weights and log ratios are summed as integers, so that no sum depends on how rows are batched.
+_PARTS_OF_ONE = 4096
 _QUANTUM = 2.0**-20
 _KEY_DIGIT_BITS = 16
 
@@ -44,19 +45,27 @@ def _features(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.stack([hashes, bigrams]) % np.uint64(buckets)).astype(np.int64), tokens.bounds
 
 
-def ngram_counts(documents: DataFrame, buckets: int) -> np.ndarray:
-    """How many unigrams and bigrams of all texts fall into each bucket."""
+def ngram_counts(documents: DataFrame, buckets: int, heaviest_tokens: int) -> np.ndarray:
+    """How many unigrams and bigrams of all texts fall into each bucket.
+
+    Every n-gram counts, but those of a longer text weigh as much together as ``heaviest_tokens``
+    do, so that a few huge documents do not pass for the corpus.
+    """
 
     def count(column: pa.Array) -> Iterator[Columns]:
         counts = np.zeros(buckets, np.int64)
         for _, texts in blocks(column):
-            counts += np.bincount(_features(texts, buckets)[0].ravel(), minlength=buckets)
+            features, bounds = _features(texts, buckets)
+            sizes = np.diff(bounds)
+            parts = np.ceil(_PARTS_OF_ONE * heaviest_tokens / np.maximum(sizes, heaviest_tokens))
+            for ngrams in features:
+                counts += np.bincount(ngrams, np.repeat(parts, sizes), buckets).astype(np.int64)
         yield {"bucket": np.flatnonzero(counts), "n": counts[counts > 0]}
 
     partial_counts = flat_map(documents.select("text"), count, "bucket int, n long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    counts = np.zeros(buckets)
+    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy() / _PARTS_OF_ONE
     return counts
 
 
@@ -74,14 +83,18 @@ class ImportanceModel:
 
 
 def fit(
-    raw: DataFrame, target: DataFrame, buckets: int = 1 << 16, prior_count: float = 8.0
+    raw: DataFrame,
+    target: DataFrame,
+    buckets: int = 1 << 16,
+    prior_count: float = 8.0,
+    heaviest_tokens: int = 1024,
 ) -> ImportanceModel:
     """Fit both models on every ``text`` of their tables.
 
     ``prior_count`` draws each ratio towards 1, so an n-gram counts against a document only where the
     target should have shown it several times. Without target text, all weights are 1.
     """
-    raw_counts, target_counts = ngram_counts(raw, buckets), ngram_counts(target, buckets)
+    raw_counts, target_counts = (ngram_counts(t, buckets, heaviest_tokens) for t in (raw, target))
     expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
     log_ratios = np.log((target_counts + prior_count) / (expected + prior_count))
     return ImportanceModel(np.rint(log_ratios / _QUANTUM).astype(np.int32))
