@@ -82,7 +82,8 @@ def host_consensus_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_extend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier text, with a digest of the others."""
     trimmed = substring_dedup.remove_repeated_words(_documents(spark, data_dir))
-    kept_words = F.trim(F.regexp_replace("clean_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = F.regexp_replace("clean_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    kept_words = F.coalesce(F.trim(spaced), F.lit(""))
     return trimmed.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
