@@ -61,6 +61,9 @@ PHYSICAL_RANGES = {
     "rh": (0, 100),
 }
 
+# Wind speed is stored as reported. By default the models believe it within this range, in m/s.
+PLAUSIBLE_WIND = (0, 40)
+
 # National ambient air quality standards (NAAQS). Only a value strictly above one breaks it.
 LIMITS = {"pm25": 60, "pm10": 100, "no2": 80, "so2": 80, "co": 2, "ozone": 100}
 

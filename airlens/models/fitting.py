@@ -1,24 +1,46 @@
-"""What the learned models share: named SQL features, and a saved ``PipelineModel``."""
+"""What the learned models share: named SQL features, a prior, and a saved ``PipelineModel``."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# With fewer examples than this, a rule of thumb is safer than a fit.
-MIN_EXAMPLES = 30
 
+@dataclass(frozen=True)
+class Prior:
+    """What a model believes before it sees an example. Evidence outweighs it gradually.
 
-def select_stage(*columns: str) -> SQLTransformer:
-    """A pipeline stage that adds columns given as SQL."""
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+    With all features at 0, it expects ``label`` as firmly as ``weight`` examples would. A ridge of
+    ``stiffness`` pulls the slopes towards 0.
+    """
 
+    label: float
+    weight: float
+    stiffness: float
 
-def fit(examples: DataFrame, features: Mapping[str, str], learner: Estimator) -> PipelineModel:
-    """Fit a learner to named SQL features. The result computes them itself when it is applied."""
-    prepare = [
-        select_stage(*(f"{sql} AS {name}" for name, sql in features.items())),
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-    ]
-    return PipelineModel([*prepare, learner.fit(PipelineModel(prepare).transform(examples))])
+
+def fit(
+    examples: DataFrame,
+    features: Mapping[str, str],
+    learner: Estimator,
+    prior: Prior,
+    offset: str = "0D",
+) -> PipelineModel:
+    """Fit a learner to examples with a ``label`` and a ``weight``, of which there may be none.
+
+    ``features`` and the ``offset``, a fixed part of the prediction, are SQL. The result computes them
+    itself when it is applied.
+    """
+    inputs = {**features, "offset": offset}
+    columns = ", ".join(f"{sql} AS `{name}`" for name, sql in inputs.items())
+    compute = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    assemble = VectorAssembler(inputCols=list(features), outputCol="features")
+    belief = dict.fromkeys(inputs, 0.0) | {"label": prior.label, "weight": prior.weight}
+    imagined = examples.sparkSession.range(1, numPartitions=1).select(*map(F.lit, belief.values()))
+    evidence = compute.transform(examples).select(*belief).union(imagined)
+    (total_weight,) = evidence.agg(F.sum("weight")).first()
+    settings = {learner.weightCol: "weight", learner.regParam: prior.stiffness / total_weight + 1e-9}
+    return PipelineModel([compute, assemble, learner.fit(assemble.transform(evidence), settings)])

@@ -11,9 +11,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.config import LIMITS, PHYSICAL_RANGES
+from airlens.config import LIMITS, PHYSICAL_RANGES, PLAUSIBLE_WIND
 from airlens.functions import exact
-from airlens.models.fitting import MIN_EXAMPLES, fit, select_stage
+from airlens.models.fitting import Prior, fit
 
 DAYS_OF_MEMORY = 28
 
@@ -33,8 +33,11 @@ _FEATURES = {
 }
 
 
-def outlooks(readings: DataFrame) -> DataFrame:
-    """One row for the day after each station-day with PM2.5, with ``actual_pm25`` where known."""
+def outlooks(readings: DataFrame, wind_range: tuple[float, float] = PLAUSIBLE_WIND) -> DataFrame:
+    """One row for the day after each station-day with PM2.5, with ``actual_pm25`` where known.
+
+    A wind speed outside ``wind_range`` is a fault and counts as unmeasured; its reading is still used.
+    """
     days = (
         readings.where("pm25 IS NOT NULL")
         .groupBy("station_id", F.to_date("ts").alias("day"))
@@ -42,7 +45,7 @@ def outlooks(readings: DataFrame) -> DataFrame:
             exact.tally("pm25").alias("pm25"),
             F.expr("avg(log1p(pm25)) AS typical"),
             F.expr("log1p(avg(IF(hour(ts) >= 18, pm25, NULL))) AS evening"),
-            F.expr("log1p(avg(IF(ws BETWEEN 0 AND 40, ws, NULL))) AS wind"),
+            F.log1p(F.avg(F.when(F.col("ws").between(*wind_range), F.col("ws")))).alias("wind"),
         )
         .withColumn("previous_pm25", exact.mean("pm25"))
     )
@@ -62,22 +65,19 @@ def outlooks(readings: DataFrame) -> DataFrame:
     )
 
 
-def _examples(outlooks: DataFrame, before: date) -> DataFrame:
-    return outlooks.where(F.isnotnull("actual_pm25") & (F.col("forecast_date") < before))
+def _examples(outlooks: DataFrame, before: date, label: str) -> DataFrame:
+    known = outlooks.where(F.isnotnull("actual_pm25") & (F.col("forecast_date") < before))
+    return known.selectExpr("*", f"{label} AS label", "1D AS weight")
 
 
 def fit_level_model(outlooks: DataFrame, before: date) -> PipelineModel:
     """Learn, from days before a date, by what factor a day's mean differs from the previous one.
 
-    The ridge penalty pulls towards no change, which is also the model if there is too little data.
+    The prior is that nothing changes.
     """
-    examples = _examples(outlooks, before).withColumn(
-        "label", F.expr("log1p(actual_pm25) - log1p(previous_pm25)")
-    )
-    count = examples.count()
-    if count < MIN_EXAMPLES:
-        return PipelineModel([select_stage("0D AS prediction")])
-    return fit(examples, _FEATURES, LinearRegression(solver="normal", regParam=3 / count))
+    examples = _examples(outlooks, before, "log1p(actual_pm25) - log1p(previous_pm25)")
+    learner = LinearRegression(solver="normal", standardization=False)
+    return fit(examples, _FEATURES, learner, Prior(label=0, weight=5, stiffness=0.3))
 
 
 def forecast_levels(model: PipelineModel, outlooks: DataFrame) -> DataFrame:
@@ -97,17 +97,13 @@ def forecast_levels(model: PipelineModel, outlooks: DataFrame) -> DataFrame:
 def fit_risk_model(outlooks: DataFrame, before: date) -> PipelineModel:
     """Learn, from days before a date, the probability of a day above the limit.
 
-    Without enough examples of both outcomes, the odds are the cube of level over limit.
+    The prior is that the odds are the cube of level over limit. It weighs as much as a single day, so
+    the risk soon follows the rate at which the limit was really broken.
     """
-    examples = _examples(outlooks, before).withColumn(
-        "label", F.expr(f"double(actual_pm25 > {_LIMIT})")
-    )
-    count, exceeded = examples.agg(F.count("*"), F.sum("label")).first()
-    if count < MIN_EXAMPLES or exceeded in (0, count):
-        rule = f"1 - 1 / (1 + pow(previous_pm25 / {_LIMIT}, 3)) AS prediction"
-        return PipelineModel([select_stage(rule)])
-    learner = GeneralizedLinearRegression(family="binomial", regParam=1 / count, tol=1e-4)
-    return fit(examples, _FEATURES, learner)
+    examples = _examples(outlooks, before, f"double(actual_pm25 > {_LIMIT})")
+    learner = GeneralizedLinearRegression(family="binomial", offsetCol="offset", tol=1e-4)
+    prior = Prior(label=0.5, weight=1, stiffness=1)
+    return fit(examples, _FEATURES, learner, prior, offset=f"3 * ({_FEATURES['level']})")
 
 
 def forecast_risks(model: PipelineModel, outlooks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Estimating PM2.5 from the other measures of a reading, for when the analyser was down.
 
 Fine dust is a part of PM10, so the estimate is PM10 times a share. The share starts from the
-station's own usual one, and a regression over the whole network adjusts it for combustion gases,
+station's own median, and a regression over the whole network adjusts it for combustion gases,
 humidity, season and time of day.
 """
 
@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import materialize
 from airlens.config import PHYSICAL_RANGES
-from airlens.models.fitting import MIN_EXAMPLES, fit, select_stage
+from airlens.models.fitting import Prior, fit
 from airlens.operators.joins import look_up
 
 _LOG_SHARE = "log((pm25 + 1) / (pm10 + 1))"
@@ -25,10 +25,12 @@ _LOG_SHARE = "log((pm25 + 1) / (pm10 + 1))"
 _DEFAULT_LOG_SHARE = -0.7
 _PRIOR_READINGS = 20
 
+# A reading whose log share is this far from its station's usual one has half the weight.
+_HALF_WEIGHT_AT = 0.5
+
 _YEAR_ANGLE = "2 * pi() * dayofyear(ts) / 365.25D"
 
 _FEATURES = {
-    "usual_share": "station_share",
     "dust": "log1p(pm10)",
     "co_per_dust": "zeroifnull(log((100 * co + 1) / (pm10 + 1)))",
     "no2_per_dust": "zeroifnull(log((no2 + 1) / (pm10 + 1)))",
@@ -58,27 +60,29 @@ def _with_station_share(readings: DataFrame, shares: DataFrame, network_share: f
 
 
 def fit_share_model(readings: DataFrame, before: date) -> ShareModel:
-    """Learn from the readings before a date that have both kinds of dust.
+    """Learn from all readings before a date that have both kinds of dust.
 
-    A share far below a tenth, or well above the whole, is a fault of one analyser and not learned.
+    A faulty analyser gives wild shares. Medians and Cauchy weights keep them from bending the fit.
     """
-    examples = (
-        readings.where(f"ts < TIMESTAMP_NTZ '{before}' AND pm25 IS NOT NULL AND pm10 IS NOT NULL")
-        .where("pm25 + 1 BETWEEN 0.05D * (pm10 + 1) AND 1.5D * (pm10 + 1)")
-        .withColumn("label", F.expr(_LOG_SHARE))
+    examples = readings.where(
+        f"ts < TIMESTAMP_NTZ '{before}' AND pm25 IS NOT NULL AND pm10 IS NOT NULL"
     )
+    # Rounded, the log shares of a station have at most 15,000 values for the median to count.
     shares = materialize(
         examples.groupBy("station_id").agg(
-            F.sum("label").alias("share_sum"), F.count("*").alias("share_count")
+            F.expr(f"median(rint(1000 * {_LOG_SHARE})) * count(*) / 1000 AS share_sum"),
+            F.count("*").alias("share_count"),
         )
     )
-    total, count = shares.agg(F.sum("share_sum"), F.zeroifnull(F.sum("share_count"))).first()
+    total, count = shares.agg(F.sum("share_sum"), F.sum("share_count")).first()
     network_share = total / count if count else _DEFAULT_LOG_SHARE
-    if count < MIN_EXAMPLES:
-        regression = PipelineModel([select_stage("station_share AS prediction")])
-    else:
-        learner = GeneralizedLinearRegression(regParam=1 / count + 1e-6)
-        regression = fit(_with_station_share(examples, shares, network_share), _FEATURES, learner)
+    weighted = (
+        _with_station_share(examples, shares, network_share)
+        .withColumn("label", F.expr(f"{_LOG_SHARE} - station_share"))
+        .withColumn("weight", F.expr(f"1 / (1 + pow(label / {_HALF_WEIGHT_AT}, 2))"))
+    )
+    learner = LinearRegression(solver="normal", standardization=False)
+    regression = fit(weighted, _FEATURES, learner, Prior(label=0, weight=1, stiffness=0.3))
     return ShareModel(shares, network_share, regression)
 
 
@@ -86,7 +90,7 @@ def estimate_pm25(model: ShareModel, readings: DataFrame) -> DataFrame:
     """Add the ``estimate`` to readings that have PM10. Their own PM2.5 plays no part in it."""
     low, high = PHYSICAL_RANGES["pm25"]
     known = _with_station_share(readings, model.station_shares, model.network_share)
-    level = "rint(100 * ((pm10 + 1) * exp(prediction) - 1)) / 100"
+    level = "rint(100 * ((pm10 + 1) * exp(station_share + prediction) - 1)) / 100"
     return model.regression.transform(known).selectExpr(
         *readings.columns, f"least(greatest({level}, {low}D), {high}D) AS estimate"
     )

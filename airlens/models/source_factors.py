@@ -29,14 +29,14 @@ SPECIES = tuple(name for markers in SOURCE_MARKERS.values() for name in markers)
 
 _SCHEMA = (
     "state string, city string, day date, source string, contribution double, share_pct double, "
-    "pm25_contribution double, explained_pct double, "
+    "pm25_contribution double, explained_pct double, converged boolean, "
     + ", ".join(f"profile_{name} double" for name in SPECIES)
 )
-_MAX_SWEEPS = 300
+MAX_SWEEPS = 3000
 _TOLERANCE = 1e-5
 
-# A day mean beyond this many times the city's median is a fault, and is treated as a gap.
-_OUTLIER_FACTOR = 20
+# In fitting the profiles, no day weighs more than one at this many times the city's median.
+_HEAVIEST_DAY = 5
 
 
 def _improve(free: np.ndarray, fixed: np.ndarray, residual: np.ndarray, seen: np.ndarray) -> None:
@@ -48,35 +48,42 @@ def _improve(free: np.ndarray, fixed: np.ndarray, residual: np.ndarray, seen: np
         residual -= seen * np.outer(step, pattern)
 
 
-def factorise(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def factorise(levels: np.ndarray, max_sweeps: int) -> tuple[np.ndarray, np.ndarray, float, bool]:
     """Split days × ``SPECIES``, with NaN for gaps, into strengths and profiles of the ``SOURCES``.
 
     Each profile starts from its source's markers, which names the factors and makes the result
-    repeatable. Strengths average 1, so a profile is what its source adds on an average day. The
-    third result is the share of the scaled data's sum of squares that the factors explain.
+    repeatable. Strengths average 1, so a profile is what its source adds on an average day. An
+    extreme day is scaled down for the fit and up again afterwards, so it cannot bend the profiles and
+    is still apportioned in full. The other results are the share of the scaled data's sum of squares
+    that the factors explain, and whether the fit settled within ``max_sweeps``.
     """
     typical = np.ma.median(np.ma.masked_where(~(levels > 0), levels), axis=0).filled(1.0)
-    seen = (levels <= _OUTLIER_FACTOR * typical).astype(float)
-    scaled = np.where(seen, levels / typical, 0.0)
+    relative = levels / typical
+    seen = np.isfinite(relative).astype(float)
+    relative[seen == 0] = 0
+    excess = (relative.max(axis=1, keepdims=True) / _HEAVIEST_DAY).clip(1)
+    scaled = relative / excess
     marks = np.array([[name in markers for name in SPECIES] for markers in SOURCE_MARKERS.values()])
     profiles = np.where(marks, 1.0, 0.05) * seen.any(axis=0)
     strengths = (scaled @ marks.T) / (seen @ marks.T).clip(1)
     residual = seen * (scaled - strengths @ profiles)
-    error = np.sum(residual**2)
-    for _ in range(_MAX_SWEEPS):
+    error, total, converged = np.sum(residual**2), max(np.sum(scaled**2), 1e-12), False
+    for _ in range(max_sweeps):
         _improve(profiles.T, strengths.T, residual.T, seen.T)
         _improve(strengths, profiles, residual, seen)
         previous, error = error, np.sum(residual**2)
-        if previous - error <= _TOLERANCE * previous:
+        if converged := previous - error <= _TOLERANCE * (previous + _TOLERANCE * total):
             break
+    strengths *= excess
     average = strengths.mean(axis=0)
-    explained = 1 - error / max(np.sum(scaled**2), 1e-12)
-    return strengths / average.clip(1e-12), profiles * average[:, None] * typical, explained
+    profiles *= average[:, None] * typical
+    return strengths / average.clip(1e-12), profiles, 1 - error / total, converged
 
 
-def _apportion(days: pd.DataFrame) -> pd.DataFrame:
+def _apportion(days: pd.DataFrame, max_sweeps: int) -> pd.DataFrame:
     days = days.sort_values("day")
-    strengths, profiles, explained = factorise(days[list(SPECIES)].to_numpy(float))
+    levels = days[list(SPECIES)].to_numpy(float)
+    strengths, profiles, explained, converged = factorise(levels, max_sweeps)
     weights = strengths * (profiles / profiles.sum(axis=0).clip(1e-12)).sum(axis=1)
     shares = 100 * weights / weights.sum(axis=1, keepdims=True).clip(1e-12)
     return pd.concat(
@@ -86,6 +93,7 @@ def _apportion(days: pd.DataFrame) -> pd.DataFrame:
             share_pct=shares[:, k],
             pm25_contribution=strengths[:, k] * profiles[k, SPECIES.index("pm25")],
             explained_pct=100 * explained,
+            converged=converged,
             **{f"profile_{name}": level for name, level in zip(SPECIES, profiles[k])},
         )
         for k, source in enumerate(SOURCES)
@@ -105,12 +113,15 @@ def city_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def pollution_source_factors(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def pollution_source_factors(
+    readings: DataFrame, stations: DataFrame, max_sweeps: int = MAX_SWEEPS
+) -> DataFrame:
     """One row per city, day and source.
 
     ``contribution`` is the source's strength that day, where 1 is its average. Multiplied by a
     ``profile_`` column, it gives how much of that pollutant the source accounts for. ``share_pct``
-    is its part of the day's whole mix, every pollutant weighing the same.
+    is its part of the day's whole mix, every pollutant weighing the same. ``converged`` is false for
+    a city whose fit was still improving after ``max_sweeps``.
     """
     cities = costly_groups(city_days(readings, stations), "state", "city")
-    return cities.applyInPandas(_apportion, _SCHEMA)
+    return cities.applyInPandas(lambda days: _apportion(days, max_sweeps), _SCHEMA)

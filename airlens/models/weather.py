@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.config import PLAUSIBLE_WIND
 from airlens.functions import clock
 from airlens.models import least_squares
 
 REGRESSORS = ("ws", "air_temp", "rh")
 
-# The weather as the normalisation sees it. Wind and rain have no stored range, so they are held to
-# what an instrument can plausibly report.
+# The weather as the normalisation sees it.
 _WEATHER_TERMS = {
-    "wind": "IF(ws BETWEEN 0 AND 40, log1p(ws), NULL)",
+    "wind": "log1p(ws)",
     "rain": "double(rf > 0)",
     "warmth": "air_temp",
     "humidity": "rh",
@@ -91,14 +91,19 @@ def _against_the_season(months: DataFrame) -> DataFrame:
     return seasons.withColumns({name: anomaly(name) for name in _WEATHER_TERMS}).where("shift = 0")
 
 
-def weather_normalised_trend(readings: DataFrame, prior_days: int = 10) -> DataFrame:
+def weather_normalised_trend(
+    readings: DataFrame, prior_days: int = 10, wind_range: tuple[float, float] = PLAUSIBLE_WIND
+) -> DataFrame:
     """Each station's monthly mean PM2.5 as observed, and as it would have been in normal weather.
 
     A station's response to wind, rain, warmth and humidity is learned from the differences between
     days of the same month, so neither the seasons nor a real trend can pass for weather. It is
     trusted by half at ``prior_days`` days of evidence. Normal weather is the station's own, over
-    that month and the two next to it in all years. Weather that was not measured counts as normal.
+    that month and the two next to it in all years. Weather that was not measured counts as normal,
+    and so does a wind speed outside ``wind_range``. One day says little about a month, so a month of
+    n days gets n / (n + 1) of its correction.
     """
+    readings = readings.withColumn("ws", F.when(F.col("ws").between(*wind_range), F.col("ws")))
     terms = list(_WEATHER_TERMS)
     station = Window.partitionBy("station_id")
     entries = range(len(least_squares.column_pairs([*terms, "pm25"])))
@@ -113,7 +118,7 @@ def weather_normalised_trend(readings: DataFrame, prior_days: int = 10) -> DataF
     return (
         _against_the_season(pooled)
         .withColumn("slopes", least_squares.slopes("scatter", len(terms), ridge=0.05))
-        .withColumn("factor", F.expr(f"exp(trust * ({effect}))"))
+        .withColumn("factor", F.expr(f"exp(trust * days / (days + 1) * ({effect}))"))
         .select(
             "station_id",
             clock.month_label("month_start").alias("month"),

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.models import clusters, imputation, season, source_factors, weather
+from airlens.cluster.scratch import materialize
+from airlens.models import clusters, forecast, imputation, season, source_factors, weather
 from airlens.plans import forecasting
 from airlens.queries import models as queries
 from airlens.queries.definitions import sql_definition
@@ -221,7 +222,7 @@ def test_estimates_ignore_the_pm25_that_they_are_tested_on(spark, sample_dir):
     assert_same_rows(*estimates)
 
 
-def test_with_nothing_to_learn_from_the_models_fall_back_on_rules(spark, tmp_path):
+def test_with_nothing_to_learn_from_the_models_are_their_priors(spark, tmp_path):
     readings = frame(spark, [reading(1, "2025-08-01", 60, pm10=100)])
     levels = forecasting.backtest_levels(readings, TEST_FROM, str(tmp_path))
     assert rows_of(levels) == [(1, date(2025, 8, 2), 60, None, 60)]
@@ -250,3 +251,52 @@ def test_a_constant_measure_is_recognised_however_its_rows_are_split(spark):
     ]
     fits = weather.station_weather_regression(frame(spark, rows).repartition(3))
     assert rows_of(fits, "rh_slope") == [(None,)] * 60
+
+
+def test_a_dust_storm_is_apportioned_in_full_and_a_cut_short_fit_says_so(spark):
+    random = np.random.default_rng(6)
+    rows = [
+        reading(1, day, **{name: random.uniform(10, 30) for name in source_factors.SPECIES})
+        for day in pd.date_range("2025-01-01", periods=60)
+    ]
+    rows[30] |= {"pm10": 500, "pm25": 450}
+    tables = frame(spark, rows), frame(spark, [station(1)], "stations")
+    dust = source_factors.pollution_source_factors(*tables).where("source = 'dust'")
+    storm = dust.orderBy(F.desc("contribution")).first()
+    assert storm.day == date(2025, 1, 31) and storm.converged
+    assert storm.contribution * storm.profile_pm10 == pytest.approx(500, rel=0.1)
+    assert not source_factors.pollution_source_factors(*tables, max_sweeps=1).first().converged
+
+
+def test_a_very_low_share_of_fine_dust_is_learned_despite_spikes(spark):
+    times = pd.date_range("2025-05-01", "2025-09-02", freq="h")
+    dust = np.random.default_rng(7).uniform(100, 900, len(times))
+    rows = [reading(1, ts, 0.04 * pm10, pm10=pm10) for ts, pm10 in zip(times, dust)]
+    for row in rows[:1400:50]:
+        row["pm25"] = 1500
+    result = imputation.impute_and_test(frame(spark, rows), TEST_FROM).toPandas()
+    assert (result.pm25 - result.estimate).abs().mean() < 0.05 * result.pm25.mean()
+
+
+def test_the_risk_follows_the_base_rate_of_a_short_history_without_a_jump(spark):
+    levels = [50 + day * 7 % 9 for day in range(120)]
+    levels[9] = 61
+    outlooks = materialize(forecast.outlooks(frame(spark, series(1, "2025-06-01", levels, 1440))))
+
+    def mean_risk(examples: int) -> float:
+        model = forecast.fit_risk_model(outlooks, date(2025, 6, 2) + timedelta(examples))
+        return forecast.forecast_risks(model, outlooks).agg(F.avg("risk")).first()[0]
+
+    fewer, more = mean_risk(29), mean_risk(30)
+    assert 0 < fewer - more < 0.005
+    assert more == pytest.approx(1 / 30, abs=0.03)
+
+
+def test_normalised_months_of_the_sample_keep_their_observed_means(spark, sample_dir):
+    result = queries.weather_normalised_trend(spark, sample_dir)
+    observed = """SELECT station_id, strftime(ts, '%Y-%m') AS month, avg(pm25) AS observed_pm25
+                  FROM measurements WHERE pm25 IS NOT NULL GROUP BY ALL"""
+    kept = result.select("station_id", "month", "observed_pm25")
+    assert_same_rows(kept, run_sql(sample_dir, observed))
+    effects = result.toPandas().weather_effect_pct
+    assert effects.abs().max() < 50 and abs(effects.mean()) < 2
