@@ -12,6 +12,9 @@ from airlens.operators.joins import join_null_safe
 # Values are ranked in buckets that are each about 1.6% wide, whatever the measure's scale.
 _BUCKET = "bigint(signum(value) * floor(log1p(abs(value)) * 64))"
 
+# Sums are taken in units of a power of two near the values, which is exact and cannot overflow.
+_UNIT = "pow(2, least(floor(abs(zeroifnull(bucket)) / (64 * ln(2))), 1023))"
+
 ANNUAL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
 
@@ -24,14 +27,18 @@ def _ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
         .withColumn("bucket", F.expr(_BUCKET))
     )
     buckets = histogram.groupBy(*bucket).agg(
-        F.sum("copies").alias("size"), F.expr("sum(value * copies) AS total")
+        F.sum("copies").alias("size"), F.expr(f"sum(value / {_UNIT} * copies) AS total")
     )
     group = Window.partitionBy(*by)
-    offsets = buckets.select(
+    # Largest first, so that huge values of opposite sign cancel before small ones are added.
+    by_size = group.orderBy(F.abs("bucket").desc(), "bucket")
+    by_size = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = buckets.withColumn("group_size", F.sum("size").over(group)).select(
         *bucket,
         (F.sum("size").over(group.orderBy("bucket")) - F.col("size")).alias("below"),
-        F.sum("size").over(group).alias("group_size"),
-        F.try_divide(F.sum("total").over(group), F.sum("size").over(group)).alias("group_mean"),
+        "group_size",
+        F.sum(F.expr(f"try_divide(total, group_size) * {_UNIT}")).over(by_size).alias("group_mean"),
+        F.max(F.expr(_UNIT)).over(by_size).alias("unit"),
     )
     through = F.sum("copies").over(Window.partitionBy(*bucket).orderBy("value"))
     placed = join_null_safe(histogram, offsets, bucket)
@@ -42,7 +49,8 @@ def _quantile(fraction: float) -> Column:
     position = f"{fraction}D * (group_size - 1)"
     lower = f"max(value) FILTER (WHERE rank <= floor({position}))"
     upper = f"max(value) FILTER (WHERE rank <= ceil({position}))"
-    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
+    half_step = f"({upper} / 2 - {lower} / 2) * max({position} - floor({position}))"
+    return F.expr(f"2 * ({lower} / 2 + {half_step})")
 
 
 def describe(
@@ -57,14 +65,14 @@ def describe(
     ``others`` are further aggregates over ``value`` and the number of its ``copies``. A group that
     has only nulls keeps its row.
     """
-    squares = "sum(copies * pow(value - group_mean, 2)) * int(min(value) < max(value))"
+    squares = "sum(copies * pow(value / unit - group_mean / unit, 2)) * int(min(value) < max(value))"
     return (
         _ranked_values(values, by)
         .groupBy(*by)
         .agg(
             F.sum("copies").alias("value_count"),
-            F.max("group_mean").alias("mean_value"),
-            F.expr(f"sqrt(try_divide({squares}, sum(copies) - 1)) AS std_value"),
+            F.expr("least(greatest(max(group_mean), min(value)), max(value)) AS mean_value"),
+            F.expr(f"sqrt(try_divide({squares}, sum(copies) - 1)) * max(unit) AS std_value"),
             F.min("value").alias("min_value"),
             *(_quantile(fraction).alias(name) for name, fraction in quantiles.items()),
             F.max("value").alias("max_value"),

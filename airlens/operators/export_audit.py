@@ -2,29 +2,22 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from airlens.cluster.concurrency import together
 from airlens.cluster.scratch import materialize
 from airlens.config import MEASURES, PHYSICAL_RANGES
 from airlens.functions import cells, exact
 from airlens.functions.bands import first_match
 from airlens.operators.cleaning import clamp_readings, readable, type_cells, with_numbers
 from airlens.operators.distributions import describe
-from airlens.operators.joins import broadcast_if_few, stack
+from airlens.operators.joins import broadcast_if_few
 from airlens.operators.loading import Footprint
 from airlens.operators.stations import with_station_id
-from airlens.schemas import DOUBLE, LONG, READING_KEY, TEXT, struct
+from airlens.schemas import READING_KEY
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# A file with this many rows takes about 25 megabytes in a task.
-SMALL_FILE_ROWS = 100_000
-
 
 def ingest_audit(typed: DataFrame) -> DataFrame:
     """Per file: its rows, how many are dropped for their timestamp, and how many have PM2.5."""
@@ -37,46 +30,10 @@ def ingest_audit(typed: DataFrame) -> DataFrame:
     return counts.withColumn("pm25_pct", exact.percent("pm25_valid", "kept"))
 
 
-def _describe_small_files(readings: DataFrame) -> DataFrame:
-    figures = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
-
-    def describe_measure(name: str, values: pa.ChunkedArray) -> dict:
-        spread = [pc.mean(values).as_py(), pc.stddev(values, ddof=1).as_py()]
-        ranked = pc.quantile(values, [0, *QUARTILES.values(), 1]).to_pylist()
-        count = len(values) - values.null_count
-        return {"measure": name, "value_count": count, **dict(zip(figures, spread + ranked))}
-
-    def describe_file(file: pa.Table) -> pa.Table:
-        name = {"file_name": file["file_name"][0].as_py()}
-        return pa.Table.from_pylist([name | describe_measure(m, file[m]) for m in MEASURES], layout)
-
-    counted = struct(file_name=TEXT, measure=TEXT, value_count=LONG)
-    schema = struct(counted, **dict.fromkeys(figures, DOUBLE))
-    layout = to_arrow_schema(schema)
-    files = readings.select("file_name", *MEASURES).groupBy("file_name")
-    return files.applyInArrow(describe_file, schema)
-
-
-def profile_measures(typed: DataFrame, small_file_rows: int = SMALL_FILE_ROWS) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles of each measure in each file.
-
-    Files are measured first. A small one is described within one task, which is far cheaper; the
-    values of a larger one are ranked across the cluster.
-    """
-    sizes = typed.groupBy("file_name").count()
-    large_files = materialize(sizes.where(F.col("count") > small_file_rows))
-    if large_files.isEmpty():
-        return _describe_small_files(readable(typed))
-    small, large = (
-        readable(typed).join(large_files, "file_name", how) for how in ("left_anti", "left_semi")
-    )
-    values = large.unpivot("file_name", list(MEASURES), "measure", "value")
-    profiles = together(
-        typed.sparkSession,
-        lambda: describe(values, ["file_name", "measure"], QUARTILES),
-        lambda: materialize(_describe_small_files(small)),
-    )
-    return stack(*profiles)
+def profile_measures(typed: DataFrame) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of each measure in each file."""
+    values = readable(typed).unpivot("file_name", list(MEASURES), "measure", "value")
+    return describe(values, ["file_name", "measure"], QUARTILES)
 
 
 def _cell_counts(measure: str) -> Column:

@@ -8,10 +8,8 @@ import pytest
 
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
-from airlens.operators.export_audit import profile_measures
 from airlens.plans.inspection import profile_files
-from airlens.sources.exports import landed_exports, named_exports, parquet_exports, read_lines
-from airlens.sources.tables import TableFolder
+from airlens.sources.exports import named_exports, parquet_exports, read_lines
 from tests.helpers import assert_same_rows, at, rows_of, sorted_rows, write_export
 
 NOON = "2025-03-01 12:00"
@@ -131,7 +129,11 @@ def test_profiling_takes_both_formats(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_large_files_are_profiled_like_small_ones(spark, request, tables):
-    rows = landed_exports(TableFolder(spark, request.getfixturevalue(tables)).export_rows()).rows
-    assert_same_rows(profile_measures(rows, small_file_rows=30), profile_measures(rows))
+def test_profiles_are_exact_for_constants_and_finite_for_huge_values(spark, tmp_path):
+    cells = {"pm25": ["0.1"] * 3, "nox": ["1.7e308", "-1.7e308", None], "sr": ["1e16", "6", "-1e16"]}
+    profile = profile_files(spark, [write_export(tmp_path / "a.parquet", ts=[NOON] * 3, **cells)])
+    figures = {row.measure: row for row in profile.collect()}
+    assert (figures["pm25"].mean_value, figures["pm25"].std_value) == (0.1, 0)
+    assert (figures["nox"].mean_value, figures["nox"].p50) == (0, 0)
+    assert figures["nox"].p75 == pytest.approx(0.85e308)
+    assert (figures["sr"].mean_value, figures["sr"].std_value) == (2, pytest.approx(1e16))
