@@ -62,15 +62,21 @@ def daily_index(readings: DataFrame) -> DataFrame:
     """Each station-day's index, the highest of its sub-indices, and the pollutant that sets it.
 
     A day has an index only if at least three pollutants have a level, one of them a kind of dust.
+    Any other day keeps its row and its sub-indices, and its ``status`` says what it lacks.
     """
     indices = {f"{name}_index": F.get("sub_indices", i) for i, name in enumerate(LIMITS)}
     known = " + ".join(f"int({name} IS NOT NULL)" for name in LIMITS)
+    statuses = {
+        "too_few_pollutants": f"{known} < {MIN_POLLUTANTS}",
+        "no_dust": "coalesce(pm25, pm10) IS NULL",
+        "indexed": "true",
+    }
     days = (
         regulatory_levels(readings)
-        .where(f"{known} >= {MIN_POLLUTANTS} AND coalesce(pm25, pm10) IS NOT NULL")
+        .withColumn("status", first_match(statuses))
         .withColumn("sub_indices", _sub_indices())
         .withColumns(indices)
-        .withColumn("aqi", F.greatest(*indices))
+        .withColumn("aqi", F.when(F.col("status") == "indexed", F.greatest(*indices)))
     )
     categories = {label: f"aqi <= {end}" for label, end in zip(AQI_BANDS, INDEX_STEPS[1:])}
     return days.select(
@@ -80,4 +86,5 @@ def daily_index(readings: DataFrame) -> DataFrame:
         first_match(categories).alias("aqi_category"),
         first_match({name: f"{name}_index = aqi" for name in LIMITS}).alias("leading_pollutant"),
         *indices,
+        "status",
     )

@@ -7,46 +7,52 @@ steady while its analyser is sound. The date is that of the single step which fi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.operators.daily import pm25_day_means
+from airlens.functions import exact
+from airlens.functions.bands import first_match
+from airlens.operators.daily import pm25_days
 
 
 def peer_log_ratios(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and day: the ``log_ratio`` of its PM2.5 to the geometric mean of its peers'.
 
     The peers are the city's other stations. Their mean is the city's total less the station's own
-    part, so no pairs are formed. A day whose mean is 0 has no ratio and counts for nobody.
+    part, so no pairs are formed. A day without a mean above 0 has no ``level`` and counts for nobody.
+    A station that is not ``known`` is a city of its own. Without peers the ratio is null.
     """
-    city_day = Window.partitionBy("state", "city", "day")
+    places = stations.selectExpr("station_id", "state", "city", "true AS known")
+    alone = F.when(F.isnull("known"), F.col("station_id"))
+    city_day = Window.partitionBy("state", "city", alone, "day")
     return (
-        pm25_day_means(readings)
-        .where("pm25 > 0")
-        .join(stations.select("station_id", "state", "city"), "station_id")
-        .withColumn("level", F.ln("pm25"))
-        .withColumn("peers", F.count("*").over(city_day) - 1)
+        pm25_days(readings)
+        .join(places, "station_id", "left")
+        .withColumn("level", F.ln(exact.mean("pm25")))
+        .withColumn("peers", F.count("level").over(city_day) - 1)
         .withColumn("peer_total", F.sum("level").over(city_day) - F.col("level"))
-        .where("peers > 0")
-        .selectExpr("station_id", "day", "level - peer_total / peers AS log_ratio")
+        .withColumn("log_ratio", F.expr("level - try_divide(peer_total, peers)"))
+        .select("station_id", "day", "known", "level", "log_ratio")
     )
 
 
 def _steps(ratios: DataFrame, min_days: int) -> DataFrame:
-    """Each day with enough days on both sides, and the mean log ratio before it and from it on."""
+    """Each day with the mean log ratio before it and from it on, and whether both have enough."""
     station = Window.partitionBy("station_id")
     earlier = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ratios.select(
-        "station_id",
-        "day",
-        F.count("*").over(station).alias("days"),
-        F.sum("log_ratio").over(station).alias("total"),
-        F.var_pop("log_ratio").over(station).alias("variance"),
-        F.count("*").over(earlier).alias("days_before"),
-        F.sum("log_ratio").over(earlier).alias("total_before"),
+    sums = ratios.withColumns(
+        {
+            "levels": F.count("level").over(station),
+            "days": F.count("log_ratio").over(station),
+            "total": F.sum("log_ratio").over(station),
+            "variance": F.var_pop("log_ratio").over(station),
+            "days_before": F.count("log_ratio").over(earlier),
+            "total_before": F.sum("log_ratio").over(earlier),
+        }
     )
+    long_enough = F.least("days_before", "days_after") >= min_days
     return (
         sums.withColumn("days_after", F.expr("days - days_before"))
-        .where(F.least("days_before", "days_after") >= min_days)
-        .withColumn("before", F.expr("total_before / days_before"))
-        .withColumn("after", F.expr("(total - total_before) / days_after"))
+        .withColumn("eligible", F.isnotnull("log_ratio") & long_enough)
+        .withColumn("before", F.expr("try_divide(total_before, days_before)"))
+        .withColumn("after", F.expr("try_divide(total - total_before, days_after)"))
     )
 
 
@@ -58,22 +64,36 @@ def calibration_shifts(
     Both sides of a step need ``min_days`` days with a ratio. A station is ``suspect`` if it moved
     by ``min_factor`` or more, up or down, and that explains most of the variance of its ratio.
     In a city of two, both stations show the step, in opposite directions.
+
+    Every station with a reading has a row. If it could not be assessed, its figures are null and its
+    ``status`` says why.
     """
     # Rounding keeps the noise in the sums from choosing between steps that fit equally well.
     explained = "round(days_before * days_after * pow((after - before) / days, 2), 10)"
-    best_first = Window.partitionBy("station_id").orderBy(F.desc("explained"), "day")
+    best_first = Window.partitionBy("station_id").orderBy(F.desc_nulls_last("explained"), "day")
+    figures = {
+        "shift_date": "day",
+        "days_before": "days_before",
+        "days_after": "days_after",
+        "ratio_before": "exp(before)",
+        "ratio_after": "exp(after)",
+        "suspect": f"abs(after - before) >= ln({min_factor}) AND explained > variance / 2",
+    }
+    statuses = {
+        "assessed": "eligible",
+        "unknown_station": "known IS NULL",
+        "no_pm25": "levels = 0",
+        "no_peers": "days = 0",
+        "too_few_days": "true",
+    }
     return (
         _steps(peer_log_ratios(readings, stations), min_days)
-        .withColumn("explained", F.expr(explained))
+        .withColumn("explained", F.expr(f"IF(eligible, {explained}, NULL)"))
         .withColumn("rank", F.row_number().over(best_first))
         .where("rank = 1")
-        .selectExpr(
+        .select(
             "station_id",
-            "day AS shift_date",
-            "days_before",
-            "days_after",
-            "exp(before) AS ratio_before",
-            "exp(after) AS ratio_after",
-            f"abs(after - before) >= ln({min_factor}) AND explained > variance / 2 AS suspect",
+            *(F.expr(f"IF(eligible, {sql}, NULL) AS {name}") for name, sql in figures.items()),
+            first_match(statuses).alias("status"),
         )
     )

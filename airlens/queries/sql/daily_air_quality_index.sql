@@ -31,13 +31,20 @@ WITH hours AS (
         steps[i] + (level - edges[i]) / (edges[i + 1] - edges[i]) * (steps[i + 1] - steps[i]), 10
     )))::INTEGER AS points
     FROM placed
+), days AS (
+    SELECT station_id, day,
+        CASE WHEN count(place) < 3 THEN 'too_few_pollutants' WHEN min(place) > 2 THEN 'no_dust'
+             ELSE 'indexed' END AS status
+    FROM (SELECT DISTINCT station_id, day FROM hours) LEFT JOIN indices USING (station_id, day)
+    GROUP BY station_id, day
 )
-SELECT station_id, day, max(points) AS aqi,
+SELECT station_id, day, max(points) FILTER (status = 'indexed') AS aqi,
     CASE WHEN aqi > 400 THEN 'Severe' WHEN aqi > 300 THEN 'Very Poor' WHEN aqi > 200 THEN 'Poor'
-         WHEN aqi > 100 THEN 'Moderate' WHEN aqi > 50 THEN 'Satisfactory' ELSE 'Good'
+         WHEN aqi > 100 THEN 'Moderate' WHEN aqi > 50 THEN 'Satisfactory' WHEN aqi >= 0 THEN 'Good'
     END AS aqi_category,
-    first(pollutant ORDER BY points DESC, place) AS leading_pollutant,
+    first(pollutant ORDER BY points DESC, place) FILTER (status = 'indexed') AS leading_pollutant,
     max(points) FILTER (place = 1) AS pm25_index, max(points) FILTER (place = 2) AS pm10_index,
     max(points) FILTER (place = 3) AS no2_index, max(points) FILTER (place = 4) AS so2_index,
-    max(points) FILTER (place = 5) AS co_index, max(points) FILTER (place = 6) AS ozone_index
-FROM indices GROUP BY station_id, day HAVING count(*) >= 3 AND min(place) <= 2
+    max(points) FILTER (place = 5) AS co_index, max(points) FILTER (place = 6) AS ozone_index,
+    status
+FROM days LEFT JOIN indices USING (station_id, day) GROUP BY station_id, day, status

@@ -61,19 +61,29 @@ def test_the_trailing_day_goes_by_the_clock(spark):
 def test_eight_bad_hours_of_ozone_set_the_index_of_a_clean_day(spark):
     hours = series(1, "2025-06-01", [45] * (24 + 15), minutes=60)
     rows = [{**row, "no2": 20, "ozone": 134 if 10 <= row["ts"].hour < 18 else 10} for row in hours]
-    assert rows_of(air_quality_index.daily_index(frame(spark, rows))) == [
-        (1, date(2025, 6, 1), 150, "Moderate", "ozone", 75, None, 25, None, None, 150)
+    gases = {"station_id": 2, "pm25": None, "no2": 20, "so2": 40, "co": 1.5}
+    rows += [{**row, **gases} for row in hours[:24]]
+    assert sorted_rows(air_quality_index.daily_index(frame(spark, rows))) == [
+        (1, date(2025, 6, 1), 150, "Moderate", "ozone", 75, None, 25, None, None, 150, "indexed"),
+        (1, date(2025, 6, 2), *[None] * 8, 88, "too_few_pollutants"),
+        (2, date(2025, 6, 1), *[None] * 5, 25, 50, 75, None, "no_dust"),
     ]
 
 
 def test_a_miscalibrated_analyser_is_suspect_and_a_smog_over_the_city_is_not(spark):
     air = [40, 50, 30, 45] * 2 + [200, 240, 180, 220] * 3
     drifted = [level * (1.5 if day >= 12 else 1) for day, level in enumerate(air)]
-    courses = {1: drifted, 2: air, 3: air, 4: air, 5: drifted}
+    courses = {1: drifted, 2: air, 3: air, 4: air, 5: drifted, 6: air, 7: [None], 8: air[:9]}
     rows = [row for i, course in courses.items() for row in series(i, "2025-01-01", course, 1440)]
-    stations = [*(station(i) for i in (1, 2, 3, 4)), station(5, state="Elsewhere")]
+    stations = [*(station(i) for i in (1, 2, 3, 4, 7, 8)), station(5, state="Elsewhere")]
     shifts = calibration_shifts(frame(spark, rows), frame(spark, stations, "stations"))
-    (station_id, shift_date, *step, suspect), *peers = sorted_rows(shifts)
-    assert (station_id, shift_date, suspect) == (1, date(2025, 1, 13), True)
+    (station_id, shift_date, *step, suspect, status), *others = sorted_rows(shifts)
+    assert (station_id, shift_date, suspect, status) == (1, date(2025, 1, 13), True, "assessed")
     assert step == pytest.approx([12, 8, 1, 1.5])
-    assert [(peer[0], peer[-1]) for peer in peers] == [(2, False), (3, False), (4, False)]
+    assert [(row[0], *row[-2:]) for row in others] == [
+        *((peer, False, "assessed") for peer in (2, 3, 4)),
+        (5, None, "no_peers"),
+        (6, None, "unknown_station"),
+        (7, None, "no_pm25"),
+        (8, None, "too_few_days"),
+    ]
