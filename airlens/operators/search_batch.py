@@ -4,10 +4,11 @@ Requests never meet the readings that they summarise. The readings are reduced o
 days and months, of each station and of the pooled network. A null ``station_id`` stands for the
 network, and a null ``day`` for the whole month. A date range is covered by its whole months and
 the odd days at both ends, and joined to those by equality. A request so costs a few dozen rows,
-however many readings it spans.
+however many readings it spans. Only the stations, pollutants and dates asked for are reduced.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from airlens.config import ALL_STATIONS, DAILY, GRAINS, HOURLY, LIMITS, RAW, REP
 from airlens.functions import clock, exact
 from airlens.operators.joins import broadcast_if_few, join_null_safe, stack
 from airlens.operators.pollutants import column_named_by
+from airlens.operators.search import between_dates
 
 _PERIOD = ["station_id", "pollutant", "month", "day"]
 
@@ -25,26 +27,66 @@ _SKETCH_SIZE = 400
 _POINTS_PER_PERIOD = 50
 
 
-def _request_months(requests: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each request cut into months, with the ``first_day`` and ``last_day`` that it wants of each.
-
-    Only months with readings count, which closes open ends. A request that can select nothing
-    keeps one row, without a month.
-    """
-    calendar = readings.select(clock.month_start("ts")).distinct().collect()
-    months = clock.date_array(month for (month,) in calendar)
+def _resolved(requests: DataFrame, stations: DataFrame) -> DataFrame:
+    """The requests with their ``station_id``, and whether they are ``answerable`` at all."""
     answerable = (
         F.expr(f"station_name = '{ALL_STATIONS}' OR station_id IS NOT NULL")
         & F.col("pollutant").isin(*REPORTED_POLLUTANTS)
         & F.expr("(date_from > date_to) IS NOT TRUE")
     )
+    ids = stations.where(F.col("station_name") != ALL_STATIONS).select("station_name", "station_id")
+    return requests.join(ids, "station_name", "left").withColumn("answerable", answerable)
+
+
+@dataclass(frozen=True)
+class _Demand:
+    """What all requests together ask for, and the ``readings`` that can bear on it.
+
+    ``series`` has a row per station and pollutant, with the ``first`` and ``last`` date wanted and
+    the ``cut_months`` in which some request begins or ends, so that it needs single days.
+    """
+
+    series: DataFrame
+    pollutants: list[str]
+    readings: DataFrame
+
+    @classmethod
+    def of(cls, requests: DataFrame, readings: DataFrame) -> "_Demand":
+        """Measure resolved requests. Their dates and pollutants reach the scan of the readings."""
+        cuts = (F.collect_set(clock.month_start(end)) for end in ("date_from", "date_to"))
+        series = materialize(
+            requests.where("answerable")
+            .groupBy("station_id", "pollutant")
+            .agg(
+                F.expr("min(coalesce(date_from, DATE '0001-01-01')) AS first"),
+                F.expr("max(coalesce(date_to, DATE '9999-12-31')) AS last"),
+                F.array_union(*cuts).alias("cut_months"),
+            )
+        )
+        asked, first, last, pooled = series.selectExpr(
+            "collect_set(pollutant)",
+            "nullif(min(first), DATE '0001-01-01')",
+            "nullif(max(last), DATE '9999-12-31')",
+            "any(station_id IS NULL)",
+        ).first()
+        readings = between_dates(readings, first, last)
+        if not pooled:
+            readings = readings.join(broadcast_if_few(series), "station_id", "left_semi")
+        return cls(series, sorted(asked) or list(REPORTED_POLLUTANTS[:1]), readings)
+
+
+def _request_months(requests: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each request cut into months, with the ``first_day`` and ``last_day`` that it wants of each.
+
+    Only a ``month`` that the calendar has counts, which closes open ends. A request that can select
+    nothing keeps one row, without a month.
+    """
+    months = clock.date_array(month for (month,) in calendar.select("month").distinct().collect())
     outside = "m > date_to OR last_day(m) < date_from"
     overlapping = F.expr(f"filter(months, m -> ({outside}) IS NOT TRUE)")
-    ids = stations.where(F.col("station_name") != ALL_STATIONS).select("station_name", "station_id")
     return (
-        requests.join(ids, "station_name", "left")
-        .withColumn("months", months)
-        .withColumn("month", F.explode_outer(F.when(answerable, overlapping)))
+        requests.withColumn("months", months)
+        .withColumn("month", F.explode_outer(F.when(F.col("answerable"), overlapping)))
         .selectExpr(
             "request_id",
             "station_id",
@@ -57,12 +99,14 @@ def _request_months(requests: DataFrame, readings: DataFrame, stations: DataFram
     )
 
 
-def _per_pollutant(fields: Callable[[str], str]) -> list[Column]:
-    return [F.expr(f"struct({fields(name)}) AS {name}") for name in REPORTED_POLLUTANTS]
+def _per_pollutant(
+    fields: Callable[[str], str], pollutants: Sequence[str] = REPORTED_POLLUTANTS
+) -> list[Column]:
+    return [F.expr(f"struct({fields(name)}) AS {name}") for name in pollutants]
 
 
 def _periods(
-    readings: DataFrame, measure: Callable[[str], str], merge: Callable[[str], str]
+    demand: _Demand, measure: Callable[[str], str], merge: Callable[[str], str]
 ) -> DataFrame:
     """The figures of every period with values.
 
@@ -71,18 +115,45 @@ def _periods(
     """
     keys = ["station_id", "month", "day"]
     wide = (
-        readings.groupBy("station_id", F.to_date("ts").alias("day"))
-        .agg(*_per_pollutant(measure))
+        demand.readings.groupBy("station_id", F.to_date("ts").alias("day"))
+        .agg(*_per_pollutant(measure, demand.pollutants))
         .withColumn("month", clock.month_start("day"))
         .groupingSets([keys, ["station_id", "month"], ["month", "day"], ["month"]], *keys)
-        .agg(*_per_pollutant(merge))
+        .agg(*_per_pollutant(merge, demand.pollutants))
     )
-    long = wide.unpivot(keys, list(REPORTED_POLLUTANTS), "pollutant", "figures")
+    long = wide.unpivot(keys, demand.pollutants, "pollutant", "figures")
     return long.where("figures.n > 0")
 
 
-def _covered(months: DataFrame, periods: DataFrame) -> DataFrame:
+def _wanted_values(demand: _Demand) -> DataFrame:
+    """Each ``value`` once for every period that it is in and that some request may consist of.
+
+    A sketch of a station-day is no smaller than its values, so no other period is worth building.
+    """
+    values = (
+        demand.readings.withColumn("day", F.to_date("ts"))
+        .unpivot(["station_id", "day"], demand.pollutants, "pollutant", "value")
+        .where("value IS NOT NULL")
+        .withColumn("month", clock.month_start("day"))
+    )
+    wish = F.struct("station_id", "first", "last", "cut_months")
+    own = demand.series.select("station_id", "pollutant", wish.alias("own"))
+    pooled = demand.series.where("station_id IS NULL").select("pollutant", wish.alias("pooled"))
+    return (
+        values.join(broadcast_if_few(own), ["station_id", "pollutant"], "left")
+        .join(F.broadcast(pooled), "pollutant", "left")
+        .select("pollutant", "month", "day", "value", F.inline(F.array("own", "pooled")))
+        .where("day BETWEEN first AND last")
+        .selectExpr("*", "stack(2, NULL, day) AS single_day")
+        .where("single_day IS NULL OR array_contains(cut_months, month)")
+        .selectExpr("station_id", "pollutant", "month", "single_day AS day", "value")
+    )
+
+
+def _covered(requests: DataFrame, periods: DataFrame) -> DataFrame:
     """Each request with the ``figures`` of each period that it consists of."""
+    periods = materialize(periods)
+    months = _request_months(requests, periods)
     partly = "first_day > month OR last_day < last_day(month)"
     odd_days = F.expr(f"IF({partly}, sequence(first_day, last_day), NULL)")
     cover = months.withColumn("day", F.explode_outer(odd_days))
@@ -101,9 +172,9 @@ def request_statistics(requests: DataFrame, readings: DataFrame, stations: DataF
         return f"""sum({name}.n) AS n, sum({name}.total) AS total, min({name}.low) AS low,
                    max({name}.high) AS high, sum({name}.above) AS above"""
 
-    months = _request_months(requests, readings, stations)
+    requests = _resolved(requests, stations)
     return (
-        _covered(months, _periods(readings, measure, merge))
+        _covered(requests, _periods(_Demand.of(requests, readings), measure, merge))
         .groupBy("request_id")
         .agg(F.expr(f"struct({merge('figures')}) AS found"))
         .select(
@@ -124,18 +195,16 @@ def request_p95(requests: DataFrame, readings: DataFrame, stations: DataFrame) -
     to copy to every request. Each point stands for an equal part of its period's values.
     """
     ranks = ", ".join(f"{(i + 0.5) / _POINTS_PER_PERIOD}D" for i in range(_POINTS_PER_PERIOD))
-
-    def measure(name: str) -> str:
-        return f"count({name}) AS n, kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch"
-
-    def merge(name: str) -> str:
-        sketch = f"kll_merge_agg_double({name}.sketch, {_SKETCH_SIZE})"
-        points = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
-        return f"sum({name}.n) AS n, IF(sum({name}.n) > 0, {points}, NULL) AS points"
-
-    months = _request_months(requests, readings, stations)
+    points = f"kll_sketch_get_quantile_double(sketch, array({ranks}))"
+    requests = _resolved(requests, stations)
+    periods = (
+        _wanted_values(_Demand.of(requests, readings))
+        .groupBy(*_PERIOD)
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+        .selectExpr(*_PERIOD, f"struct(n, {points} AS points) AS figures")
+    )
     return (
-        _covered(months, _periods(readings, measure, merge))
+        _covered(requests, periods)
         .repartition("request_id")
         .select("request_id", "figures.n", F.explode_outer("figures.points").alias("point"))
         .groupBy("request_id")
@@ -208,7 +277,8 @@ def request_series(requests: DataFrame, readings: DataFrame, stations: DataFrame
     groups = [["station_id", "day"], ["day", "hour"], ["day"]]
     grouped = _timed(readings).groupingSets(groups, "station_id", "day", "hour")
     coarse = materialize(grouped.agg(*_per_pollutant(_means)))
-    cut = _request_months(requests, coarse.selectExpr("day AS ts"), stations)
+    calendar = coarse.select(clock.month_start("day").alias("month"))
+    cut = _request_months(_resolved(requests, stations), calendar)
     months = materialize(cut.where(F.isnotnull("month") & F.col("grain").isin(*GRAINS)))
     asked = months.select("grain", F.isnull("station_id")).distinct().collect()
     series = [_daily_series(months, coarse)]

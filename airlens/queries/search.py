@@ -18,8 +18,9 @@ SUPERSITE_WINTER = Search("Central Supersite", date(2024, 10, 1), date(2025, 2,
 
 
 def _batch_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    tables = TableFolder(spark, data_dir)
-    return tables.search_requests(), tables.measurements(), tables.stations()
+    """The ``search_requests`` table lies in the folder, whether that is a store or plain tables."""
+    tables = open_tables(spark, data_dir)
+    return TableFolder(spark, data_dir).search_requests(), tables.measurements(), tables.stations()
 
 
 def search_report(
@@ -66,6 +67,5 @@ def approx_search_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_request_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the series of every submitted search as CSV, and return them as read back."""
-    tables = TableFolder(spark, data_dir)
-    folder = new_folder(spark, "search")
-    return plans.export_request_series(tables, tables.search_requests(), folder)
+    requests, folder = TableFolder(spark, data_dir).search_requests(), new_folder(spark, "search")
+    return plans.export_request_series(open_tables(spark, data_dir), requests, folder)
