@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from airlens.config import MISSING_MARKERS, PHYSICAL_RANGES
 from airlens.functions import clock
 
-# The two plain forms come first only because nearly every cell has one, and they match fastest.
-_ANY_NUMBER = r" *[+-]?(?:\d+\.\d*|\.?\d+)(?:[eE][+-]?\d+)? *"
-_NUMBER = rf"\A(?:\d+\.\d*\z|\d+\z|{_ANY_NUMBER}\z)"
+# Nearly every number has the plain form, which matches fastest and cannot overflow.
+_PLAIN_NUMBER = r"\A\d{1,300}+(?:\z|\.\d*+\z)"
+_ANY_NUMBER = r"\A *[+-]?(?:\d+\.\d*|\.?\d+)(?:[eE][+-]?\d+)? *\z"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
@@ -53,8 +53,11 @@ def parse_numbers(cells: str) -> Column:
     This is one loop because an expression for each of 18 measures generates a method that is too
     long for the JVM to compile.
     """
-    numbers = f"transform({cells}, cell -> IF(cell RLIKE r'{_NUMBER}', double(cell), NULL))"
-    return F.expr(f"transform({numbers}, number -> {_finite('number')})")
+    return F.expr(
+        f"""transform({cells}, cell -> CASE
+                WHEN cell RLIKE r'{_PLAIN_NUMBER}' THEN double(cell)
+                WHEN cell RLIKE r'{_ANY_NUMBER}' THEN {_finite("double(cell)")} END)"""
+    )
 
 
 def is_missing(cell: str) -> Column:

@@ -29,8 +29,9 @@ def type_cells(
     raw: DataFrame, measures: Sequence[str] = MEASURES, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the text of ``ts`` and of each measure by its value, or by null if it has none."""
-    timed = spread_if_small(raw).withColumn("ts", cells.parse_timestamp("ts", time_formats))
-    return with_numbers(timed, measures)
+    # A filter is not pushed through a generator, so it does not parse each time again.
+    time = F.explode(F.array(cells.parse_timestamp("ts", time_formats)))
+    return with_numbers(spread_if_small(raw).withColumn("ts", time), measures)
 
 
 def readable(typed: DataFrame) -> DataFrame:

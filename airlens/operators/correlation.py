@@ -52,15 +52,31 @@ def _merge_moments(parts: DataFrame, *others: Column) -> DataFrame:
     )
 
 
+def _column_correlations(columns: DataFrame) -> DataFrame:
+    parts = columns.mapInArrow(moments.column_moments, _MOMENT_SCHEMA)
+    size = "sum(squares_a + squares_b + n * (shift_a * shift_a + shift_b * shift_b))"
+    return _merge_moments(parts, F.expr(f"NOT {size} < 1e280 AS overflowed"))
+
+
 def measure_correlations(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The Pearson coefficient of every two measures, over the readings that have both."""
-    parts = readings.select(*measures).mapInArrow(moments.column_moments, _MOMENT_SCHEMA)
+    """The Pearson coefficient of every two measures, over the readings that have both.
+
+    Pairs whose squares overflow are done again with the huge measures scaled down, which leaves a
+    coefficient as it is.
+    """
+    found = materialize(_column_correlations(readings.select(*measures)))
+    if not found.where("overflowed").isEmpty():
+        peaks = readings.agg(*(F.max(F.abs(name)) for name in measures)).first()
+        divisors = (max(1, (peak or 0) / 1e120) for peak in peaks)
+        scaled = readings.select(*((F.col(m) / by).alias(m) for m, by in zip(measures, divisors)))
+        redone = _column_correlations(scaled).join(found.where("overflowed"), ["a", "b"], "left_semi")
+        found = found.where("NOT overflowed").unionByName(redone)
     last = len(measures) - 1
     pairs = readings.sparkSession.range(last, numPartitions=1).selectExpr(
         "id AS a", f"explode(sequence(id + 1, {last})) AS b"
     )
     names = F.lit(list(measures))
-    return pairs.join(_merge_moments(parts), ["a", "b"], "left").select(
+    return pairs.join(found, ["a", "b"], "left").select(
         names[F.col("a")].alias("measure_a"),
         names[F.col("b")].alias("measure_b"),
         F.zeroifnull("n").alias("readings"),
