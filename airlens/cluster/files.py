@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The columns of Spark's binaryFile source, which lists files without opening them.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,6 +59,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths under a folder match a glob pattern. None of them is fetched."""
+    system, location = _locate(spark, join(literal(folder), pattern))
+    return len(system.globStatus(location) or [])
+
+
+def first_with_colon(spark: SparkSession, path: str) -> str | None:
+    """The file, or one in the folder, if its name has a colon, on which globs and checksums fail."""
+    system, location = _locate(spark, path)
+    found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("*:*"))
+    return found[0].getPath().toString() if len(found) else None
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file, leaving the original."""
     ends = (*_locate(spark, source), *_locate(spark, target))

@@ -1,11 +1,12 @@
 """Stations side by side, from ``daily.pm25_days`` or from the daily summary.
 
-Names are joined last, to the aggregates. Readings of a station without a name are left out.
+Names are joined last, to the aggregates. Tables by name leave out a station that has none.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.config import AQI_BANDS, LIMITS
 from airlens.functions import clock, exact
 from airlens.functions.bands import aqi_category
 from airlens.operators.daily import pm25_summary
@@ -71,3 +72,35 @@ def station_month_matrix(summary: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(*clock.month_columns("month", "level"))
     )
     return _by_name(matrix, stations)
+
+
+def monthly_digest(summary: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and month: its summarised days by category, their mean, and the worst of them.
+
+    A station that ``stations`` lacks keeps its rows, without a name.
+    """
+    level = F.col("avg_pm25")
+    worst_first = F.when(level.isNotNull(), F.struct(-level, "summary_date"))
+    counts = {
+        "days": F.count("*"),
+        "exceed_days": F.count_if(level > LIMITS["pm25"]),
+        **{
+            f"{label.lower().replace(' ', '_')}_days": F.count_if(F.col("aqi_category") == label)
+            for label in AQI_BANDS
+        },
+    }
+    months = summary.groupBy("station_id", clock.month_start("summary_date").alias("start")).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        exact.tally("avg_pm25").alias("day_means"),
+        F.min(worst_first)["summary_date"].alias("worst_date"),
+        F.max(level).alias("worst_day_pm25"),
+    )
+    return months.join(stations, "station_id", "left").select(
+        "station_id",
+        clock.month_label("start").alias("month"),
+        "station_name",
+        *counts,
+        F.bround(exact.mean("day_means"), 1).alias("mean_daily_pm25"),
+        "worst_date",
+        "worst_day_pm25",
+    )

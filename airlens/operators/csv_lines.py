@@ -59,13 +59,24 @@ def file_statuses(named_files: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def _split(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    placed = look_up(spread_if_small(lines).where("line_no > 1"), layouts, "file_name", "line_no")
+    return placed.withColumn("cells", split_csv("line_text"))
+
+
+def text_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data lines of the usable files, with the cell under each known header as it stands."""
+    measures = (f"get(cells, measures_at[{i}]) AS {name}" for i, name in enumerate(MEASURES))
+    ts = "get(cells, ts_at) AS ts"
+    return _split(lines, layouts).selectExpr("file_name", "line_no", ts, *measures)
+
+
 def typed_lines(
     lines: DataFrame, layouts: DataFrame, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """The data lines of the usable files, typed. Blank lines and repeated headers have no time."""
-    placed = look_up(spread_if_small(lines).where("line_no > 1"), layouts, "file_name", "line_no")
-    split = placed.withColumn("cells", split_csv("line_text"))
-    timed = split.withColumn("ts", parse_timestamp("get(cells, ts_at)", time_formats))
+    time = parse_timestamp("get(cells, ts_at)", time_formats)
+    timed = _split(lines, layouts).withColumn("ts", time)
     typed = with_numbers(timed, texts="transform(measures_at, position -> get(cells, position))")
     return typed.select("file_name", "line_no", *EXPORT_HEADERS)
 

@@ -1,17 +1,22 @@
 """Looking at exports before a load, and at the store after one. The store is only ever read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airlens.cluster.scratch import materialize
+from airlens.cluster.concurrency import together
+from airlens.cluster.scratch import Scratch, materialize
 from airlens.config import DEFAULT_NETWORK, Network
 from airlens.errors import BrokenStoreError
 from airlens.operators import export_audit
+from airlens.operators.cleaning import type_cells
 from airlens.operators.integrity import constraint_violations
-from airlens.operators.stations import with_station_name
+from airlens.operators.joins import look_up, stack
+from airlens.operators.stations import resolve_stations, with_station_name
 from airlens.sources import outputs
 from airlens.sources.exports import Exports, named_exports
+from airlens.sources.parquet_layouts import STORED_TIME_FORMAT
 from airlens.sources.tables import StoredTables
 
 
@@ -42,6 +47,64 @@ def quarantine(
     return outputs.write_table(rejected, folder, "quarantine")
 
 
+def audit_files(
+    paths: Sequence[str],
+    registry: DataFrame,
+    tables: StoredTables,
+    folder: str,
+    network: Network = DEFAULT_NETWORK,
+) -> DataFrame:
+    """What loading Parquet and CSV exports, or folders of them, would store, drop, clamp or ignore.
+
+    The files are read once, as a load reads them. Writes ``cell_audit``, ``quarantine``,
+    ``conflicts`` and ``file_report``, and returns the last, which has one row per file.
+    """
+    spark, formats = tables.spark, (*network.time_formats, STORED_TIME_FORMAT)
+    exports = named_exports(spark, paths, network.time_formats, csv_in_folders=True)
+    stored = tables.stations(), tables.measurements()
+    with Scratch(spark) as scratch:
+        raw = scratch.materialize(exports.cells())
+        resolved = resolve_stations(exports.files, registry, network)
+        names = scratch.materialize(resolved.select("file_name", "station_name"))
+        named = look_up(raw, names, "file_name", "row_no")
+
+        def write(name: str, audit: Callable[..., DataFrame], *inputs) -> Callable[[], DataFrame]:
+            return lambda: outputs.write_table(audit(*inputs), folder, name)
+
+        cells, rejected, conflicts = together(
+            spark,
+            write("cell_audit", export_audit.cell_audit, raw),
+            write("quarantine", export_audit.rejected_rows, named, *stored, formats),
+            write("conflicts", export_audit.conflicting_readings, named, *stored, formats),
+        )
+        rows = export_audit.ingest_audit(type_cells(raw, ["pm25"], formats))
+        report = _file_report(names, rows, cells, rejected, conflicts)
+        return outputs.write_table(report, folder, "file_report")
+
+
+def _file_report(
+    names: DataFrame, rows: DataFrame, cells: DataFrame, rejected: DataFrame, conflicts: DataFrame
+) -> DataFrame:
+    reasons = (f"int(reason = '{reason}') AS {reason}" for reason in ("already_stored", "repeated"))
+    outside = "below_range + above_range AS out_of_range_cells"
+    counts = stack(
+        rows.select("file_name", "raw_rows", "dropped", "pm25_valid"),
+        rejected.selectExpr("file_name", *reasons),
+        cells.selectExpr("file_name", "junk AS junk_cells", outside),
+        conflicts.selectExpr("file_name", "1 AS conflicting_cells"),
+    )
+    totals = counts.groupBy("file_name").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+    return (
+        names.join(totals, "file_name", "left")
+        .fillna(0)
+        .selectExpr(
+            *("file_name", "station_name", "raw_rows", "dropped", "already_stored", "repeated"),
+            "raw_rows - dropped - already_stored - repeated AS new_rows",
+            *("pm25_valid", "junk_cells", "out_of_range_cells", "conflicting_cells"),
+        )
+    )
+
+
 def require_integrity(tables: StoredTables) -> DataFrame:
     """Fail if a stored row breaks a constraint, so that a scheduler stops. Else list the checks."""
     verdicts = materialize(constraint_violations(tables.measurements(), tables.stations()))

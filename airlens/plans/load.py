@@ -50,7 +50,8 @@ def _register(store: Store, resolved: DataFrame, network: Network, scratch: Scra
     named = scratch.materialize(resolved)
     new = new_stations(named, store.stations(), network, scratch)
     if not new.isEmpty():
-        store.append_stations(new)
+        # One file is committed whole or not at all, so a rerun hands out the same ids.
+        store.append_stations(new.repartition(1))
     return named.select("file_name", "station_name")
 
 
@@ -79,7 +80,7 @@ class Load:
         self.readings = with_station_id(named, stations).drop("station_name")
         self._files = files.join(stations.select("station_name", "station_id"), "station_name")
         self._rows = rows
-        self._footprint = loading.Footprint.of(self.readings, scratch.materialize)
+        self.footprint = loading.Footprint.of(self.readings, scratch.materialize)
 
     def audit(self) -> DataFrame:
         """Per file: its rows, how many are dropped for their timestamp, and how many have PM2.5."""
@@ -87,14 +88,19 @@ class Load:
 
     def stored_nearby(self) -> DataFrame:
         """The readings that are stored now for at least the station-days that the load touches."""
-        return self._footprint.narrow(self.store.measurements())
+        return self.footprint.narrow(self.store.measurements(self.footprint.months))
 
-    def append_readings(self, stream_id: str | None = None) -> Appended:
-        """Store the first reading of each station and time that the store lacks."""
+    def append_readings(
+        self, stream_id: str | None = None, replacements: DataFrame | None = None
+    ) -> Appended:
+        """Store the first reading of each station and time that the store lacks.
+
+        A stream names itself, and may bring ``replacements`` for readings that it stored earlier.
+        """
         new = loading.new_readings(self.readings, self.stored_nearby())
-        self.store.append_readings(new, self.id, stream_id)
-        added = self.store.readings_of_load(self.id)
-        return _appended("Readings", added, self._footprint.reading_count)
+        months = self.footprint.months
+        added = self.store.append_readings(new, self.id, months, stream_id, replacements)
+        return _appended("Readings", added, self.footprint.reading_count)
 
     def append_summaries(self) -> Appended:
         """Summarise each file by day, and store the first summary of each day that has none."""
@@ -110,7 +116,7 @@ class Load:
         stored = self.stored_nearby().withColumn("fresh", F.expr(f"load_id <=> {self.id}"))
         outcome = first_match({"new": "every(fresh)", "updated": "any(fresh)", "unchanged": "true"})
         nearby = daily_summary(stored, outcome=outcome)
-        touched = nearby.join(broadcast_if_few(self._footprint.days), SUMMARY_KEY, "left_semi")
+        touched = nearby.join(broadcast_if_few(self.footprint.days), SUMMARY_KEY, "left_semi")
         refreshed = self.scratch.materialize(touched)
         self.store.merge_summaries(refreshed)
         return refreshed
@@ -131,7 +137,8 @@ class Load:
         offered, table = together(
             self.store.spark, lambda: self.scratch.materialize(by_file), self.store.summaries
         )
-        new = materialize(loading.new_summaries(offered, self._footprint.months_of(table.read())))
+        stored = table.read(table.folders_named(self.footprint.months))
+        new = materialize(loading.new_summaries(offered, stored))
         return _appended("Daily summaries", new, offered.count())
 
     def _report(self, readings: Appended, days: Appended) -> DataFrame:
@@ -170,13 +177,14 @@ def load_exports(
     store_root: str,
     registry: DataFrame,
     network: Network = DEFAULT_NETWORK,
+    csv_in_folders: bool = False,
 ) -> DataFrame:
     """Load a raw folder, or named files, and return the report with one row per file.
 
     The store is created if need be. Nothing is written if there is no export, or if one lacks a
-    required column.
+    required column. Of a folder, only the Parquet files are loaded unless ``csv_in_folders``.
     """
-    exports = named_exports(spark, locations, network.time_formats)
+    exports = named_exports(spark, locations, network.time_formats, csv_in_folders)
     with begin_load(Store.open(spark, store_root, create=True), exports, registry, network) as load:
         return load.run()
 

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airlens.cluster.concurrency import together
-from airlens.cluster.scratch import Scratch
+from airlens.cluster.scratch import Scratch, materialize
 from airlens.operators import (
     analyses,
     comparison,
     completeness,
     daily,
     insights,
+    network,
     overview,
     patterns,
 )
@@ -76,6 +77,25 @@ def data_quality_page(tables: StoredTables, folder: str) -> DataFrame:
         return _write_all(results, folder)[0]
 
 
+def rollup_reports(store: Store, folder: str) -> DataFrame:
+    """Write the day-level reports and pass on the insights. Returns the monthly digest per station.
+
+    Summaries and insights are taken as stored, and no reading is read.
+    """
+    summary, stations = store.daily_summary(), store.stations()
+    names = stations.select("station_id", "station_name")
+    results = {
+        "monthly_digest": comparison.monthly_digest(summary, stations),
+        "top_exceedance_days": analyses.top_exceedance_days(summary),
+        "category_share": analyses.category_share(summary),
+        "station_month_matrix": comparison.station_month_matrix(summary, stations),
+        "dominant_pollutant_share": network.dominant_pollutant_share(summary, stations),
+        "worst_days": comparison.worst_days(summary).join(names, "station_id", "left"),
+    }
+    outputs.write_insights(materialize(store.insights()), folder)
+    return _write_all(results, folder)[0]
+
+
 def analysis_pack(store: Store, folder: str) -> DataFrame:
     """Write the ten standard analyses, and return the number of rows written for each.
 

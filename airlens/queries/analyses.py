@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.cluster.scratch import new_folder
-from airlens.operators import analyses, daily
+from airlens.operators import analyses
 from airlens.plans.reports import analysis_pack
 from airlens.sources.store import Store, open_tables
 
@@ -13,7 +13,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.pm25_summary(daily.pm25_days(open_tables(spark, data_dir).measurements()))
+    return open_tables(spark, data_dir).daily_summary()
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import air_quality_index, compliance, correlation, network
-from airlens.operators.daily import daily_summary
 from airlens.sources.store import open_tables
 
 
@@ -41,7 +40,7 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_pollutant_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pollutant dominates each city's days, month by month."""
     tables = open_tables(spark, data_dir)
-    return network.dominant_pollutant_share(daily_summary(tables.measurements()), tables.stations())
+    return network.dominant_pollutant_share(tables.daily_summary(), tables.stations())
 
 
 def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,24 @@
 ``time_formats`` are patterns such as ``dd-MM-yyyy HH:mm``, for loggers that do not write ISO times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.cluster import files
 from airlens.cluster.scratch import materialize, shared_folder
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
-from airlens.functions.file_names import UNHIDING_PREFIX, scanned_file_name
+from airlens.functions.file_names import UNHIDING_PREFIX
 from airlens.operators import csv_lines
 from airlens.operators.cleaning import type_cells
 from airlens.operators.csv_lines import CSV_SUFFIX
 from airlens.operators.joins import stack
-from airlens.sources.parquet_layouts import PARQUET_SUFFIX, ParquetFiles
+from airlens.sources.csv_records import read_records
+from airlens.sources.parquet_layouts import PARQUET_SUFFIX, ParquetFiles, list_files
 
 _SAME_NAME = "Exports that are read together need different file names."
 
@@ -29,18 +30,21 @@ class Exports:
     """A batch of exports.
 
     ``files`` has the ``file_name`` of each, even if it is empty. ``rows`` has ``file_name``,
-    ``row_no``, ``ts`` and the measures, typed and not clamped; an unreadable cell is null.
+    ``row_no``, ``ts`` and the measures, typed and not clamped; an unreadable cell is null. ``cells``
+    gives the same rows with the text that was read.
     """
 
     files: DataFrame
     rows: DataFrame
+    cells: Callable[[], DataFrame]
 
 
 def landed_exports(export_rows: DataFrame, time_formats: Sequence[str] = ()) -> Exports:
     """The exports whose rows have been landed, as text, in one table."""
     typed = type_cells(export_rows, time_formats=time_formats)
     names = export_rows.select("file_name").distinct()
-    return Exports(names, typed.select("file_name", "row_no", *EXPORT_HEADERS))
+    columns = ["file_name", "row_no", *EXPORT_HEADERS]
+    return Exports(names, typed.select(columns), lambda: export_rows.select(columns))
 
 
 def _require_all(spark: SparkSession, paths: Sequence[str]) -> None:
@@ -49,6 +53,8 @@ def _require_all(spark: SparkSession, paths: Sequence[str]) -> None:
     for path in paths:
         if not files.exists(spark, path):
             raise MissingDataError(f"There is no export at {path}.")
+        if unreadable := files.first_with_colon(spark, path):
+            raise InvalidExportError(f"Hadoop cannot open {unreadable}. Rename it without the colon.")
 
 
 def _name_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -74,10 +80,18 @@ def _visible(spark: SparkSession, path: str) -> str:
     return copy
 
 
+def hidden_exports(spark: SparkSession, folder: str, suffix: str = PARQUET_SUFFIX) -> list[str]:
+    """The exports of a folder that Spark's listings skip for their names."""
+    return [path for path in files.find(spark, folder, f"[_.]*{suffix}") if _is_hidden(path)]
+
+
+def _with_hidden(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    return [folder, *(_visible(spark, path) for path in hidden_exports(spark, folder, suffix))]
+
+
 def _parquet_locations(spark: SparkSession, location: str) -> list[str]:
     if files.is_folder(spark, location):
-        hidden = filter(_is_hidden, files.find(spark, location, f"[_.]*{PARQUET_SUFFIX}"))
-        return [location, *(_visible(spark, path) for path in hidden)]
+        return _with_hidden(spark, location, PARQUET_SUFFIX)
     if not location.endswith(PARQUET_SUFFIX):
         raise InvalidExportError(f"{location} is not a Parquet export.")
     return [_visible(spark, location)]
@@ -92,40 +106,46 @@ def parquet_exports(
     """
     _require_all(spark, locations)
     sources = [source for location in locations for source in _parquet_locations(spark, location)]
-    found = ParquetFiles(spark, sources)
+    found = ParquetFiles(list_files(spark, sources), materialize, sources)
     if not found.layouts:
         raise MissingDataError(f"There are no Parquet exports in {', '.join(locations)}.")
+    exports = _checked(found, time_formats)
+    names = exports.files
+    if len(locations) > 1 and not names.groupBy("file_name").count().where("count > 1").isEmpty():
+        raise InvalidExportError(_SAME_NAME)
+    return exports
+
+
+def listed_exports(
+    listing: DataFrame, keep: Callable[[DataFrame], DataFrame], time_formats: Sequence[str] = ()
+) -> Exports:
+    """The Parquet exports in a table of ``file_name``, ``path`` and ``length``."""
+    return _checked(ParquetFiles(listing, keep), time_formats)
+
+
+def _checked(found: ParquetFiles, time_formats: Sequence[str]) -> Exports:
     for layout in found.layouts:
         if missing := [EXPORT_HEADERS[c] for c in REQUIRED_COLUMNS if c not in layout.kinds]:
             raise InvalidExportError(f"{layout.first_path} lacks the required columns {missing}.")
-    names = found.listing.select("file_name")
-    if len(locations) > 1 and not names.groupBy("file_name").count().where("count > 1").isEmpty():
-        raise InvalidExportError(_SAME_NAME)
-    return Exports(names, found.scan(time_formats))
+    return Exports(found.listing.select("file_name"), found.scan(time_formats), found.cells)
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of text files, read in parallel blocks.
+def _read_csv(
+    names: DataFrame, locations: Sequence[str], time_formats: Sequence[str]
+) -> tuple[Exports, DataFrame]:
+    """Rows are numbered from 1 after the header, as in a Parquet export."""
 
-    A block's lines get consecutive numbers as they are read, and are then shifted by the lengths
-    of the blocks before it.
-    """
-    lines = materialize(
-        spark.read.text([files.literal(_visible(spark, path)) for path in paths]).select(
-            scanned_file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("length"), F.max("position").alias("last_position")
-    )
-    last_line_no = F.sum("length").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = materialize(blocks.withColumn("shift", last_line_no - F.col("last_position")))
-    return lines.join(shifts, ["file_name", "block"]).selectExpr(
-        "file_name", "position + shift AS line_no", "line_text"
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("file_name", "line_no - 1 AS row_no", *EXPORT_HEADERS)
+
+    records = read_records(names.sparkSession, locations)
+    layouts = materialize(csv_lines.usable_layouts(records))
+    exports = Exports(
+        layouts.select("file_name"),
+        numbered(csv_lines.typed_lines(records, layouts, time_formats)),
+        lambda: numbered(csv_lines.text_cells(records, layouts)),
     )
+    return exports, csv_lines.file_statuses(names, layouts)
 
 
 def csv_exports(
@@ -133,26 +153,49 @@ def csv_exports(
 ) -> tuple[Exports, DataFrame]:
     """The usable CSV exports among the named files, and the ``status`` of every named file."""
     _require_all(spark, paths)
-    names = _name_table(spark, paths)
-    lines = read_lines(spark, [path for path in paths if path.endswith(CSV_SUFFIX)])
-    layouts = materialize(csv_lines.usable_layouts(lines))
-    rows = csv_lines.typed_lines(lines, layouts, time_formats)
-    exports = Exports(layouts.select("file_name"), rows.withColumnRenamed("line_no", "row_no"))
-    return exports, csv_lines.file_statuses(names, layouts)
+    readable = [_visible(spark, path) for path in paths if path.endswith(CSV_SUFFIX)]
+    return _read_csv(_name_table(spark, paths), readable, time_formats)
+
+
+def _all_usable(exports: Exports, statuses: DataFrame) -> Exports:
+    if refused := statuses.where(F.col("status") != csv_lines.LOADED).first():
+        raise InvalidExportError(f"{refused.file_name} lacks a required column.")
+    return exports
+
+
+def _together(batches: Sequence[Exports]) -> Exports:
+    return Exports(
+        stack(*(batch.files for batch in batches)),
+        stack(*(batch.rows for batch in batches)),
+        lambda: stack(*(batch.cells() for batch in batches)),
+    )
 
 
 def named_exports(
-    spark: SparkSession, paths: Sequence[str], time_formats: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    time_formats: Sequence[str] = (),
+    csv_in_folders: bool = False,
 ) -> Exports:
-    """Any mix of folders, Parquet files and CSV files. One that cannot be loaded is an error."""
-    csv_paths = [path for path in paths if path.endswith(CSV_SUFFIX)]
-    others = [path for path in paths if not path.endswith(CSV_SUFFIX)]
+    """Any mix of folders, Parquet files and CSV files. One that cannot be loaded is an error.
+
+    A folder stands for its Parquet files, and with ``csv_in_folders`` for its CSV files too.
+    """
+    _require_all(spark, paths)
+
+    def holds(path: str, suffix: str) -> bool:
+        return files.is_folder(spark, path) and files.count(spark, path, f"*{suffix}") > 0
+
+    csv_files = [path for path in paths if path.endswith(CSV_SUFFIX)]
+    csv_folders = [path for path in paths if csv_in_folders and holds(path, CSV_SUFFIX)]
+    only_csv = csv_files + [path for path in csv_folders if not holds(path, PARQUET_SUFFIX)]
     batches = []
-    if others or not csv_paths:
+    if others := [path for path in paths if path not in only_csv]:
         batches.append(parquet_exports(spark, *others, time_formats=time_formats))
-    if csv_paths:
-        exports, statuses = csv_exports(spark, csv_paths, time_formats)
-        if refused := statuses.where(F.col("status") != csv_lines.LOADED).first():
-            raise InvalidExportError(f"{refused.file_name} lacks a required column.")
-        batches.append(exports)
-    return Exports(stack(*(b.files for b in batches)), stack(*(b.rows for b in batches)))
+    if csv_files:
+        batches.append(_all_usable(*csv_exports(spark, csv_files, time_formats)))
+    if csv_folders:
+        locations = [each for path in csv_folders for each in _with_hidden(spark, path, CSV_SUFFIX)]
+        names = list_files(spark, locations, CSV_SUFFIX).select("file_name")
+        batches.append(_all_usable(*_read_csv(names, locations, time_formats)))
+    return _together(batches)

@@ -1,27 +1,30 @@
 """Scanning Parquet exports whose columns differ in presence, order and type.
 
 One Spark scan copes with absent and reordered columns, but not with a column that is text in one
-file and a number in the next. So the executors read the footers first, and there is one scan per
-combination of types, however many files there are.
+file and a number in the next. So the executors read the footers first, and Spark scans the folder
+if no types clash. If some do, tasks decode the listed files a row group at a time. Either way the
+driver sees the distinct layouts, and never the list of files.
 """
 
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airlens.cluster import files
 from airlens.cluster.partitioning import cores
-from airlens.cluster.scratch import materialize
 from airlens.config import EXPORT_HEADERS, MEASURES
 from airlens.functions import cells, clock
 from airlens.functions.file_names import scanned_file_name
@@ -33,6 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARQUET_SUFFIX = ".parquet"
 
+# A text cell may not have fractions of a second, so a typed time that has is marked when spelled out.
+STORED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS 'stored'"
+
 # The kind of each known column that a file has: a Spark type, or "epoch <unit> <zone>". Times are
 # read as plain counts since 1970, as Spark rejects nanoseconds and forgets a writer's time zone.
 Kinds = dict[str, str]
@@ -68,27 +74,50 @@ def _kind(field: pa.Field, physical_type: str | None) -> str:
     return from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
 
 
-def _read_footer(url: str) -> Kinds:
+def _open(url: str) -> pyarrow.parquet.ParquetFile:
     system, path = pyarrow.fs.FileSystem.from_uri(quote(url, ":/@").replace("s3a://", "s3://", 1))
-    with pyarrow.parquet.ParquetFile(path, filesystem=system) as file:
+    return pyarrow.parquet.ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us")
+
+
+def _read_footer(url: str) -> tuple[str, int]:
+    """A file's signature, and its number of row groups."""
+    with _open(url) as file:
         fields = {field.name: field for field in file.schema_arrow}
         physical_types = {column.path: column.physical_type for column in file.schema}
-    return {
-        column: _kind(fields[header], physical_types.get(header))
-        for column, header in EXPORT_HEADERS.items()
-        if header in fields
-    }
+        kinds = {
+            column: _kind(fields[header], physical_types.get(header))
+            for column, header in EXPORT_HEADERS.items()
+            if header in fields
+        }
+        return json.dumps(kinds), file.num_row_groups
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        signatures = [json.dumps(_read_footer(url)) for url in batch["path"].to_pylist()]
-        yield batch.append_column("signature", pa.array(signatures, pa.string()))
-
-
-def _load(reader: DataFrameReader, locations: Sequence[str]) -> DataFrame:
+        signatures, row_groups = zip(*map(_read_footer, batch["path"].to_pylist()))
+        described = batch.append_column("signature", pa.array(signatures, pa.string()))
+        yield described.append_column("row_groups", pa.array(row_groups, pa.int32()))
+
+
+def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the listed row groups, in the types that Spark's own scan would give."""
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with _open(part["path"]) as file:
+            headers = [header for header in EXPORT_HEADERS.values() if header in file.schema.names]
+            done = sum(file.metadata.row_group(i).num_rows for i in range(part["row_group"]))
+            for rows in file.iter_batches(row_groups=[part["row_group"]], columns=headers):
+                columns = [pa.repeat(part["file_name"], len(rows)), np.arange(len(rows)) + done + 1]
+                columns += [
+                    rows[header] if header in headers else pa.nulls(len(rows))
+                    for header in EXPORT_HEADERS.values()
+                ]
+                yield pa.record_batch(columns, schema.names).cast(schema)
+                done += len(rows)
+
+
+def _load(reader: DataFrameReader, locations: Sequence[str], suffix: str) -> DataFrame:
     patterns = [files.literal(location) for location in locations]
-    return reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}").load(patterns)
+    return reader.option("pathGlobFilter", f"*{suffix}").load(patterns)
 
 
 def _wall_clock(kind: str, time_formats: Sequence[str]) -> Column:
@@ -102,12 +131,32 @@ def _wall_clock(kind: str, time_formats: Sequence[str]) -> Column:
             return cells.parse_timestamp("string(ts)", time_formats)
 
 
-def _read(spark: SparkSession, kinds: Kinds, locations: Sequence[str]) -> DataFrame:
-    schema = ", ".join(
-        f"`{EXPORT_HEADERS[column]}` {'bigint' if kind.startswith('epoch') else kind}"
-        for column, kind in kinds.items()
+def _stored_type(kind: str) -> str:
+    return "bigint" if kind.startswith("epoch") else kind
+
+
+def list_files(
+    spark: SparkSession, locations: Sequence[str], suffix: str = PARQUET_SUFFIX
+) -> DataFrame:
+    """``file_name``, ``path`` and ``length`` of the files in folders, or named one by one."""
+    found = _load(spark.read.format("binaryFile"), locations, suffix)
+    return found.select(scanned_file_name().alias("file_name"), "path", "length")
+
+
+def _read_listed(listing: DataFrame, kinds: Kinds, total_bytes: int) -> DataFrame:
+    columns = (f"{column} {_stored_type(kinds.get(column, 'double'))}" for column in EXPORT_HEADERS)
+    schema = StructType.fromDDL(f"file_name string, row_no long, {', '.join(columns)}")
+    return (
+        listing.where("row_groups > 0")
+        .selectExpr("file_name", "path", "explode(sequence(0, row_groups - 1)) AS row_group")
+        .repartition(max(cores(listing), total_bytes // _SPLIT_BYTES))
+        .mapInArrow(partial(_decode, to_arrow_schema(schema)), schema)
     )
-    return _load(spark.read.format("parquet").schema(schema), locations).select(
+
+
+def _read(spark: SparkSession, kinds: Kinds, locations: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"`{EXPORT_HEADERS[c]}` {_stored_type(kind)}" for c, kind in kinds.items())
+    return _load(spark.read.format("parquet").schema(schema), locations, PARQUET_SUFFIX).select(
         scanned_file_name().alias("file_name"),
         F.expr("_metadata.row_index + 1 AS row_no"),
         *(
@@ -126,23 +175,35 @@ def _typed(raw: DataFrame, kinds: Kinds, time_formats: Sequence[str], spread: bo
     return raw.withColumns({"ts": _wall_clock(kinds["ts"], time_formats), **doubles})
 
 
+def _as_text(raw: DataFrame, kinds: Kinds) -> DataFrame:
+    """Every cell as a text that reads back as its value, given ``STORED_TIME_FORMAT``."""
+    texts = {column: F.col(column).cast("string") for column in EXPORT_HEADERS}
+    if kinds["ts"].startswith(("epoch", "timestamp", "date")):
+        time = _wall_clock(kinds["ts"], ()).cast("string")
+        texts["ts"] = F.when(time.contains("."), F.concat(time, F.lit(" stored"))).otherwise(time)
+    return raw.withColumns(texts)
+
+
 class ParquetFiles:
-    """The Parquet files in folders, or named one by one.
+    """The Parquet files that ``found`` lists, which may be all those of some ``locations``.
 
-    ``listing`` has a row for each file. Only the distinct ``layouts`` among them are collected.
+    ``listing``, which ``keep`` stores, has a row for each file. Only the distinct ``layouts`` among
+    them are collected.
     """
 
-    def __init__(self, spark: SparkSession, locations: Sequence[str]):
-        found = _load(spark.read.format("binaryFile"), locations)
+    def __init__(
+        self,
+        found: DataFrame,
+        keep: Callable[[DataFrame], DataFrame],
+        locations: Sequence[str] = (),
+    ):
         self._locations = locations
-        self.listing = materialize(
-            found.select(scanned_file_name().alias("file_name"), "path", "length").mapInArrow(
-                _read_footers, "file_name string, path string, length long, signature string"
-            )
-        )
+        described = "file_name string, path string, length long, signature string, row_groups int"
+        self.listing = keep(found.mapInArrow(_read_footers, described))
         alike = self.listing.groupBy("signature")
         sizes = alike.agg(F.min("path"), F.max("length"), F.sum("length"))
         self.layouts = [Layout(*row) for row in sorted(sizes.collect())]
+        self._total_bytes = sum(layout.total_bytes for layout in self.layouts)
 
     def scan(self, time_formats: Sequence[str]) -> DataFrame:
         """``file_name``, ``row_no``, ``ts`` and the measures of all files, typed.
@@ -150,15 +211,21 @@ class ParquetFiles:
         If one task would be left to parse twice its share, the rows are shared out first.
         """
         largest_split = min(max(layout.largest_bytes for layout in self.layouts), _SPLIT_BYTES)
-        fair_share = sum(layout.total_bytes for layout in self.layouts) / cores(self.listing)
-        spread = largest_split > 2 * fair_share
-        groups, scans = self._compatible_groups(), []
+        spread = largest_split > 2 * self._total_bytes / cores(self.listing)
+        return stack(*(_typed(raw, kinds, time_formats, spread) for raw, kinds in self._scans()))
+
+    def cells(self) -> DataFrame:
+        """The same columns as text."""
+        return stack(*(_as_text(raw, kinds) for raw, kinds in self._scans()))
+
+    def _scans(self) -> Iterator[tuple[DataFrame, Kinds]]:
+        groups = self._compatible_groups()
         for kinds, signatures in groups:
-            # Listing a folder once is much quicker than looking up each of its files.
-            paths = self._paths_with(signatures) if len(groups) > 1 else self._locations
-            raw = _read(self.listing.sparkSession, kinds, paths)
-            scans.append(_typed(raw, kinds, time_formats, spread))
-        return stack(*scans)
+            if self._locations and len(groups) == 1:
+                yield _read(self.listing.sparkSession, kinds, self._locations), kinds
+            else:
+                own = self.listing.where(F.col("signature").isin(signatures))
+                yield _read_listed(own, kinds, self._total_bytes), kinds
 
     def _compatible_groups(self) -> list[tuple[Kinds, list[str]]]:
         """The layouts that one scan can read, as they give no column two different kinds."""
@@ -172,7 +239,3 @@ class ParquetFiles:
             else:
                 groups.append((layout.kinds, [layout.signature]))
         return groups
-
-    def _paths_with(self, signatures: list[str]) -> list[str]:
-        chosen = self.listing.where(F.col("signature").isin(signatures))
-        return [path for (path,) in chosen.select("path").collect()]

@@ -5,21 +5,28 @@ A table takes one writer at a time.
 
 import json
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlens.cluster import files
 from airlens.cluster.scratch import Scratch
-from airlens.operators.joins import broadcast_if_few
+from airlens.errors import BrokenStoreError
+from airlens.operators.joins import broadcast_if_few, stack
 
 _DESCRIPTION = "change.json"
 _RECEIPTS = "_applied"
 
 
+def _checksum(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which no order changes."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}"
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A table at ``path``, whose files are sorted by ``key``.
@@ -40,9 +47,33 @@ class ParquetTable:
         files.make_folder(self.spark, self.path)
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Files that are added later do not show in the result."""
-        return self._read(self.path)
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some partitions, in which case no other is even listed.
+
+        Files that are added later do not show in the result.
+        """
+        return self._load(self.spark.read.format("parquet"), self.schema, folders)
+
+    def folders_named(self, values: Iterable) -> list[str]:
+        """The folders that hold these values of the first partition column."""
+        return [f"{self.partition_by[0]}={value}" for value in values]
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that some rows belong in."""
+        partitions = rows.select(*self.partition_by).distinct()
+        return [name for (name,) in partitions.select(self._folder_name()).collect()]
+
+    def count_files(self, folders: Sequence[str]) -> int:
+        """The most files that any of these partitions has."""
+        return max((files.count(self.spark, self.path, f"{f}/*.parquet") for f in folders), default=0)
+
+    def data_files(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The ``length`` in bytes and the partition ``folder`` of each file."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = self._load(reader, StructType.fromDDL(files.LISTING_SCHEMA), folders)
+        depth = len(self.partition_by)
+        folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
+        return listing.select("length", folder.alias("folder"))
 
     def partition(self, value: int) -> "ParquetTable":
         """One value of the first partition column, as a table without that column."""
@@ -74,17 +105,24 @@ class ParquetTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows or replace those with the same key, rewriting only their partitions."""
         self.recover()
-        if not files.find(self.spark, self.path, f"{self.partition_by[0]}=*"):
+        if not files.count(self.spark, self.path, f"{self.partition_by[0]}=*"):
             self._overwrite_partitions(rows)
             return
-        receipt = files.WorkFolder(self.spark, files.join(self.path, _RECEIPTS))
         with Scratch(self.spark) as scratch:
             changes = scratch.materialize(rows.select(self.schema.names))
-            old = self._rows_in(self._folders_of(changes))
+            old = self.read(self.folders_of(changes))
             kept = old.join(broadcast_if_few(changes), list(self.key), "left_anti")
-            self._replace(kept.unionByName(changes), files.base_name(receipt.path), may_empty=[])
-        # With its stage gone, nothing asks for this receipt, and a stream would pile them up.
-        receipt.remove()
+            self._replace_unnamed(kept.unionByName(changes))
+
+    def merge_files(self, file_counts: dict[str, int]) -> None:
+        """Rewrite each partition folder in so many files, each with its own range of keys.
+
+        The old files go only once a copy is known to hold the same rows, and that copy stays until
+        the merged files are known to.
+        """
+        self.recover()
+        rows = self.read(list(file_counts))
+        self._replace_unnamed(rows, file_counts=file_counts, checksum=_checksum(rows))
 
     def rewrite_once(
         self, change: str, partitions: DataFrame, revise: Callable[[DataFrame], DataFrame]
@@ -96,21 +134,28 @@ class ParquetTable:
         self.recover()
         if files.exists(self.spark, self._receipt(change)):
             return
-        if folders := self._folders_of(partitions):
-            self._replace(revise(self._rows_in(folders)), change, may_empty=folders)
+        if folders := self.folders_of(partitions):
+            self._replace(revise(self.read(folders)), change, may_empty=folders)
 
     def recover(self) -> None:
         """Complete any change that an earlier run staged but did not finish."""
         for description in files.find(self.spark, self.path, f"_staged/*/{_DESCRIPTION}"):
             self._apply(description.removesuffix(_DESCRIPTION))
 
-    def _replace(self, rows: DataFrame, change: str, may_empty: list[str]) -> None:
+    def _replace_unnamed(self, rows: DataFrame, **details) -> None:
+        receipt = files.WorkFolder(self.spark, files.join(self.path, _RECEIPTS))
+        self._replace(rows, files.base_name(receipt.path), may_empty=[], **details)
+        # With its stage gone, nothing asks for this receipt, and a stream would pile them up.
+        receipt.remove()
+
+    def _replace(self, rows: DataFrame, change: str, may_empty: list[str], **details) -> None:
         """Overwriting a partition is not atomic, so the new rows are staged for ``recover``."""
         stage = files.WorkFolder(self.spark, files.join(self.path, "_staged"))
         staged_rows = files.join(stage.path, "rows")
         rows.to(self.schema).write.parquet(staged_rows)
-        filled = self._folders_of(self._read(staged_rows)) if may_empty else []
-        description = {"change": change, "emptied": sorted(set(may_empty) - set(filled))}
+        filled = self.folders_of(self._read(staged_rows)) if may_empty else []
+        description = {"change": change, "emptied": sorted(set(may_empty) - set(filled)), **details}
+        self._verify(self._read(staged_rows), description)
         files.create_text(self.spark, files.join(stage.path, _DESCRIPTION), json.dumps(description))
         self._apply(stage.path)
         stage.remove()
@@ -121,7 +166,11 @@ class ParquetTable:
         if files.exists(self.spark, receipt):
             return
         rows = self._read(files.join(stage, "rows"))
-        self._overwrite_partitions(rows)
+        if file_counts := description.get("file_counts"):
+            self._overwrite(self._arrange_in(rows, file_counts))
+            self._verify(self.read(list(file_counts)), description)
+        else:
+            self._overwrite_partitions(rows)
         for partition in description["emptied"]:
             nothing = rows.drop(*self.partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(files.join(self.path, partition))
@@ -134,9 +183,26 @@ class ParquetTable:
         return rows.to(self.schema).write.partitionBy(*self.partition_by)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(self.arrange(rows)).option("partitionOverwriteMode", "dynamic")
+        self._overwrite(self.arrange(rows))
+
+    def _overwrite(self, arranged: DataFrame) -> None:
+        writer = self._writer(arranged).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def _arrange_in(self, rows: DataFrame, file_counts: dict[str, int]) -> DataFrame:
+        single = [folder for folder, count in file_counts.items() if count == 1]
+        parts = [
+            rows.where(self._folder_name() == folder).repartitionByRange(count, *self.key)
+            for folder, count in file_counts.items()
+            if count > 1
+        ]
+        whole = rows.where(self._folder_name().isin(single)).repartition(*self.partition_by)
+        return stack(whole, *parts).sortWithinPartitions(*self.partition_by, *self.key)
+
+    def _verify(self, rows: DataFrame, description: dict) -> None:
+        if "checksum" in description and _checksum(rows) != description["checksum"]:
+            raise BrokenStoreError(f"Rewritten rows of {self.path} differ from the stored ones.")
+
     def _receipt(self, change: str) -> str:
         return files.join(self.path, _RECEIPTS, change)
 
@@ -144,9 +210,13 @@ class ParquetTable:
         parts = ", ".join(f"concat('{name}=', string({name}))" for name in self.partition_by)
         return F.expr(f"concat_ws('/', {parts})")
 
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        partitions = rows.select(*self.partition_by).distinct()
-        return [name for (name,) in partitions.select(self._folder_name()).collect()]
-
-    def _rows_in(self, folders: list[str]) -> DataFrame:
-        return self.read().where(self._folder_name().isin(folders))
+    def _load(
+        self, reader: DataFrameReader, schema: StructType, folders: Sequence[str] | None
+    ) -> DataFrame:
+        if folders is None:
+            return reader.schema(schema).load(files.literal(self.path))
+        paths = [files.join(self.path, folder) for folder in folders]
+        if present := [files.literal(path) for path in paths if files.exists(self.spark, path)]:
+            return reader.schema(schema).option("basePath", self.path).load(present)
+        nothing = self.spark.range(0).limit(0)
+        return nothing.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

@@ -2,11 +2,12 @@
 
 ::
 
-    store.json                                    marks the store and names its history
+    store.json                         marks the store and names its history
     stations/
-    measurements/load_id=<n>/month_start=<date>/  sorted by station and time
+    measurements/month_start=<date>/   sorted by station and time
     daily_summary/month_start=<date>/
-    load_reports/load_id=<n>/                     what each load did with each file
+    load_log/                          the months that each load touched
+    load_reports/load_id=<n>/          what each load did with each file
     insights.json/
 
 A store may continue a *history*: existing ``stations`` and ``measurements`` tables, which are read
@@ -14,6 +15,8 @@ where they lie and never written, so that adopting them copies nothing.
 """
 
 import json
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +29,12 @@ from airlens.operators.daily import daily_summary
 from airlens.operators.joins import stack
 from airlens.schemas import DATE, LONG, READING_KEY, SUMMARY_KEY, TEXT
 from airlens.sources import outputs
+from airlens.sources.load_log import INHERITED, Entry, LoadLog
 from airlens.sources.parquet_table import ParquetTable
 from airlens.sources.tables import StoredTables, TableFolder
 
 _MARKER = "store.json"
-
-# The load id of readings that were copied in when the store was created.
-_COPIED = 0
+_SUMMARISED = "_inherited_summarised"
 
 # Each stored reading also tells where it came from: the export row, the stream if any, the load.
 STORED_READINGS = schemas.struct(
@@ -52,17 +54,6 @@ LOAD_REPORTS = schemas.struct(
 )
 
 
-def summary_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The daily summary table of a store, or of any other folder."""
-    return ParquetTable(
-        spark,
-        files.join(folder, "daily_summary"),
-        schemas.struct(schemas.DAILY_SUMMARY, month_start=DATE),
-        partition_by=["month_start"],
-        key=SUMMARY_KEY,
-    )
-
-
 def by_month(rows: DataFrame, when: str) -> DataFrame:
     """Add the column that tables are partitioned by."""
     return rows.withColumn("month_start", clock.month_start(when))
@@ -81,13 +72,21 @@ class Store:
             spark,
             files.join(root, "measurements"),
             STORED_READINGS,
-            partition_by=["load_id", "month_start"],
+            partition_by=["month_start"],
             key=READING_KEY,
             clustered=True,
         )
         self.report_table = ParquetTable(
             spark, files.join(root, "load_reports"), LOAD_REPORTS, partition_by=["load_id"]
         )
+        self.log = LoadLog(spark, files.join(root, "load_log"))
+        self._summary_table = ParquetTable(
+            spark,
+            files.join(root, "daily_summary"),
+            schemas.struct(schemas.DAILY_SUMMARY, month_start=DATE),
+            partition_by=["month_start"],
+            key=SUMMARY_KEY,
+        )
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -101,6 +100,8 @@ class Store:
         if store.history:
             store.history.require("measurements")
         store._make_tables()
+        if not store.history:
+            store._mark_summarised()
         store._mark_complete()
         return store
 
@@ -109,17 +110,19 @@ class Store:
         """A new store with a copy of existing stations and readings, ids and times unchanged.
 
         Unlike a history, the copy is partitioned and sorted, so searches and loads read far less
-        of it. Copying a store also merges the small files that many loads leave behind. A copy
-        that was stopped cannot be opened, and is completed by making it again.
+        of it. From another store, summaries, insights and the record of loads are copied as they
+        are. A copy that was stopped cannot be opened, and is completed by making it again.
         """
         store = cls(tables.spark, root, history=None)
         stations, readings = tables.stations(), tables.measurements()
         store._make_tables()
         store.append_stations(stations.join(store.stations(), "station_id", "left_anti"))
         uncopied = by_month(readings.join(store.measurements(), READING_KEY, "left_anti"), "ts")
-        table = store.reading_table.partition(_COPIED)
+        table = store.reading_table
         unknown = {name: F.lit(None) for name in table.schema.names if name not in uncopied.columns}
         table.append(table.arrange(uncopied).withColumns(unknown))
+        if isinstance(tables, Store):
+            store._copy_results_of(tables)
         store._mark_complete()
         return store
 
@@ -138,23 +141,29 @@ class Store:
         added = self.station_table.read()
         return stack(added, self.history.stations()) if self.history else added
 
-    def measurements(self) -> DataFrame:
-        """One row per station and time. The history's readings have no origin and no load."""
-        added = self.reading_table.read()
+    def measurements(self, months: Collection[date | str] | None = None) -> DataFrame:
+        """One row per station and time. Inherited readings have no origin and no load.
+
+        Given the first dates of ``months``, only those of the store's own partitions are opened.
+        """
+        folders = None if months is None else self.reading_table.folders_named(months)
+        added = self.reading_table.read(folders)
         return stack(added, by_month(self.history.measurements(), "ts")) if self.history else added
 
     def summaries(self) -> ParquetTable:
         """The daily summary table. Inherited readings are summarised when it is first needed."""
-        table = summary_table(self.spark, self.root)
+        table = self._summary_table
         table.recover()
-        summarised = files.join(table.path, "_inherited_summarised")
-        inherits = self.history or _COPIED in self._load_ids()
-        if inherits and not files.exists(self.spark, summarised):
-            inherited = self.measurements().where(f"load_id IS NULL OR load_id = {_COPIED}")
+        if not files.exists(self.spark, files.join(table.path, _SUMMARISED)):
+            inherited = self.measurements().where("load_id IS NULL")
             table.upsert(by_month(daily_summary(inherited), "summary_date"))
-            files.create_text(self.spark, summarised, "")
+            self._mark_summarised()
         return table
 
+    def monthly_tables(self) -> list[ParquetTable]:
+        """The tables to whose months every load adds files."""
+        return [self.reading_table, self._summary_table]
+
     def daily_summary(self) -> DataFrame:
         """One row per station and date."""
         return self.summaries().read().drop("month_start")
@@ -174,28 +183,42 @@ class Store:
 
     def next_load_id(self) -> int:
         """A number above that of every load so far."""
-        return max(self._load_ids(), default=0) + 1
-
-    def readings_of_load(self, load_id: int) -> DataFrame:
-        """The readings that one load added."""
-        return self.reading_table.partition(load_id).read()
+        return self.log.last_begun() + 1
 
     def append_stations(self, stations: DataFrame) -> None:
         """Store stations whose names and ids are new."""
         self.station_table.append(stations)
 
-    def append_readings(self, readings: DataFrame, load_id: int, stream_id: str | None) -> None:
-        """Store readings whose keys are new, each with the time and an id above all stored ones.
-
-        The ids have gaps, which lets every task number its rows alone.
+    def append_readings(
+        self,
+        readings: DataFrame,
+        load_id: int,
+        months: Collection[date],
+        stream_id: str | None = None,
+        replacements: DataFrame | None = None,
+    ) -> DataFrame:
+        """Store readings of these ``months`` whose keys are new, and return them as stored.
+
+        Each gets the time, and an id above all stored ones. The ids have gaps, which lets every task
+        number its rows alone. ``replacements`` take the place of the stored readings with their keys.
         """
-        stamps = {
-            "measurement_id": F.monotonically_increasing_id() + self._largest_measurement_id() + 1,
+        table, floor = self.reading_table, self._largest_id_after(load_id - 1)
+        origin = {
             "inserted_at": F.localtimestamp(),
             "stream_id": F.lit(stream_id),
+            "load_id": F.lit(load_id),
         }
-        table = self.reading_table.partition(load_id)
-        table.append(table.arrange(by_month(readings, "ts")).withColumns(stamps))
+        self.log.begin(load_id)
+        new_id = F.monotonically_increasing_id() + floor + 1
+        arranged = table.arrange(by_month(readings, "ts"))
+        table.append(arranged.withColumns({**origin, "measurement_id": new_id}))
+        if replacements is not None:
+            table.upsert(by_month(replacements, "ts").withColumns(origin))
+        own = table.read(table.folders_named(months)).where(F.col("load_id") == load_id)
+        added = own.where(F.col("measurement_id") > floor)
+        largest = added.agg(F.max("measurement_id")).first()[0] or floor
+        self.log.finish(Entry(load_id, sorted(map(str, months)), largest))
+        return added
 
     def append_summaries(self, summaries: DataFrame) -> None:
         """Store the summaries of station-days that have none."""
@@ -213,27 +236,37 @@ class Store:
     def _make_tables(self) -> None:
         if self.exists(self.spark, self.root):
             raise AirlensError(f"There is a store at {self.root} already.")
-        for table in (self.station_table, self.reading_table, self.report_table):
+        for table in (self.station_table, self.report_table, *self.monthly_tables()):
             table.create()
-        summary_table(self.spark, self.root).create()
+
+    def _copy_results_of(self, source: "Store") -> None:
+        self._summary_table.upsert(source.summaries().read())
+        self._mark_summarised()
+        reports = source.report_table.read()
+        self.report_table.append(reports.exceptAll(self.report_table.read()))
+        self.write_insights(source.insights())
+        for load_id in range(self.next_load_id(), source.next_load_id()):
+            self.log.begin(load_id)
+
+    def _mark_summarised(self) -> None:
+        marker = files.join(self._summary_table.path, _SUMMARISED)
+        if not files.exists(self.spark, marker):
+            files.create_text(self.spark, marker, "")
 
     def _mark_complete(self) -> None:
+        self.log.finish(Entry(INHERITED))
         marker = json.dumps({"history": self.history and self.history.path})
         files.create_text(self.spark, files.join(self.root, _MARKER), marker)
 
-    def _load_ids(self) -> list[int]:
-        folders = files.find(self.spark, self.reading_table.path, "load_id=*")
-        return [int(folder.rpartition("=")[2]) for folder in folders]
-
-    def _largest_measurement_id(self) -> int:
-        """Ids rise from load to load, so only the first load has to scan the history."""
-        for load_id in sorted(self._load_ids(), reverse=True):
-            largest = self.readings_of_load(load_id).agg(F.max("measurement_id")).first()[0]
-            if largest is not None:
-                return largest
-        if not self.history:
-            return 0
-        return self.history.measurements().agg(F.max("measurement_id")).first()[0] or 0
+    def _largest_id_after(self, load_id: int) -> int:
+        """Only the first load, and one that follows a stopped load, have to scan for this."""
+        entry = self.log.entry(load_id)
+        if entry is None or entry.largest_id is None:
+            own_months = F.collect_set(F.when(F.col("load_id") == load_id, F.col("month_start")))
+            months, largest = self.measurements().agg(own_months, F.max("measurement_id")).first()
+            entry = Entry(load_id, sorted(map(str, months)), largest or 0)
+            self.log.finish(entry)
+        return entry.largest_id
 
 
 def open_tables(spark: SparkSession, path: str) -> StoredTables:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens import schemas
 from airlens.cluster import files
 from airlens.errors import MissingDataError
+from airlens.operators.daily import daily_summary
 
 TABLE_SCHEMAS = {
     "stations": schemas.STATIONS,
@@ -28,6 +29,8 @@ class StoredTables(Protocol):
 
     def measurements(self) -> DataFrame: ...
 
+    def daily_summary(self) -> DataFrame: ...
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -61,6 +64,10 @@ class TableFolder:
         """One row per station and time."""
         return self.read("measurements")
 
+    def daily_summary(self) -> DataFrame:
+        """One row per station and date. Unlike a store, a folder works it out from the readings."""
+        return daily_summary(self.measurements())
+
     def station_registry(self) -> DataFrame:
         """The station name under which each known site is stored."""
         return self.read("station_registry")

@@ -1,18 +1,24 @@
 """Alerts for the station-hours in which a regulated pollutant's mean is above its limit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens import schemas
 from airlens.cluster import files
+from airlens.cluster.scratch import Scratch
 from airlens.config import LIMITS
 from airlens.functions import clock, exact
+from airlens.functions.bands import first_match
+from airlens.operators.loading import Footprint
 from airlens.operators.pollutants import limit_of
 from airlens.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME
 from airlens.sources.parquet_table import ParquetTable
-from airlens.sources.store import by_month
+from airlens.sources.store import Store
 from airlens.sources.tables import StoredTables
+from airlens.streaming.following import Refresh
 from airlens.streaming.runner import Batch, start
 
 ALERT_KEY = ["station_id", "hour_start", "pollutant"]
@@ -27,13 +33,13 @@ ALERTS = schemas.struct(
     max_value=DOUBLE,
     readings=LONG,
     active=BOOLEAN,
-    month_start=DATE,
+    day=DATE,
 )
 
 
 def alert_table(spark: SparkSession, folder: str) -> ParquetTable:
     """Every hour with a reading above a limit. Its alert is ``active`` while the mean is too."""
-    return ParquetTable(spark, files.join(folder, "alerts"), ALERTS, ["month_start"], ALERT_KEY)
+    return ParquetTable(spark, files.join(folder, "alerts"), ALERTS, ["day"], ALERT_KEY)
 
 
 def hourly_verdicts(readings: DataFrame) -> DataFrame:
@@ -62,6 +68,11 @@ def hourly_verdicts(readings: DataFrame) -> DataFrame:
     ).withColumn("active", F.expr("mean_value > limit_value"))
 
 
+def _as_stored(verdicts: DataFrame, tables: StoredTables) -> DataFrame:
+    names = tables.stations().select("station_id", "station_name")
+    return verdicts.join(names, "station_id", "left").withColumn("day", F.to_date("hour_start"))
+
+
 def keep_alerts(
     readings: DataFrame,
     folder: str,
@@ -74,12 +85,70 @@ def keep_alerts(
     table = alert_table(readings.sparkSession, folder).create()
 
     def record(batch: Batch) -> None:
-        names = tables.stations().select("station_id", "station_name")
-        table.upsert(by_month(batch.rows.join(names, "station_id", "left"), "hour_start"))
+        table.upsert(_as_stored(batch.rows, tables))
 
     return start(hourly_verdicts(readings), "update", record, checkpoint, every)
 
 
+def refresh_alerts(readings: DataFrame, folder: str, *, tables: StoredTables) -> None:
+    """Judge some station-days anew, from all their readings.
+
+    If an hour's only high reading has been replaced, its alert is withdrawn and keeps its figures.
+    """
+    table = alert_table(readings.sparkSession, folder).create()
+    table.recover()
+    with Scratch(readings.sparkSession) as scratch:
+        days = readings.select("station_id", F.to_date("ts").alias("day")).distinct()
+        days = scratch.materialize(days)
+        verdicts = scratch.materialize(_as_stored(hourly_verdicts(readings), tables))
+        before = table.read(table.folders_of(days)).join(days, days.columns, "left_semi")
+        gone = before.where("active").join(verdicts, ALERT_KEY, "left_anti")
+        changed = verdicts.select(before.columns).exceptAll(before)
+        table.upsert(changed.unionByName(gone.withColumn("active", F.lit(False))))
+
+
+def alerts_of_store(store: Store, folder: str) -> Refresh:
+    """Raise the alerts of all that a store holds, once, and return how to keep them current."""
+    refresh = partial(refresh_alerts, folder=folder, tables=store)
+    started = files.join(alert_table(store.spark, folder).path, "_started")
+    if not files.exists(store.spark, started):
+        refresh(store.measurements())
+        files.create_text(store.spark, started, "")
+    return refresh
+
+
+def alert_changes(store: Store, folder: str, first_load: int = 1) -> DataFrame:
+    """The alerts that the loads from ``first_load`` on have raised, updated or withdrawn.
+
+    One row per station, hour and pollutant that gained a value, with its mean before and now.
+    """
+    is_new = F.expr(f"coalesce(load_id >= {first_load}, false)")
+    touched = Footprint.of(store.reading_table.read().where(is_new))
+    stored = touched.narrow(store.measurements(touched.months))
+    earlier = stored.withColumns({name: F.when(~is_new, F.col(name)) for name in LIMITS})
+    hours = earlier.groupBy("station_id", clock.hour_start("ts").alias("hour_start")).agg(
+        *(exact.tally(name).alias(name) for name in LIMITS)
+    )
+    table = alert_table(store.spark, folder)
+    compared = (
+        table.read(table.folders_of(touched.days.withColumnRenamed("summary_date", "day")))
+        .join(hours.unpivot(ALERT_KEY[:2], list(LIMITS), "pollutant", "earlier"), ALERT_KEY)
+        .where("readings > earlier.n")
+        .withColumn("previous_mean", exact.mean("earlier"))
+    )
+    stood = "previous_mean > limit_value"
+    outcome = first_match({"updated": f"active AND {stood}", "raised": "active", "withdrawn": stood})
+    return compared.select(
+        "station_name",
+        "hour_start",
+        "pollutant",
+        outcome.alias("outcome"),
+        "previous_mean",
+        "mean_value",
+        "readings",
+    ).dropna(subset="outcome")
+
+
 def read_active_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that stand."""
-    return alert_table(spark, folder).read().where("active").drop("active", "month_start")
+    return alert_table(spark, folder).read().where("active").drop("active", "day")

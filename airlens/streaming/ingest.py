@@ -1,23 +1,36 @@
-"""Loading export rows as they land.
+"""Loading exports as they land, as files in a raw folder or as rows of a table.
 
 The store itself is the record of what has been seen, so no repeat is too old to be recognised, and
 a batch that comes again after a stop adds nothing.
 """
 
+from uuid import NAMESPACE_URL, uuid5
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens.cluster import files
 from airlens.cluster.partitioning import cores
+from airlens.cluster.scratch import Scratch
 from airlens.config import DEFAULT_NETWORK, Network
+from airlens.errors import MissingDataError
+from airlens.functions.file_names import scanned_file_name
 from airlens.operators.loading import first_readings
+from airlens.plans.compaction import tidy_months
 from airlens.plans.load import Load, begin_load
 from airlens.schemas import READING_KEY
-from airlens.sources import outputs
-from airlens.sources.exports import Exports, landed_exports
+from airlens.sources.exports import (
+    Exports,
+    hidden_exports,
+    landed_exports,
+    listed_exports,
+    parquet_exports,
+)
+from airlens.sources.parquet_layouts import PARQUET_SUFFIX
 from airlens.sources.store import Store
-from airlens.streaming.runner import Batch, start
+from airlens.streaming.following import Refresh
+from airlens.streaming.runner import ANY_AGE, BATCH_BYTES, Batch, start
 
 _AUDIT_TABLE = "stream_audit"
 
@@ -25,39 +38,49 @@ _AUDIT_TABLE = "stream_audit"
 def overtaking_readings(incoming: DataFrame, streamed: DataFrame) -> DataFrame:
     """Incoming rows that precede, by file and row, the ones that the stream stored for their keys.
 
-    Each takes over the id, and the place in the table, of the reading that it replaces.
+    Each takes over the id of the reading that it replaces.
     """
     held = streamed.select(
         *READING_KEY,
         F.struct("file_name", "row_no").alias("held_by"),
         "measurement_id",
-        "stream_id",
-        "load_id",
-        "month_start",
     )
     return (
         first_readings(incoming)
         .join(held, READING_KEY)
         .where("struct(file_name, row_no) < held_by")
-        .withColumn("inserted_at", F.localtimestamp())
         .drop("held_by")
     )
 
 
-def _exports_of(batch: Batch, network: Network) -> Exports:
+def _landed(rows: DataFrame, network: Network) -> Exports:
     """A batch is often a single small file, so its rows are shared out before they are parsed."""
-    rows = batch.rows
     if rows.rdd.getNumPartitions() <= cores(rows) / 2:
         rows = rows.repartition(cores(rows))
-    names = batch.rows.select("file_name").distinct()
-    return Exports(names, landed_exports(rows, network.time_formats).rows)
+    return landed_exports(rows, network.time_formats)
 
 
-def _replace_overtaken(load: Load, stream_id: str) -> None:
+def _replacements(load: Load, stream_id: str) -> DataFrame | None:
     streamed = load.stored_nearby().where(F.col("stream_id") == stream_id)
     replacements = load.scratch.materialize(overtaking_readings(load.readings, streamed))
-    if not replacements.isEmpty():
-        load.store.reading_table.upsert(replacements)
+    return None if replacements.isEmpty() else replacements
+
+
+def _audit_path(store: Store, batch_name: str) -> str:
+    return files.join(store.root, _AUDIT_TABLE, f"batch={batch_name}")
+
+
+def _store_batch(
+    load: Load, stream_id: str, name: str, summarise: bool, refresh: Refresh | None
+) -> None:
+    """The audit is written last, so it also tells that the batch is complete."""
+    load.append_readings(stream_id, _replacements(load, stream_id) if load.id > 1 else None)
+    if summarise:
+        load.refresh_summaries()
+    if refresh:
+        refresh(load.stored_nearby())
+    tidy_months(load.store, load.footprint.months)
+    load.audit().write.mode("overwrite").parquet(_audit_path(load.store, name))
 
 
 def keep_loading(
@@ -68,26 +91,72 @@ def keep_loading(
     every: str | None = None,
     network: Network = DEFAULT_NETWORK,
     refresh_summaries: bool = False,
+    refresh: Refresh | None = None,
 ) -> StreamingQuery:
     """Register new stations and store new readings, batch by batch, with an audit of each batch.
 
     Among repeats the first by file name and row wins, as in a batch load, even if it lands later:
     it then replaces the reading that this stream stored. No other stored reading ever changes.
+
+    A batch opens only its own months, and merges their files once they are many, so it costs the same
+    however many came before. ``refresh`` then gets the stored readings of the days that it touched.
     """
 
     def load_batch(batch: Batch) -> None:
-        with begin_load(store, _exports_of(batch, network), registry, network) as load:
-            if batch.number > 0:
-                _replace_overtaken(load, batch.stream_id)
-            load.append_readings(batch.stream_id)
-            if refresh_summaries:
-                load.refresh_summaries()
-            audits = files.join(store.root, _AUDIT_TABLE)
-            outputs.write_table(load.audit(), audits, f"batch={batch.name}")
+        with begin_load(store, _landed(batch.rows, network), registry, network) as load:
+            _store_batch(load, batch.stream_id, batch.name, refresh_summaries, refresh)
 
     return start(export_rows, "append", load_batch, checkpoint, every)
 
 
+def watch_folder(
+    raw_folder: str,
+    store: Store,
+    registry: DataFrame,
+    checkpoint: str,
+    every: str | None = None,
+    network: Network = DEFAULT_NETWORK,
+    refresh_summaries: bool = False,
+    refresh: Refresh | None = None,
+) -> StreamingQuery:
+    """``keep_loading`` for the Parquet exports that land in a raw folder.
+
+    Each is read under its own export headers and types, as a load reads it. A file must land whole,
+    by a rename. Spark's streams do not see a name that starts with a dot or an underscore, so such an
+    export is loaded when the stream starts or with the next batch.
+    """
+    spark = store.spark
+    if not files.is_folder(spark, raw_folder):
+        raise MissingDataError(f"There is no folder to watch at {raw_folder}.")
+    watcher_id = str(uuid5(NAMESPACE_URL, files.absolute(spark, raw_folder)))
+
+    def store_exports(exports: Exports, name: str) -> None:
+        with begin_load(store, exports, registry, network) as load:
+            _store_batch(load, watcher_id, name, refresh_summaries, refresh)
+
+    def load_hidden() -> None:
+        for path in hidden_exports(spark, raw_folder):
+            name = str(uuid5(NAMESPACE_URL, path))
+            if not files.exists(spark, files.join(_audit_path(store, name), "_SUCCESS")):
+                store_exports(parquet_exports(spark, path, time_formats=network.time_formats), name)
+
+    def load_batch(batch: Batch) -> None:
+        load_hidden()
+        with Scratch(spark) as scratch:
+            exports = listed_exports(batch.rows, scratch.materialize, network.time_formats)
+            store_exports(exports, batch.name)
+
+    load_hidden()
+    landing = (
+        spark.readStream.format("binaryFile")
+        .schema(files.LISTING_SCHEMA)
+        .options(pathGlobFilter=f"*{PARQUET_SUFFIX}", maxBytesPerTrigger=BATCH_BYTES, **ANY_AGE)
+        .load(files.literal(raw_folder))
+        .select(scanned_file_name().alias("file_name"), "path", "length")
+    )
+    return start(landing, "append", load_batch, checkpoint, every)
+
+
 def read_audit(store: Store) -> DataFrame:
     """Per streamed ``batch`` and file: its rows, and how many were dropped for their timestamp."""
     return store.spark.read.parquet(files.literal(files.join(store.root, _AUDIT_TABLE)))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens.cluster import files
-from airlens.cluster.partitioning import cores
 from airlens.sources.tables import TABLE_SCHEMAS, TableFolder
 
 # State is never dropped, so unless the session says otherwise it is kept on disk, off the heap,
@@ -20,6 +19,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default, a file that lands with a week-old modification time would be ignored.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+BATCH_BYTES = 64 * 1024**3
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -35,11 +39,10 @@ class Batch:
         return f"{self.stream_id}-{self.number}"
 
 
-def read_stream(tables: TableFolder, table: str, batch_bytes: int = 64 * 1024**3) -> DataFrame:
+def read_stream(tables: TableFolder, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table's files as they land, under its declared schema. A backlog is cut into batches."""
     spark, location = tables.spark, tables.require(table)
-    # By default, a file that lands with a week-old modification time would be ignored.
-    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    options = {"maxBytesPerTrigger": batch_bytes, **ANY_AGE}
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
     if files.is_folder(spark, location):
         return reader.parquet(files.literal(location))
@@ -64,9 +67,6 @@ def start(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if output_mode == "update":
-            # Stateful batches run without adaptive execution, and would write many tiny files.
-            batch = batch.coalesce(cores(batch))
         write(Batch(batch, stream_id, number))
 
     writer = (

@@ -24,6 +24,8 @@ from airlens.streaming.runner import Batch, start
 
 LONGEST_PAUSE = timedelta(hours=1)
 
+STATION_BUCKETS = 16
+
 SPELLS = schemas.struct(
     station_id=LONG,
     spell_start=TIME,
@@ -31,14 +33,20 @@ SPELLS = schemas.struct(
     pm25=schemas.struct(n=LONG, milli=LONG, pico=DOUBLE),
     peak_pm25=DOUBLE,
     month_start=DATE,
+    station_bucket=LONG,
 )
 
 
 def spell_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The spells, partitioned by the month in which they end."""
-    return ParquetTable(
-        spark, files.join(folder, "spells"), SPELLS, ["month_start"], ["station_id", "spell_start"]
-    )
+    """The spells, partitioned by the month in which they end and by a bucket of stations."""
+    partitions, key = ["month_start", "station_bucket"], ["station_id", "spell_start"]
+    return ParquetTable(spark, files.join(folder, "spells"), SPELLS, partitions, key)
+
+
+def placed(spells: DataFrame) -> DataFrame:
+    """Add the columns that the table is partitioned by."""
+    bucket = F.pmod(F.xxhash64("station_id"), F.lit(STATION_BUCKETS))
+    return by_month(spells, "spell_end").withColumn("station_bucket", bucket)
 
 
 def hourly_pieces(readings: DataFrame) -> DataFrame:
@@ -75,35 +83,42 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def months_in_reach(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``month_start`` of the pieces, and of every stored spell that they may join."""
-    spans = (
-        by_month(pieces, "spell_end")
-        .groupBy("station_id", "month_start")
-        .agg(F.min("spell_start").alias("first_ts"), F.max("spell_end").alias("last_ts"))
+def spells_in_reach(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored spells that the pieces may join. Earlier months and other buckets are not read."""
+    reach = F.unix_date(F.to_date(F.col("spell_start") - clock.interval(LONGEST_PAUSE)))
+    first_day, buckets = pieces.agg(F.min(reach), F.collect_set("station_bucket")).first()
+    first_month = F.trunc(F.date_from_unix_date(F.lit(first_day).cast("int")), "month")
+    candidates = stored.where(
+        (F.col("month_start") >= first_month) & F.col("station_bucket").isin(buckets)
+    )
+    spans = pieces.groupBy(F.col("station_id").alias("of_station"), "month_start").agg(
+        F.min("spell_start").alias("first_ts"), F.max("spell_end").alias("last_ts")
     )
-    near = stored.join(spans.drop("month_start"), "station_id").where(
-        clock.within("spell_end", "first_ts", LONGEST_PAUSE)
+    near = (
+        (F.col("station_id") == F.col("of_station"))
+        & clock.within("spell_end", "first_ts", LONGEST_PAUSE)
         & clock.within("last_ts", "spell_start", LONGEST_PAUSE)
     )
-    return stack(spans, near).select("month_start")
+    return candidates.join(spans.drop("month_start"), near, "left_semi")
 
 
 def keep_spells(
     readings: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch, exactly once, into the months of the table that it can change."""
+    """Merge each batch, exactly once, into the partitions of the table that it can change."""
     spark = readings.sparkSession
     table = spell_table(spark, folder).create()
     table.recover()
 
     def absorb(batch: Batch) -> None:
         with Scratch(spark) as scratch:
-            pieces = scratch.materialize(hourly_pieces(batch.rows))
+            pieces = scratch.materialize(placed(hourly_pieces(batch.rows)))
+            near = scratch.materialize(spells_in_reach(pieces, table.read()))
+            merged = placed(merge_pieces(stack(near, pieces)))
             table.rewrite_once(
                 batch.name,
-                months_in_reach(pieces, table.read()),
-                lambda stored: by_month(merge_pieces(stack(stored, pieces)), "spell_end"),
+                stack(near, pieces),
+                lambda stored: stack(stored.join(near, list(table.key), "left_anti"), merged),
             )
 
     high = readings.select("station_id", "ts", "pm25").where(F.col("pm25") > LIMITS["pm25"])

@@ -6,26 +6,41 @@ for the summary, and one per date or hour of day for the insights.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from airlens import schemas
+from airlens.cluster import files
 from airlens.operators.daily import daily_summary
 from airlens.operators.insights import insight_cells, insights_from_cells
 from airlens.sources import outputs
-from airlens.sources.store import by_month, summary_table
+from airlens.sources.parquet_table import ParquetTable
 from airlens.streaming.runner import Batch, start
 
 
+def live_summary_table(spark: SparkSession, folder: str) -> ParquetTable:
+    """The daily summary by date, so that a batch rewrites only the dates that it changes."""
+    fields = sorted(schemas.DAILY_SUMMARY, key=lambda field: field.name == "summary_date")
+    path = files.join(folder, "live_summary")
+    return ParquetTable(spark, path, StructType(fields), ["summary_date"], schemas.SUMMARY_KEY)
+
+
 def keep_daily_summary(
     readings: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the days that each batch changes into the folder's summary table."""
-    table = summary_table(readings.sparkSession, folder).create()
-    changed_days = by_month(daily_summary(readings), "summary_date")
+    table = live_summary_table(readings.sparkSession, folder).create()
+    changed_days = daily_summary(readings)
     return start(changed_days, "update", lambda batch: table.upsert(batch.rows), checkpoint, every)
 
 
+def refresh_daily_summary(readings: DataFrame, folder: str) -> None:
+    """Summarise some station-days anew, from all their readings."""
+    live_summary_table(readings.sparkSession, folder).create().upsert(daily_summary(readings))
+
+
 def read_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The summary table that ``keep_daily_summary`` keeps."""
-    return summary_table(spark, folder).read().drop("month_start")
+    """The live summary table."""
+    return live_summary_table(spark, folder).read().select(schemas.DAILY_SUMMARY.names)
 
 
 def keep_insights(

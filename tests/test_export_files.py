@@ -1,5 +1,7 @@
 """Reading exports from files."""
 
+import csv
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -9,8 +11,9 @@ import pytest
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
 from airlens.plans.inspection import profile_files
-from airlens.sources.exports import named_exports, parquet_exports, read_lines
-from tests.helpers import assert_same_rows, at, rows_of, sorted_rows, write_export
+from airlens.sources.csv_records import read_records
+from airlens.sources.exports import named_exports, parquet_exports
+from tests.helpers import at, rows_of, sorted_rows, write_export
 
 NOON = "2025-03-01 12:00"
 CSV_HEADER = ",".join(EXPORT_HEADERS[column] for column in REQUIRED_COLUMNS)
@@ -116,7 +119,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     for path in paths:
         path.write_text("".join(f"{number}\r\n" for number in range(1, 601)))
     expected = [(path.name, number, str(number)) for path in paths for number in range(1, 601)]
-    assert sorted_rows(read_lines(spark, [str(path) for path in paths])) == expected
+    assert sorted_rows(read_records(spark, [str(path) for path in paths])) == expected
 
 
 def test_profiling_takes_both_formats(spark, tmp_path):
@@ -137,3 +140,41 @@ def test_profiles_are_exact_for_constants_and_finite_for_huge_values(spark, tmp_
     assert (figures["nox"].mean_value, figures["nox"].p50) == (0, 0)
     assert figures["nox"].p75 == pytest.approx(0.85e308)
     assert (figures["sr"].mean_value, figures["sr"].std_value) == (2, pytest.approx(1e16))
+
+
+@pytest.mark.parametrize("block_bytes", ["64", "1000000"])
+def test_quoted_line_breaks_stay_in_their_cells_across_blocks(spark, tmp_path, settings, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    chance, path = random.Random(1), tmp_path / "a.csv"
+    cells = ["", "7", '5" hose', '"a,b"', '"say ""hi"""', '"two\nlines"', '"\n"",\n,""\n"', '"x,\n"']
+    records = [",".join(chance.choices(cells, k=3)) for _ in range(80)] + ['"' + "long\n" * 50 + '"']
+    path.write_text("\n".join(records) + "\n")
+    with path.open() as text:
+        assert len(list(csv.reader(text))) == len(records)
+    found = sorted_rows(read_records(spark, [str(path)]), "line_no", "line_text")
+    assert found == list(enumerate(records, start=1))
+
+
+def test_a_remark_of_two_lines_does_not_cut_off_the_measures(spark, tmp_path):
+    path, header = tmp_path / "a.csv", CSV_HEADER.replace(",", ",Remarks,", 1)
+    path.write_text(f'{header}\n{NOON},"door\nopen",5\n', encoding="utf-8")
+    assert rows_of(named_exports(spark, [str(path)]).rows, "row_no", "pm25") == [(1, 5)]
+    path.write_text(f'{header}\n{NOON},"door open,5\n{NOON},,6\n', encoding="utf-8")
+    with pytest.raises(InvalidExportError, match="a.csv ends inside a quoted cell"):
+        named_exports(spark, [str(path)])
+
+
+def test_a_colon_in_a_file_name_is_refused_with_the_remedy(spark, tmp_path):
+    path = write_export(tmp_path / "site_1_12:00.parquet", ts=[NOON])
+    for location in (path, str(tmp_path)):
+        with pytest.raises(InvalidExportError, match="12:00.parquet. Rename it"):
+            named_exports(spark, [location])
+
+
+def test_files_of_clashing_types_are_read_by_row_group_without_listing_them(spark, tmp_path):
+    for name, values in {"a": [1.0, 2.0, 3.0], "b": ["4", "5", "6"]}.items():
+        path = write_export(tmp_path / f"{name}.parquet", ts=[NOON] * 3, pm25=values)
+        pq.write_table(pq.read_table(path), path, row_group_size=2)
+    rows = parquet_exports(spark, str(tmp_path)).rows
+    assert not any(str(tmp_path) in url for url in rows.inputFiles())
+    assert sorted_rows(rows, "pm25", "row_no") == [(1, 1), (2, 2), (3, 3), (4, 1), (5, 2), (6, 3)]

@@ -194,7 +194,7 @@ def test_a_busy_month_is_stored_in_even_files_that_do_not_overlap(spark, tmp_pat
     rows = series(1, "2025-01-01", [1] * 2000) + series(2, "2025-01-01", [2] * 400)
     incoming = frame(spark, rows).selectExpr("*", "'a' AS file_name", "1L AS row_no").repartition(3)
     store = Store.create(spark, str(tmp_path))
-    store.append_readings(incoming, store.next_load_id(), None)
+    store.append_readings(incoming, store.next_load_id(), [date(2025, 1, 1)])
     ranges = store.measurements().groupBy("_metadata.file_name").agg(
         F.min(F.struct("station_id", "ts")), F.max(F.struct("station_id", "ts")), F.count("*")
     )
@@ -213,5 +213,7 @@ def test_a_stopped_copy_of_a_store_is_completed_with_its_origins(
     assert not Store.exists(spark, root)
 
     copy = Store.copy_of(store, root)
-    assert_same_rows(copy.measurements().drop("load_id"), store.measurements().drop("load_id"))
-    assert_same_rows(copy.stations(), store.stations())
+    for table in (Store.measurements, Store.stations, Store.daily_summary, Store.insights):
+        assert_same_rows(table(copy), table(store))
+    assert_same_rows(copy.report_table.read(), store.report_table.read())
+    assert copy.next_load_id() == store.next_load_id()

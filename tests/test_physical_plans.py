@@ -6,14 +6,15 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from airlens.operators import loading, search
+from airlens.operators import loading, search, search_batch
 from airlens.operators.daily import daily_summary
 from airlens.queries import analyses, exports, network, quality, reports
 from airlens.queries import search as search_queries
 from airlens.schemas import READING_KEY
 from airlens.sources.store import Store
 from airlens.sources.tables import TableFolder
-from tests.helpers import assert_same_rows, frame, reading
+from airlens.streaming import spells
+from tests.helpers import assert_same_rows, frame, reading, rows_of
 
 
 @pytest.fixture
@@ -121,6 +122,39 @@ def test_a_load_thins_both_sides_before_it_shuffles(spark, store, explain, monke
     assert_same_rows(unbroadcast, new)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analyses.top_exceedance_days,
+        analyses.category_share,
+        reports.station_month_matrix,
+        network.dominant_pollutant_share,
+    ],
+)
+def test_day_level_reports_of_a_store_scan_no_readings(spark, store, query):
+    scanned = " ".join(query(spark, store.root).inputFiles())
+    assert "/daily_summary/" in scanned and "/measurements/" not in scanned
+
+
+def test_new_pieces_look_only_at_later_spells_of_their_own_bucket(spark, tmp_path, explain):
+    table = spells.spell_table(spark, str(tmp_path))
+    pieces = spells.placed(spells.hourly_pieces(frame(spark, [reading(1, "2025-03-05 10:00", 70)])))
+    table.append(pieces)
+    plan = explain(spells.spells_in_reach(pieces, table.read()))
+    assert re.search(r"PartitionFilters: \[.*month_start#\d+ >= 2025-03-01.*station_bucket#\w+ = ", plan)
+
+
+@pytest.mark.parametrize("answer", [search_batch.request_statistics, search_batch.request_p95])
+def test_one_small_search_reduces_only_its_own_readings(spark, store, monkeypatch, answer):
+    day, written = date(2024, 3, 10), []
+    asked = {"station_name": "Mill Lane", "date_from": day, "date_to": day, "pollutant": "pm25"}
+    monkeypatch.setattr(search_batch, "materialize", lambda rows: written.append(rows) or rows)
+    requests = frame(spark, [{"request_id": 1, **asked}], "search_requests")
+    (result,) = answer(requests, store.measurements(), store.stations()).collect()
+    periods = rows_of(written[-1], "pollutant", "figures.n")
+    assert result.records > 0 and len(periods) <= 4 and set(periods) == {("pm25", result.records)}
+
+
 def test_generated_methods_are_short_enough_to_be_compiled(spark, awkward_dir, explain, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     for result in (

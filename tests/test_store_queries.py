@@ -1,5 +1,7 @@
 """The ready-made queries answer the same on a store as on the tables that it was copied from."""
 
+import shutil
+
 import pytest
 
 from airlens.queries import analyses, network, quality, reports, search
@@ -12,6 +14,7 @@ from tests.helpers import assert_same_rows, run_sql
 @pytest.fixture(scope="module")
 def store_dir(spark, tmp_path_factory, awkward_dir) -> str:
     root = str(tmp_path_factory.mktemp("store"))
+    shutil.copy(f"{awkward_dir}/search_requests.parquet", root)
     return Store.copy_of(TableFolder(spark, awkward_dir), root).root
 
 
@@ -20,7 +23,9 @@ def store_dir(spark, tmp_path_factory, awkward_dir) -> str:
     [
         analyses.analysis_report_pack,
         reports.station_monthly_trend,
+        reports.station_month_matrix,
         search.resample_daily,
+        search.search_request_statistics,
         quality.store_integrity,
         network.year_over_year_change,
     ],

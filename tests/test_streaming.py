@@ -136,6 +136,19 @@ def test_a_late_reading_finds_a_spell_that_ends_months_later(spark, tmp_path):
     for rows in ([*long_spell, reading(1, "2025-06-01", 70)], [reading(1, "2025-01-31 22:00", 70)]):
         landing.add(arrow_table("measurements", rows))
         spells.keep_spells(landing.stream(), landing.output, landing.checkpoint).awaitTermination()
-        files_of_june.append(sorted(june.iterdir()))
+        files_of_june.append(sorted(june.rglob("*.parquet")))
     assert sorted(rows_of(spells.read_spells(spark, landing.output), "readings")) == [(1,), (701,)]
     assert files_of_june[0] == files_of_june[1]
+
+
+@pytest.mark.parametrize("keep", [summaries.keep_daily_summary, alerts.keep_alerts, spells.keep_spells])
+def test_one_late_reading_rewrites_one_file_of_its_month(spark, tmp_path, empty_dir, keep):
+    landing, written = Landing(spark, tmp_path, "measurements"), []
+    options = {"tables": TableFolder(spark, empty_dir)} if keep is alerts.keep_alerts else {}
+    month = [reading(i, f"2025-03-0{i} 10:00", 70) for i in range(1, 7)]
+    for rows in (month, [reading(1, "2025-03-01 10:15", 90)]):
+        landing.add(arrow_table("measurements", rows))
+        keep(landing.stream(), landing.output, landing.checkpoint, **options).awaitTermination()
+        written.append(set(Path(landing.output).rglob("*.parquet")))
+    before, after = written
+    assert len(before) > 3 and len(before - after) == len(after - before) == 1
