@@ -1,12 +1,18 @@
 """Training examples from dialogues of any number of people, one from each speaker's side."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import materialize
-from airlens.llm.frames import workspace
+from airlens.llm.frames import Columns, add_columns, readable, unwrap, workspace, wrap
+from airlens.llm.texts import BLOCK_BYTES, blocks, offsets_of
+from airlens.llm.tokenization import Encoder
 from airlens.operators.joins import join_null_safe
 from airlens.operators.numbering import number_rows
 
@@ -31,7 +37,9 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     order = F.struct("conv_id", F.col("turn").isNull(), "turn", "role", F.xxhash64("text"))
     with workspace(turns.sparkSession) as scratch:
         numbered = number_rows(turns.withColumn("order", order), "order", scratch).drop("order")
-        firsts = scratch.materialize(numbered.groupBy("conv_id").agg(F.min("number").alias("first")))
+        firsts = scratch.materialize(
+            numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+        )
         placed = join_null_safe(numbered, firsts, ["conv_id"]).selectExpr(
             "conv_id", "role", "text", "number - first AS position"
         )
@@ -53,15 +61,14 @@ def rotate_perspectives(
     speaker's own words with their end markers.
 
     Turns go by number, null last; ties go by role and then by a hash of the text. A repeated row is
-    one turn. A null text is empty. A null role is a user without a name, who gets no rendering. Rows
-    with a null ``conv_id`` are one dialogue. A part in which no participant speaks is rendered once,
-    with a null speaker and no spans. An empty table gives an empty result.
+    one turn. A null text is empty. A null role is a user without a name, who gets no rendering.
+    Rows with a null ``conv_id`` are one dialogue. A part in which no participant speaks is rendered
+    once, with a null speaker and no spans. An empty table gives an empty result.
     """
     if max_turns < 1:
         raise ValueError("A part has at least one turn.")
-    turns = conversations.select(
-        "conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
+    role, text = F.make_valid_utf8("role").alias("role"), readable("text").alias("text")
+    turns = conversations.select("conv_id", "turn", role, text).distinct()
     part = ["conv_id", "part"]
     participant = F.when(F.col("role") != template.system_role, F.col("role"))
     seen_by = (
@@ -109,5 +116,34 @@ def _render(messages: DataFrame, example: list[str], template: ChatTemplate) ->
             "array_join(entries.rendered, '') AS text",
             "array_compact(entries.span) AS loss_spans",
         )
-        .withColumn("n_loss_chars", F.expr("aggregate(loss_spans, 0L, (n, s) -> n + s.end - s.start)"))
+        .selectExpr("*", "aggregate(loss_spans, 0L, (n, s) -> n + s.end - s.start) AS n_loss_chars")
     )
+
+
+def with_token_masks(examples: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``token_ids`` to rendered dialogues, and a ``loss_mask`` that is true within their spans.
+
+    The stretches between the spans' edges are encoded apart, so no token lies across an edge.
+    """
+    encoder = Encoder(tokenizer_path)
+
+    def tokenize(column: pa.Array, loss_spans: pa.Array) -> Iterator[Columns]:
+        for rows, texts in blocks(column, 8 * BLOCK_BYTES):
+            stretches, trained, firsts = [], [], [0]
+            for number, spans in enumerate(loss_spans[rows].to_pylist()):
+                text = texts.text(number).decode()
+                edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+                stretches += [text[start:end] for start, end in pairwise(edges)]
+                trained += [False, True] * len(spans) + [False]
+                firsts.append(len(stretches))
+            _, ids, offsets = zip(*encoder.ids(pa.array(stretches)))
+            sizes = np.concatenate([np.diff(own) for own in offsets])
+            bounds = offsets_of(sizes)[firsts]
+            yield {
+                "token_ids": pa.ListArray.from_arrays(bounds, np.concatenate(ids)),
+                "loss_mask": pa.ListArray.from_arrays(bounds, np.repeat(trained, sizes)),
+            }
+
+    schema = "token_ids array<int>, loss_mask array<boolean>"
+    masked = add_columns(wrap(examples), tokenize, schema, "row.text", "row.loss_spans")
+    return unwrap(masked, "token_ids", "loss_mask")

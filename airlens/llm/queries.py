@@ -90,8 +90,9 @@ def seed_extend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perspective_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation from each participant's side, with the spans to train on."""
-    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    """Each conversation from each participant's side, with the spans and tokens to train on."""
+    examples = chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return chat.with_token_masks(examples, tokenizer_file(PACKING_TOKENIZER))
 
 
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
 """Perspective rotation. Every chat turn here is made up for the tests."""
 
-from airlens.llm.chat import rotate_perspectives
+from itertools import compress
+
+from tokenizers import Tokenizer
+
+from airlens.llm.chat import rotate_perspectives, with_token_masks
+from airlens.llm.tokenization import tokenizer_file
 from tests.llm.corpora import prose
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -16,7 +21,9 @@ def trained(example) -> list[str]:
 
 
 def test_each_participant_takes_a_turn_as_the_assistant(spark):
-    said = [("system", "Be kind."), ("Ada", "Hi 🙂"), ("Bo Li", "Hello"), ("Cy", "Hey"), ("Ada", "Bye")]
+    said = [
+        ("system", "Be kind."), ("Ada", "Hi 🙂"), ("Bo Li", "Hello"), ("Cy", "Hey"), ("Ada", "Bye")
+    ]
     examples = rendered(spark, [(1, turn, *words) for turn, words in enumerate(said)][::-1])
     assert examples.keys() == {(1, 0, "Ada"), (1, 0, "Bo Li"), (1, 0, "Cy")}
     ada = examples[1, 0, "Ada"]
@@ -61,3 +68,15 @@ def test_nulls_ties_repeats_and_quoted_markers(spark):
     ]
     assert trained(examples[None, 0, "a"]) == ["< |im_end|><|im_end|>", "last<|im_end|>"]
     assert trained(examples[2, 0, None]) == []
+
+
+def test_token_masks_cover_exactly_the_spans(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = ["\nstarts with a break", "日本語 🙂 ", None, prose(200_000, 1), "ends with a space "]
+    rows = [(turn % 2, turn, f"p{turn % 3}", text) for turn, text in enumerate(texts)]
+    turns = spark.createDataFrame([*rows, (5, 0, "system", "alone")], TURNS)
+    tokenizer = Tokenizer.from_file(path)
+    for example in with_token_masks(rotate_perspectives(turns), path).collect():
+        assert tokenizer.decode(example.token_ids) == example.text
+        own = list(compress(example.token_ids, example.loss_mask))
+        assert tokenizer.decode(own) == "".join(trained(example))
