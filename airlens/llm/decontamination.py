@@ -87,9 +87,9 @@ def decontaminate(
     the result.
 
     Adds ``n_words``, ``n_hit``, ``spans`` (maximal spans of hit words), ``item_ids`` (distinct,
-    sorted as strings) and ``clean_text``. A null text, on either side, has no words. An item without
-    an id is cut but not listed, and a repeated one is listed once. Every document row is judged on
-    its own. An empty benchmark hits nothing, and no documents give an empty result.
+    sorted as strings) and ``clean_text``. A null text, on either side, has no words. An item
+    without an id is cut but not listed, and a repeated one is listed once. Every document row is
+    judged on its own. An empty benchmark hits nothing, and no documents give an empty result.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -133,7 +133,9 @@ def _search(
 ) -> Iterator[Columns]:
     for rows, texts in blocks(column, shard_bytes):
         words = _words(texts)
-        hits = [[(s["start"], s["end"]) for s in own or []] for own in known_spans[rows].to_pylist()]
+        hits = [
+            [(s["start"], s["end"]) for s in own or []] for own in known_spans[rows].to_pylist()
+        ]
         item_ids = [set(own or []) for own in known[rows].to_pylist()]
         for ids, spans_by_document in phrases.occurrences(words):
             for number, spans in spans_by_document.items():

@@ -1,8 +1,8 @@
 """Quality rules that measure how far a document strays from ordinary text in its language.
 
 Two histograms of each document, of character classes and of the language's commonest words, are
-compared with a reference by Jensen-Shannon distance (base 2, so from 0 to 1). References are learned
-from a corpus, so no word list is built in.
+compared with a reference by Jensen-Shannon distance (base 2, so from 0 to 1). References are
+learned from a corpus, so no word list is built in.
 """
 
 import unicodedata
@@ -114,9 +114,9 @@ def language_references(
     """What ordinary ``text`` looks like in each ``lang``, learned from all documents.
 
     Returns ``lang``, ``class_shares`` (the median document's, so junk does not shift them),
-    ``common_words`` and their ``word_shares``. Equally common words are taken in alphabetical order.
-    The row with a null ``lang`` pools all documents and has no words. A language with fewer than
-    ``min_documents`` non-empty texts gets no row.
+    ``common_words`` and their ``word_shares``. Equally common words are taken in alphabetical
+    order. The row with a null ``lang`` pools all documents and has no words. A language with fewer
+    than ``min_documents`` non-empty texts gets no row.
     """
     texts = documents.select(F.col("lang").cast("string"), readable("text").alias("text"))
     texts = texts.where("text != ''")
@@ -164,7 +164,7 @@ def divergence_terms(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def _distances(counts: np.ndarray, totals: np.ndarray, references: pa.Array) -> pa.Array:
     """Distances to a list of shares per text. What the listed bins leave out is one more bin."""
-    owners, expected = pc.list_parent_indices(references).to_numpy(), references.flatten().to_numpy()
+    owners, expected = references.value_parent_indices().to_numpy(), references.flatten().to_numpy()
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, len(totals)).astype(np.float64)
@@ -243,8 +243,8 @@ def judge_quality(
     - ``character_distance`` and ``word_distance``, null if too short or without a reference;
     - ``kept``: the base rules hold and neither distance is above its limit.
 
-    A null text is empty and fails. A null or unknown language is held to the pooled character classes
-    only. Every row is judged on its own, and an empty table gives an empty result.
+    A null text is empty and fails. A null or unknown language is held to the pooled character
+    classes only. Every row is judged on its own, and an empty table gives an empty result.
     """
     pooled = references.where("lang IS NULL").select("class_shares").first()
     rows = wrap(documents).selectExpr("row", "string(row.lang) AS lang", "hash(row.text) AS spread")

@@ -80,8 +80,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     joined by one. ``paths`` are the ``winning_paths``, by default those of these same pages.
 
     A page that has none of its host's paths, or no host, falls back on its own best container, the
-    innermost and then the first on a tie. Null or empty HTML gives an empty text. Repeated rows each
-    vote and are each returned, and an empty table gives an empty result.
+    innermost and then the first on a tie. Null or empty HTML gives an empty text. Repeated rows
+    each vote and are each returned, and an empty table gives an empty result.
     """
     rows = wrap(pages).withColumns({"host": host_of("row.url"), "spread": F.hash("row.url")})
     extracted = add_columns(

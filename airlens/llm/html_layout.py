@@ -20,9 +20,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre tr caption figcaption summary address".split())
 _FURNITURE = set("nav menu header footer aside form dialog".split())
 _CONTROLS = set("button select label template svg canvas object audio video".split())
-_CONTAINERS = _FURNITURE | set(
-    "main article section div center blockquote figure details fieldset ul ol dl table td th".split()
-)
+_SECTIONS = set("main article section div center blockquote figure details fieldset".split())
+_CONTAINERS = _SECTIONS | _FURNITURE | set("ul ol dl table td th".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | {"br", "hr"}
 _PAGE = {"html", "head", "body"}
 # The open elements that a start tag ends, besides a paragraph.
@@ -87,7 +86,7 @@ class _Element:
 
 
 def _describe(tag: str, markup: str) -> tuple[str, set[str], bool]:
-    """An element's generalised path step, the words that name its part, and whether it is hidden."""
+    """An element's generalised path step, the words that name its part, and if it is hidden."""
     if not markup:
         return tag, {tag}, False
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
@@ -102,7 +101,7 @@ def _describe(tag: str, markup: str) -> tuple[str, set[str], bool]:
 
 
 class Layout:
-    """A page's ``blocks`` of text in order, without its furniture, and its scored ``containers``."""
+    """A page's ``blocks`` of text in order, less its furniture, and scored ``containers``."""
 
     def __init__(self, html: str):
         self.blocks: list[str] = []

@@ -1,8 +1,8 @@
 """Selecting documents by importance resampling (DSIR; Xie et al., 2023).
 
-Target text and raw text each get a bag-of-n-grams model over hashed features. A document's weight is
-the ratio of its likelihoods, and the k largest log weights plus Gumbel noise are a weighted sample
-without replacement. Only counts and keys are shuffled, never text.
+Target text and raw text each get a bag-of-n-grams model over hashed features. A document's weight
+is the ratio of its likelihoods, and the k largest log weights plus Gumbel noise are a weighted
+sample without replacement. Only counts and keys are shuffled, never text.
 """
 
 import math
@@ -91,8 +91,8 @@ def fit(
 ) -> ImportanceModel:
     """Fit both models on every ``text`` of their tables.
 
-    ``prior_count`` draws each ratio towards 1, so an n-gram counts against a document only where the
-    target should have shown it several times. Without target text, all weights are 1.
+    ``prior_count`` draws each ratio towards 1, so an n-gram counts against a document only where
+    the target should have shown it several times. Without target text, all weights are 1.
     """
     raw_counts, target_counts = (ngram_counts(t, buckets, heaviest_tokens) for t in (raw, target))
     expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
@@ -127,10 +127,10 @@ def resample(
     corpus that resembles the target: the documents that weigh no less than a passage whose every
     token has a likelihood ratio of ``min_ratio_per_token``. A clean corpus is thus kept whole.
 
-    Adds ``log_weight``, ``gumbel_key`` and ``kept``. A null or empty text has a log weight of 0. The
-    noise is a hash of ``seed``, ``doc_id`` (which may be null) and ``text``, so a rerun draws the
-    same sample, and repeated rows share their fate. All rows tied for the last place are kept. An
-    empty table gives an empty result.
+    Adds ``log_weight``, ``gumbel_key`` and ``kept``. A null or empty text has a log weight of 0.
+    The noise is a hash of ``seed``, ``doc_id`` (which may be null) and ``text``, so a rerun draws
+    the same sample, and repeated rows share their fate. All rows tied for the last place are kept.
+    An empty table gives an empty result.
     """
 
     def weigh(column: pa.Array) -> Iterator[Columns]:

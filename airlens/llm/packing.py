@@ -89,10 +89,10 @@ def sum_of_squares(
 def pack(pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int = 50_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, leaving no gaps.
 
-    A piece that fills a sequence is placed at once. The others are dealt evenly into shards of about
-    ``pieces_per_shard``, each packed on its own from the lengths alone. Repeated rows are separate
-    pieces. A length that is null or outside 1 to ``capacity`` cannot be placed and gets nulls. An
-    empty table gives an empty result.
+    A piece that fills a sequence is placed at once. The others are dealt evenly into shards of
+    about ``pieces_per_shard``, each packed on its own from the lengths alone. Repeated rows are
+    separate pieces. A length that is null or outside 1 to ``capacity`` cannot be placed and gets
+    nulls. An empty table gives an empty result.
     """
     numbered = materialize(wrap(pieces).withColumn("number", F.monotonically_increasing_id()))
     length = F.col("row.length").cast("long")

@@ -131,8 +131,8 @@ def _spanning_links(max_distance: int, rows: pa.RecordBatch) -> Columns:
     """Link each fingerprint to one leader of those that it reaches within its bucket."""
     nodes = rows["node"]
     fingerprints = nodes.field("fingerprint").to_numpy().view(np.uint64)
-    leaders = np.arange(len(rows))
-    for ones, others in GrayIndex(fingerprints, rows["bucket"].to_numpy()).close_pairs(max_distance):
+    index, leaders = GrayIndex(fingerprints, rows["bucket"].to_numpy()), np.arange(len(rows))
+    for ones, others in index.close_pairs(max_distance):
         while (leaders[ones] != leaders[others]).any():
             ends = leaders[ones], leaders[others]
             np.minimum.at(leaders, np.maximum(*ends), np.minimum(*ends))

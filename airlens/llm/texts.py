@@ -49,9 +49,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(symbols: np.ndarray, starts, ends) -> np.ndarray:
     """Karp-Rabin hashes of stretches of a sequence. The bounds are index arrays or slices."""
-    powers, inverses = (
-        np.cumprod(np.full(len(symbols), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
+    powers = np.cumprod(np.full(len(symbols), _BASE, np.uint64))
+    inverses = np.cumprod(np.full(len(symbols), pow(_BASE, -1, 2**64), np.uint64))
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum((symbols + np.uint64(1)) * powers, out=sums[1:])
     return scramble((sums[ends] - sums[starts]) * inverses[starts])

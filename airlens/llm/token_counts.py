@@ -82,7 +82,8 @@ class _Merges:
     def steps(self, words: set[str]) -> dict[str, list[int]]:
         """For each word, by how much each of its symbols changes the count of tokens.
 
-        The words are taken in order, so each reuses the table of the prefix it shares with the last.
+        The words are taken in order, so each reuses the table of the prefix it shares with the
+        last.
         """
         if len(self._remembered) > _MAX_REMEMBERED:
             self._remembered.clear()
@@ -110,7 +111,7 @@ class _Merges:
 
 
 class PrefixCounter(TokenizerFile):
-    """Prefix counts for a byte-level BPE that marks word ends and drops white space, like CLIP's."""
+    """Prefix counts for a BPE like CLIP's, which marks word ends and drops white space."""
 
     def __init__(self, path: str):
         super().__init__(path)
@@ -195,12 +196,13 @@ def _code_points(text: str) -> np.ndarray:
 def with_prefix_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, ``composed_text`` and ``prefix_tokens`` to rows that have a ``text``.
 
-    ``composed_text`` is the text in Unicode's composed form, which has the same tokens and is nearly
-    always the text itself. Entry ``i`` of ``prefix_tokens`` is the number of tokens that the library
-    gives for its first ``i`` characters, with nothing added and special strings as single tokens.
+    ``composed_text`` is the text in Unicode's composed form, which has the same tokens and is
+    nearly always the text itself. Entry ``i`` of ``prefix_tokens`` is the number of tokens that the
+    library gives for its first ``i`` characters, with nothing added and special strings as single
+    tokens.
 
-    A null text is empty, with the table ``[0]``. Every row is counted on its own and in full, in time
-    proportional to its length. An empty table gives an empty result.
+    A null text is empty, with the table ``[0]``. Every row is counted on its own and in full, in
+    time proportional to its length. An empty table gives an empty result.
     """
     counted = add_columns(
         wrap(documents),
@@ -217,7 +219,7 @@ def with_prefix_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:
-    """The tokens in the first ``n_chars`` characters of a counted row, or in all if it has fewer."""
+    """The tokens in the first ``n_chars`` characters of a counted row, or in all it has."""
     n_chars = F.lit(n_chars).cast("int")
     beyond = n_chars >= F.size("prefix_tokens")
     return F.when(beyond, F.col("n_tokens")).otherwise(F.get("prefix_tokens", n_chars))
@@ -225,7 +227,7 @@ def tokens_in_prefix(n_chars: Column | int) -> Column:
 
 def chars_within(budget: Column | int) -> Column:
     """The length of the longest prefix of a counted row that has at most ``budget`` tokens."""
-    fitting = F.transform("prefix_tokens", lambda tokens, n_chars: F.when(tokens <= budget, n_chars))
+    fitting = F.transform("prefix_tokens", lambda tokens, chars: F.when(tokens <= budget, chars))
     whole = F.size("prefix_tokens") - 1
     return F.when(F.col("n_tokens") <= budget, whole).otherwise(F.array_max(fitting))
 

@@ -22,7 +22,7 @@ ODD_TEXTS = [
 
 _COMMON_WORDS = {
     "en": "the of and to a in is it that was for on are as with by this be at from".split(),
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein es als".split(),
 }
 _SYLLABLES = "ba de ki lo mu na re si to vu sch ing er an ö".split()
 
@@ -55,7 +55,9 @@ def patchwork(count: int, seed: int, alphabet: list[str], separator: str) -> lis
 
 def documents(spark: SparkSession, rows: list) -> DataFrame:
     """A table of texts, numbered from 0, or of ``(doc_id, text)`` or ``(doc_id, text, lang)``."""
-    complete = ((*r, "en")[:3] if isinstance(r, tuple) else (i, r, "en") for i, r in enumerate(rows))
+    complete = (
+        (*r, "en")[:3] if isinstance(r, tuple) else (i, r, "en") for i, r in enumerate(rows)
+    )
     table = [(i, text, lang, None, len(text) if text else None) for i, text, lang in complete]
     return spark.createDataFrame(table, DOCUMENTS).coalesce(3)
 

@@ -27,7 +27,8 @@ def test_search_and_locate_find_every_occurrence(text, patterns, sample_every):
     index = FMIndex(np.array(text), sample_every)
     symbols = np.array([symbol * (symbol in text) for symbol in sum(patterns, [])])
     offsets = offsets_of([len(pattern) for pattern in patterns])
-    for pattern, first, count in zip(patterns, *index.search(symbols, offsets[:-1], np.diff(offsets))):
+    firsts, counts = index.search(symbols, offsets[:-1], np.diff(offsets))
+    for pattern, first, count in zip(patterns, firsts, counts):
         places = [i for i, w in enumerate(brute_force.windows(text, len(pattern))) if w == pattern]
         assert sorted(index.locate(np.arange(first, first + count))) == places
 

@@ -54,7 +54,8 @@ def test_references_hold_each_language_s_commonest_words(corpus, references):
 def test_distances_by_hand_and_their_length_guards(spark):
     classes = [0.7, 0.05, 0.0, 0.2, 0.05, 0.0]
     references = spark.createDataFrame([("en", classes, ["the", "of"], [0.3, 0.1])], REFERENCES)
-    table, distances = documents(spark, ["The Été, the 7€"]), ["character_distance", "word_distance"]
+    table = documents(spark, ["The Été, the 7€"])
+    distances = ["character_distance", "word_distance"]
     (found,) = rows_of(judge_quality(table, references, QualityRules(4, 15)), *distances)
     assert found[0] == pytest.approx(distance([n / 15 for n in (7, 2, 1, 3, 1, 1)], classes))
     assert found[1] == pytest.approx(distance([0.5, 0, 0.5], [0.3, 0.1, 0.6]))

@@ -10,13 +10,15 @@ from tests.llm.corpora import prose
 
 FURNISHED = """<!DOCTYPE html><html><head><title>Title</title><style>p{color:red}</style>
 <script>if (a < b) document.write("</p><p>script")</script></head>
-<body class="has-sidebar comments-open"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
+<body class="has-sidebar comments-open"><header><h1>Site</h1></header>
+<nav><a href="/">Home</a></nav>
 <div id="cookieNotice">We use cookies</div><div class="page with-sidebar">
 <article class="post tag-social"><header><h1>Head<i>line</i></h1></header>
 <p title="a > b">Fish &amp; chips&nbsp;cost\n &pound;5 &lt;b&gt; &#233;&#xE9;<!-- <p>hidden</p> -->
 <div class="ad-slot"><div>Buy</div> now</div><p><b>Bold<br>break<p>See <a href="/x">this</a>.</b>
 <ul><li>One<li>Two</ul><table><tr><td>A<td>B</table><form><label>Email</label><input></form>
-<div><a href=1>More</a> <a href=2>like</a> <a href=3>this</a></div><p style="display: none">Unseen</p>
+<div><a href=1>More</a> <a href=2>like</a> <a href=3>this</a></div>
+<p style="display: none">Unseen</p>
 <section><p>1 < 2 and the end</p></section><footer>Posted in News</footer>
 <section id="comments"><article><p>A very long comment {comment}</p></article></section></article>
 <aside>Sidebar {comment}</aside></div><footer>&copy; Site</footer></body></html>"""
@@ -74,7 +76,8 @@ def test_a_host_may_have_several_templates_and_pages_with_none_of_them(spark):
     html = ["<main>Main</main>", "<article>Article</article>"] * 3 + ["<div>Other</div>"]
     table = pages(spark, [("http://site.example", page) for page in html])
     assert rows_of(winning_paths(table), "paths") == [(["body>article", "body>main"],)]
-    assert rows_of(extract_main_text(table), "text") == list(zip(["Main", "Article"] * 3 + ["Other"]))
+    expected = ["Main", "Article"] * 3 + ["Other"]
+    assert rows_of(extract_main_text(table), "text") == list(zip(expected))
 
 
 def test_null_empty_and_very_long_pages(spark):

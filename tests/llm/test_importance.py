@@ -28,7 +28,8 @@ def test_unlabelled_prose_is_drawn_and_junk_is_not(spark):
 
 def test_a_corpus_without_junk_or_without_a_target_is_kept_whole(spark):
     table = documents(spark, [prose(300, seed) for seed in range(90)])
-    assert importance.resample(table, importance.fit(table, table.limit(30))).where("!kept").isEmpty()
+    model = importance.fit(table, table.limit(30))
+    assert importance.resample(table, model).where("!kept").isEmpty()
     odd = documents(spark, ODD_TEXTS)
     drawn = importance.resample(odd, importance.fit(odd, odd.limit(0)))
     assert rows_of(drawn, "log_weight", "kept") == [(0, True)] * len(ODD_TEXTS)

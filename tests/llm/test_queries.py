@@ -32,7 +32,9 @@ def digest(data: bytes) -> str:
 
 def token_ids(name: str, texts: dict) -> dict:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return {i: tokenizer.encode(text or "", add_special_tokens=False).ids for i, text in texts.items()}
+    return {
+        i: tokenizer.encode(text or "", add_special_tokens=False).ids for i, text in texts.items()
+    }
 
 
 def test_divergence_rules_agree_with_labels_that_they_never_saw(spark, sample_dir, table, texts):
