@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given,
-extra ones included. Each result is written as Parquet and read back, so a lost executor never costs
-more than the running stage. No documents give an empty result at every stage.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
+given, extra ones included. Each result is written as Parquet and read back, so a lost executor
+never costs more than the running stage. No documents give an empty result at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +62,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 20 or more words that occurred earlier.
 
-    Null, empty and short texts pass unchanged. A null id counts as latest, and repeated rows are cut
-    alike.
+    Null, empty and short texts pass unchanged. A null id counts as latest, and repeated rows are
+    cut alike.
     """
     return _apply_cuts(substring_dedup.remove_repeated_words(_set_aside(docs)), "n_removed", docs)
 
@@ -80,10 +80,13 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed, a null or empty text as the end marker alone. Extra columns are left behind.
+    Every row is packed, a null or empty text as the end marker alone. Extra columns are left
+    behind.
     """
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
-    pieces = packing.token_pieces(spread_if_small(docs), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(
+        spread_if_small(docs), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS
+    )
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
 
 
