@@ -66,7 +66,7 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
 
 
 def first_with_colon(spark: SparkSession, path: str) -> str | None:
-    """The file, or one in the folder, if its name has a colon, on which globs and checksums fail."""
+    """The file, or one in the folder, if it has a colon in its name. Hadoop fails on those."""
     system, location = _locate(spark, path)
     found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("*:*"))
     return found[0].getPath().toString() if len(found) else None

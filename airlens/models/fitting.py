@@ -31,8 +31,8 @@ def fit(
 ) -> PipelineModel:
     """Fit a learner to examples with a ``label`` and a ``weight``, of which there may be none.
 
-    ``features`` and the ``offset``, a fixed part of the prediction, are SQL. The result computes them
-    itself when it is applied.
+    ``features`` and the ``offset``, a fixed part of the prediction, are SQL. The result computes
+    them itself when it is applied.
     """
     inputs = {**features, "offset": offset}
     columns = ", ".join(f"{sql} AS `{name}`" for name, sql in inputs.items())
@@ -42,5 +42,7 @@ def fit(
     imagined = examples.sparkSession.range(1, numPartitions=1).select(*map(F.lit, belief.values()))
     evidence = compute.transform(examples).select(*belief).union(imagined)
     (total_weight,) = evidence.agg(F.sum("weight")).first()
-    settings = {learner.weightCol: "weight", learner.regParam: prior.stiffness / total_weight + 1e-9}
+    # The floor keeps collinear features solvable however many examples there are.
+    ridge = prior.stiffness / total_weight + 1e-9
+    settings = {learner.weightCol: "weight", learner.regParam: ridge}
     return PipelineModel([compute, assemble, learner.fit(assemble.transform(evidence), settings)])

@@ -36,7 +36,8 @@ _FEATURES = {
 def outlooks(readings: DataFrame, wind_range: tuple[float, float] = PLAUSIBLE_WIND) -> DataFrame:
     """One row for the day after each station-day with PM2.5, with ``actual_pm25`` where known.
 
-    A wind speed outside ``wind_range`` is a fault and counts as unmeasured; its reading is still used.
+    A wind speed outside ``wind_range`` is a fault and counts as unmeasured; its reading is still
+    used.
     """
     days = (
         readings.where("pm25 IS NOT NULL")
@@ -97,8 +98,8 @@ def forecast_levels(model: PipelineModel, outlooks: DataFrame) -> DataFrame:
 def fit_risk_model(outlooks: DataFrame, before: date) -> PipelineModel:
     """Learn, from days before a date, the probability of a day above the limit.
 
-    The prior is that the odds are the cube of level over limit. It weighs as much as a single day, so
-    the risk soon follows the rate at which the limit was really broken.
+    The prior is that the odds are the cube of level over limit. It weighs as much as a single day,
+    so the risk soon follows the rate at which the limit was really broken.
     """
     examples = _examples(outlooks, before, f"double(actual_pm25 > {_LIMIT})")
     learner = GeneralizedLinearRegression(family="binomial", offsetCol="offset", tol=1e-4)

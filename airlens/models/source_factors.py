@@ -53,9 +53,9 @@ def factorise(levels: np.ndarray, max_sweeps: int) -> tuple[np.ndarray, np.ndarr
 
     Each profile starts from its source's markers, which names the factors and makes the result
     repeatable. Strengths average 1, so a profile is what its source adds on an average day. An
-    extreme day is scaled down for the fit and up again afterwards, so it cannot bend the profiles and
-    is still apportioned in full. The other results are the share of the scaled data's sum of squares
-    that the factors explain, and whether the fit settled within ``max_sweeps``.
+    extreme day is scaled down for the fit and up again afterwards, so it cannot bend the profiles
+    and is still apportioned in full. The other results are the share of the scaled data's sum of
+    squares that the factors explain, and whether the fit settled within ``max_sweeps``.
     """
     typical = np.ma.median(np.ma.masked_where(~(levels > 0), levels), axis=0).filled(1.0)
     relative = levels / typical
@@ -120,8 +120,8 @@ def pollution_source_factors(
 
     ``contribution`` is the source's strength that day, where 1 is its average. Multiplied by a
     ``profile_`` column, it gives how much of that pollutant the source accounts for. ``share_pct``
-    is its part of the day's whole mix, every pollutant weighing the same. ``converged`` is false for
-    a city whose fit was still improving after ``max_sweeps``.
+    is its part of the day's whole mix, every pollutant weighing the same. ``converged`` is false
+    for a city whose fit was still improving after ``max_sweeps``.
     """
     cities = costly_groups(city_days(readings, stations), "state", "city")
     return cities.applyInPandas(lambda days: _apportion(days, max_sweeps), _SCHEMA)

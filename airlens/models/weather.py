@@ -100,8 +100,8 @@ def weather_normalised_trend(
     days of the same month, so neither the seasons nor a real trend can pass for weather. It is
     trusted by half at ``prior_days`` days of evidence. Normal weather is the station's own, over
     that month and the two next to it in all years. Weather that was not measured counts as normal,
-    and so does a wind speed outside ``wind_range``. One day says little about a month, so a month of
-    n days gets n / (n + 1) of its correction.
+    and so does a wind speed outside ``wind_range``. One day says little about a month, so a month
+    of n days gets n / (n + 1) of its correction.
     """
     readings = readings.withColumn("ws", F.when(F.col("ws").between(*wind_range), F.col("ws")))
     terms = list(_WEATHER_TERMS)

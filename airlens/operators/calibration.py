@@ -16,8 +16,8 @@ def peer_log_ratios(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and day: the ``log_ratio`` of its PM2.5 to the geometric mean of its peers'.
 
     The peers are the city's other stations. Their mean is the city's total less the station's own
-    part, so no pairs are formed. A day without a mean above 0 has no ``level`` and counts for nobody.
-    A station that is not ``known`` is a city of its own. Without peers the ratio is null.
+    part, so no pairs are formed. A day without a mean above 0 has no ``level`` and counts for
+    nobody. A station that is not ``known`` is a city of its own. Without peers the ratio is null.
     """
     places = stations.selectExpr("station_id", "state", "city", "true AS known")
     alone = F.when(F.isnull("known"), F.col("station_id"))
@@ -65,8 +65,8 @@ def calibration_shifts(
     by ``min_factor`` or more, up or down, and that explains most of the variance of its ratio.
     In a city of two, both stations show the step, in opposite directions.
 
-    Every station with a reading has a row. If it could not be assessed, its figures are null and its
-    ``status`` says why.
+    Every station with a reading has a row. If it could not be assessed, its figures are null and
+    its ``status`` says why.
     """
     # Rounding keeps the noise in the sums from choosing between steps that fit equally well.
     explained = "round(days_before * days_after * pow((after - before) / days, 2), 10)"

@@ -69,7 +69,9 @@ def measure_correlations(readings: DataFrame, measures: Sequence[str] = MEASURES
         peaks = readings.agg(*(F.max(F.abs(name)) for name in measures)).first()
         divisors = (max(1, (peak or 0) / 1e120) for peak in peaks)
         scaled = readings.select(*((F.col(m) / by).alias(m) for m, by in zip(measures, divisors)))
-        redone = _column_correlations(scaled).join(found.where("overflowed"), ["a", "b"], "left_semi")
+        redone = _column_correlations(scaled).join(
+            found.where("overflowed"), ["a", "b"], "left_semi"
+        )
         found = found.where("NOT overflowed").unionByName(redone)
     last = len(measures) - 1
     pairs = readings.sparkSession.range(last, numPartitions=1).selectExpr(

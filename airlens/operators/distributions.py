@@ -65,7 +65,8 @@ def describe(
     ``others`` are further aggregates over ``value`` and the number of its ``copies``. A group that
     has only nulls keeps its row.
     """
-    squares = "sum(copies * pow(value / unit - group_mean / unit, 2)) * int(min(value) < max(value))"
+    varies = "int(min(value) < max(value))"
+    squares = f"sum(copies * pow(value / unit - group_mean / unit, 2)) * {varies}"
     return (
         _ranked_values(values, by)
         .groupBy(*by)

@@ -200,7 +200,9 @@ def request_p95(requests: DataFrame, readings: DataFrame, stations: DataFrame) -
     periods = (
         _wanted_values(_Demand.of(requests, readings))
         .groupBy(*_PERIOD)
-        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("n"), F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch")
+        )
         .selectExpr(*_PERIOD, f"struct(n, {points} AS points) AS figures")
     )
     return (

@@ -1,7 +1,8 @@
 """Merging the small files that repeated loads leave in a store.
 
 Months are rewritten in place, and only those that need it. No value changes, and stations, insights
-and load reports are not touched. A stopped compaction is completed by the next one, or the next load.
+and load reports are not touched. A stopped compaction is completed by the next one, or the next
+load.
 """
 
 import math
@@ -25,7 +26,7 @@ SMALL_FILES_TOLERATED = 64
 
 
 def _month_files(table: ParquetTable, target_bytes: int, folders: list[str] | None) -> DataFrame:
-    """Per ``folder``: its ``files``, their ``bytes``, the ``small`` ones, and if two could merge."""
+    """Per ``folder``: ``files``, ``bytes``, ``small`` files, and whether two should merge."""
     lengths = F.array_sort(F.collect_list("length"))
     return (
         table.data_files(folders)
@@ -97,7 +98,9 @@ def compact_store(store: Store, target_bytes: int = TARGET_BYTES) -> DataFrame:
         store.summaries()
         .read()
         .groupBy("month_start")
-        .agg(F.count("*").alias("summary_days"), F.sum("readings_count").alias("summarised_readings"))
+        .agg(
+            F.count("*").alias("summary_days"), F.sum("readings_count").alias("summarised_readings")
+        )
     )
     report = readings
     for figures in (days, before, file_counts("files_after")):

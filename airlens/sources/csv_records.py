@@ -1,8 +1,8 @@
 """The records of CSV files, read in parallel blocks although a quoted cell may hold line breaks.
 
-Spark's own reader gives such a file to a single task. Here files are split into lines as usual. What
-a line does to the state "inside quotes" is known from the line alone, so the state at the start of
-each block follows from one summary row per block.
+Spark's own reader gives such a file to a single task. Here files are split into lines as usual.
+What a line does to the state "inside quotes" is known from the line alone, so the state at the
+start of each block follows from one summary row per block.
 """
 
 from collections.abc import Sequence
@@ -61,7 +61,8 @@ def _so_far(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Replace each step's effect by that of all steps up to it.
 
     A step ends in quotes if ``opens`` when it starts outside them, and if ``stays`` when it starts
-    inside. If the two agree, all that came before is forgotten. Otherwise it keeps or flips the state.
+    inside. If the two agree, all that came before is forgotten. Otherwise it keeps or flips the
+    state.
     """
     flips = F.sum(F.expr("int(opens > stays)")).over(in_order)
     forgets = F.last(F.expr("IF(opens = stays, opens + flips, NULL)"), True).over(in_order)
@@ -84,7 +85,9 @@ def _joined(lines: DataFrame, scratch: Scratch) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("block")
     stays = _ends_in_quotes(F.concat(F.lit('"'), "line_text"))
     lines = scratch.materialize(_so_far(lines.withColumn("stays", stays), in_block))
-    ends = lines.groupBy(*_BLOCK).agg(*(F.max_by(c, "position").alias(c) for c in ("opens", "stays")))
+    ends = lines.groupBy(*_BLOCK).agg(
+        *(F.max_by(c, "position").alias(c) for c in ("opens", "stays"))
+    )
     blocks = scratch.materialize(
         _so_far(ends, in_file).select(
             *_BLOCK,

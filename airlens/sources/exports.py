@@ -30,8 +30,8 @@ class Exports:
     """A batch of exports.
 
     ``files`` has the ``file_name`` of each, even if it is empty. ``rows`` has ``file_name``,
-    ``row_no``, ``ts`` and the measures, typed and not clamped; an unreadable cell is null. ``cells``
-    gives the same rows with the text that was read.
+    ``row_no``, ``ts`` and the measures, typed and not clamped; an unreadable cell is null.
+    ``cells`` gives the same rows with the text that was read.
     """
 
     files: DataFrame
@@ -54,7 +54,9 @@ def _require_all(spark: SparkSession, paths: Sequence[str]) -> None:
         if not files.exists(spark, path):
             raise MissingDataError(f"There is no export at {path}.")
         if unreadable := files.first_with_colon(spark, path):
-            raise InvalidExportError(f"Hadoop cannot open {unreadable}. Rename it without the colon.")
+            raise InvalidExportError(
+                f"Hadoop cannot open {unreadable}. Rename it without the colon."
+            )
 
 
 def _name_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

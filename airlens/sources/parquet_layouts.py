@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARQUET_SUFFIX = ".parquet"
 
-# A text cell may not have fractions of a second, so a typed time that has is marked when spelled out.
+# Text may not have fractions of a second, so a typed time that has them is spelled with a mark.
 STORED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS 'stored'"
 
 # The kind of each known column that a file has: a Spark type, or "epoch <unit> <zone>". Times are

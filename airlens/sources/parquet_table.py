@@ -65,7 +65,8 @@ class ParquetTable:
 
     def count_files(self, folders: Sequence[str]) -> int:
         """The most files that any of these partitions has."""
-        return max((files.count(self.spark, self.path, f"{f}/*.parquet") for f in folders), default=0)
+        counts = (files.count(self.spark, self.path, f"{folder}/*.parquet") for folder in folders)
+        return max(counts, default=0)
 
     def data_files(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The ``length`` in bytes and the partition ``folder`` of each file."""

@@ -199,8 +199,9 @@ class Store:
     ) -> DataFrame:
         """Store readings of these ``months`` whose keys are new, and return them as stored.
 
-        Each gets the time, and an id above all stored ones. The ids have gaps, which lets every task
-        number its rows alone. ``replacements`` take the place of the stored readings with their keys.
+        Each gets the time, and an id above all stored ones. The ids have gaps, which lets every
+        task number its rows alone. ``replacements`` take the place of the stored readings with
+        their keys.
         """
         table, floor = self.reading_table, self._largest_id_after(load_id - 1)
         origin = {

@@ -137,7 +137,9 @@ def alert_changes(store: Store, folder: str, first_load: int = 1) -> DataFrame:
         .withColumn("previous_mean", exact.mean("earlier"))
     )
     stood = "previous_mean > limit_value"
-    outcome = first_match({"updated": f"active AND {stood}", "raised": "active", "withdrawn": stood})
+    outcome = first_match(
+        {"updated": f"active AND {stood}", "raised": "active", "withdrawn": stood}
+    )
     return compared.select(
         "station_name",
         "hour_start",

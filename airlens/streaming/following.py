@@ -1,7 +1,8 @@
 """Live tables that follow a store, whoever loads it.
 
 The stream reads the store's load log, and recomputes from the store the station-days that each load
-touched. So it keeps no state, and neither a replaced reading nor a compaction counts anything twice.
+touched. So it keeps no state, and neither a replaced reading nor a compaction counts anything
+twice.
 """
 
 from collections.abc import Callable
@@ -26,7 +27,7 @@ _LOADS_PER_BATCH = 1000
 def follow_store(
     store: Store, refresh: Refresh, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``refresh`` for all that the store holds, and then for the days that later loads touch."""
+    """Call ``refresh`` for all that the store holds, then for the days that later loads touch."""
 
     def catch_up(batch: Batch) -> None:
         loads = batch.rows.collect()
@@ -36,8 +37,8 @@ def follow_store(
             return
         stored = store.measurements({month for load in loads for month in load.months})
         with Scratch(store.spark) as scratch:
-            touched = Footprint.of(stored.where(F.col("load_id").isin(load_ids)), scratch.materialize)
-            refresh(touched.narrow(stored))
+            added = stored.where(F.col("load_id").isin(load_ids))
+            refresh(Footprint.of(added, scratch.materialize).narrow(stored))
 
     options = {"pathGlobFilter": "*.json", "maxFilesPerTrigger": _LOADS_PER_BATCH, **ANY_AGE}
     reader = store.spark.readStream.schema(ENTRY_SCHEMA).options(**options)

@@ -98,8 +98,9 @@ def keep_loading(
     Among repeats the first by file name and row wins, as in a batch load, even if it lands later:
     it then replaces the reading that this stream stored. No other stored reading ever changes.
 
-    A batch opens only its own months, and merges their files once they are many, so it costs the same
-    however many came before. ``refresh`` then gets the stored readings of the days that it touched.
+    A batch opens only its own months, and merges their files once they are many, so it costs the
+    same however many came before. ``refresh`` then gets the stored readings of the days that it
+    touched.
     """
 
     def load_batch(batch: Batch) -> None:
@@ -122,8 +123,8 @@ def watch_folder(
     """``keep_loading`` for the Parquet exports that land in a raw folder.
 
     Each is read under its own export headers and types, as a load reads it. A file must land whole,
-    by a rename. Spark's streams do not see a name that starts with a dot or an underscore, so such an
-    export is loaded when the stream starts or with the next batch.
+    by a rename. Spark's streams do not see a name that starts with a dot or an underscore, so such
+    an export is loaded when the stream starts or with the next batch.
     """
     spark = store.spark
     if not files.is_folder(spark, raw_folder):

@@ -133,7 +133,9 @@ def test_profiling_takes_both_formats(spark, tmp_path):
 
 
 def test_profiles_are_exact_for_constants_and_finite_for_huge_values(spark, tmp_path):
-    cells = {"pm25": ["0.1"] * 3, "nox": ["1.7e308", "-1.7e308", None], "sr": ["1e16", "6", "-1e16"]}
+    cells = {
+        "pm25": ["0.1"] * 3, "nox": ["1.7e308", "-1.7e308", None], "sr": ["1e16", "6", "-1e16"]
+    }
     profile = profile_files(spark, [write_export(tmp_path / "a.parquet", ts=[NOON] * 3, **cells)])
     figures = {row.measure: row for row in profile.collect()}
     assert (figures["pm25"].mean_value, figures["pm25"].std_value) == (0.1, 0)
@@ -143,11 +145,16 @@ def test_profiles_are_exact_for_constants_and_finite_for_huge_values(spark, tmp_
 
 
 @pytest.mark.parametrize("block_bytes", ["64", "1000000"])
-def test_quoted_line_breaks_stay_in_their_cells_across_blocks(spark, tmp_path, settings, block_bytes):
+def test_quoted_line_breaks_stay_in_their_cells_across_blocks(
+    spark, tmp_path, settings, block_bytes
+):
     settings({"spark.sql.files.maxPartitionBytes": block_bytes})
     chance, path = random.Random(1), tmp_path / "a.csv"
-    cells = ["", "7", '5" hose', '"a,b"', '"say ""hi"""', '"two\nlines"', '"\n"",\n,""\n"', '"x,\n"']
-    records = [",".join(chance.choices(cells, k=3)) for _ in range(80)] + ['"' + "long\n" * 50 + '"']
+    cells = [
+        "", "7", '5" hose', '"a,b"', '"say ""hi"""', '"two\nlines"', '"\n"",\n,""\n"', '"x,\n"'
+    ]
+    records = [",".join(chance.choices(cells, k=3)) for _ in range(80)]
+    records.append('"' + "long\n" * 50 + '"')
     path.write_text("\n".join(records) + "\n")
     with path.open() as text:
         assert len(list(csv.reader(text))) == len(records)

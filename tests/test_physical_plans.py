@@ -141,7 +141,9 @@ def test_new_pieces_look_only_at_later_spells_of_their_own_bucket(spark, tmp_pat
     pieces = spells.placed(spells.hourly_pieces(frame(spark, [reading(1, "2025-03-05 10:00", 70)])))
     table.append(pieces)
     plan = explain(spells.spells_in_reach(pieces, table.read()))
-    assert re.search(r"PartitionFilters: \[.*month_start#\d+ >= 2025-03-01.*station_bucket#\w+ = ", plan)
+    assert re.search(
+        r"PartitionFilters: \[.*month_start#\d+ >= 2025-03-01.*station_bucket#\w+ = ", plan
+    )
 
 
 @pytest.mark.parametrize("answer", [search_batch.request_statistics, search_batch.request_p95])

@@ -141,7 +141,9 @@ def test_a_late_reading_finds_a_spell_that_ends_months_later(spark, tmp_path):
     assert files_of_june[0] == files_of_june[1]
 
 
-@pytest.mark.parametrize("keep", [summaries.keep_daily_summary, alerts.keep_alerts, spells.keep_spells])
+@pytest.mark.parametrize(
+    "keep", [summaries.keep_daily_summary, alerts.keep_alerts, spells.keep_spells]
+)
 def test_one_late_reading_rewrites_one_file_of_its_month(spark, tmp_path, empty_dir, keep):
     landing, written = Landing(spark, tmp_path, "measurements"), []
     options = {"tables": TableFolder(spark, empty_dir)} if keep is alerts.keep_alerts else {}

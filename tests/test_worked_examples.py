@@ -78,7 +78,9 @@ def test_pollution_rose(answer):
 
 
 def test_annual_compliance(answer):
-    verdicts = [row[2:] for row in answer(network.station_annual_compliance) if row[:2] == (1, 2025)]
+    verdicts = [
+        row[2:] for row in answer(network.station_annual_compliance) if row[:2] == (1, 2025)
+    ]
     assert verdicts == [
         ("no2", 80, 1, 0, 0, 0, 0),
         ("pm10", 100, 2, 2, 100, 112.5, 120),
@@ -87,7 +89,8 @@ def test_annual_compliance(answer):
 
 
 def test_dominant_pollutant_share(answer):
-    assert answer(network.dominant_pollutant_share, "city", "month", "dominant_poll", "share_pct") == [
+    columns = "city month dominant_poll share_pct".split()
+    assert answer(network.dominant_pollutant_share, *columns) == [
         ("Eskwick", "2025-01", "PM25", 100),
         ("Velmora", "2024-01", "PM25", 100),
         ("Velmora", "2025-01", "PM10", 50),
