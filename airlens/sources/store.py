@@ -185,6 +185,11 @@ class Store:
         """A number above that of every load so far."""
         return self.log.last_begun() + 1
 
+    def readings_of_load(self, load_id: int) -> DataFrame:
+        """The readings that one load added or replaced."""
+        entry = self.log.entry(load_id)
+        return self.measurements(entry and entry.months).where(F.col("load_id") == load_id)
+
     def append_stations(self, stations: DataFrame) -> None:
         """Store stations whose names and ids are new."""
         self.station_table.append(stations)

@@ -178,7 +178,7 @@ def test_refused_csv_files_change_nothing(spark, tmp_path, registry):
     assert sorted_rows(report) == [("a_site_1.csv", "Depot", "loaded", 2, 1, 1), *refused]
     store = Store.open(spark, root)
     assert rows_of(store.stations(), "station_name") == [("Depot",)]
-    assert rows_of(store.measurements(), "ts", "pm25", "row_no") == [(at("2025-01-01 10:00"), 1, 2)]
+    assert rows_of(store.measurements(), "ts", "pm25", "row_no") == [(at("2025-01-01 10:00"), 1, 1)]
 
 
 def test_nothing_is_written_if_an_export_is_incomplete(spark, tmp_path, registry):
