@@ -21,11 +21,19 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 def ingest_audit(typed: DataFrame) -> DataFrame:
     """Per file: its rows, how many are dropped for their timestamp, and how many have PM2.5."""
-    counts = typed.groupBy("file_name").agg(
-        F.count("*").alias("raw_rows"),
-        F.expr("count(*) - count(ts) AS dropped"),
-        F.count("ts").alias("kept"),
-        F.expr("count(ts, pm25) AS pm25_valid"),
+    rows = typed.selectExpr(
+        "file_name", "ts AS summary_date", "1 AS row_count", "nvl2(pm25, 1, 0) AS readings_count"
+    )
+    return audit_of_days(rows)
+
+
+def audit_of_days(file_days: DataFrame) -> DataFrame:
+    """``ingest_audit`` from summaries by file and date that also have their ``row_count``."""
+    counts = file_days.groupBy("file_name").agg(
+        F.sum("row_count").alias("raw_rows"),
+        F.expr("sum(nvl2(summary_date, 0, row_count)) AS dropped"),
+        F.expr("sum(nvl2(summary_date, row_count, 0)) AS kept"),
+        F.expr("sum(nvl2(summary_date, readings_count, 0)) AS pm25_valid"),
     )
     return counts.withColumn("pm25_pct", exact.percent("pm25_valid", "kept"))
 

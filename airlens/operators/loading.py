@@ -29,11 +29,16 @@ class Footprint:
         cls, incoming: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
     ) -> "Footprint":
         """Measure readings that have a ``station_id`` and a ``ts``. ``keep`` stores the days."""
-        days = keep(incoming.groupBy("station_id", F.to_date("ts").alias("summary_date")).count())
+        days = incoming.groupBy("station_id", F.to_date("ts").alias("summary_date"))
+        return cls.of_days(keep(days.agg(F.count("*").alias("row_count"))))
+
+    @classmethod
+    def of_days(cls, days: DataFrame) -> "Footprint":
+        """Measure a stored table of station-days, each with its ``row_count``. Some may repeat."""
         totals = days.agg(
             F.collect_set(clock.month_start("summary_date")),
             F.count("*"),
-            F.zeroifnull(F.sum("count")),
+            F.zeroifnull(F.sum("row_count")),
         )
         return cls(days.select(SUMMARY_KEY), *totals.first())
 

@@ -19,10 +19,10 @@ from airlens.config import DEFAULT_NETWORK, Network
 from airlens.functions.bands import first_match
 from airlens.operators import cleaning, loading
 from airlens.operators.daily import daily_summary
-from airlens.operators.export_audit import ingest_audit
+from airlens.operators.export_audit import audit_of_days
 from airlens.operators.insights import insights
 from airlens.operators.joins import broadcast_if_few, look_up, side_by_side, stack
-from airlens.operators.stations import new_stations, resolve_stations, with_station_id
+from airlens.operators.stations import new_stations, resolve_stations
 from airlens.schemas import SUMMARY_KEY
 from airlens.sources.exports import Exports, csv_exports, named_exports
 from airlens.sources.store import Store
@@ -71,20 +71,22 @@ class Load:
     ``readings`` are its cleaned readings with their ``station_id``, repeats included.
     """
 
-    def __init__(self, store: Store, files: DataFrame, rows: DataFrame, scratch: Scratch):
+    def __init__(
+        self, store: Store, files: DataFrame, rows: DataFrame, days: DataFrame, scratch: Scratch
+    ):
         self.store = store
         self.id = store.next_load_id()
         self.scratch = scratch
-        stations = store.stations()
-        named = look_up(cleaning.readable(rows), files, "file_name", "row_no")
-        self.readings = with_station_id(named, stations).drop("station_name")
-        self._files = files.join(stations.select("station_name", "station_id"), "station_name")
-        self._rows = rows
-        self.footprint = loading.Footprint.of(self.readings, scratch.materialize)
+        ids = files.select("file_name", "station_id")
+        self.readings = look_up(cleaning.readable(rows), ids, "file_name", "row_no")
+        self._files = files
+        self._days = days
+        self._dated = look_up(days.dropna(subset="summary_date"), ids, "file_name", "summary_date")
+        self.footprint = loading.Footprint.of_days(self._dated)
 
     def audit(self) -> DataFrame:
         """Per file: its rows, how many are dropped for their timestamp, and how many have PM2.5."""
-        return ingest_audit(self._rows)
+        return audit_of_days(self._days)
 
     def stored_nearby(self) -> DataFrame:
         """The readings that are stored now for at least the station-days that the load touches."""
@@ -133,13 +135,10 @@ class Load:
         return self._report(readings, days)
 
     def _new_summaries(self) -> Appended:
-        by_file = daily_summary(self.readings, ["file_name", "station_id"])
-        offered, table = together(
-            self.store.spark, lambda: self.scratch.materialize(by_file), self.store.summaries
-        )
+        offered, table = self._dated, self.store.summaries()
         stored = table.read(table.folders_named(self.footprint.months))
         new = materialize(loading.new_summaries(offered, stored))
-        return _appended("Daily summaries", new, offered.count())
+        return _appended("Daily summaries", new, self.footprint.day_count)
 
     def _report(self, readings: Appended, days: Appended) -> DataFrame:
         counts = stack(
@@ -161,14 +160,24 @@ def begin_load(
     """Register the exports' stations and clean their rows. Working tables go with the block."""
     store.reading_table.recover()
     with Scratch(store.spark) as scratch:
-        resolved = resolve_stations(exports.files, registry, network)
-        # The rows are parsed once and kept, as parsing costs more than all the later passes.
-        files, rows = together(
-            store.spark,
-            lambda: _register(store, resolved, network, scratch),
-            lambda: scratch.materialize(cleaning.clamp_readings(exports.rows)),
-        )
-        yield Load(store, files, rows, scratch)
+
+        def identify() -> DataFrame:
+            resolved = resolve_stations(exports.files, registry, network)
+            named = _register(store, resolved, network, scratch)
+            ids = store.stations().select("station_name", "station_id")
+            return scratch.materialize(named.join(ids, "station_name"))
+
+        def parse() -> tuple[DataFrame, DataFrame]:
+            """Parsing costs more than all later passes, so the rows are kept.
+
+            One summary by file and date then serves the footprint, the audit and the daily table.
+            """
+            rows = scratch.materialize(cleaning.clamp_readings(exports.rows))
+            days = daily_summary(rows, ["file_name"], row_count=F.count("*"))
+            return rows, scratch.materialize(days)
+
+        files, parsed = together(store.spark, identify, parse)
+        yield Load(store, files, *parsed, scratch)
 
 
 def load_exports(
