@@ -6,12 +6,16 @@ and tells the planner its true size.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.cluster import files
 from airlens.errors import AirlensError
 
+# Stores rows and returns them as read back: ``materialize``, or that of a ``Scratch``.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -21,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise AirlensError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airlens-"))
+    own = files.WorkFolder(spark, tempfile.gettempdir())
+    context.setCheckpointDir(own.path)
+    own.remove_at_exit()
     return context.getCheckpointDir()
 
 

@@ -1,13 +1,13 @@
 """Which incoming readings and summaries are new. Parquet has no unique keys; this is the check."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.cluster.scratch import materialize
+from airlens.cluster.scratch import Keep, materialize
 from airlens.functions import clock
 from airlens.schemas import READING_KEY, SUMMARY_KEY
 
@@ -25,9 +25,7 @@ class Footprint:
     reading_count: int
 
     @classmethod
-    def of(
-        cls, incoming: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
-    ) -> "Footprint":
+    def of(cls, incoming: DataFrame, keep: Keep = materialize) -> "Footprint":
         """Measure readings that have a ``station_id`` and a ``ts``. ``keep`` stores the days."""
         days = incoming.groupBy("station_id", F.to_date("ts").alias("summary_date"))
         return cls.of_days(keep(days.agg(F.count("*").alias("row_count"))))

@@ -263,8 +263,13 @@ def _hourly_series(months: DataFrame, coarse: DataFrame, readings: DataFrame) ->
 
 
 def _raw_series(months: DataFrame, readings: DataFrame, pooled: bool) -> DataFrame:
-    wanted = broadcast_if_few(_wanted_days(months, RAW).where(F.isnull("station_id") == pooled))
-    answers = _timed(readings).join(wanted, ["day"] if pooled else ["station_id", "day"])
+    """Pooled requests meet the readings by the hour, as days alone are too few keys to spread."""
+    wanted = _wanted_days(months, RAW).where(F.isnull("station_id") == pooled)
+    if pooled:
+        wanted = wanted.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    key = ["day", "hour_of_day" if pooled else "station_id"]
+    timed = _timed(readings).withColumn("hour_of_day", F.hour("ts"))
+    answers = timed.join(broadcast_if_few(wanted), key)
     return answers.select(
         "request_id", "ts", column_named_by("pollutant").alias("amount"), F.expr("1L AS readings")
     ).where("amount IS NOT NULL")

@@ -60,9 +60,11 @@ def audit_files(
     ``conflicts`` and ``file_report``, and returns the last, which has one row per file.
     """
     spark, formats = tables.spark, (*network.time_formats, STORED_TIME_FORMAT)
-    exports = named_exports(spark, paths, network.time_formats, csv_in_folders=True)
     stored = tables.stations(), tables.measurements()
     with Scratch(spark) as scratch:
+        exports = named_exports(
+            spark, paths, network.time_formats, csv_in_folders=True, keep=scratch.materialize
+        )
         raw = scratch.materialize(exports.cells())
         resolved = resolve_stations(exports.files, registry, network)
         names = scratch.materialize(resolved.select("file_name", "station_name"))

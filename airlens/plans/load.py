@@ -193,9 +193,12 @@ def load_exports(
     The store is created if need be. Nothing is written if there is no export, or if one lacks a
     required column. Of a folder, only the Parquet files are loaded unless ``csv_in_folders``.
     """
-    exports = named_exports(spark, locations, network.time_formats, csv_in_folders)
-    with begin_load(Store.open(spark, store_root, create=True), exports, registry, network) as load:
-        return load.run()
+    with Scratch(spark) as scratch:
+        formats, keep = network.time_formats, scratch.materialize
+        exports = named_exports(spark, locations, formats, csv_in_folders, keep)
+        store = Store.open(spark, store_root, create=True)
+        with begin_load(store, exports, registry, network) as load:
+            return load.run()
 
 
 def load_csv_exports(
@@ -209,12 +212,14 @@ def load_csv_exports(
 
     A refused file changes nothing and has no counts.
     """
-    exports, statuses = csv_exports(spark, paths, network.time_formats)
-    counts = statuses.limit(0).selectExpr("file_name", "0L AS inserted", "0L AS skipped")
-    if not exports.files.isEmpty():
-        store = Store.open(spark, store_root, create=True)
-        with begin_load(store, exports, registry, network) as load:
-            counts = load.run().select(counts.columns)
+    with Scratch(spark) as scratch:
+        exports, statuses = csv_exports(spark, paths, network.time_formats, scratch.materialize)
+        statuses = materialize(statuses)
+        counts = statuses.limit(0).selectExpr("file_name", "0L AS inserted", "0L AS skipped")
+        if not exports.files.isEmpty():
+            store = Store.open(spark, store_root, create=True)
+            with begin_load(store, exports, registry, network) as load:
+                counts = load.run().select(counts.columns)
     report = resolve_stations(statuses, registry, network).join(counts, "file_name", "left")
     extracted = F.expr("inserted + skipped AS extracted")
     return report.select("file_name", "station_name", "status", extracted, "inserted", "skipped")

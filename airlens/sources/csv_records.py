@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airlens.cluster import files
-from airlens.cluster.scratch import Scratch, materialize
+from airlens.cluster.scratch import Keep, Scratch, materialize
 from airlens.errors import InvalidExportError
 from airlens.functions.file_names import scanned_file_name
 from airlens.operators.csv_lines import CSV_SUFFIX
@@ -23,7 +23,9 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A\x{{FEFF}}?+(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
-def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def read_records(
+    spark: SparkSession, locations: Sequence[str], keep: Keep = materialize
+) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of each record of CSV files or folders of them.
 
     ``line_no`` counts records, the header being 1. A quote that is never closed is an error.
@@ -40,8 +42,8 @@ def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
             )
         )
         if lines.where("opens = 1").isEmpty():
-            return materialize(_numbered(lines, "position", F.count("*"), scratch))
-        return materialize(_joined(lines, scratch))
+            return keep(_numbered(lines, "position", F.count("*"), scratch))
+        return keep(_joined(lines, scratch))
 
 
 def _ends_in_quotes(line: Column) -> Column:

@@ -1,6 +1,7 @@
 """Station exports, as files or as landed tables, brought to one typed form.
 
 ``time_formats`` are patterns such as ``dd-MM-yyyy HH:mm``, for loggers that do not write ISO times.
+``keep`` stores the list of files and the CSV records, and so decides how long a batch can be used.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.cluster import files
-from airlens.cluster.scratch import materialize, shared_folder
+from airlens.cluster.scratch import Keep, materialize, shared_folder
 from airlens.config import EXPORT_HEADERS, REQUIRED_COLUMNS
 from airlens.errors import InvalidExportError, MissingDataError
 from airlens.functions.file_names import UNHIDING_PREFIX
@@ -100,7 +101,7 @@ def _parquet_locations(spark: SparkSession, location: str) -> list[str]:
 
 
 def parquet_exports(
-    spark: SparkSession, *locations: str, time_formats: Sequence[str] = ()
+    spark: SparkSession, *locations: str, time_formats: Sequence[str] = (), keep: Keep = materialize
 ) -> Exports:
     """The Parquet exports in folders, or in files that are named one by one.
 
@@ -108,7 +109,7 @@ def parquet_exports(
     """
     _require_all(spark, locations)
     sources = [source for location in locations for source in _parquet_locations(spark, location)]
-    found = ParquetFiles(list_files(spark, sources), materialize, sources)
+    found = ParquetFiles(list_files(spark, sources), keep, sources)
     if not found.layouts:
         raise MissingDataError(f"There are no Parquet exports in {', '.join(locations)}.")
     exports = _checked(found, time_formats)
@@ -118,9 +119,7 @@ def parquet_exports(
     return exports
 
 
-def listed_exports(
-    listing: DataFrame, keep: Callable[[DataFrame], DataFrame], time_formats: Sequence[str] = ()
-) -> Exports:
+def listed_exports(listing: DataFrame, keep: Keep, time_formats: Sequence[str] = ()) -> Exports:
     """The Parquet exports in a table of ``file_name``, ``path`` and ``length``."""
     return _checked(ParquetFiles(listing, keep), time_formats)
 
@@ -133,14 +132,14 @@ def _checked(found: ParquetFiles, time_formats: Sequence[str]) -> Exports:
 
 
 def _read_csv(
-    names: DataFrame, locations: Sequence[str], time_formats: Sequence[str]
+    names: DataFrame, locations: Sequence[str], time_formats: Sequence[str], keep: Keep
 ) -> tuple[Exports, DataFrame]:
     """Rows are numbered from 1 after the header, as in a Parquet export."""
 
     def numbered(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("file_name", "line_no - 1 AS row_no", *EXPORT_HEADERS)
 
-    records = read_records(names.sparkSession, locations)
+    records = read_records(names.sparkSession, locations, keep)
     layouts = materialize(csv_lines.usable_layouts(records))
     exports = Exports(
         layouts.select("file_name"),
@@ -151,12 +150,15 @@ def _read_csv(
 
 
 def csv_exports(
-    spark: SparkSession, paths: Sequence[str], time_formats: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    time_formats: Sequence[str] = (),
+    keep: Keep = materialize,
 ) -> tuple[Exports, DataFrame]:
     """The usable CSV exports among the named files, and the ``status`` of every named file."""
     _require_all(spark, paths)
     readable = [_visible(spark, path) for path in paths if path.endswith(CSV_SUFFIX)]
-    return _read_csv(_name_table(spark, paths), readable, time_formats)
+    return _read_csv(_name_table(spark, paths), readable, time_formats, keep)
 
 
 def _all_usable(exports: Exports, statuses: DataFrame) -> Exports:
@@ -178,6 +180,7 @@ def named_exports(
     paths: Sequence[str],
     time_formats: Sequence[str] = (),
     csv_in_folders: bool = False,
+    keep: Keep = materialize,
 ) -> Exports:
     """Any mix of folders, Parquet files and CSV files. One that cannot be loaded is an error.
 
@@ -193,11 +196,11 @@ def named_exports(
     only_csv = csv_files + [path for path in csv_folders if not holds(path, PARQUET_SUFFIX)]
     batches = []
     if others := [path for path in paths if path not in only_csv]:
-        batches.append(parquet_exports(spark, *others, time_formats=time_formats))
+        batches.append(parquet_exports(spark, *others, time_formats=time_formats, keep=keep))
     if csv_files:
-        batches.append(_all_usable(*csv_exports(spark, csv_files, time_formats)))
+        batches.append(_all_usable(*csv_exports(spark, csv_files, time_formats, keep)))
     if csv_folders:
         locations = [each for path in csv_folders for each in _with_hidden(spark, path, CSV_SUFFIX)]
         names = list_files(spark, locations, CSV_SUFFIX).select("file_name")
-        batches.append(_all_usable(*_read_csv(names, locations, time_formats)))
+        batches.append(_all_usable(*_read_csv(names, locations, time_formats, keep)))
     return _together(batches)

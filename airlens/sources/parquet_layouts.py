@@ -8,7 +8,7 @@ driver sees the distinct layouts, and never the list of files.
 
 import json
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from airlens.cluster import files
 from airlens.cluster.partitioning import cores
+from airlens.cluster.scratch import Keep
 from airlens.config import EXPORT_HEADERS, MEASURES
 from airlens.functions import cells, clock
 from airlens.functions.file_names import scanned_file_name
@@ -191,12 +192,7 @@ class ParquetFiles:
     them are collected.
     """
 
-    def __init__(
-        self,
-        found: DataFrame,
-        keep: Callable[[DataFrame], DataFrame],
-        locations: Sequence[str] = (),
-    ):
+    def __init__(self, found: DataFrame, keep: Keep, locations: Sequence[str] = ()):
         self._locations = locations
         described = "file_name string, path string, length long, signature string, row_groups int"
         self.listing = keep(found.mapInArrow(_read_footers, described))
