@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.frames import DOCUMENT_KEY, Columns, flat_map
-from airlens.llm.spans import Span, merge_spans
+from airlens.llm.spans import Span
 from airlens.llm.texts import Texts, blocks, offsets_of, span_hashes
 
 _WINDOWS_AT_ONCE = 1 << 15
@@ -83,9 +83,9 @@ class Winnowing:
     def shared_passages(self, documents: DataFrame) -> DataFrame:
         """The passages of keyed documents whose anchor occurs more than once in the corpus.
 
-        Returns the document's key, ``anchor``, ``lead`` (symbols before the anchor), ``passage``
-        (its bytes; words are joined by one space) and ``starts`` (every place, in order, at which
-        this document has this very passage).
+        Returns the document's key, ``anchor``, ``lead`` (symbols before the anchor),
+        ``n_windows``, ``passage`` (its bytes; words are joined by one space) and ``starts`` (every
+        place, in order, at which this document has this very passage).
         """
         occurrences = flat_map(
             documents.select("doc_hash", "row.text"),
@@ -107,7 +107,8 @@ class Winnowing:
             .join(shared, "doc_hash")
             .select(*DOCUMENT_KEY, "text", "anchors"),
             self._passages,
-            "doc_rank long, doc_hash long, anchor long, lead int, passage binary, starts array<int>",
+            "doc_rank long, doc_hash long, anchor long, lead int, n_windows int, passage binary, "
+            "starts array<int>",
         )
 
     def _occurrences(self, doc_hashes: pa.Array, column: pa.Array) -> Iterator[Columns]:
@@ -142,6 +143,7 @@ class Winnowing:
                 "doc_hash": doc_hashes[rows].take(owners[firsts]),
                 "anchor": anchors[firsts],
                 "lead": (positions - starts)[firsts],
+                "n_windows": (ends - starts)[firsts] - self.window + 1,
                 "passage": [content for _, content in alike],
                 "starts": [[places[number] for number in numbers] for numbers in alike.values()],
             }
@@ -168,19 +170,29 @@ class Winnowing:
 def with_marks(documents: DataFrame, marks: DataFrame) -> DataFrame:
     """Give each keyed document its ``marks``, null if it has none.
 
-    A mark says that the windows which start from ``start`` up to ``end`` are ``repeated``, or that
-    they are exceptions within such a range. A document has no more marks than twice its windows.
+    A mark says that the ``n_windows`` windows from each of its ``starts`` are ``repeated``, or that
+    they are exceptions within such a range. No window is in two marks of the same kind.
     """
-    gathered = F.collect_set(F.struct("start", "end", "repeated")).alias("marks")
+    gathered = F.collect_set(F.struct("starts", "n_windows", "repeated")).alias("marks")
     return documents.join(marks.groupBy(*DOCUMENT_KEY).agg(gathered), DOCUMENT_KEY, "left")
 
 
-def marked_spans(marks: list[dict] | None, window: int) -> list[Span]:
-    """The maximal runs of symbols that the repeated windows of one document cover."""
-    if not marks:
-        return []
-    repeated = np.zeros(max(mark["end"] for mark in marks) + 2, bool)
-    for mark in sorted(marks, key=lambda mark: not mark["repeated"]):
-        repeated[mark["start"] + 1 : mark["end"] + 1] = mark["repeated"]
-    edges = np.flatnonzero(repeated[1:] != repeated[:-1]).tolist()
-    return merge_spans((start, end + window - 1) for start, end in zip(edges[::2], edges[1::2]))
+def marked_spans(marks: pa.Array, bounds: np.ndarray, window: int) -> list[list[Span]]:
+    """For each text of a block, the maximal runs of symbols that its repeated windows cover."""
+    places, n_windows, repeated = marks.flatten().flatten()
+    mark_of = places.value_parent_indices()
+    shifts = bounds[marks.value_parent_indices().take(mark_of).to_numpy()]
+    starts, signs = places.flatten().to_numpy() + shifts, np.where(repeated.take(mark_of), 1, -1)
+    edges = np.concatenate([starts, starts + n_windows.take(mark_of).to_numpy()])
+    order = np.argsort(edges)
+    edges, levels = edges[order], np.cumsum(np.concatenate([signs, -signs])[order])
+    inside = np.flatnonzero((levels[:-1] > 0) & (edges[:-1] < edges[1:]))
+    starts, ends = edges[inside], edges[inside + 1] + window - 1
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    breaks = np.ones(len(owners) + 1, bool)
+    breaks[1:-1] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
+    owners, starts, ends = owners[breaks[:-1]], starts[breaks[:-1]], ends[breaks[1:]]
+    spans: list[list[Span]] = [[] for _ in range(len(marks))]
+    for owner, start, end in zip(owners, starts - bounds[owners], ends - bounds[owners]):
+        spans[owner].append((int(start), int(end)))
+    return spans

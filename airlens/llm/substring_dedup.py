@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import Scratch, materialize
@@ -22,25 +22,29 @@ from airlens.llm.spans import SPANS, covered, cut_words
 from airlens.llm.texts import blocks
 
 
-def remove_repeated_words(documents: DataFrame, window: int = 20, seed: int = 8) -> DataFrame:
+def remove_repeated_words(
+    documents: DataFrame, window: int = 20, seed: int = 8, max_group: int = 1024
+) -> DataFrame:
     """Remove every run of ``window`` or more words that also starts earlier in the corpus.
 
     Words are separated by ASCII white space and compared unchanged. Earlier means a smaller
     ``doc_id``, or an earlier start in the same document, and is judged on the input. ``seed``, the
-    words in an anchor, changes the cost but not the result.
-
-    Adds ``n_words``, ``n_removed``, ``repeats`` (maximal spans of removed words) and ``clean_text``,
-    which keeps the layout of what is left. A null or short text has nothing removed. Rows with the
-    same id and text are one document and get the same result. A null id comes after all others, and
-    different texts under one id are ordered by a hash. An empty table gives an empty result.
+    words in an anchor, and ``max_group``, the most passages of one anchor that are gathered in one
+    task, change the cost but not the result.
+
+    Adds ``n_words``, ``n_removed``, ``repeats`` (maximal spans of removed words) and
+    ``clean_text``, which keeps the layout of what is left. A null or short text has nothing
+    removed. Rows with the same id and text are one document and get the same result. A null id
+    comes after all others, and different texts under one id are ordered by a hash. An empty table
+    gives an empty result.
     """
     documents = keyed(documents)
     with workspace(documents.sparkSession) as scratch:
         shared = Winnowing(window, seed, by_words=True).shared_passages(documents)
         passages = scratch.materialize(shared)
-        matches = scratch.materialize(_extend(_seed_pairs(passages, scratch), window))
+        matches = scratch.materialize(_extend(_seed_pairs(passages, max_group, scratch), window))
         marks = materialize(
-            _copies_within_documents(passages, window)
+            _copies_within_documents(passages)
             .unionByName(_matched_windows(matches))
             .unionByName(_unmatched_windows(matches, window))
         )
@@ -59,18 +63,30 @@ def _words(passage: str) -> Column:
     return F.split(F.decode(passage, "ISO-8859-1"), " ")
 
 
-def _mark(start: Column, end: Column, repeated: bool) -> list:
-    return [*DOCUMENT_KEY, start.alias("start"), end.alias("end"), F.lit(repeated).alias("repeated")]
+def _marks(rows: DataFrame, start: str, n_windows: str, repeated: bool = True) -> DataFrame:
+    marks = f"array({start}) AS starts", f"{n_windows} AS n_windows", f"{repeated} AS repeated"
+    return rows.selectExpr(*DOCUMENT_KEY, *marks)
+
 
+def _seed_pairs(passages: DataFrame, max_group: int, scratch: Scratch) -> DataFrame:
+    """Every passage but the earliest of its anchor, beside that earliest one, its ``source``.
 
-def _seed_pairs(passages: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every passage but the earliest of its anchor, beside that earliest one, its ``source``."""
-    passages = passages.withColumn("start", F.col("starts")[0])
+    The source of a crowded anchor is looked up beforehand, so its passages can be salted.
+    """
     place = F.struct(*DOCUMENT_KEY, "start")
-    earliest = F.min(F.struct(place.alias("place"), "lead", "passage")).alias("source")
-    # Written out, the sources are a plain side of the join, whose hot anchors Spark can split.
-    sources = scratch.materialize(passages.groupBy("anchor").agg(earliest))
-    return passages.join(sources, "anchor").where(place != F.col("source.place"))
+    passages = passages.withColumn("start", F.col("starts")[0]).withColumn("place", place)
+    as_source = F.struct("place", "lead", "passage")
+    groups = passages.groupBy("anchor").agg(F.count("*").alias("n"), F.min("place").alias("place"))
+    crowded = scratch.materialize(groups.where(F.col("n") > max_group))
+    looked_up = scratch.materialize(
+        passages.join(crowded, ["anchor", "place"]).select("anchor", as_source.alias("looked_up"))
+    )
+    group = Window.partitionBy("anchor", F.when(F.isnotnull("looked_up"), F.col("doc_hash")))
+    return (
+        passages.join(looked_up, "anchor", "left")
+        .withColumn("source", F.coalesce("looked_up", F.min(as_source).over(group)))
+        .where("place != source.place")
+    )
 
 
 def _common_prefix(words: Column, others: Column) -> Column:
@@ -80,36 +96,39 @@ def _common_prefix(words: Column, others: Column) -> Column:
 
 def _extend(pairs: DataFrame, window: int) -> DataFrame:
     """The windows ``matched_from`` up to ``matched_to`` of a passage are also in its source."""
-    sides = [("words", F.col("lead")), ("source_words", F.col("source.lead"))]
-    left = _common_prefix(*(F.reverse(F.slice(words, 1, lead)) for words, lead in sides))
-    right = _common_prefix(*(F.slice(words, lead + 1, F.size(words)) for words, lead in sides))
+    sides = [(_words(f"{side}passage"), F.col(f"{side}lead")) for side in ("", "source.")]
+    leftwards = (F.reverse(F.slice(words, 1, lead)) for words, lead in sides)
+    rightwards = (F.slice(words, lead + 1, window) for words, lead in sides)
+    # Most pairs are equal from end to end, which one comparison of their bytes shows.
+    equal, n_words = F.col("passage") == F.col("source.passage"), F.col("n_windows") + window - 1
     extended = pairs.withColumns(
-        {"words": _words("passage"), "source_words": _words("source.passage")}
-    ).withColumns({"left": left, "right": right})
+        {
+            "left": F.when(equal, F.col("lead")).otherwise(_common_prefix(*leftwards)),
+            "right": F.when(equal, n_words - F.col("lead")).otherwise(_common_prefix(*rightwards)),
+        }
+    )
     long_enough = F.col("left") + F.col("right") >= window
     last_window = F.col("lead") + F.col("right") - window
     return extended.select(
         *DOCUMENT_KEY,
         "start",
-        "passage",
-        (F.size("words") - window + 1).alias("n_windows"),
+        "n_windows",
+        F.when(~equal, F.col("passage")).alias("passage"),
         F.when(long_enough, F.col("lead") - F.col("left")).otherwise(0).alias("matched_from"),
         F.when(long_enough, last_window + 1).otherwise(0).alias("matched_to"),
     )
 
 
-def _copies_within_documents(passages: DataFrame, window: int) -> DataFrame:
+def _copies_within_documents(passages: DataFrame) -> DataFrame:
     """Where a document has the same passage again, all of it is a repeat."""
-    copies = passages.where(F.size("starts") > 1).select(
-        *DOCUMENT_KEY, "starts", (F.size(_words("passage")) - window + 1).alias("n_windows")
+    return passages.where("size(starts) > 1").selectExpr(
+        *DOCUMENT_KEY, "slice(starts, 2, size(starts)) AS starts", "n_windows", "true AS repeated"
     )
-    later = copies.withColumn("start", F.explode(F.slice("starts", 2, F.size("starts"))))
-    return later.select(*_mark(F.col("start"), F.col("start") + F.col("n_windows"), True))
 
 
 def _matched_windows(matches: DataFrame) -> DataFrame:
-    ends = (F.col("start") + F.col(end) for end in ("matched_from", "matched_to"))
-    return matches.where("matched_to > 0").select(*_mark(*ends, True))
+    long_enough = matches.where("matched_to > 0")
+    return _marks(long_enough, "start + matched_from", "matched_to - matched_from")
 
 
 def _unmatched_windows(matches: DataFrame, window: int) -> DataFrame:
@@ -126,16 +145,14 @@ def _unmatched_windows(matches: DataFrame, window: int) -> DataFrame:
     digest = F.substring(F.unhex(F.sha2(wording, 256)), 1, 16)
     place = F.struct(*DOCUMENT_KEY, (F.col("start") + F.col("shift")).alias("start"))
     firsts = windows.groupBy(digest).agg(F.min(place).alias("place")).select("place.*")
-    ends = (F.col("start") + F.col(end) for end in ("gap_from", "gap_to"))
-    return gaps.select(*_mark(*ends, True)).unionByName(
-        firsts.select(*_mark(F.col("start"), F.col("start") + 1, False))
-    )
+    repeats = _marks(gaps, "start + gap_from", "gap_to - gap_from")
+    return repeats.unionByName(_marks(firsts, "start", "1", repeated=False))
 
 
 def _trim(window: int, column: pa.Array, marks: pa.Array) -> Iterator[Columns]:
     for rows, texts in blocks(column):
         words = texts.words()
-        repeats = [marked_spans(own, window) for own in marks[rows].to_pylist()]
+        repeats = marked_spans(marks[rows], words.bounds, window)
         yield {
             "n_words": np.diff(words.bounds),
             "n_removed": [covered(spans) for spans in repeats],

@@ -43,10 +43,10 @@ def remove_repeated_bytes(
     Texts are UTF-8. Matches may overlap and may lie in one document, but never cross its ends.
     ``max_bucket``, the most passages sorted as one bucket, changes the cost but not the result.
 
-    Adds ``n_bytes``, ``n_removed``, ``repeats`` (maximal spans of removed bytes) and ``kept_bytes``,
-    which is binary because a span may end inside a character. A null text is empty. Every row is a
-    place of its own whatever its ``doc_id``, null included, so repeated rows remove each other. An
-    empty table gives an empty result.
+    Adds ``n_bytes``, ``n_removed``, ``repeats`` (maximal spans of removed bytes) and
+    ``kept_bytes``, which is binary because a span may end inside a character. A null text is empty.
+    Every row is a place of its own whatever its ``doc_id``, null included, so repeated rows remove
+    each other. An empty table gives an empty result.
     """
     winnowing = Winnowing(min_bytes, max(1, min_bytes // 4), by_words=False)
     documents = keyed(documents)
@@ -58,10 +58,10 @@ def remove_repeated_bytes(
         unique = map_buckets(
             buckets,
             partial(_unique_suffixes, min_bytes),
-            "doc_rank long, doc_hash long, start int, end int, repeated boolean",
+            "doc_rank long, doc_hash long, starts array<int>, n_windows int, repeated boolean",
             _PASSAGES_PER_SORT,
         )
-        marks = materialize(_candidates(passages, min_bytes).unionByName(unique))
+        marks = materialize(_candidates(passages).unionByName(unique))
     trimmed = add_columns(
         with_marks(documents, marks),
         partial(_trim, min_bytes),
@@ -76,12 +76,9 @@ def remove_repeated_bytes(
     return unwrap(trimmed, "n_bytes", "n_removed", "repeats", "kept_bytes")
 
 
-def _candidates(passages: DataFrame, min_bytes: int) -> DataFrame:
+def _candidates(passages: DataFrame) -> DataFrame:
     """A suffix with a shared anchor is a repeat unless sorting leaves it alone in its bucket."""
-    sized = passages.withColumn("n_suffixes", F.length("passage") - min_bytes + 1)
-    return sized.select(*DOCUMENT_KEY, "n_suffixes", F.explode("starts").alias("start")).selectExpr(
-        *DOCUMENT_KEY, "start", "start + n_suffixes AS end", "true AS repeated"
-    )
+    return passages.selectExpr(*DOCUMENT_KEY, "starts", "n_windows", "true AS repeated")
 
 
 def _merge_copies(passages: DataFrame) -> DataFrame:
@@ -153,15 +150,15 @@ def _unique_suffixes(min_bytes: int, passages: pa.RecordBatch) -> Columns:
     starts = suffixes[firsts] - texts.offsets[owners] + passages["start"].to_numpy()[owners]
     return {
         **{column: passages[column].take(owners) for column in DOCUMENT_KEY},
-        "start": starts,
-        "end": starts + np.diff(firsts, append=len(suffixes)),
+        "starts": starts[:, None].tolist(),
+        "n_windows": np.diff(firsts, append=len(suffixes)),
         "repeated": np.zeros(len(firsts), bool),
     }
 
 
 def _trim(min_bytes: int, column: pa.Array, marks: pa.Array) -> Iterator[Columns]:
     for rows, texts in blocks(column):
-        repeats = [marked_spans(own, min_bytes) for own in marks[rows].to_pylist()]
+        repeats = marked_spans(marks[rows], texts.offsets, min_bytes)
         yield {
             "n_removed": [covered(spans) for spans in repeats],
             "repeats": repeats,

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, prose
 
 def assert_like_brute_force(spark, texts, window, seed):
     expected = brute_force.repeated_words(dict(enumerate(texts)), window)
-    result = by_id(remove_repeated_words(documents(spark, texts), window, seed))
+    result = by_id(remove_repeated_words(documents(spark, texts), window, seed, max_group=10))
     assert result.keys() == expected.keys() and any(expected.values())
     for doc_id, removed in expected.items():
         row, words = result[doc_id], brute_force.words_of(texts[doc_id])
