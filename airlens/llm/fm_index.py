@@ -3,6 +3,7 @@
 import numpy as np
 
 from airlens.llm.suffix_sort import sort_suffixes
+from airlens.llm.texts import offsets_of
 
 
 class RankedBits:
@@ -65,14 +66,16 @@ class FMIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Backward search for stretches of ``symbols``: each one's first row and number of rows.
 
-        A symbol that the text does not have must be given as 0.
+        A symbol that the text does not have must be given as 0. A stretch with one is not searched.
         """
-        rows = np.tile([[0], [self._size]], len(starts))
-        alive = np.arange(len(starts))
+        absent = offsets_of(symbols == 0)
+        alive = np.flatnonzero(absent[starts] == absent[starts + lengths])
+        rows = np.zeros((2, len(starts)), np.int64)
+        rows[1, alive] = self._size
         for done in range(lengths.max(initial=0)):
             alive = alive[(lengths[alive] > done) & (rows[0, alive] < rows[1, alive])]
             wanted = symbols[starts[alive] + lengths[alive] - 1 - done]
-            rows[:, alive] = self._preceding.descend(rows[:, alive], wanted) * (wanted != 0)
+            rows[:, alive] = self._preceding.descend(rows[:, alive], wanted)
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
