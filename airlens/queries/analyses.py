@@ -13,7 +13,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_tables(spark, data_dir).daily_summary()
+    return open_tables(spark, data_dir).pm25_summary()
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

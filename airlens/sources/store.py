@@ -168,6 +168,10 @@ class Store:
         """One row per station and date."""
         return self.summaries().read().drop("month_start")
 
+    def pm25_summary(self) -> DataFrame:
+        """Only the PM2.5 mean and category of the daily summary."""
+        return self.daily_summary().select(*SUMMARY_KEY, "avg_pm25", "aqi_category")
+
     def insights(self) -> DataFrame:
         """The insights record that was published last."""
         return outputs.read_insights(self.spark, self.root)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens import schemas
 from airlens.cluster import files
 from airlens.errors import MissingDataError
-from airlens.operators.daily import daily_summary
+from airlens.operators.daily import daily_summary, pm25_days, pm25_summary
 
 TABLE_SCHEMAS = {
     "stations": schemas.STATIONS,
@@ -31,6 +31,8 @@ class StoredTables(Protocol):
 
     def daily_summary(self) -> DataFrame: ...
 
+    def pm25_summary(self) -> DataFrame: ...
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -68,6 +70,10 @@ class TableFolder:
         """One row per station and date. Unlike a store, a folder works it out from the readings."""
         return daily_summary(self.measurements())
 
+    def pm25_summary(self) -> DataFrame:
+        """Only the PM2.5 mean and category of the daily summary, which are quicker to plan."""
+        return pm25_summary(pm25_days(self.measurements()))
+
     def station_registry(self) -> DataFrame:
         """The station name under which each known site is stored."""
         return self.read("station_registry")
