@@ -2,8 +2,8 @@
 
 One Spark scan copes with absent and reordered columns, but not with a column that is text in one
 file and a number in the next. So the executors read the footers first, and Spark scans the folder
-if no types clash. If some do, tasks decode the listed files a row group at a time. Either way the
-driver sees the distinct layouts, and never the list of files.
+if no types clash. If some do, tasks decode the listed files a row group at a time. Either way only
+the distinct layouts are collected, and never the list of files.
 """
 
 import json
