@@ -6,14 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.cluster.scratch import materialize
 from airlens.llm.frames import Columns, add_columns, readable, unwrap, workspace, wrap
 from airlens.llm.texts import BLOCK_BYTES, blocks, offsets_of
 from airlens.llm.tokenization import Encoder
-from airlens.operators.joins import join_null_safe
+from airlens.operators.joins import broadcast_if_few, join_null_safe
 from airlens.operators.numbering import number_rows
 
 
@@ -31,19 +31,44 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return text
 
+    def message(self, turn: Column, speaker: Column) -> Column:
+        """A turn's role, name and content when ``speaker`` is the assistant."""
+        is_own, is_system = turn["role"] == speaker, turn["role"] == self.system_role
+        return F.struct(
+            F.when(is_own, "assistant").when(is_system, "system").otherwise("user").alias("role"),
+            F.when(~is_own & ~is_system, turn["role"]).alias("name"),
+            turn["text"].alias("content"),
+        )
+
+    def rendered(self, message: Column) -> Column:
+        """A message's ``header`` and ``body``, and whether the body is ``trained`` on."""
+        name = F.regexp_replace(self.defused(message["name"]), r"\s", "_")
+        sender = F.concat_ws(" name=", message["role"], name)
+        return F.struct(
+            F.concat(F.lit(self.start), sender, F.lit("\n")).alias("header"),
+            F.concat(self.defused(message["content"]), F.lit(self.end)).alias("body"),
+            (message["role"] == "assistant").alias("trained"),
+        )
+
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``position`` in its conversation and its ``part``, by a range sort."""
-    order = F.struct("conv_id", F.col("turn").isNull(), "turn", "role", F.xxhash64("text"))
+    """Add each turn's ``part``. Only the keys of long dialogues are sorted, never the text."""
+    keyed = turns.withColumn("key", F.struct("conv_id", "order"))
     with workspace(turns.sparkSession) as scratch:
-        numbered = number_rows(turns.withColumn("order", order), "order", scratch).drop("order")
+        sizes = turns.groupBy("conv_id").count()
+        too_long = scratch.materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
+        if too_long.isEmpty():
+            return turns.withColumn("part", F.lit(0).cast("long"))
+        keys = join_null_safe(keyed, too_long, ["conv_id"], "left_semi").select("conv_id", "key")
+        numbered = number_rows(scratch.materialize(keys.distinct()), "key", scratch)
         firsts = scratch.materialize(
             numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
         )
-        placed = join_null_safe(numbered, firsts, ["conv_id"]).selectExpr(
-            "conv_id", "role", "text", "number - first AS position"
+        parts = join_null_safe(numbered, firsts, ["conv_id"]).selectExpr(
+            "key", f"(number - first) DIV {max_turns} AS part"
         )
-        return materialize(placed.withColumn("part", F.expr(f"position DIV {max_turns}")))
+        later_parts = materialize(parts.where("part > 0"))
+    return keyed.join(broadcast_if_few(later_parts), "key", "left").fillna(0, "part")
 
 
 def rotate_perspectives(
@@ -68,54 +93,52 @@ def rotate_perspectives(
     if max_turns < 1:
         raise ValueError("A part has at least one turn.")
     role, text = F.make_valid_utf8("role").alias("role"), readable("text").alias("text")
-    turns = conversations.select("conv_id", "turn", role, text).distinct()
-    part = ["conv_id", "part"]
-    participant = F.when(F.col("role") != template.system_role, F.col("role"))
-    seen_by = (
+    order = F.struct(F.col("turn").isNull(), "turn", "role", F.xxhash64("text"))
+    turns = conversations.select("conv_id", "turn", role, text).withColumn("order", order)
+    # The only shuffle of the text. Each task drops its own repeated rows before it.
+    parts = (
         _in_parts(turns, max_turns)
-        .withColumn("speakers", F.collect_set(participant).over(Window.partitionBy(*part)))
-        .withColumn("speaker", F.explode_outer("speakers"))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
     )
-    is_own = F.col("role") == F.col("speaker")
-    messages = seen_by.select(
-        *part,
+    speakers = F.filter(F.array_distinct("turns.role"), lambda role: role != template.system_role)
+    messages = F.transform("turns", lambda turn: template.message(turn, F.col("speaker")))
+    examples = parts.withColumn("speaker", F.explode_outer(speakers)).select(
+        "conv_id",
+        "part",
         "speaker",
-        "position",
-        F.when(is_own, "assistant")
-        .when(F.col("role") == template.system_role, "system")
-        .otherwise("user")
-        .alias("role"),
-        F.when(is_own, None).otherwise(participant).alias("name"),
-        F.col("text").alias("content"),
+        F.size("turns").cast("long").alias("n_turns"),
+        messages.alias("messages"),
     )
-    return _render(messages, [*part, "speaker"], template)
-
-
-def _render(messages: DataFrame, example: list[str], template: ChatTemplate) -> DataFrame:
-    name = F.regexp_replace(template.defused(F.col("name")), r"\s", "_")
-    header = F.concat(F.lit(template.start), F.concat_ws(" name=", "role", name), F.lit("\n"))
-    body = F.concat(template.defused(F.col("content")), F.lit(template.end))
-    so_far = Window.partitionBy(*example).orderBy("position")
-    end = F.sum(F.length("rendered")).over(so_far) - 1
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    entry = F.struct(
-        "position",
-        F.struct("role", "name", "content").alias("message"),
-        "rendered",
-        F.when(F.col("role") == "assistant", span).alias("span"),
-    )
-    return (
-        messages.withColumn("rendered", F.concat(header, body, F.lit("\n")))
-        .withColumn("end", end)
-        .groupBy(*example)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(
-            *example,
-            "bigint(size(entries)) AS n_turns",
-            "entries.message AS messages",
-            "array_join(entries.rendered, '') AS text",
-            "array_compact(entries.span) AS loss_spans",
+    return _render(examples, template)
+
+
+def _loss_spans(rendered: str) -> Column:
+    """Where the trained bodies lie, once every rendered message is followed by a line break."""
+
+    def advance(so_far: Column, message: Column) -> Column:
+        start = so_far["length"] + message["header"]
+        span = F.struct(start.alias("start"), (start + message["body"]).alias("end"))
+        spans = F.when(message["trained"], F.array_append(so_far["spans"], span))
+        return F.struct(
+            (span["end"] + 1).alias("length"), spans.otherwise(so_far["spans"]).alias("spans")
         )
+
+    def measure(message: Column) -> Column:
+        lengths = (F.length(message[piece]).alias(piece) for piece in ("header", "body"))
+        return F.struct(*lengths, message["trained"].alias("trained"))
+
+    no_spans = F.array().cast("array<struct<start: long, end: long>>")
+    nothing = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
+    return F.aggregate(F.transform(rendered, measure), nothing, advance)["spans"]
+
+
+def _render(examples: DataFrame, template: ChatTemplate) -> DataFrame:
+    lines = F.transform("rendered", lambda one: F.concat(one["header"], one["body"], F.lit("\n")))
+    return (
+        examples.withColumn("rendered", F.transform("messages", template.rendered))
+        .withColumns({"text": F.array_join(lines, ""), "loss_spans": _loss_spans("rendered")})
+        .drop("rendered")
         .selectExpr("*", "aggregate(loss_spans, 0L, (n, s) -> n + s.end - s.start) AS n_loss_chars")
     )
 

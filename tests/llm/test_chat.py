@@ -70,6 +70,17 @@ def test_nulls_ties_repeats_and_quoted_markers(spark):
     assert trained(examples[2, 0, None]) == []
 
 
+def test_repeated_rows_take_no_room_in_a_part(spark):
+    said = [(None, turn // 2, "a", f"turn {turn}") for turn in range(6)]
+    rows = [*said, (None, None, None, None)] * 40 + [(1, 0, "a", "again")] * 500
+    whole = rendered(spark, rows, max_turns=1000)[None, 0, "a"].messages
+    examples = rendered(spark, rows, max_turns=3)
+    parts = [(None, 0, "a"), (None, 1, "a"), (None, 2, None)]
+    assert examples.keys() == {*parts, (1, 0, "a")}
+    assert [examples[part].messages for part in parts] == [whole[:3], whole[3:6], whole[6:]]
+    assert examples[1, 0, "a"].n_turns == 1
+
+
 def test_token_masks_cover_exactly_the_spans(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     texts = ["\nstarts with a break", "日本語 🙂 ", None, prose(200_000, 1), "ends with a space "]
