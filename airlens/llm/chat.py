@@ -53,7 +53,10 @@ class ChatTemplate:
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """Add each turn's ``part``. Only the keys of long dialogues are sorted, never the text."""
-    keyed = turns.withColumn("key", F.struct("conv_id", "order"))
+    key = F.struct("conv_id", "order").alias("key")
+    # A digest has 128 bits whatever the key holds, so a count of rows bounds the broadcast.
+    digest = F.struct(F.xxhash64("key.conv_id"), F.xxhash64("key.order")).alias("digest")
+    keyed = turns.select("*", key)
     with workspace(turns.sparkSession) as scratch:
         sizes = turns.groupBy("conv_id").count()
         too_long = scratch.materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
@@ -64,11 +67,12 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
         firsts = scratch.materialize(
             numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
         )
-        parts = join_null_safe(numbered, firsts, ["conv_id"]).selectExpr(
-            "key", f"(number - first) DIV {max_turns} AS part"
+        parts = join_null_safe(numbered, firsts, ["conv_id"]).select(
+            digest, F.expr(f"(number - first) DIV {max_turns} AS part")
         )
         later_parts = materialize(parts.where("part > 0"))
-    return keyed.join(broadcast_if_few(later_parts), "key", "left").fillna(0, "part")
+    placed = keyed.select("*", digest).join(broadcast_if_few(later_parts), "digest", "left")
+    return placed.fillna(0, "part")
 
 
 def rotate_perspectives(
