@@ -5,6 +5,7 @@ spells is the state: a spell is an interval with a tally, and merging intervals
 gives the same spells in whatever order they come.
 """
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from airlens.functions import clock, exact
 from airlens.operators.joins import stack
 from airlens.schemas import DATE, DOUBLE, LONG, TIME
 from airlens.sources.parquet_table import ParquetTable
-from airlens.sources.store import by_month
+from airlens.sources.store import Store, by_month
 from airlens.streaming.runner import Batch, start
 
 LONGEST_PAUSE = timedelta(hours=1)
@@ -102,6 +103,15 @@ def spells_in_reach(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(spans.drop("month_start"), near, "left_semi")
 
 
+def _exchange(
+    table: ParquetTable, change: str, old: DataFrame, new: DataFrame, partitions: DataFrame
+) -> None:
+    def revise(stored: DataFrame) -> DataFrame:
+        return stack(stored.join(old, list(table.key), "left_anti"), new)
+
+    table.rewrite_once(change, partitions, revise)
+
+
 def keep_spells(
     readings: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -115,16 +125,46 @@ def keep_spells(
             pieces = scratch.materialize(placed(hourly_pieces(batch.rows)))
             near = scratch.materialize(spells_in_reach(pieces, table.read()))
             merged = placed(merge_pieces(stack(near, pieces)))
-            table.rewrite_once(
-                batch.name,
-                stack(near, pieces),
-                lambda stored: stack(stored.join(near, list(table.key), "left_anti"), merged),
-            )
+            _exchange(table, batch.name, near, merged, partitions=stack(near, pieces))
 
     high = readings.select("station_id", "ts", "pm25").where(F.col("pm25") > LIMITS["pm25"])
     return start(high, "append", absorb, checkpoint, every)
 
 
+def _readings_during(spans: DataFrame, store: Store) -> DataFrame:
+    """The stored readings within any of the spans. Only the months that they cover are read."""
+    days = spans.selectExpr(
+        "station_id AS of_station",
+        "spell_start",
+        "spell_end",
+        "explode(sequence(to_date(spell_start), to_date(spell_end))) AS day",
+    )
+    (months,) = days.agg(F.collect_set(clock.month_start("day"))).first()
+    during = F.expr(
+        "station_id = of_station AND to_date(ts) = day AND ts BETWEEN spell_start AND spell_end"
+    )
+    return store.measurements(months).join(days, during, "left_semi")
+
+
+def refresh_spells(readings: DataFrame, folder: str, *, store: Store) -> None:
+    """Find the spells of some station-days anew, given all their readings.
+
+    The stored spells that touch those days are rebuilt from the store along with them, so a
+    replaced reading can split a spell, just as a late one can join two.
+    """
+    table = spell_table(store.spark, folder).create()
+    table.recover()
+    days = readings.groupBy("station_id", F.to_date("ts").alias("day")).agg(
+        F.min("ts").alias("spell_start"), F.max("ts").alias("spell_end")
+    )
+    with Scratch(store.spark) as scratch:
+        days = scratch.materialize(placed(days.drop("day")))
+        near = scratch.materialize(spells_in_reach(days, table.read()))
+        pieces = hourly_pieces(_readings_during(stack(days, near), store))
+        found = scratch.materialize(placed(merge_pieces(pieces)))
+        _exchange(table, uuid.uuid4().hex, near, found, partitions=stack(near, found))
+
+
 def read_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every spell so far, with the number, mean and peak of its readings."""
     return (

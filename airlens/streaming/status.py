@@ -11,13 +11,16 @@ from airlens.cluster import files
 from airlens.cluster.scratch import Scratch
 from airlens.functions import clock
 from airlens.functions.bands import aqi_category
-from airlens.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
+from airlens.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME
 from airlens.sources import outputs
 from airlens.sources.parquet_table import ParquetTable
+from airlens.sources.store import by_month
 from airlens.streaming.runner import Batch, start
 
 _TABLE = "station_status"
 
+STALE_AFTER = timedelta(hours=24)
+
 STATION_STATUS = schemas.struct(
     station_id=LONG,
     readings=LONG,
@@ -28,21 +31,48 @@ STATION_STATUS = schemas.struct(
     stale=BOOLEAN,
 )
 
+_DAY_TALLIES = schemas.struct(
+    station_id=LONG,
+    day=DATE,
+    readings=LONG,
+    last_ts=TIME,
+    pm25_ts=TIME,
+    pm25=DOUBLE,
+    month_start=DATE,
+)
+
 
 def _status_table(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, files.join(folder, _TABLE), STATION_STATUS)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Per station: its rows, its latest time, and its latest PM2.5 by the readings' own clock."""
-    pm25_ts = F.expr("IF(pm25 IS NULL, NULL, ts)")
-    latest = readings.groupBy("station_id").agg(
-        F.count("*").alias("readings"),
-        F.max("ts").alias("last_ts"),
-        F.max(pm25_ts).alias("pm25_ts"),
-        F.max_by("pm25", pm25_ts).alias("pm25"),
+def _tallies_of_one(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr(
+        "station_id",
+        "to_date(ts) AS day",
+        "1L AS readings",
+        "ts AS last_ts",
+        "IF(pm25 IS NULL, NULL, ts) AS pm25_ts",
+        "pm25",
     )
-    return latest.withColumn("aqi_category", aqi_category("pm25"))
+
+
+def _merge(tallies: DataFrame, *by: str) -> DataFrame:
+    """Per group: its rows, its latest time, and its latest PM2.5 by the readings' own clock."""
+    return tallies.groupBy(*by).agg(
+        F.sum("readings").alias("readings"),
+        F.max("last_ts").alias("last_ts"),
+        F.max("pm25_ts").alias("pm25_ts"),
+        F.max_by("pm25", "pm25_ts").alias("pm25"),
+    )
+
+
+def _publish(stations: DataFrame, folder: str, stale_after: timedelta) -> None:
+    with Scratch(stations.sparkSession) as scratch:
+        latest = scratch.materialize(stations.withColumn("aqi_category", aqi_category("pm25")))
+        board = latest.withColumn("newest", latest.select(F.max("last_ts")).scalar())
+        fresh = F.coalesce(clock.within("pm25_ts", "newest", stale_after), F.lit(False))
+        outputs.write_table(board.withColumn("stale", ~fresh).drop("newest"), folder, _TABLE)
 
 
 def keep_station_status(
@@ -50,23 +80,32 @@ def keep_station_status(
     folder: str,
     checkpoint: str,
     every: str | None = None,
-    stale_after: timedelta = timedelta(hours=24),
+    stale_after: timedelta = STALE_AFTER,
 ) -> StreamingQuery:
     """Rewrite the board after each batch, since any station's reading can make others ``stale``.
 
     A station is stale if its latest PM2.5 lies too far behind the newest reading of the network.
     """
-    spark = readings.sparkSession
-    _status_table(spark, folder).create()
+    _status_table(readings.sparkSession, folder).create()
 
     def publish(batch: Batch) -> None:
-        with Scratch(spark) as scratch:
-            latest = scratch.materialize(batch.rows)
-            board = latest.withColumn("newest", latest.select(F.max("last_ts")).scalar())
-            fresh = F.coalesce(clock.within("pm25_ts", "newest", stale_after), F.lit(False))
-            outputs.write_table(board.withColumn("stale", ~fresh).drop("newest"), folder, _TABLE)
+        _publish(batch.rows, folder, stale_after)
 
-    return start(latest_readings(readings), "complete", publish, checkpoint, every)
+    stations = _merge(_tallies_of_one(readings), "station_id")
+    return start(stations, "complete", publish, checkpoint, every)
+
+
+def refresh_station_status(
+    readings: DataFrame, folder: str, stale_after: timedelta = STALE_AFTER
+) -> None:
+    """Tally some station-days anew, from all their readings, and roll all tallies up to the board.
+
+    The tallies are kept beside the board, so that no other day's readings are read again.
+    """
+    key, path = ["station_id", "day"], files.join(folder, "station_status_days")
+    days = ParquetTable(readings.sparkSession, path, _DAY_TALLIES, ["month_start"], key).create()
+    days.upsert(by_month(_merge(_tallies_of_one(readings), *key), "day"))
+    _publish(_merge(days.read(), "station_id"), folder, stale_after)
 
 
 def read_station_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,29 @@ for the summary, and one per date or hour of day for the insights.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.cluster import files
+from airlens.functions import clock
 from airlens.operators.daily import daily_summary
 from airlens.operators.insights import insight_cells, insights_from_cells
 from airlens.sources import outputs
 from airlens.sources.parquet_table import ParquetTable
+from airlens.sources.store import Store, by_month
 from airlens.streaming.runner import Batch, start
 
+# A date has one cell of its own, and at most one for each hour and wind class.
+_INSIGHT_DATES = """
+    date date,
+    cells array<struct<
+        day: date, hour: int, wind: string, pm25: struct<n: long, milli: long, pico: double>
+    >>,
+    month_start date
+"""
+
 
 def live_summary_table(spark: SparkSession, folder: str) -> ParquetTable:
     """The daily summary by date, so that a batch rewrites only the dates that it changes."""
@@ -52,3 +64,20 @@ def keep_insights(
         outputs.write_insights(insights_from_cells(batch.rows), folder)
 
     return start(insight_cells(readings), "complete", publish, checkpoint, every)
+
+
+def refresh_insights(readings: DataFrame, folder: str, *, store: Store) -> None:
+    """Tally the dates of some readings anew from the store, and publish the record of all dates.
+
+    The tallies are kept beside the record, so that no other month's readings are read again.
+    """
+    path, schema = files.join(folder, "insight_dates"), StructType.fromDDL(_INSIGHT_DATES)
+    table = ParquetTable(store.spark, path, schema, ["month_start"], ["date"]).create()
+    (dates,) = readings.agg(F.collect_set(F.to_date("ts"))).first()
+    stored = store.measurements({date.replace(day=1) for date in dates})
+    touched = stored.withColumn("date", F.to_date("ts")).where(
+        F.array_contains(clock.date_array(dates), F.col("date"))
+    )
+    cells = F.collect_list(F.struct("day", "hour", "wind", "pm25")).alias("cells")
+    table.upsert(by_month(insight_cells(touched, ["date"]).groupBy("date").agg(cells), "date"))
+    outputs.write_insights(insights_from_cells(table.read().select(F.inline("cells"))), folder)
