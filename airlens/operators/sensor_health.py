@@ -22,13 +22,22 @@ def _with_day(readings: DataFrame) -> DataFrame:
     return readings.select("station_id", F.to_date("ts").alias("day"), "ts", "pm25")
 
 
+def _by_station_day(readings: DataFrame) -> DataFrame:
+    """One scan and one shuffle, which the work within days and that across them both read.
+
+    Left to infer the filter from their join, Spark puts it on one side only and shuffles twice.
+    """
+    dated = _with_day(readings).where("station_id IS NOT NULL AND day IS NOT NULL")
+    return dated.repartition(*_STATION_DAY)
+
+
 def _within_day() -> WindowSpec:
     return Window.partitionBy(*_STATION_DAY).orderBy("ts")
 
 
-def _neighbours_in_day(readings: DataFrame) -> DataFrame:
+def _neighbours_in_day(dated: DataFrame) -> DataFrame:
     """Add the time and value of the nearest PM2.5 ``before`` and ``after`` on the same day."""
-    rows = _with_day(readings).withColumn("valid_ts", F.expr("IF(pm25 IS NULL, NULL, ts)"))
+    rows = dated.withColumn("valid_ts", F.expr("IF(pm25 IS NULL, NULL, ts)"))
     return rows.withColumns(
         {
             f"{side}_{name}": F.expr(f"{step}({column}) IGNORE NULLS").over(_within_day())
@@ -38,10 +47,10 @@ def _neighbours_in_day(readings: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours_across_days(rows: DataFrame, readings: DataFrame) -> DataFrame:
+def _neighbours_across_days(rows: DataFrame, dated: DataFrame) -> DataFrame:
     """Fill in the neighbours that lie on other days, however far away."""
     valid_ts = "IF(pm25 IS NULL, NULL, ts)"
-    edges = _with_day(readings).groupBy(*_STATION_DAY).agg(
+    edges = dated.groupBy(*_STATION_DAY).agg(
         F.expr(f"max({valid_ts}) AS before_ts"),
         F.expr(f"max_by(pm25, {valid_ts}) AS before_pm25"),
         F.expr(f"min({valid_ts}) AS after_ts"),
@@ -78,7 +87,7 @@ def _possible_gap_rows(readings: DataFrame, longer_than: timedelta) -> DataFrame
 def reporting_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours=1)) -> DataFrame:
     """The long stretches between two PM2.5 values, with the rows stored meanwhile without one."""
     in_or_after_gap = F.isnull("pm25") | ~clock.within("before_ts", "ts", longer_than)
-    rows = _possible_gap_rows(readings, longer_than)
+    rows = _with_day(_possible_gap_rows(readings, longer_than))
     suspects = _neighbours_in_day(rows).where(in_or_after_gap | F.isnull("before_ts"))
     gaps = (
         _neighbours_across_days(suspects, rows)
@@ -97,13 +106,14 @@ def reporting_gaps(readings: DataFrame, longer_than: timedelta = timedelta(hours
 
 def fill_short_gaps(readings: DataFrame, up_to: timedelta = timedelta(hours=2)) -> DataFrame:
     """Each reading without PM2.5, with a value interpolated in time if its gap is short."""
-    missing = _neighbours_in_day(readings).where("pm25 IS NULL")
+    dated = _by_station_day(readings)
+    missing = _neighbours_in_day(dated).where("pm25 IS NULL")
     elapsed, length = (
         clock.seconds_between("before_ts", end).cast("double") for end in ("ts", "after_ts")
     )
     rise = F.col("after_pm25") - F.col("before_pm25")
     on_line = F.col("before_pm25") + rise * F.try_divide(elapsed, length)
-    return _neighbours_across_days(missing, readings).select(
+    return _neighbours_across_days(missing, dated).select(
         "station_id",
         "ts",
         "before_ts",

@@ -81,6 +81,14 @@ def test_readings_are_never_shuffled_by_station_alone(spark, awkward_dir, explai
         assert re.match(r"hashpartitioning\(station_id#\w+, day#", first_shuffle)
 
 
+@pytest.mark.parametrize("query", [quality.reporting_gaps, quality.fill_short_gaps])
+def test_gaps_are_found_in_one_scan(spark, awkward_dir, explain, query):
+    result = query(spark, awkward_dir)
+    result.collect()
+    final_plan, _ = explain(result).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
 def test_exact_quantiles_compute_their_input_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
