@@ -35,13 +35,13 @@ def _best(layout: Layout, paths: Sequence[str] = ()) -> Container | None:
 
 
 def _vote(hosts: pa.Array, pages: pa.Array) -> Iterator[Columns]:
-    choices = (_best(Layout(html.as_py())) for html in pages)
+    choices = (_best(Layout.of(html.as_py())) for html in pages)
     yield {"host": hosts, "path": [choice and choice.path() for choice in choices]}
 
 
 def main_text(html: str, paths: Sequence[str] = ()) -> str:
     """The text of one page, given its host's winning paths."""
-    layout = Layout(html)
+    layout = Layout.of(html)
     container = _best(layout, paths)
     return layout.text_of(container) if container else ""
 
@@ -77,7 +77,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out. Character references are decoded, white space becomes one space, and blocks are
-    joined by one. ``paths`` are the ``winning_paths``, by default those of these same pages.
+    joined by one. An article that is spread over sibling containers of one class is kept whole.
+    ``paths`` are the ``winning_paths``, by default those of these same pages.
 
     A page that has none of its host's paths, or no host, falls back on its own best container, the
     innermost and then the first on a tie. Null or empty HTML gives an empty text. Repeated rows

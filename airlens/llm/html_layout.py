@@ -43,7 +43,9 @@ _FURNITURE_WORDS = set(
     comment comments reply replies respond disqus""".split()
 )
 # Classes that describe a page's state or topic, and say nothing of the element's part.
-_INCIDENTAL = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
+_INCIDENTAL = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]|.*[-_](?:open|enabled)$")
+# Words that name the frame of a whole page, which may also name the furniture that it holds.
+_FRAME_WORDS = set("content layout main page site".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A container passes this share of its score to its parent, so a mere wrapper never wins.
@@ -54,12 +56,16 @@ _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 @dataclass(slots=True)
 class Container:
-    """An element that holds the blocks from ``first`` up to ``stop``."""
+    """An element that holds the blocks from ``first`` up to ``stop``.
+
+    Siblings with the same ``step`` and the same ``kind``, if they have one, are parts of one text.
+    """
 
     step: str
     parent: "Container | None"
     first: int
     is_article: bool = False
+    kind: str = ""
     stop: int = 0
     characters: int = 0
     link_characters: int = 0
@@ -85,10 +91,14 @@ class _Element:
     in_article: bool = False
 
 
-def _describe(tag: str, markup: str) -> tuple[str, set[str], bool]:
-    """An element's generalised path step, the words that name its part, and if it is hidden."""
+def _describe(tag: str, markup: str) -> tuple[str, str, set[str], bool]:
+    """An element's generalised path step and kind, the words that name its part, and if it hides.
+
+    The kind keeps the digits that a step drops, since they may be all that tells two columns apart.
+    """
+    plain_kind = tag if tag == "section" else ""
     if not markup:
-        return tag, {tag}, False
+        return tag, plain_kind, {tag}, False
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     names = [
         re.sub(r"\d+", "", name)
@@ -97,13 +107,15 @@ def _describe(tag: str, markup: str) -> tuple[str, set[str], bool]:
     ]
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", " ".join([*names, attributes.get("role", "")]))
     hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-    return ".".join([tag, *sorted(set(names))]), {tag, *map(str.lower, words)}, hidden
+    step, kind = ".".join([tag, *sorted(set(names))]), attributes.get("class", plain_kind)
+    return step, kind, {tag, *map(str.lower, words)}, hidden
 
 
 class Layout:
     """A page's ``blocks`` of text in order, less its furniture, and scored ``containers``."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, enter_frames: bool = False):
+        self._enter_frames = enter_frames
         self.blocks: list[str] = []
         self.containers: list[Container] = []
         self._open = [_Element("body", Container("body", None, 0), 0)]
@@ -124,9 +136,27 @@ class Layout:
         self._end_block()
         self._finish(self._open[0].container, in_article=False)
 
+    @classmethod
+    def of(cls, html: str) -> "Layout":
+        """Read a page. If it seems all furniture, look for an article inside its form or frame."""
+        layout = cls(html)
+        if any(container.score for container in layout.containers):
+            return layout
+        framed = cls(html, enter_frames=True)
+        return framed if any(container.is_article for container in framed.containers) else layout
+
     def text_of(self, container: Container) -> str:
-        """The container's blocks, joined by one space."""
-        return " ".join(self.blocks[container.first : container.stop])
+        """The blocks of a container and of the siblings that continue it, joined by one space."""
+        siblings = (other for other in self.containers if other.parent is container.parent)
+        alike = (s for s in siblings if (s.step, s.kind) == (container.step, container.kind))
+        parts = alike if container.kind else [container]
+        return " ".join(block for part in parts for block in self.blocks[part.first : part.stop])
+
+    def _is_furniture(self, tag: str, words: set[str], in_article: bool) -> bool:
+        if self._enter_frames and not in_article:
+            if tag == "form" or tag == "div" and not words.isdisjoint(_FRAME_WORDS):
+                return False
+        return tag == "form" or tag != "main" and not words.isdisjoint(_FURNITURE_WORDS)
 
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -160,16 +190,16 @@ class Layout:
         # Whole pages get wrapped in a form or a misleading class, but <main> is never furniture.
         element = _Element(tag, parent.container, block_depth, parent.skipped and tag != "main")
         if not element.skipped:
-            step, words, hidden = _describe(tag, attributes)
+            step, kind, words, hidden = _describe(tag, attributes)
             if parent.in_article:
                 words.discard("header")
-            is_furniture = tag == "form" or tag != "main" and not words.isdisjoint(_FURNITURE_WORDS)
+            is_furniture = self._is_furniture(tag, words, parent.in_article)
             element.skipped = hidden or is_furniture or tag in _CONTROLS
             element.in_link = tag == "a" or parent.in_link
             element.in_article = tag == "article" or parent.in_article
             if tag in _CONTAINERS and not element.skipped:
                 element.container = Container(
-                    step, parent.container, len(self.blocks), is_article=tag == "article"
+                    step, parent.container, len(self.blocks), is_article=tag == "article", kind=kind
                 )
             element.container.links += tag == "a"
         self._open.append(element)

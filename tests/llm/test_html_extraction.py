@@ -57,6 +57,35 @@ def test_broken_and_bare_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div class=t>{long}</div><div class=ad>Buy</div><div class=t>End</div>", "{long} End"),
+        ("<section id=s1>Start</section><section id=s2>{long}</section>", "Start {long}"),
+        ("<div class=col-8>{long}</div><div class=col-4>Side</div>", "{long}"),
+        ("<div>{long}</div><div>Side</div>", "{long}"),
+    ],
+)
+def test_an_article_continues_in_siblings_of_the_same_kind(html, text):
+    long = prose(200, 1)
+    assert main_text(html.format(long=long)) == text.format(long=long)
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<form><nav>Menu</nav><article>Story<form>Email</form></article></form>", "Story"),
+        ("<a href=#a>Skip</a><div class=content-sidebar-wrap><article>Story</article>", "Story"),
+        ("<article class='post comments-open'>Story</article>", "Story"),
+        ("<form><p>Subscribe</p></form><div class=page-footer>End</div>", ""),
+        ("<aside class=content><article>Teaser</article></aside>", ""),
+        ("<div class=comments-wrap><article>First!</article></div>", ""),
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_hides_no_article(html, text):
+    assert main_text(html) == text
+
+
 @given(st.lists(st.sampled_from(FURNISHED.replace(">", ">\0").split("\0"))))
 def test_any_jumble_of_markup_gives_tidy_text(fragments):
     text = main_text("".join(fragments))
