@@ -39,11 +39,21 @@ def _vote(hosts: pa.Array, pages: pa.Array) -> Iterator[Columns]:
     yield {"host": hosts, "path": [choice and choice.path() for choice in choices]}
 
 
+def _lacks_article(layout: Layout, best: Container, paths: Sequence[str]) -> bool:
+    """Whether the page has its host's template with nothing in the article's place.
+
+    An empty ``<div>`` without a name is too common to tell that.
+    """
+    if best.is_article or not paths or best.path() in paths:
+        return False
+    return any(place.step != "div" and place.path() in paths for place in layout.vacant)
+
+
 def main_text(html: str, paths: Sequence[str] = ()) -> str:
     """The text of one page, given its host's winning paths."""
     layout = Layout.of(html)
-    container = _best(layout, paths)
-    return layout.text_of(container) if container else ""
+    best = _best(layout, paths)
+    return "" if best is None or _lacks_article(layout, best, paths) else layout.text_of(best)
 
 
 def _extract(pages: pa.Array, paths: pa.Array) -> Iterator[Columns]:
@@ -81,8 +91,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     ``paths`` are the ``winning_paths``, by default those of these same pages.
 
     A page that has none of its host's paths, or no host, falls back on its own best container, the
-    innermost and then the first on a tie. Null or empty HTML gives an empty text. Repeated rows
-    each vote and are each returned, and an empty table gives an empty result.
+    innermost and then the first on a tie. Null or empty HTML gives an empty text, and so does a
+    page that has such a path with nothing in it. Repeated rows each vote and are each returned, and
+    an empty table gives an empty result.
     """
     rows = wrap(pages).withColumns({"host": host_of("row.url"), "spread": F.hash("row.url")})
     extracted = add_columns(

@@ -24,6 +24,11 @@ _SECTIONS = set("main article section div center blockquote figure details field
 _CONTAINERS = _SECTIONS | _FURNITURE | set("ul ol dl table td th".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | {"br", "hr"}
 _PAGE = {"html", "head", "body"}
+_CODE = {"pre", "code"}
+_COLUMN_HEADS = {"thead", "tr", "th"}
+# Containers that belong to the text around them, and elements whose id is made from their title.
+_INSETS = set("ul ol dl blockquote figure".split())
+_TITLED = set("section h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -39,11 +44,22 @@ _FURNITURE_WORDS = set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search
     header masthead footer contentinfo copyright sidebar aside complementary related recommended
     notice notices alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup
-    ad ads advert adverts advertisement advertising banner sponsor sponsored promo share social
-    comment comments reply replies respond disqus""".split()
+    ad ads advert adverts advertisement advertising adsbygoogle banner sponsor sponsored promo
+    share social comment comments commentlist reply replies respond disqus""".split()
+)
+# Words that go with those in the name of a box, as in "related-posts" but not in "related-work".
+_BOX_WORDS = set(
+    """area articles bar block bottom box buttons container content form heading left links list
+    main media page panel post posts reader right section site slot stories this thread title top
+    user widget wrap wrapper""".split()
 )
 # Classes that describe a page's state or topic, and say nothing of the element's part.
-_INCIDENTAL = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]|.*[-_](?:open|enabled)$")
+_INCIDENTAL = re.compile(
+    r"(?:has|is|no|with|without|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled|free)$"
+)
+# What differs from page to page within a name: a hexadecimal hash or UUID, or a number.
+_SERIAL = re.compile(r"(?<![^\W_])(?=[a-f]*\d)[a-f\d]{6,}(?:-[a-f\d]{4,})*(?![^\W_])|\d+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Words that name the frame of a whole page, which may also name the furniture that it holds.
 _FRAME_WORDS = set("content layout main page site".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -89,6 +105,16 @@ class _Element:
     skipped: bool = False
     in_link: bool = False
     in_article: bool = False
+    in_code: bool = False
+
+
+def _words_of(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _names_a_box(title: str) -> bool:
+    """Free text may mention cookies or a search, so it counts only if it says nothing else."""
+    return _words_of(title) - _FURNITURE_WORDS <= _BOX_WORDS
 
 
 def _describe(tag: str, markup: str) -> tuple[str, str, set[str], bool]:
@@ -100,24 +126,31 @@ def _describe(tag: str, markup: str) -> tuple[str, str, set[str], bool]:
     if not markup:
         return tag, plain_kind, {tag}, False
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+    for free_text in ("aria-label", "id") if tag in _TITLED else ("aria-label",):
+        if free_text in attributes and not _names_a_box(attributes[free_text]):
+            del attributes[free_text]
     names = [
-        re.sub(r"\d+", "", name)
+        _SERIAL.sub("", name)
         for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
         if not _INCIDENTAL.match(name)
     ]
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", " ".join([*names, attributes.get("role", "")]))
+    roles = [attributes.get(name, "") for name in ("role", "itemprop", "aria-label")]
     hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
     step, kind = ".".join([tag, *sorted(set(names))]), attributes.get("class", plain_kind)
-    return step, kind, {tag, *map(str.lower, words)}, hidden
+    return step, kind, {tag} | _words_of(" ".join(names + roles)), hidden
 
 
 class Layout:
-    """A page's ``blocks`` of text in order, less its furniture, and scored ``containers``."""
+    """A page's ``blocks`` of text in order, less its furniture, and scored ``containers``.
+
+    The containers without any text are ``vacant``.
+    """
 
     def __init__(self, html: str, enter_frames: bool = False):
         self._enter_frames = enter_frames
         self.blocks: list[str] = []
         self.containers: list[Container] = []
+        self.vacant: list[Container] = []
         self._open = [_Element("body", Container("body", None, 0), 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
@@ -134,7 +167,7 @@ class Layout:
         self._add_text(html[position:])
         self._close_down_to(1)
         self._end_block()
-        self._finish(self._open[0].container, in_article=False)
+        self._finish(self._open[0].container, is_inset=False)
 
     @classmethod
     def of(cls, html: str) -> "Layout":
@@ -191,9 +224,11 @@ class Layout:
         element = _Element(tag, parent.container, block_depth, parent.skipped and tag != "main")
         if not element.skipped:
             step, kind, words, hidden = _describe(tag, attributes)
-            if parent.in_article:
+            if parent.in_article or tag in _COLUMN_HEADS:
                 words.discard("header")
-            is_furniture = self._is_furniture(tag, words, parent.in_article)
+            # In a listing, a class such as "comment" only colours the syntax.
+            element.in_code = tag in _CODE or parent.in_code and tag not in _CONTAINERS
+            is_furniture = not element.in_code and self._is_furniture(tag, words, parent.in_article)
             element.skipped = hidden or is_furniture or tag in _CONTROLS
             element.in_link = tag == "a" or parent.in_link
             element.in_article = tag == "article" or parent.in_article
@@ -220,9 +255,9 @@ class Layout:
             self._depths[element.tag].pop()
             if element.container is not self._open[-1].container:
                 self._end_block()
-                self._finish(element.container, self._open[-1].in_article)
+                self._finish(element.container, self._open[-1].in_article or element.tag in _INSETS)
 
-    def _finish(self, container: Container, in_article: bool) -> None:
+    def _finish(self, container: Container, is_inset: bool) -> None:
         mostly_links = container.link_characters > _MENU_LINK_SHARE * container.characters
         if container.links >= _MENU_LINKS and mostly_links:
             del self.blocks[container.first :]
@@ -230,9 +265,10 @@ class Layout:
                 self.containers.pop()
         container.stop = len(self.blocks)
         if container.stop == container.first:
+            self.vacant.append(container)
             return
         if parent := container.parent:
-            parent.score += container.score * (1 if in_article else _INHERITED)
+            parent.score += container.score * (1 if is_inset else _INHERITED)
             parent.characters += container.characters
             parent.link_characters += container.link_characters
             parent.links += container.links

@@ -86,6 +86,61 @@ def test_a_wrapper_that_looks_like_furniture_hides_no_article(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<section id=social-impact><p>Impact</p></section>", "Impact"),
+        ("<p aria-label='Baking cookies'>Recipe</p>", "Recipe"),
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<table><tr class=header><th>Name<tr><td>A</table>", "Name A"),
+        ("<div class='comments-closed ad-free'>More</div>", "More"),
+        ("<div id=part-12ad34>More</div>", "More"),
+        ("<ul><li>{long}</ul>", "{long}"),
+        ("<blockquote>{long}</blockquote>", "{long}"),
+    ],
+)
+def test_parts_of_an_article_are_neither_dropped_nor_taken_for_the_whole(inner, text):
+    html, long = f"<div class=post><p>The story begins.</p>{inner}<p>End.</p></div>", prose(200, 1)
+    assert main_text(html.format(long=long)) == f"The story begins. {text} End.".format(long=long)
+
+
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<section id=related-posts>Teaser</section>",
+        "<section id=reader-comments>First!</section>",
+        "<ol class=commentlist><li>First!</ol>",
+        "<div itemprop=comment>First!</div>",
+        "<ins class=adsbygoogle>Buy</ins>",
+        "<div aria-label=Advertisement>Buy</div>",
+        "<code><div class=ad>Buy</div>",
+    ],
+)
+def test_furniture_within_an_article_goes(inner):
+    assert main_text(f"<article><p>Start.</p>{inner}<p>End.</p></article>") == "Start. End."
+
+
+@pytest.mark.parametrize(
+    "html, winner, text",
+    [
+        (two_columns(1, "", "Side"), "body>div.a.n", ""),
+        ("<article></article><div>Side</div>", "body>article", ""),
+        ("<div class=a></div><div class=a>Story</div>", "body>div.a", "Story"),
+        ("<div class=a></div><article>Story</article>", "body>div.a", "Story"),
+        ("<div></div><main>Story</main>", "body>div", "Story"),
+    ],
+)
+def test_a_side_column_does_not_stand_in_for_an_empty_article(html, winner, text):
+    assert main_text(html, [winner]) == text
+
+
+def test_pages_agree_on_a_path_whose_id_is_a_hash(spark):
+    serials = ["9f3ab2", "00c4de71", "123e4567-e89b-12d3-a456-426614174000", "42"]
+    table = pages(spark, [("//site.example", f"<div id=post-{s}>Story</div>") for s in serials])
+    assert rows_of(winning_paths(table, min_share=1), "paths") == [(["body>div.post-"],)]
+
+
 @given(st.lists(st.sampled_from(FURNISHED.replace(">", ">\0").split("\0"))))
 def test_any_jumble_of_markup_gives_tidy_text(fragments):
     text = main_text("".join(fragments))
