@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those names that a folder has. The folder is not listed."""
+    system, _ = _locate(spark, folder)
+    location_of = spark._jvm.org.apache.hadoop.fs.Path
+    paths = (join(folder, name) for name in names)
+    return [path for path in paths if system.exists(location_of(path))]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
     system, location = _locate(spark, path)

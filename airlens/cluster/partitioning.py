@@ -19,7 +19,11 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if is_small else rows
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks a shuffle has before adaptive execution merges any, at least one per core."""
+    return max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows over a fixed number of tasks, which adaptive execution does not merge."""
-    tasks = max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_tasks(rows), *keys).groupBy(*keys)

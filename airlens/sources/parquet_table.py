@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlens.cluster import files
+from airlens.cluster.partitioning import shuffle_tasks
 from airlens.cluster.scratch import Scratch
 from airlens.errors import BrokenStoreError
 from airlens.operators.joins import broadcast_if_few, stack
@@ -32,7 +33,9 @@ class ParquetTable:
     """A table at ``path``, whose files are sorted by ``key``.
 
     Partition columns are dates or numbers, come last in ``schema``, and are never null. In a
-    ``clustered`` table each file holds its own range of keys, which costs a sampling pass.
+    ``clustered`` table each file holds its own range of keys, which costs a sampling pass. A
+    ``fine_grained`` one has so many partitions that opening their files may cost more than filling
+    them, so a change to many of them is shared out however few bytes it has.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class ParquetTable:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     clustered: bool = False
+    fine_grained: bool = False
 
     def create(self) -> "ParquetTable":
         """Make the table, empty, unless it exists."""
@@ -106,10 +110,10 @@ class ParquetTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows or replace those with the same key, rewriting only their partitions."""
         self.recover()
-        if not files.count(self.spark, self.path, f"{self.partition_by[0]}=*"):
-            self._overwrite_partitions(rows)
-            return
         with Scratch(self.spark) as scratch:
+            if not files.count(self.spark, self.path, f"{self.partition_by[0]}=*"):
+                self._overwrite_partitions(scratch.materialize(rows) if self.fine_grained else rows)
+                return
             changes = scratch.materialize(rows.select(self.schema.names))
             old = self.read(self.folders_of(changes))
             kept = old.join(broadcast_if_few(changes), list(self.key), "left_anti")
@@ -184,7 +188,11 @@ class ParquetTable:
         return rows.to(self.schema).write.partitionBy(*self.partition_by)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._overwrite(self.arrange(rows))
+        tasks, order = shuffle_tasks(rows), [*self.partition_by, *self.key]
+        if self.fine_grained and len(self.folders_of(rows)) > tasks:
+            self._overwrite(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
+        else:
+            self._overwrite(self.arrange(rows))
 
     def _overwrite(self, arranged: DataFrame) -> None:
         writer = self._writer(arranged).option("partitionOverwriteMode", "dynamic")
@@ -216,8 +224,7 @@ class ParquetTable:
     ) -> DataFrame:
         if folders is None:
             return reader.schema(schema).load(files.literal(self.path))
-        paths = [files.join(self.path, folder) for folder in folders]
-        if present := [files.literal(path) for path in paths if files.exists(self.spark, path)]:
+        if present := list(map(files.literal, files.existing(self.spark, self.path, folders))):
             return reader.schema(schema).option("basePath", self.path).load(present)
         nothing = self.spark.range(0).limit(0)
         return nothing.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

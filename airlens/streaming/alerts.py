@@ -39,7 +39,8 @@ ALERTS = schemas.struct(
 
 def alert_table(spark: SparkSession, folder: str) -> ParquetTable:
     """Every hour with a reading above a limit. Its alert is ``active`` while the mean is too."""
-    return ParquetTable(spark, files.join(folder, "alerts"), ALERTS, ["day"], ALERT_KEY)
+    path = files.join(folder, "alerts")
+    return ParquetTable(spark, path, ALERTS, ["day"], ALERT_KEY, fine_grained=True)
 
 
 def hourly_verdicts(readings: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ SPELLS = schemas.struct(
 def spell_table(spark: SparkSession, folder: str) -> ParquetTable:
     """The spells, partitioned by the month in which they end and by a bucket of stations."""
     partitions, key = ["month_start", "station_bucket"], ["station_id", "spell_start"]
-    return ParquetTable(spark, files.join(folder, "spells"), SPELLS, partitions, key)
+    path = files.join(folder, "spells")
+    return ParquetTable(spark, path, SPELLS, partitions, key, fine_grained=True)
 
 
 def placed(spells: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ _INSIGHT_DATES = """
 def live_summary_table(spark: SparkSession, folder: str) -> ParquetTable:
     """The daily summary by date, so that a batch rewrites only the dates that it changes."""
     fields = sorted(schemas.DAILY_SUMMARY, key=lambda field: field.name == "summary_date")
-    path = files.join(folder, "live_summary")
-    return ParquetTable(spark, path, StructType(fields), ["summary_date"], schemas.SUMMARY_KEY)
+    path, key = files.join(folder, "live_summary"), schemas.SUMMARY_KEY
+    return ParquetTable(spark, path, StructType(fields), ["summary_date"], key, fine_grained=True)
 
 
 def keep_daily_summary(

@@ -1,6 +1,7 @@
 """Tables survive jobs that die in the middle of a write."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,6 +41,19 @@ def test_an_upsert_leaves_other_partitions_alone(spark, table):
     assert not list(Path(table.path, "_applied").iterdir())
 
 
+def test_many_small_partitions_are_shared_out_and_a_large_one_is_split(spark, table):
+    thin = [(day, 0, FEB + timedelta(day)) for day in range(10, 40)]
+    thick = [(number, 0, JAN) for number in range(100, 130)]
+    before = stored(table)
+    replace(table, fine_grained=True).upsert(rows(spark, *thin, *thick))
+    assert stored(table) == sorted(before + thin + thick)
+
+    def writers(folders: str) -> set[str]:
+        return {file.name.split("-")[1] for file in Path(table.path).glob(f"{folders}/*.parquet")}
+
+    assert len(writers("month=2025-0[23]-*")) > 2 and len(writers(f"month={JAN}")) > 2
+
+
 def test_a_partition_that_was_lost_in_an_overwrite_is_recovered(spark, table, monkeypatch):
     def die_between_delete_and_rename(self, new_rows):
         new_rows.drop("month").limit(0).write.parquet(f"{self.path}/month={JAN}", "overwrite")
