@@ -27,21 +27,24 @@ from airlens.llm.tokenization import (
     encode_by_chunks,
     encode_joined,
     has_plain_added_tokens,
+    is_plain_byte_level,
 )
 
 _MAX_REMEMBERED = 500_000
 # The code points at which UTF-8 needs one more byte.
 _UTF8_STEPS = np.array([0, 0x80, 0x800, 0x10000])
+# Two or more of Unicode's white space, to which Python alone adds the four separator controls.
+_SPACE_RUN = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 
 class _Merges:
-    """The merge rules of a BPE model whose words end in a marked symbol.
+    """The merge rules of a BPE model whose words may end in a marked symbol.
 
     Tokens are numbered by age: single symbols first, then one per rule in order of priority.
     """
 
     def __init__(self, model: dict):
-        suffix = model["end_of_word_suffix"]
+        suffix = model["end_of_word_suffix"] or ""
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         alphabet = [token for token in model["vocab"] if len(token) == 1]
         names = alphabet + [symbol + suffix for symbol in alphabet] + [a + b for a, b in rules]
@@ -111,13 +114,16 @@ class _Merges:
 
 
 class PrefixCounter(TokenizerFile):
-    """Prefix counts for a BPE like CLIP's, which marks word ends and drops white space."""
+    """Prefix counts for a byte-level BPE like GPT-2's, or one with marked word ends like CLIP's."""
 
     def __init__(self, path: str):
         super().__init__(path)
         settings = self.settings()
-        if not settings["model"].get("end_of_word_suffix") or not has_plain_added_tokens(settings):
-            raise ValueError(f"{path} is not a BPE with marked word ends and literal added tokens.")
+        model, self._is_verbatim = settings["model"], is_plain_byte_level(settings)
+        marks_words = model.get("end_of_word_suffix") and has_plain_added_tokens(settings)
+        only_merges = "merges" in model and not model.get("ignore_merges")
+        if not (only_merges and (self._is_verbatim or marks_words)):
+            raise ValueError(f"{path} is neither a plain byte-level BPE nor has marked word ends.")
         specials = sorted((token["content"] for token in settings["added_tokens"]), reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
 
@@ -131,8 +137,8 @@ class PrefixCounter(TokenizerFile):
         return np.full(0x110000, -1, np.int8)
 
     def composed(self, text: str) -> str:
-        """The text with its accents composed (NFC), as the tokenizer reads it."""
-        if unicodedata.is_normalized("NFC", text):
+        """The text with its accents composed (NFC), if that is how the tokenizer reads it."""
+        if self._is_verbatim or unicodedata.is_normalized("NFC", text):
             return text
         return "".join(map(NFC().normalize_str, self._specials.split(text)))
 
@@ -176,7 +182,7 @@ class PrefixCounter(TokenizerFile):
         return encode_joined(chunks.take(order), sized_steps).take(pc.sort_indices(order))
 
     def _words(self, text: str) -> list[str]:
-        normalised = self.tokenizer.normalizer.normalize_str(text)
+        normalised = text if self._is_verbatim else self.tokenizer.normalizer.normalize_str(text)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
     def _plain_steps(self, text: str) -> np.ndarray:
@@ -186,7 +192,18 @@ class PrefixCounter(TokenizerFile):
         points = _code_points(text)
         for point in set(points[self._widths[points] < 0].tolist()):
             self._widths[point] = len("".join(self._words(chr(point))))
-        return np.diff(counts[offsets_of(self._widths[points])])
+        table = counts[offsets_of(self._widths[points])]
+        if self._is_verbatim:
+            self._count_space_runs_whole(text, table)
+        return np.diff(table)
+
+    def _count_space_runs_whole(self, text: str, table: np.ndarray) -> None:
+        """A run of white space gives up its last character only once something follows it."""
+        runs = list(_SPACE_RUN.finditer(text))
+        word_of = {spaces: self._words(spaces)[0] for spaces in {run[0] for run in runs}}
+        steps_of = self._merges.steps(set(word_of.values()))
+        for run in runs:
+            table[run.end()] = table[run.start()] + sum(steps_of[word_of[run[0]]])
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -196,10 +213,10 @@ def _code_points(text: str) -> np.ndarray:
 def with_prefix_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, ``composed_text`` and ``prefix_tokens`` to rows that have a ``text``.
 
-    ``composed_text`` is the text in Unicode's composed form, which has the same tokens and is
-    nearly always the text itself. Entry ``i`` of ``prefix_tokens`` is the number of tokens that the
-    library gives for its first ``i`` characters, with nothing added and special strings as single
-    tokens.
+    ``composed_text`` is the text itself, or for a tokenizer that normalises, its composed Unicode
+    form, which has the same tokens. Entry ``i`` of ``prefix_tokens`` is the number of tokens that
+    the library gives for its first ``i`` characters, with nothing added and special strings as
+    single tokens.
 
     A null text is empty, with the table ``[0]``. Every row is counted on its own and in full, in
     time proportional to its length. An empty table gives an empty result.

@@ -55,6 +55,19 @@ def has_plain_added_tokens(settings: dict) -> bool:
     )
 
 
+def is_plain_byte_level(settings: dict) -> bool:
+    """Whether this is a BPE like GPT-2's, whose tokens spell out exactly the bytes of a text."""
+    splitting = settings["pre_tokenizer"] or {}
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "unk_token")
+    return (
+        not settings["normalizer"]
+        and all(splitting.get(option) == value for option, value in plain.items())
+        and not any(settings["model"].get(option) for option in affixes)
+        and has_plain_added_tokens(settings)
+    )
+
+
 def _space_begins(texts: Texts) -> np.ndarray:
     """For each byte and the end: is this ASCII white space after something that is surely not?"""
     codes = texts.codes()
@@ -111,15 +124,7 @@ class Encoder(TokenizerFile):
     def _token_bytes(self) -> np.ndarray | None:
         """The size of every token, if this is a byte-level BPE that may be run chunk by chunk."""
         settings = self.settings()
-        splitting = settings["pre_tokenizer"] or {}
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "unk_token")
-        if (
-            settings["normalizer"]
-            or any(splitting.get(option) != value for option, value in plain.items())
-            or any(settings["model"].get(option) for option in affixes)
-            or not has_plain_added_tokens(settings)
-        ):
+        if not is_plain_byte_level(settings):
             return None
         vocabulary = self.tokenizer.get_vocab()
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)

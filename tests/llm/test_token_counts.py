@@ -4,6 +4,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Metaspace
 
 from airlens.llm import token_counts
 from airlens.llm.token_counts import PrefixCounter, with_prefix_counts
@@ -14,12 +16,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 FRAGMENTS = [
     *"aeStİΣß日1.!'> \n\x1c\x85  ̸̣́Åक़가🙂",
     *("'re", "'LL", "the", "ing", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("'ve", "'ll", "\n\n", "  ", "\t", "\xa0\xa0"),
 ]
 
 
-@pytest.fixture(scope="module")
-def path():
-    return tokenizer_file("word_bpe_49k.json")
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def path(request):
+    return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +64,9 @@ def test_budgets_are_answered_from_the_table(spark, path, counter):
     assert list(lookups) == [0, counts[20], counts[-1]]
 
 
-def test_a_tokenizer_of_another_kind_is_refused():
+def test_a_tokenizer_of_another_kind_is_refused(tmp_path):
+    other = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    other.pre_tokenizer = Metaspace()
+    other.save(str(tmp_path / "other.json"))
     with pytest.raises(ValueError, match="marked word ends"):
-        PrefixCounter(tokenizer_file("byte_bpe_50k.json"))
+        PrefixCounter(str(tmp_path / "other.json"))
