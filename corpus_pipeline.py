@@ -4,11 +4,19 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
 given, extra ones included. Each result is written as Parquet and read back, so a lost executor
 never costs more than the running stage. No documents give an empty result at every stage.
+
+``spark-submit corpus_pipeline.py TABLES OUTPUT`` keeps every stage's table, and resumes if stopped.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.cluster import files
 from airlens.cluster.partitioning import spread_if_small
 from airlens.cluster.scratch import materialize
 from airlens.llm import decontamination, importance, packing, simhash, substring_dedup
@@ -107,3 +115,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def _written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the folder's complete table. Each attempt has its own, so none is overwritten."""
+    if not files.count(spark, folder, "*/_COMPLETE"):
+        attempt = files.join(folder, uuid.uuid4().hex)
+        compute().write.parquet(attempt)
+        files.create_text(spark, files.join(attempt, "_COMPLETE"), "")
+    return files.find(spark, folder, "*/_COMPLETE")[0].removesuffix("/_COMPLETE")
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Write the table of every stage, and then the ``sequences`` to train on, to a folder.
+
+    A step that the folder already has is not run again, so a stopped build resumes where it was,
+    and other documents need another folder. Returns each ``step`` with its ``rows`` and ``path``.
+    """
+    steps = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    table, report = read_table(spark, sf_dir, "documents"), []
+    for name, step in (steps | {"sequences": packing.sequences}).items():
+        path = _written_once(spark, files.join(output_dir, name), partial(step, table))
+        table = spark.read.parquet(files.literal(path))
+        report.append((name, table.count(), path))
+    return spark.createDataFrame(report, "step string, rows long, path string")
+
+
+def main() -> None:
+    """Build a corpus from the command line, and print what each step left."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder for the results, which every executor can reach")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    build_corpus(spark, args.tables, args.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
