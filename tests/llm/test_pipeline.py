@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from airlens.llm.queries import PACKING_TOKENIZER
 from airlens.llm.tokenization import tokenizer_file
-from tests.helpers import sorted_rows
+from tests.helpers import rows_of, sorted_rows
 from tests.llm.corpora import documents, prose
 
 CLEAN = [prose(150 + seed, seed) for seed in range(40)]
@@ -54,6 +54,26 @@ def test_the_packed_tokens_spell_exactly_the_clean_text(spark, folder):
     assert texts == dict(enumerate(CLEAN)) | {62: f"{OPENING}\n", 64: CLOSING, 66: ""}
 
 
+def test_a_stopped_build_resumes_and_leaves_finished_steps_alone(
+    spark, folder, tmp_path, monkeypatch
+):
+    def stop(*args, **options):
+        raise InterruptedError
+
+    first, second, *later = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], stop), *later])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, folder, str(tmp_path))
+    documents(spark, ["half written"]).write.parquet(str(tmp_path / second[0] / "0"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), second, *later])
+    report = corpus_pipeline.build_corpus(spark, folder, str(tmp_path))
+    *cleaning, pieces, sequences = report.collect()
+    assert [step.rows for step in cleaning] == [47, 45, 44, 43]
+    packed = spark.read.parquet(sequences.path).selectExpr("sum(length(token_ids)) DIV 4")
+    assert rows_of(packed) == rows_of(spark.read.parquet(pieces.path).selectExpr("sum(length)"))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_repeated_rows_a_null_id_and_a_very_long_text(spark, folder, name, stage):
     rows = [(None, prose(220_000, 200)), (0, CLEAN[0]), (1, ""), (1, "")]
