@@ -32,6 +32,9 @@ _FEATURES = {
     "season_cos": f"cos({_YEAR_ANGLE})",
 }
 
+# The log odds of a day above the limit among a station's recent ones, with half a day of each kind.
+_RECORD = "ln((recent_breaches + 0.5D) / (recent_days - recent_breaches + 0.5D))"
+
 
 def outlooks(readings: DataFrame, wind_range: tuple[float, float] = PLAUSIBLE_WIND) -> DataFrame:
     """One row for the day after each station-day with PM2.5, with ``actual_pm25`` where known.
@@ -63,6 +66,8 @@ def outlooks(readings: DataFrame, wind_range: tuple[float, float] = PLAUSIBLE_WI
         F.avg("typical").over(calendar.rangeBetween(-6, 0)).alias("week"),
         F.avg("typical").over(memory).alias("four_weeks"),
         F.avg("wind").over(memory).alias("usual_wind"),
+        F.count("*").over(memory).alias("recent_days"),
+        F.count_if(F.col("previous_pm25") > _LIMIT).over(memory).alias("recent_breaches"),
     )
 
 
@@ -98,13 +103,17 @@ def forecast_levels(model: PipelineModel, outlooks: DataFrame) -> DataFrame:
 def fit_risk_model(outlooks: DataFrame, before: date) -> PipelineModel:
     """Learn, from days before a date, the probability of a day above the limit.
 
-    The prior is that the odds are the cube of level over limit. It weighs as much as a single day,
-    so the risk soon follows the rate at which the limit was really broken.
+    The prior is that the odds are those of the station's recent days, times the cube of level over
+    limit. It weighs as much as a single day, so the risk soon follows the rate at which the limit
+    was really broken. The recent days enter the fit at a quarter of their scale, so it takes many
+    examples to overrule them, and a station that has turned clean is believed to be.
     """
     examples = _examples(outlooks, before, f"double(actual_pm25 > {_LIMIT})")
     learner = GeneralizedLinearRegression(family="binomial", offsetCol="offset", tol=1e-4)
-    prior = Prior(label=0.5, weight=1, stiffness=1)
-    return fit(examples, _FEATURES, learner, prior, offset=f"3 * ({_FEATURES['level']})")
+    # Spark scales a logistic fit's ridge by the outcome's variance, which is small for rare events.
+    prior = Prior(label=0.5, weight=1, stiffness=20)
+    features = _FEATURES | {"record": f"{_RECORD} / 4"}
+    return fit(examples, features, learner, prior, offset=f"{_RECORD} + 3 * ({_FEATURES['level']})")
 
 
 def forecast_risks(model: PipelineModel, outlooks: DataFrame) -> DataFrame:

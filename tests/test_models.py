@@ -227,7 +227,8 @@ def test_with_nothing_to_learn_from_the_models_are_their_priors(spark, tmp_path)
     levels = forecasting.backtest_levels(readings, TEST_FROM, str(tmp_path))
     assert rows_of(levels) == [(1, date(2025, 8, 2), 60, None, 60)]
     risks = forecasting.backtest_risks(readings, TEST_FROM, str(tmp_path))
-    assert rows_of(risks, "exceeded", "risk") == [(None, 0.5)]
+    # One day at the limit but not above it: odds of half a day to one and a half.
+    assert rows_of(risks, "exceeded", "risk") == [(None, 0.25)]
     (estimated,) = imputation.impute_and_test(readings, TEST_FROM).collect()
     assert estimated.estimate == pytest.approx(50, abs=2)
 
@@ -292,6 +293,15 @@ def test_the_risk_follows_the_base_rate_of_a_short_history_without_a_jump(spark)
     assert more == pytest.approx(1 / 30, abs=0.03)
 
 
+@pytest.mark.parametrize("breach_day", [2, 25])
+def test_the_risk_beats_the_base_rate_of_a_short_history(spark, tmp_path, breach_day):
+    levels = [61 if day == breach_day else 50 + day * 7 % 9 for day in range(301)]
+    readings = frame(spark, series(1, "2025-06-04", levels, 1440))
+    risks = forecasting.backtest_risks(readings, TEST_FROM, str(tmp_path)).dropna().toPandas()
+    assert len(risks) == 274 and not risks.exceeded.any()
+    assert (risks.risk**2).mean() < 0.8 * (1 / 27) ** 2
+
+
 def test_normalised_months_of_the_sample_keep_their_observed_means(spark, sample_dir):
     result = queries.weather_normalised_trend(spark, sample_dir)
     observed = """SELECT station_id, strftime(ts, '%Y-%m') AS month, avg(pm25) AS observed_pm25
