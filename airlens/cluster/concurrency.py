@@ -8,8 +8,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run the steps at once and return their results. A failure is raised when all have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def together(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list:
+    """Run the steps at once, or ``at_most`` so many at a time, and return their results.
+
+    A failure is raised when all have ended.
+    """
+    with ThreadPoolExecutor(at_most or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

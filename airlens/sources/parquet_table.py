@@ -4,19 +4,24 @@ A table takes one writer at a time.
 """
 
 import json
+import os
 import random
+import shutil
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlens.cluster import files
-from airlens.cluster.partitioning import shuffle_tasks
+from airlens.cluster.concurrency import together
+from airlens.cluster.partitioning import cores, shuffle_tasks
 from airlens.cluster.scratch import Scratch
 from airlens.errors import BrokenStoreError
-from airlens.operators.joins import broadcast_if_few, stack
+from airlens.operators.joins import broadcast_if_few
 
 _DESCRIPTION = "change.json"
 _RECEIPTS = "_applied"
@@ -73,12 +78,13 @@ class ParquetTable:
         return max(counts, default=0)
 
     def data_files(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The ``length`` in bytes and the partition ``folder`` of each file."""
+        """The ``length`` in bytes, the partition ``folder`` and the ``name`` of each file."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = self._load(reader, StructType.fromDDL(files.LISTING_SCHEMA), folders)
         depth = len(self.partition_by)
         folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
-        return listing.select("length", folder.alias("folder"))
+        name = F.substring_index("path", "/", -1)
+        return listing.select("length", folder.alias("folder"), name.alias("name"))
 
     def partition(self, value: int) -> "ParquetTable":
         """One value of the first partition column, as a table without that column."""
@@ -107,6 +113,29 @@ class ParquetTable:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.path)
 
+    def append_copy(self, source: "ParquetTable", folders: Sequence[str] | None = None) -> None:
+        """Add the rows of a table with the same layout, or those of some of its partitions.
+
+        On a mounted file system tasks copy the files as they are, which spares encoding every
+        value again.
+        """
+        origin, target = (files.mounted(self.spark, table.path) for table in (source, self))
+        if not (origin and target):
+            self.append(source.read(folders))
+            return
+        batch = uuid.uuid4().hex
+
+        def copy(file) -> None:
+            folder = os.path.join(target, file.folder)
+            os.makedirs(folder, exist_ok=True)
+            draft = os.path.join(folder, f".{uuid.uuid4().hex}.draft")
+            shutil.copyfile(os.path.join(origin, file.folder, file.name), draft)
+            # A task that runs again arrives at the same name, and so doubles no row.
+            os.replace(draft, os.path.join(folder, f"part-{batch}-{file.name}"))
+
+        listing = source.data_files(folders)
+        listing.coalesce(cores(listing)).foreach(copy)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows or replace those with the same key, rewriting only their partitions."""
         self.recover()
@@ -117,7 +146,7 @@ class ParquetTable:
             changes = scratch.materialize(rows.select(self.schema.names))
             old = self.read(self.folders_of(changes))
             kept = old.join(broadcast_if_few(changes), list(self.key), "left_anti")
-            self._replace_unnamed(kept.unionByName(changes))
+            self._replace_unnamed(kept.unionByName(changes).to(self.schema).write.parquet)
 
     def merge_files(self, file_counts: dict[str, int]) -> None:
         """Rewrite each partition folder in so many files, each with its own range of keys.
@@ -126,8 +155,13 @@ class ParquetTable:
         the merged files are known to.
         """
         self.recover()
-        rows = self.read(list(file_counts))
-        self._replace_unnamed(rows, file_counts=file_counts, checksum=_checksum(rows))
+        folders = list(file_counts)
+
+        def copy_to(path: str) -> None:
+            replace(self, path=path).create().append_copy(self, folders)
+
+        checksum = _checksum(self.read(folders))
+        self._replace_unnamed(copy_to, file_counts=file_counts, checksum=checksum)
 
     def rewrite_once(
         self, change: str, partitions: DataFrame, revise: Callable[[DataFrame], DataFrame]
@@ -140,24 +174,27 @@ class ParquetTable:
         if files.exists(self.spark, self._receipt(change)):
             return
         if folders := self.folders_of(partitions):
-            self._replace(revise(self.read(folders)), change, may_empty=folders)
+            revised = revise(self.read(folders)).to(self.schema)
+            self._replace(revised.write.parquet, change, may_empty=folders)
 
     def recover(self) -> None:
         """Complete any change that an earlier run staged but did not finish."""
         for description in files.find(self.spark, self.path, f"_staged/*/{_DESCRIPTION}"):
             self._apply(description.removesuffix(_DESCRIPTION))
 
-    def _replace_unnamed(self, rows: DataFrame, **details) -> None:
+    def _replace_unnamed(self, write_rows: Callable[[str], None], **details) -> None:
         receipt = files.WorkFolder(self.spark, files.join(self.path, _RECEIPTS))
-        self._replace(rows, files.base_name(receipt.path), may_empty=[], **details)
+        self._replace(write_rows, files.base_name(receipt.path), may_empty=[], **details)
         # With its stage gone, nothing asks for this receipt, and a stream would pile them up.
         receipt.remove()
 
-    def _replace(self, rows: DataFrame, change: str, may_empty: list[str], **details) -> None:
+    def _replace(
+        self, write_rows: Callable[[str], None], change: str, may_empty: list[str], **details
+    ) -> None:
         """Overwriting a partition is not atomic, so the new rows are staged for ``recover``."""
         stage = files.WorkFolder(self.spark, files.join(self.path, "_staged"))
         staged_rows = files.join(stage.path, "rows")
-        rows.to(self.schema).write.parquet(staged_rows)
+        write_rows(staged_rows)
         filled = self.folders_of(self._read(staged_rows)) if may_empty else []
         description = {"change": change, "emptied": sorted(set(may_empty) - set(filled)), **details}
         self._verify(self._read(staged_rows), description)
@@ -172,7 +209,7 @@ class ParquetTable:
             return
         rows = self._read(files.join(stage, "rows"))
         if file_counts := description.get("file_counts"):
-            self._overwrite(self._arrange_in(rows, file_counts))
+            self._overwrite_merged(rows, file_counts)
             self._verify(self.read(list(file_counts)), description)
         else:
             self._overwrite_partitions(rows)
@@ -198,15 +235,19 @@ class ParquetTable:
         writer = self._writer(arranged).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _arrange_in(self, rows: DataFrame, file_counts: dict[str, int]) -> DataFrame:
-        single = [folder for folder, count in file_counts.items() if count == 1]
-        parts = [
-            rows.where(self._folder_name() == folder).repartitionByRange(count, *self.key)
-            for folder, count in file_counts.items()
-            if count > 1
-        ]
-        whole = rows.where(self._folder_name().isin(single)).repartition(*self.partition_by)
-        return stack(whole, *parts).sortWithinPartitions(*self.partition_by, *self.key)
+    def _overwrite_merged(self, rows: DataFrame, file_counts: dict[str, int]) -> None:
+        """One job per partition. The staged rows keep their folders, so each opens only its own."""
+
+        def merge(folder: str, count: int) -> None:
+            self._overwrite(self._arrange_in(rows.where(self._folder_name() == folder), count))
+
+        merges = (partial(merge, *partition) for partition in file_counts.items())
+        together(self.spark, *merges, at_most=2 * cores(rows))
+
+    def _arrange_in(self, rows: DataFrame, count: int) -> DataFrame:
+        """A partition in so many sorted ranges. One that fits a single file needs no shuffle."""
+        ranges = rows.repartitionByRange(count, *self.key) if count > 1 else rows.coalesce(1)
+        return ranges.sortWithinPartitions(*self.partition_by, *self.key)
 
     def _verify(self, rows: DataFrame, description: dict) -> None:
         if "checksum" in description and _checksum(rows) != description["checksum"]:

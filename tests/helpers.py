@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +70,23 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows_of(result, *columns), key=lambda row: [(v is not None, v) for v in row])
 
 
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the scans of a local session read during an action."""
+
+    def so_far() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    # Hadoop leaves vectored reads out of its statistics.
+    vectored, start = "parquet.hadoop.vectored.io.enabled", so_far()
+    spark.conf.set(vectored, "false")
+    try:
+        action()
+    finally:
+        spark.conf.unset(vectored)
+    return so_far() - start
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a statement in DuckDB, over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airlens.cluster import files
 from airlens.cluster.scratch import Scratch
+from airlens.errors import BrokenStoreError
 from airlens.schemas import DATE, LONG, struct
 from airlens.sources.parquet_table import ParquetTable
+from tests.helpers import assert_same_rows, bytes_read, sorted_rows
 
 SCHEMA = struct(id=LONG, value=LONG, month=DATE)
 JAN, FEB = date(2025, 1, 1), date(2025, 2, 1)
@@ -86,6 +89,65 @@ def test_an_append_does_not_commit_the_tasks_of_a_dead_job(spark, table):
     assert [row[0] for row in stored(table)] == [1, 2, 3, 4]
 
 
+@pytest.fixture(params=["mounted", "remote"])
+def either_file_system(request, monkeypatch):
+    if request.param == "remote":
+        monkeypatch.setattr(files, "mounted", lambda spark, path: None)
+
+
+def test_merging_does_not_scan_the_table_once_for_each_month(spark, table):
+    month = "add_months(DATE '2020-01-01', int(id % 16)) AS month"
+    ids = spark.range(320_000, numPartitions=3)
+    table.append(ids.selectExpr("id", "xxhash64(id) AS value", month))
+    before = table.read().toArrow()
+    folders = [folder.name for folder in Path(table.path).glob("month=202[01]-*")]
+    size = sum(file.stat().st_size for file in Path(table.path).glob("*/*.parquet"))
+
+    scans = bytes_read(spark, lambda: table.merge_files(dict.fromkeys(folders, 2))) / size
+
+    assert 1 < scans < 10
+    assert_same_rows(table.read(), before)
+    for folder in folders:
+        merged = Path(table.path, folder).glob("*.parquet")
+        low, high = sorted(pq.ParquetFile(file).read()["id"].to_pylist() for file in merged)
+        assert low + high == sorted(low + high)
+
+
+@pytest.mark.usefixtures("either_file_system")
+def test_a_month_that_was_lost_in_a_merge_is_recovered(spark, table, monkeypatch):
+    def die_between_delete_and_rename(self, merged):
+        merged.drop("month").limit(0).write.parquet(f"{self.path}/month={JAN}", "overwrite")
+        raise InterruptedError
+
+    table.append(rows(spark, (4, 40, JAN), (5, None, FEB)))
+    before = stored(table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "_overwrite", die_between_delete_and_rename)
+        table.merge_files(dict.fromkeys(table.folders_named([JAN, FEB]), 1))
+    table.recover()
+    assert stored(table) == before
+    assert sorted_rows(table.data_files(), "folder") == [(f"month={JAN}",), (f"month={FEB}",)]
+
+
+def test_no_file_is_dropped_for_an_incomplete_copy(table, monkeypatch):
+    def copy_one_row(self, source, folders):
+        self.append(source.read(folders).limit(1))
+
+    before = sorted_rows(table.data_files())
+    monkeypatch.setattr(ParquetTable, "append_copy", copy_one_row)
+    with pytest.raises(BrokenStoreError):
+        table.merge_files({f"month={JAN}": 1})
+    assert sorted_rows(table.data_files()) == before
+
+
+@pytest.mark.usefixtures("either_file_system")
+def test_a_copy_adds_to_what_a_table_holds(tmp_path, table):
+    copy = replace(table, path=str(tmp_path / "a copy [100%]")).create()
+    copy.append_copy(table)
+    copy.append_copy(table, [f"month={FEB}"])
+    assert stored(copy) == [*stored(table), (3, 30, FEB)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with Scratch(spark) as scratch:
         url = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
