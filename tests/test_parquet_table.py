@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -115,8 +116,12 @@ def test_merging_does_not_scan_the_table_once_for_each_month(spark, table):
 
 @pytest.mark.usefixtures("either_file_system")
 def test_a_month_that_was_lost_in_a_merge_is_recovered(spark, table, monkeypatch):
+    # Months are merged at once, and two overwrites of one folder would delete each other's files.
+    january = Lock()
+
     def die_between_delete_and_rename(self, merged):
-        merged.drop("month").limit(0).write.parquet(f"{self.path}/month={JAN}", "overwrite")
+        with january:
+            merged.drop("month").limit(0).write.parquet(f"{self.path}/month={JAN}", "overwrite")
         raise InterruptedError
 
     table.append(rows(spark, (4, 40, JAN), (5, None, FEB)))
